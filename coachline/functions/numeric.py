@@ -52,10 +52,7 @@ def comparable(value: ColumnOrName) -> Column:
 
 
 def percentage_error(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
-    """``|actual - predicted| / |actual|`` as a fraction; null where the actual is as good as 0.
-
-    The average of this column is the mean absolute percentage error (MAPE).
-    """
+    """``|actual - predicted| / |actual|`` as a fraction; null where the actual is as good as 0."""
     truth = as_column(actual)
     size = F.abs(truth)
     return F.when(size > 10.0**-COMPARISON_PLACES, F.abs(truth - as_column(predicted)) / size)
@@ -66,6 +63,12 @@ def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def mape(actuals: ColumnOrName, predictions: ColumnOrName) -> Column:
+    """The mean `percentage_error` of two arrays; null if no pair has one."""
+    errors = F.array_compact(F.zip_with(actuals, predictions, percentage_error))
+    return F.try_divide(array_sum(errors), F.size(errors))
+
+
 def tail_mean(values: ColumnOrName, n: int) -> Column:
     """The mean of the last ``n`` elements of a non-empty array, or of all if it has fewer."""
     used = F.least(F.size(values), F.lit(n))

@@ -21,6 +21,7 @@ from coachline.operators.vectors import dense, representatives, squared_distance
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
+_CANDIDATES_PER_CENTRE = 4
 _MAX_PASSES = 300
 # Squared movement of the centres at which a restart can be compared with the others, and at which
 # the best one is finished.
@@ -44,11 +45,19 @@ def fit_kmeans(
 
 
 def _spread_out_start(matrix: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007): draw centres in proportion to weighted squared distance."""
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007).
+
+    Candidates for each centre are drawn in proportion to their cost so far, and the one that saves most wins.
+    """
     chosen, odds = [], weights
     while len(chosen) < k and odds.any():
-        chosen.append(rng.choice(len(matrix), p=odds / odds.sum()))
-        odds = weights * squared_distances(matrix, matrix[chosen]).min(axis=1)
+        candidates = rng.choice(len(matrix), _CANDIDATES_PER_CENTRE, p=odds / odds.sum())
+        costs = weights[:, None] * squared_distances(matrix, matrix[candidates])
+        if chosen:
+            costs = np.minimum(costs, odds[:, None])
+        best = costs.sum(axis=0).argmin()
+        chosen.append(candidates[best])
+        odds = costs[:, best]
     return matrix[chosen]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coachline.catalog import job
 from coachline.execution import materialize
 from coachline.functions.labels import first_match
-from coachline.functions.numeric import comparable, clip, percentage_error, round_half_even, safe_ceil, tail_mean
+from coachline.functions.numeric import clip, comparable, mape, round_half_even, safe_ceil, tail_mean
 from coachline.models import holt_winters
 from coachline.operators import timeseries
 from coachline.operators.grouping import group_summary
@@ -51,27 +51,19 @@ def departures_needed(demand: Column) -> Column:
 def backtest(series: DataFrame) -> DataFrame:
     """Predict each suitable series' last week from the days before it, by model and by rolling average."""
     split = series.where(suits_model()).withColumn("past", F.slice("values", 1, F.size("values") - HOLDOUT_DAYS))
-    fitted = holt_winters.smooth(split, "past", holt_winters.fit("past")).select(
+    weeks = holt_winters.smooth(split, "past", holt_winters.fit("past")).select(
         *SERIES,
-        "state",
-        F.date_sub("last_date", HOLDOUT_DAYS).alias("last_date"),
-        F.slice("values", -HOLDOUT_DAYS, HOLDOUT_DAYS).alias("holdout"),
+        F.sequence(F.date_sub("last_date", HOLDOUT_DAYS - 1), "last_date").alias("date"),
+        F.slice("values", -HOLDOUT_DAYS, HOLDOUT_DAYS).alias("actual"),
+        F.array(*(holt_winters.forecast(F.lit(day)) for day in range(1, HOLDOUT_DAYS + 1))).alias("predicted"),
         tail_mean("past", AVERAGE_DAYS).alias("rolling_predicted"),
     )
-    days = timeseries.future_dates(fitted, HOLDOUT_DAYS).select(
-        *SERIES,
-        F.col("forecast_date").alias("date"),
-        F.element_at("holdout", F.col("horizon")).alias("actual"),
-        holt_winters.forecast("horizon").alias("predicted"),
-        "rolling_predicted",
-    )
-    per_series = Window.partitionBy(*SERIES)
-    return days.withColumns(
-        {
-            "series_mape": F.avg(percentage_error("actual", "predicted")).over(per_series),
-            "rolling_mape": F.avg(percentage_error("actual", "rolling_predicted")).over(per_series),
-        }
-    )
+    errors = {
+        "series_mape": mape("actual", "predicted"),
+        "rolling_mape": mape("actual", F.array_repeat("rolling_predicted", HOLDOUT_DAYS)),
+    }
+    days = F.inline(F.arrays_zip("date", "actual", "predicted"))
+    return weeks.withColumns(errors).select(*SERIES, days, "rolling_predicted", *errors)
 
 
 def departure_gaps(trips: DataFrame) -> DataFrame:
