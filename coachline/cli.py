@@ -52,7 +52,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in jobs.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result here instead of showing its first rows")
         command.add_argument("--format", choices=list(_WRITERS), default="parquet", help="format for --save")

@@ -63,13 +63,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def partition_count(df: DataFrame) -> int:
+    """The number of partitions of a scan or checkpoint. Nothing is read."""
+    return df.rdd.getNumPartitions()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan or checkpoint ahead of costly per-row work.
 
-    Input that already has a partition per core is returned as it is, so large tables are not shuffled.
+    Input that already keeps most cores busy is returned as it is, so large tables are not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    return df if 2 * partition_count(df) > cores else df.repartition(cores)
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

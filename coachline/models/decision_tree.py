@@ -7,16 +7,18 @@ categories, and gives the same tree whatever the partitioning.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coachline.execution import cached, spread
-from coachline.functions.columns import constant, named, quoted
+from coachline.execution import materialize, spread
+from coachline.functions.columns import constant, quoted
 from coachline.functions.numeric import clean_numeric, random_share
 from coachline.operators.sampling import SEED, class_counts
 from coachline.sources.inline import small_table
@@ -24,8 +26,8 @@ from coachline.sources.inline import small_table
 NODE_SCHEMA = "node int, classes array<string>, counts array<bigint>, feature string, threshold double, category string"
 
 _ROOT = 1
-_THRESHOLD_BITS = 8
-_THRESHOLD_SAMPLE = 20_000
+_MAX_BINS = 256
+_EDGE_SAMPLE = 20_000
 
 
 class Split(NamedTuple):
@@ -35,6 +37,13 @@ class Split(NamedTuple):
     threshold: float | None
     category: str | None
 
+    def describe(self, passed: bool) -> str:
+        """The condition that the rows on one side meet."""
+        if self.threshold is not None:
+            return f"{self.feature} {'>=' if passed else '<'} {self.threshold}"
+        value = "null" if self.category is None else repr(self.category)
+        return f"{self.feature} {'is' if passed else 'is not'} {value}"
+
 
 @dataclass
 class DecisionTree:
@@ -48,7 +57,11 @@ class DecisionTree:
         """The number of a row's leaf. Null and non-finite numbers count as 0; unknown categories fail all tests."""
         numeric = {split.feature for split in self.splits.values() if split.threshold is not None}
         numbers = {name: clean_numeric(name) for name in numeric}
-        return _route(_ROOT, {node: _test(split, numbers) for node, split in self.splits.items()})
+        tests = {
+            node: F.col(name).eqNullSafe(category) if threshold is None else numbers[name] >= threshold
+            for node, (name, threshold, category) in self.splits.items()
+        }
+        return _route(_ROOT, tests)
 
     def probability(self, label: str, leaf: Column) -> Column:
         """The share of ``label`` among the leaf's training rows."""
@@ -58,10 +71,18 @@ class DecisionTree:
         return _per_node({node: counts[index] / sum(counts) for node, counts in self.counts.items()}, "double")[leaf]
 
     def prediction(self, leaf: Column) -> Column:
-        """The commonest class among the leaf's training rows."""
+        """The commonest class among the leaf's training rows, ties to the first in sort order."""
         labels = {node: self.classes[int(np.argmax(counts))] for node, counts in self.counts.items() if counts}
         return _per_node(labels, "string")[leaf]
 
+    def rule(self, leaf: Column) -> Column:
+        """The conditions on the way to the leaf, in words."""
+        paths = {_ROOT: []}
+        for node in sorted(self.counts.keys() - {_ROOT}):
+            parent, passed = divmod(node, 2)
+            paths[node] = [*paths[parent], self.splits[parent].describe(bool(passed))]
+        return _per_node({node: " and ".join(path) or "always" for node, path in paths.items()}, "string")[leaf]
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The whole model as one row per node. Tests name their categories, so no encoder has to go with it."""
         no_test = (None, None, None)
@@ -99,106 +120,88 @@ def fit_tree(
 
     if not can_split(_ROOT):
         return tree
-    numbers = {name: clean_numeric(name) for name in numeric}
-    rows = training.select(id_column, label, *named(numbers), *categorical)
-    thresholds = _thresholds(rows, id_column, numeric, sum(class_sizes.values()))
+    # Adding 0 turns -0.0 into 0.0, which Bucketizer would otherwise put in different bins.
+    numbers = [(clean_numeric(name) + 0.0).alias(name) for name in numeric]
+    rows = training.select(id_column, label, *numbers, *categorical)
+    edges = _bin_edges(rows, id_column, numeric, sum(class_sizes.values()))
     search = _SplitSearch(label, tree.classes, numeric, categorical, min_leaf)
-    tests, frontier = {}, [_ROOT]
-    with cached(_snapped(spread(rows.drop(id_column)), thresholds)) as snapped:
-        while frontier:
-            routed = snapped.withColumn("node", _route(_ROOT, tests))
-            found = search.best_splits(routed, {node: tree.counts[node] for node in frontier})
-            for node, split, failed, passed in found:
-                tree.splits[node] = split
-                tree.counts |= {2 * node: failed, 2 * node + 1: passed}
-                tests[node] = _test(split, snapped)
-            frontier = [child for node, *_ in found for child in (2 * node, 2 * node + 1) if can_split(child)]
+    binned = materialize(_binned(spread(rows.drop(id_column)), edges))
+    bin_tests, frontier = {}, [_ROOT]
+    while frontier:
+        routed = binned.withColumn("node", _route(_ROOT, bin_tests))
+        found = search.best_splits(routed, {node: tree.counts[node] for node in frontier})
+        for node, best in found:
+            name = search.features[best.feature]
+            if name in edges:
+                tree.splits[node] = Split(name, edges[name][best.bin], None)
+                bin_tests[node] = F.expr(f"{quoted(name)} >= {best.bin}")
+            else:
+                tree.splits[node] = Split(name, None, None if best.bin else best.category)
+                bin_tests[node] = F.col(name).eqNullSafe(tree.splits[node].category)
+            tree.counts |= {2 * node: best.failed, 2 * node + 1: best.passed}
+        frontier = [child for node, _ in found for child in (2 * node, 2 * node + 1) if can_split(child)]
     return tree
 
 
 class _SplitSearch:
-    """The query that finds the best test of every open node in one scan of the training rows."""
+    """The query that finds the best test of every open node in one scan of the binned training rows."""
 
     def __init__(
         self, label: str, classes: Sequence[Any], numeric: Sequence[str], categorical: Sequence[str], min_leaf: int
     ):
         self.features = [*numeric, *categorical]
-        self.label = label
-        self.min_leaf = min_leaf
-        values = [f"{quoted(name)}, string(NULL)" for name in numeric]
-        values += [f"double(NULL), {quoted(name)}" for name in categorical]
+        # Spark groups faster by keys that are never null, so a category uses its bin to say that it is null.
+        values = [f"{quoted(name)}, ''" for name in numeric]
+        values += [f"int({quoted(name)} IS NULL), coalesce({quoted(name)}, '')" for name in categorical]
         listed = ", ".join(f"{i}, {value}" for i, value in enumerate(values))
-        self.one_row_per_feature = f"stack({len(values)}, {listed}) AS (feature, threshold, category)"
-        self.class_counts = [F.count_if(F.col(label).eqNullSafe(c)).alias(f"n{i}") for i, c in enumerate(classes)]
-        # A category is a partition of its own, so only a numeric feature's few thresholds accumulate.
-        at_or_above = Window.partitionBy("node", "feature", "category").orderBy(F.desc("threshold"))
-        self.passed = F.array(*(F.sum(f"n{i}").over(at_or_above) for i in range(len(classes))))
-
-    def best_splits(
-        self, routed: DataFrame, open_nodes: Mapping[int, list[int]]
-    ) -> list[tuple[int, Split, list[int], list[int]]]:
-        """For each open node that can be split: its test and the class counts that fail and pass it."""
+        self._per_feature = ["node", quoted(label), f"stack({len(values)}, {listed}) AS (feature, bin, category)"]
+
+        indices = range(len(classes))
+        self._class_counts = [F.count_if(F.col(label).eqNullSafe(classes[i])).alias(f"n{i}") for i in indices]
+        # A category is a partition of its own, so only a numeric feature's few bins accumulate.
+        at_or_above = Window.partitionBy("node", "feature", "category", F.expr(f"IF(feature < {len(numeric)}, 0, bin)"))
+        self._passed = F.array(*(F.sum(f"n{i}").over(at_or_above.orderBy(F.desc("bin"))) for i in indices))
+        self._failed = F.expr(f"array({', '.join(f'totals[{i}] - passed[{i}]' for i in indices)})")
+
+        sizes, purities = [], []
+        for side in ("passed", "failed"):
+            sizes.append(" + ".join(f"{side}[{i}]" for i in indices))
+            purities.append(f"({' + '.join(f'pow({side}[{i}], 2)' for i in indices)}) / ({sizes[-1]})")
+        self._is_allowed = F.expr(f"least({', '.join(sizes)}) >= {min_leaf}")
+        # The higher the summed purity, the lower the weighted Gini impurity. Ties go to the earlier feature.
+        self._best = F.expr(f"max(struct({' + '.join(purities)}, -feature, bin, category, feature, failed, passed))")
+
+    def best_splits(self, routed: DataFrame, open_nodes: Mapping[int, list[int]]) -> list[Row]:
+        """Each open node that can be split, with its best test and the class counts that fail and pass it."""
         cells = (
             routed.where(f"node IN ({', '.join(map(str, open_nodes))})")
-            .selectExpr("node", quoted(self.label), self.one_row_per_feature)
-            .groupBy("node", "feature", "threshold", "category")
-            .agg(*self.class_counts)
-        )
-        sides = cells.withColumns(
-            {"passed": self.passed, "totals": _per_node(open_nodes, "array<bigint>")[F.col("node")]}
-        ).selectExpr("*", "zip_with(totals, passed, (total, n) -> total - n) AS failed")
-
-        def size(side: str) -> str:
-            return f"aggregate({side}, 0D, (so_far, n) -> so_far + n)"
-
-        def purity(side: str) -> str:
-            """The higher its sum over both sides, the lower their weighted Gini impurity."""
-            return f"aggregate({side}, 0D, (so_far, n) -> so_far + double(n) * n) / {size(side)}"
-
-        # Ties go to the earlier feature, then to the higher threshold or category.
-        candidate = f"{purity('passed')} + {purity('failed')}, -feature, threshold, category, feature, failed, passed"
-        best = (
-            sides.where(f"least({size('passed')}, {size('failed')}) >= {self.min_leaf}")
-            .groupBy("node")
-            .agg(F.expr(f"max(struct({candidate}))"))
+            .selectExpr(*self._per_feature)
+            .groupBy("node", "feature", "bin", "category")
+            .agg(*self._class_counts)
         )
-        return [
-            (node, Split(self.features[row.feature], row.threshold, row.category), row.failed, row.passed)
-            for node, row in sorted(best.collect())
-        ]
-
-
-def _thresholds(rows: DataFrame, id_column: str, numeric: Sequence[str], size: int) -> dict[str, list[float]]:
-    """Each feature's candidate thresholds, ascending, from a sample of bounded size."""
-    if not numeric:
-        return {}
-    sample = rows.where(random_share(SEED + 1, id_column) < _THRESHOLD_SAMPLE / size).select(*numeric).toArrow()
-    most = 2**_THRESHOLD_BITS
-    thresholds = {}
+        totals = _per_node(open_nodes, "array<bigint>")[F.col("node")]
+        tests = cells.withColumns({"passed": self._passed, "totals": totals}).withColumn("failed", self._failed)
+        return sorted(tests.where(self._is_allowed).groupBy("node").agg(self._best).collect())
+
+
+def _bin_edges(rows: DataFrame, id_column: str, numeric: Sequence[str], size: int) -> dict[str, list[float]]:
+    """Each feature's bin edges, from minus to plus infinity, at the quantiles of a sample of bounded size."""
+    sample = rows.where(random_share(SEED + 1, id_column) < _EDGE_SAMPLE / size).select(id_column, *numeric).toArrow()
+    edges = {}
     for name in numeric:
         values = np.sort(sample[name].to_numpy())
-        if len(np.unique(values)) > most:
-            values = values[np.arange(most) * len(values) // most]
-        thresholds[name] = np.unique(values).tolist()
-    return thresholds
-
-
-def _snapped(rows: DataFrame, thresholds: Mapping[str, list[float]]) -> DataFrame:
-    """Lower each number to the nearest threshold, by binary search. It then passes the same tests as before."""
-    steps = ", ".join(str(2**bit) for bit in reversed(range(_THRESHOLD_BITS)))
-    search = "aggregate(array({steps}), 0, (i, step) -> IF({x} >= get({cuts}, i + step), i + step, i), i -> {cuts}[i])"
-    snapped = {
-        name: F.expr(search.format(steps=steps, x=quoted(name), cuts=f"_thresholds[{i}]"))
-        for i, name in enumerate(thresholds)
-    }
-    with_thresholds = rows.withColumn("_thresholds", constant(list(thresholds.values()), "array<array<double>>"))
-    return with_thresholds.withColumns(snapped).drop("_thresholds")
-
-
-def _test(split: Split, numbers: Mapping[str, Column] | DataFrame) -> Column:
-    if split.threshold is None:
-        return F.col(split.feature).eqNullSafe(split.category)
-    return numbers[split.feature] >= split.threshold
+        if len(np.unique(values)) > _MAX_BINS:
+            values = values[np.arange(_MAX_BINS) * len(values) // _MAX_BINS]
+        edges[name] = [-math.inf, *np.unique(values).tolist(), math.inf]
+    return edges
+
+
+def _binned(rows: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
+    """Replace each number with that of its bin, which includes its lower edge."""
+    bins = {name: f"{name}_bin" for name in edges}
+    bucketizer = Bucketizer(splitsArray=list(edges.values()), inputCols=list(bins), outputCols=list(bins.values()))
+    numbers = {name: F.expr(f"int({quoted(output)})") for name, output in bins.items()}
+    return bucketizer.transform(rows).withColumns(numbers).select(rows.columns)
 
 
 def _route(node: int, tests: Mapping[int, Column]) -> Column:

@@ -7,7 +7,7 @@ not on the table, so every task gets a copy and scores its rows without a shuffl
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,35 +21,37 @@ from coachline.operators.sampling import SEED
 
 ship_with_tasks(__name__)
 
-_ROWS_PER_CHUNK = 512
+_WORD_BITS = 64
+_ROWS_PER_CHUNK = 256
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """One row per tree and one column per node; the children of node ``n`` are ``2n`` and ``2n + 1``.
+    """The leaves of all trees. A leaf is a box that holds the rows with ``lows < features <= highs``.
 
-    All trees are padded to the same depth. Below an early leaf the cuts are infinite, so that its rows
-    keep left down to the last level, where ``path_lengths`` is read.
+    Empty boxes pad every tree to a multiple of 64 leaves, so that no 64-bit word spans two trees.
     """
 
-    features: list[str]
+    features: Sequence[str]
+    trees: int
     sample_size: int
-    cut_features: np.ndarray
-    cuts: np.ndarray
-    path_lengths: np.ndarray
+    lows: np.ndarray | None = None
+    highs: np.ndarray | None = None
+    path_lengths: np.ndarray | None = None
 
     def score(self) -> Column:
         """A row's anomaly score, above 0 and at most 1. The sooner trees isolate it, the higher."""
-        usual_path = average_path_length(self.sample_size)
-        if usual_path == 0:
+        if self.sample_size < 2:
             return F.lit(0.5)
-        arrays = (self.cut_features, self.cuts, self.path_lengths)
+        leaves = (self.lows, self.highs, self.path_lengths)
+        usual_total = self.trees * average_path_length(self.sample_size)
 
         @F.arrow_udf("double")
-        def anomaly_score(values: pa.Array) -> pa.Array:
-            rows = _matrix(values)
-            paths = [_mean_paths(rows[i : i + _ROWS_PER_CHUNK], *arrays) for i in range(0, len(rows), _ROWS_PER_CHUNK)]
-            return pa.array(2.0 ** (-np.concatenate(paths) / usual_path))
+        def anomaly_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            total_paths = _path_finder(*leaves)
+            for rows in map(_matrix, batches):
+                totals = [total_paths(rows[i : i + _ROWS_PER_CHUNK]) for i in range(0, len(rows), _ROWS_PER_CHUNK)]
+                yield pa.array(2.0 ** (-np.concatenate(totals) / usual_total))
 
         return anomaly_score(_feature_struct(self.features))
 
@@ -65,12 +67,12 @@ def fit_forest(
     size = df.count()
     sample_size = min(max_sample, size)
     if sample_size < 2:
-        return IsolationForest(list(features), sample_size, *np.zeros((3, 0, 0)))
+        return IsolationForest(features, trees, sample_size)
 
-    # A pool of bounded size is drawn first, so that only the pool is repeated per tree. Every tree gets
-    # well over its share of the pool and keeps the rows with the lowest draws.
+    # A pool of bounded size is drawn first, so that only the pool is repeated per tree. Every tree is
+    # offered well over the rows that it needs, and keeps those with the lowest draws.
     offered = 2 * sample_size + 64
-    pool_size = min(size, trees * offered)
+    pool_size = min(size, max(trees * sample_size, offered))
     pool = df.where(random_share(seed, id_column) < pool_size / size)
     offers = (
         pool.select(id_column, _feature_struct(features).alias("values"))
@@ -82,19 +84,18 @@ def fit_forest(
     def grow(offer: pa.Table) -> pa.Table:
         tree = offer["tree"][0].as_py()
         sample = _matrix(offer.sort_by("draw")["values"].combine_chunks())[:sample_size]
-        arrays = _grow_tree(sample, np.random.default_rng([seed, tree]))
-        return pa.table([[tree], *([array] for array in arrays)], ["tree", "cut_features", "cuts", "path_lengths"])
+        return pa.table({"tree": [tree], "leaves": [_grow_tree(sample, np.random.default_rng([seed, tree])).ravel()]})
 
-    schema = "tree bigint, cut_features array<bigint>, cuts array<double>, path_lengths array<double>"
-    forest = offers.groupBy("tree").applyInArrow(grow, schema).toArrow().sort_by("tree")
-    return IsolationForest(list(features), sample_size, *(np.stack(column.to_numpy()) for column in forest.columns[1:]))
+    grown = offers.groupBy("tree").applyInArrow(grow, "tree bigint, leaves array<double>").toArrow().sort_by("tree")
+    leaves = np.concatenate(grown["leaves"].to_numpy()).reshape(-1, 2 * len(features) + 1)
+    return IsolationForest(features, trees, sample_size, *np.hsplit(leaves[:, :-1], 2), leaves[:, -1])
 
 
 def average_path_length(size: int) -> float:
     """The number of random cuts that it takes on average to isolate one of ``size`` rows."""
     if size < 2:
         return 0.0
-    return 2 * float(np.sum(1 / np.arange(1, size))) - 2 * (size - 1) / size
+    return 2 * sum(1 / i for i in range(1, size)) - 2 * (size - 1) / size
 
 
 def _feature_struct(features: Sequence[str]) -> Column:
@@ -105,33 +106,45 @@ def _matrix(values: pa.StructArray) -> np.ndarray:
     return np.column_stack([feature.to_numpy() for feature in values.flatten()])
 
 
-def _grow_tree(sample: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    max_depth = math.ceil(math.log2(len(sample)))
-    width = 2**max_depth
-    cut_features, cuts, path_lengths = np.zeros(width, np.int64), np.full(width, np.inf), np.zeros(width)
-    pending = [(1, 0, sample)]
-    while pending:
-        node, depth, rows = pending.pop()
-        varying = np.flatnonzero((rows != rows[:1]).any(axis=0)) if depth < max_depth else ()
+def _grow_tree(sample: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """One row per leaf: its lower bounds, its upper bounds and its path length."""
+    max_depth, dimension = math.ceil(math.log2(len(sample))), sample.shape[1]
+    leaves = []
+
+    def split(rows: np.ndarray, depth: int, lows: list[float], highs: list[float]) -> None:
+        varying = np.flatnonzero((rows != rows[0]).any(axis=0)) if len(rows) > 1 and depth < max_depth else ()
         if len(varying) == 0:
-            path_lengths[(node << (max_depth - depth)) - width] = depth + average_path_length(len(rows))
-            continue
-        cut_features[node] = varying[rng.integers(len(varying))]
-        values, share = rows[:, cut_features[node]], rng.random()
-        cuts[node] = (1 - share) * values.min() + share * values.max()
-        above = values > cuts[node]
-        pending += [(2 * node, depth + 1, rows[~above]), (2 * node + 1, depth + 1, rows[above])]
-    return cut_features, cuts, path_lengths
-
-
-def _mean_paths(rows: np.ndarray, cut_features: np.ndarray, cuts: np.ndarray, path_lengths: np.ndarray) -> np.ndarray:
-    """Walk every row down all trees at once, one level per step."""
-    trees, width = cuts.shape
-    tree_starts = np.arange(trees)[:, None] * width
-    row_starts = np.arange(len(rows)) * rows.shape[1]
-    nodes = np.ones((trees, 1), np.intp)
-    for _ in range(width.bit_length() - 1):
-        cells = nodes + tree_starts
-        nodes = 2 * nodes + (rows.take(row_starts + cut_features.take(cells)) > cuts.take(cells))
-    # Summing tree by tree gives equal rows equal scores to the last digit, whatever the size of their chunk.
-    return sum(path_lengths.take(nodes - width + tree_starts)) / trees
+            leaves.append([*lows, *highs, depth + average_path_length(len(rows))])
+            return
+        i, share = varying[rng.integers(len(varying))], rng.random()
+        cut = (1 - share) * rows[:, i].min() + share * rows[:, i].max()
+        above = rows[:, i] > cut
+        split(rows[~above], depth + 1, lows, [*highs[:i], cut, *highs[i + 1 :]])
+        split(rows[above], depth + 1, [*lows[:i], cut, *lows[i + 1 :]], highs)
+
+    split(sample, 0, [-math.inf] * dimension, [math.inf] * dimension)
+    return np.pad(leaves, ((0, -len(leaves) % _WORD_BITS), (0, 0)))
+
+
+def _path_finder(lows: np.ndarray, highs: np.ndarray, path_lengths: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives rows the sum of their path lengths over all trees, without walking any tree.
+
+    A feature's cuts divide its axis into stretches, and each stretch has a bit set of the leaves that
+    cover it. What a row's stretches have in common is one leaf per tree, so at most one bit per word.
+    """
+    axes = []
+    for low, high in zip(lows.T, highs.T, strict=True):
+        ends = np.unique(high)
+        covers = (low < ends[:, None]) & (ends[:, None] <= high)
+        axes.append((ends, np.packbits(covers, axis=1, bitorder="little").view("<u8")))
+    # A word's bits are followed by a length of 0, for a word in which none is set.
+    lengths = np.pad(path_lengths.reshape(-1, _WORD_BITS), ((0, 0), (0, 1)))
+    word_starts = np.arange(len(lengths)) * lengths.shape[1]
+
+    def total_paths(rows: np.ndarray) -> np.ndarray:
+        shared = ~np.uint64(0)
+        for values, (ends, bit_sets) in zip(rows.T, axes, strict=True):
+            shared &= bit_sets[np.searchsorted(ends, values)]
+        return lengths.take(word_starts + np.bitwise_count(shared - 1)).sum(axis=1)
+
+    return total_paths

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coachline.execution import materialize
 from coachline.functions.columns import none_null
 from coachline.operators.grouping import latest_per_key
-from coachline.operators.joins import lookup
+from coachline.operators.joins import LookupTable
 from coachline.sources.stored import StoredTable
 
 VERSION = ("changed_at", "update_id")
@@ -73,14 +73,18 @@ class MaintainedSummary:
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the summary up to date with a batch. After a stop, apply that batch again before the next."""
-        known = self._corrections.read()
-        winners = materialize(newer_versions(updates.select(known.columns), known, self._id_column))
+        record_id, known = self._id_column, self._corrections.read()
+        winners = materialize(newer_versions(updates.select(known.columns), known, record_id))
         if winners.isEmpty():
             return
-        before = replace_records(self._records, known, self._id_column)
-        left = before.join(winners, self._id_column, "left_semi").select(self._scope)
-        touched = materialize(left.union(winners.select(self._scope)).where(none_null(self._scope)).distinct())
-        members = replace_records(lookup(before, touched, self._scope, "left_semi"), winners, self._id_column)
-        self.table.merge(self._summarize(members).withColumn("refreshed", F.lit(True)), cleared=touched)
+        earlier = [versions.join(winners, record_id, "left_semi") for versions in (self._records, known)]
+        moved = replace_records(*earlier, record_id).unionByName(winners)
+        touched = LookupTable(moved.select(self._scope).where(none_null(self._scope)).distinct(), self._scope)
+
+        # The records are cut down to the touched groups before they meet the corrections of all batches.
+        corrections = replace_records(known, winners, record_id)
+        originals, corrected = (touched.join(rows, "left_semi", [record_id]) for rows in (self._records, corrections))
+        members = originals.join(corrections, record_id, "left_anti").unionByName(corrected)
+        self.table.merge(self._summarize(members).withColumn("refreshed", F.lit(True)), cleared=touched.table)
         # The corrections go last: until they are stored, the batch still counts as new.
         self._corrections.merge(winners)

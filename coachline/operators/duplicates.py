@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coachline.execution import materialize
 from coachline.functions.aggregates import row_count
 from coachline.operators.grouping import group_summary
-from coachline.operators.joins import lookup
+from coachline.operators.joins import LookupTable
 
 
 def later_copies(df: DataFrame, id_column: str) -> DataFrame:
@@ -20,11 +20,12 @@ def later_copies(df: DataFrame, id_column: str) -> DataFrame:
     content = [name for name in df.columns if name != id_column]
     hashed = df.withColumn("_hash", F.xxhash64(*content))
     repeated = group_summary(hashed, ["_hash"], rows=row_count()).where("rows > 1").select("_hash")
-    suspects = lookup(hashed, materialize(repeated), ["_hash"], "left_semi")
+    suspects = LookupTable(repeated, ["_hash"]).join(hashed, "left_semi", [id_column])
     suspects = materialize(suspects.select(id_column, F.struct(*content).alias("_content")))
     sets = group_summary(suspects, ["_content"], original_id=F.min(id_column), copy_count=row_count())
     return (
-        lookup(suspects, materialize(sets), ["_content"])
+        LookupTable(sets, ["_content"])
+        .join(suspects, row_id=[id_column])
         .where(F.col(id_column) != F.col("original_id"))
         .select(id_column, "original_id", "copy_count", "_content.*")
     )

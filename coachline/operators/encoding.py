@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachline.operators.joins import lookup
+from coachline.execution import concurrently
+from coachline.operators.joins import LookupTable
 from coachline.operators.ranking import ordinal_rank
 
 
-def one_hot(df: DataFrame, columns: Sequence[str], first_position: int = 0) -> DataFrame:
+def one_hot(df: DataFrame, id_column: str, columns: Sequence[str], first_position: int = 0) -> DataFrame:
     """Add ``hot_positions``, the indicator that each column sets, and the total ``feature_count``.
 
     Each column gets a block of positions: one per distinct value, sorted by code point, then one for
@@ -21,15 +23,18 @@ def one_hot(df: DataFrame, columns: Sequence[str], first_position: int = 0) -> D
     values = df.select(F.posexplode(F.array(*columns)).alias("block", "value"))
     dictionary = ordinal_rank(values.where("value IS NOT NULL").distinct(), ["block", "value"], "rank")
     sizes = dict(dictionary.groupBy("block").count().collect())
-    ends = list(accumulate((sizes.get(block, 0) + 1 for block in range(len(columns))), initial=first_position))
+    blocks = range(len(columns))
+    ends = [first_position + end for end in accumulate(sizes.get(block, 0) + 1 for block in blocks)]
 
-    positions = {}
-    for block, column in enumerate(columns):
+    def positions_of(block: int) -> LookupTable:
         # Ranks count values only; each earlier block also has its position for null.
         position = F.col("rank") + (first_position + block - 1)
-        name = f"_position_{block}"
-        entries = dictionary.where(F.col("block") == block).select(F.col("value").alias(column), position.alias(name))
-        df = lookup(df, entries, [column], "left")
-        positions[name] = F.coalesce(name, F.lit(ends[block + 1] - 1)).cast("int")
-    encoded = df.withColumns({"hot_positions": F.array(*positions.values()), "feature_count": F.lit(ends[-1])})
-    return encoded.drop(*positions)
+        entries = dictionary.where(F.col("block") == block)
+        column = columns[block]
+        return LookupTable(entries.select(F.col("value").alias(column), position.alias(f"_hot_{block}")), [column])
+
+    encoded = df
+    for positions in concurrently(df.sparkSession, [partial(positions_of, block) for block in blocks]):
+        encoded = positions.join(encoded, "left", [id_column])
+    hot = F.array(*(F.coalesce(f"_hot_{block}", F.lit(ends[block] - 1)).cast("int") for block in blocks))
+    return encoded.select(*df.columns, hot.alias("hot_positions"), F.lit(ends[-1]).alias("feature_count"))

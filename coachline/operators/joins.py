@@ -17,39 +17,48 @@ BROADCAST_BYTES_SETTING = "spark.coachline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _KEY_BUCKETS = 16384
+_MIN_ROWS_PER_SALT = 1000
 _SALT = "_salt"
 _PERIOD_DAYS = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be badly skewed, with a ``table`` that has only a few rows per key.
+class LookupTable:
+    """A table with only a few rows per key, for joining to rows whose keys may be badly skewed.
 
-    The table is measured first, so it should be cheap to read twice. Up to
-    ``spark.coachline.broadcastBytes`` it is broadcast; beyond that, hot keys are salted.
-    ``how`` is "inner", "left", "left_semi" or "left_anti".
+    It is computed once, checkpointed and measured. Up to ``spark.coachline.broadcastBytes`` it is then
+    broadcast; beyond that it is shuffled, with hot keys salted.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(total(F.expr("octet_length(to_json(struct(*)))"))).first()[0]
-    if size <= limit:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
 
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle-join ``rows`` with ``table``, splitting each key in proportion to its share of the rows.
-
-    Keys are counted in a fixed number of hash buckets, which needs no shuffle of the keys themselves.
-    The rows of an overfull bucket are dealt out over several salts, and the table's rows in that bucket
-    are repeated for each. A salt is a hash of the whole row, so a retried task deals the same way.
-    """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    rows_per_salt = max(4 * sum(sizes.values()) / _KEY_BUCKETS, 1000)
-    salt_counts = [math.ceil(sizes.get(i, 1) / rows_per_salt) for i in range(_KEY_BUCKETS)]
-    salts = constant(salt_counts, "array<int>")[bucket]
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = materialize(table)
+        self._keys = list(keys)
+        size = self.table.agg(total(F.expr("octet_length(to_json(struct(*)))"))).first()[0]
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        self._is_small = size <= int(limit)
+
+    def join(self, rows: DataFrame, how: str = "inner", row_id: Sequence[str] = ()) -> DataFrame:
+        """Join ``rows``, as the left side, to the table. ``how`` is "inner", "left", "left_semi" or "left_anti".
+
+        ``row_id`` names columns that tell the rows of a key apart; by default all are used, and so read.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        salts = self._salt_count(rows)
+        # A hash, unlike a random number, sends a row the same way when its task is retried.
+        dealt = rows.withColumn(_SALT, F.pmod(F.hash(*(row_id or rows.columns)), salts))
+        repeated = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(repeated.hint("merge"), [*self._keys, _SALT], how).drop(_SALT)
+
+    def _salt_count(self, rows: DataFrame) -> Column:
+        """Into how many parts a key is split: 1 for most, and more in proportion to its share of ``rows``.
+
+        Keys are counted in a fixed number of hash buckets, which needs no shuffle of the keys themselves.
+        """
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(_KEY_BUCKETS)).cast("int")
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        rows_per_salt = max(4 * sum(sizes.values()) / _KEY_BUCKETS, _MIN_ROWS_PER_SALT)
+        counts = [math.ceil(sizes.get(i, 1) / rows_per_salt) for i in range(_KEY_BUCKETS)]
+        return constant(counts, "array<int>")[bucket]
 
 
 def as_of_join(
@@ -79,9 +88,9 @@ def as_of_join(
     if keep is not None:
         lasting = lasting.where(keep)
     periods = F.explode(F.sequence(period(valid_from), period("valid_until")))
-    listed = materialize(lasting.withColumn("_period", periods).drop("_first", "_last"))
+    listed = LookupTable(lasting.withColumn("_period", periods).drop("_first", "_last"), [key, "_period"])
     return (
-        lookup(events.withColumn("_period", period(event_date)), listed, [key, "_period"])
+        listed.join(events.withColumn("_period", period(event_date)))
         .where(F.col(event_date).between(F.col(state_date), F.col("valid_until")))
         .drop("_period", "valid_until")
     )

@@ -28,9 +28,9 @@ def keyword_uses(
 
 def top_keywords(uses: DataFrame, keys: Sequence[str], k: int, name: str) -> DataFrame:
     """List each group's ``k`` commonest words of the `keyword_uses`, ties to the word seen first."""
-    counts = uses.groupBy(*keys, "word").agg(
-        F.sum("copies").alias("uses"), F.min(F.struct("first_seen", "position")).alias("first_use")
-    )
+    # Text and position go into one number, because the minimum of a struct would make Spark sort every use.
+    place = F.col("first_seen").cast("decimal(19, 0)") * 2**31 + F.col("position")
+    counts = uses.groupBy(*keys, "word").agg(F.sum("copies").alias("uses"), F.min(place).alias("first_use"))
     top = top_per_group(counts, keys, [F.desc("uses"), "first_use"], k)
     return top.groupBy(*keys).agg(ranked_list("word", "rank").alias(name))
 

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize
+from coachline.execution import materialize, partition_count
 from coachline.functions.aggregates import row_count
 from coachline.functions.columns import ColumnOrName, constant
-from coachline.operators.joins import lookup
+from coachline.operators.joins import LookupTable
 
 _SLICE, _ROW = "_slice", "_row"
 # monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
@@ -75,7 +75,7 @@ def _sliced(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 def _ranks_before(rows: DataFrame, ranks_used: Column, identity: Column) -> Column:
     """The ranks used up ahead of a row's slice. Rows of equal ``identity`` share a rank, also across slices."""
-    offsets = [0] * rows.rdd.getNumPartitions()
+    offsets = [0] * partition_count(rows)
     if len(offsets) > 1:
         edges = rows.groupBy(_SLICE).agg(ranks_used, F.min_by(identity, _ROW), F.max_by(identity, _ROW))
         used, previous = 0, None
@@ -88,5 +88,5 @@ def _ranks_before(rows: DataFrame, ranks_used: Column, identity: Column) -> Colu
 def _restarted(ranked: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
     if not within:
         return ranked
-    starts = materialize(ranked.groupBy(*within).agg(F.min(name).alias("_start")))
-    return lookup(ranked, starts, within).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    starts = LookupTable(ranked.groupBy(*within).agg(F.min(name).alias("_start")), within)
+    return starts.join(ranked).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")

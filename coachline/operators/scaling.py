@@ -7,11 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize
 from coachline.functions.columns import ColumnOrName, named
 from coachline.functions.numeric import clean_numeric, clip
 from coachline.operators.grouping import table_stats
-from coachline.operators.joins import lookup
+from coachline.operators.joins import LookupTable
 from coachline.operators.quantiles import quantile
 
 _STATS = "_stats"
@@ -26,7 +25,7 @@ def min_max_scale(df: DataFrame, inputs: Mapping[str, ColumnOrName], within: Seq
     extremes = {name: F.struct(F.min(x).alias("low"), F.max(x).alias("high")) for name, x in values.items()}
     if within:
         per_group = df.groupBy(*within).agg(F.struct(*named(extremes)).alias(_STATS))
-        rows = lookup(df, materialize(per_group), within)
+        rows = LookupTable(per_group, within).join(df)
     else:
         rows = df.withColumn(_STATS, table_stats(df, **extremes))
 

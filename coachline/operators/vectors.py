@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coachline.execution import materialize, ship_with_tasks
 from coachline.functions.aggregates import row_count
+from coachline.functions.columns import constant
 from coachline.functions.numeric import comparable, random_share
 from coachline.operators.grouping import table_stats
 
@@ -87,7 +88,7 @@ def nearest_centroid(df: DataFrame, centres: DataFrame, label: str, per_pass: in
     """
 
     def improve(rows: DataFrame, block: pa.Table) -> DataFrame:
-        labels = F.lit(block[label].to_pylist())
+        labels = constant(block[label].to_pylist(), "array<string>")
         found = F.struct(
             comparable("_found.distance").alias("compared"),
             labels[F.col("_found.position")].alias("label"),

@@ -18,7 +18,8 @@ def half_even(value: str, places: int) -> str:
 
 def level(value: str, low: float, medium: float) -> str:
     """Low, Medium or High by inclusive upper limits."""
-    return f"CASE WHEN {value} <= {low} THEN 'Low' WHEN {value} <= {medium} THEN 'Medium' WHEN {value} > {medium} THEN 'High' END"
+    return f"""CASE WHEN {value} <= {low} THEN 'Low' WHEN {value} <= {medium} THEN 'Medium'
+        WHEN {value} > {medium} THEN 'High' END"""
 
 
 def commonest(source: str, keys: str, value: str, name: str) -> str:

@@ -5,7 +5,8 @@ from coachline.plans.common_sql import finite, total
 
 def _z(column: str) -> str:
     x = f"coalesce({finite(f'{column}::DOUBLE')}, 0)"
-    return f"CASE WHEN min({x}) OVER () = max({x}) OVER () THEN 0 ELSE ({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER () END"
+    return f"""CASE WHEN min({x}) OVER () = max({x}) OVER () THEN 0
+        ELSE ({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER () END"""
 
 
 _SCORED = f"""

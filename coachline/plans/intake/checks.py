@@ -52,7 +52,8 @@ def workbook_violations(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
     id_column = constant({table.name: table.id_column for table in RECORD_TABLES}, "map<string, string>")
-    faults = row_faults(align_rows(rows, sheets.select("sheet_id", "positions")), "record_id", "record_date", ["sheet_id"])
+    aligned = align_rows(rows, sheets.select("sheet_id", "positions"))
+    faults = row_faults(aligned, "record_id", "record_date", by=["sheet_id"])
     bad_rows = (
         faults.where(f"{BAD_DATE} + {DUPLICATE_ID} > 0")
         .join(sheets.withColumn("id_column", id_column[F.col("sheet_name")]), "sheet_id")

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from coachline.catalog import job
-from coachline.execution import cached, concurrently, materialize, output_folder
+from coachline.execution import cached, concurrently, output_folder
 from coachline.functions.aggregates import row_count
 from coachline.functions.labels import first_match
 from coachline.operators.grouping import group_summary
-from coachline.operators.joins import lookup
+from coachline.operators.joins import LookupTable
 from coachline.plans.intake.checks import read_sheets, workbook_violations
 from coachline.sources.inline import small_table
 from coachline.sources.schemas import RECORD_TABLES, TRIPS, Table
@@ -34,7 +34,7 @@ def load_sound_workbooks(layouts: DataFrame, rows: DataFrame, folder: str) -> Da
     spark = rows.sparkSession
     rejected = write_table(workbook_violations(layouts, rows), folder, "rejected_workbooks")
     sound = layouts.where(is_record_sheet()).join(rejected, "workbook_id", "left_anti")
-    with cached(align_rows(rows, materialize(sound.select("sheet_id", "sheet_name", "positions")))) as aligned:
+    with cached(align_rows(rows, sound.select("sheet_id", "sheet_name", "positions"))) as aligned:
         losses = concurrently(spark, [partial(_load_table, aligned, table, folder) for table in RECORD_TABLES])
     return small_table(spark, [row for table in losses for row in table], _LOSS_SCHEMA)
 
@@ -68,7 +68,7 @@ def judge_rows(aligned: DataFrame) -> DataFrame:
     sound = aligned.where(first_match(faults).isNull())
     repeated = group_summary(sound, record, first=F.min(delivery), rows=row_count()).where("rows > 1").drop("rows")
     verdict = first_match({**faults, DUPLICATE_ID: delivery > F.col("first")}, ACCEPTED)
-    return lookup(aligned, materialize(repeated), record, "left").withColumn("verdict", verdict).drop("first")
+    return LookupTable(repeated, record).join(aligned, "left").withColumn("verdict", verdict).drop("first")
 
 
 def load_usable_rows(layouts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:

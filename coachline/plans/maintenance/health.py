@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from coachline.catalog import job
 from coachline.execution import materialize
-from coachline.functions.aggregates import accuracy, row_count, total
+from coachline.functions.aggregates import row_count, total
 from coachline.functions.numeric import finite
-from coachline.models.decision_tree import fit_tree
+from coachline.models.classifier import Classifier
 from coachline.operators.grouping import group_summary, table_stats
-from coachline.operators.sampling import TEST, TRAIN, class_counts, stratified_split
+from coachline.operators.sampling import class_counts, stratified_split
 from coachline.plans.maintenance.rules import latest_checks, status_by_rules
 from coachline.plans.report import Headline, Report
 from coachline.sources.schemas import MAINTENANCE
@@ -38,24 +38,10 @@ FEATURES = (
 PREDICTED = "predicted_fleet_status"
 
 
-class StatusModel:
-    """A vehicle status tree, fitted on construction to the training share of all maintenance records."""
-
-    def __init__(self, maintenance: DataFrame):
-        counts = class_counts(maintenance, "fleet_status")
-        split = stratified_split(maintenance, "maintenance_id", "fleet_status", counts)
-        self._records = maintenance.withColumn("split", split)
-        self.tree = fit_tree(self._records.where(F.col("split") == TRAIN), "maintenance_id", "fleet_status", FEATURES)
-
-    @cached_property
-    def scored(self) -> DataFrame:
-        """All records with ``split``, ``leaf_id`` and the predicted status."""
-        records = self._records.withColumn("leaf_id", self.tree.leaf())
-        return records.withColumn(PREDICTED, self.tree.prediction(F.col("leaf_id")))
-
-    def test_accuracy(self) -> float | None:
-        """The share of held-out records on which the tree agrees with the mechanic."""
-        return self.scored.where(F.col("split") == TEST).agg(accuracy("fleet_status", PREDICTED)).first()[0]
+def fit_status_model(maintenance: DataFrame) -> Classifier:
+    """The tree that learns the mechanics' verdicts from three quarters of all records, old ones included."""
+    split = stratified_split(maintenance, "maintenance_id", "fleet_status", class_counts(maintenance, "fleet_status"))
+    return Classifier(maintenance.withColumn("split", split), "maintenance_id", "fleet_status", FEATURES)
 
 
 def rule_agreement(maintenance: DataFrame) -> DataFrame:
@@ -84,15 +70,16 @@ class FleetHealth(Report):
     metric_name = "Accuracy"
 
     @cached_property
-    def model(self) -> StatusModel:
+    def model(self) -> Classifier:
         """The tree fitted to the whole history."""
-        return StatusModel(self.records)
+        return fit_status_model(self.records)
 
     def data_allows_model(self) -> bool:
         return self.records.agg(F.count_distinct("fleet_status")).first()[0] >= 2
 
     def build(self) -> DataFrame:
-        judged = self.model.scored if self.uses_model else self.records.withColumn(PREDICTED, status_by_rules())
+        status = self.model.tree.prediction(self.model.tree.leaf()) if self.uses_model else status_by_rules()
+        judged = self.records.withColumn(PREDICTED, status)
         vehicle = ["fleet_type", "bus_class"]
         scores = ["health_score", "risk_score", "engine_score", "brake_score", "tire_score"]
         verdicts = ["inspection_result", "fleet_status", PREDICTED, "maintenance_priority"]
@@ -124,9 +111,16 @@ def fleet_health_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fleet_status_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status tree's leaf and prediction for every maintenance record. The test accuracy is logged."""
-    model = StatusModel(read_table(spark, data_dir, MAINTENANCE))
+    model = fit_status_model(read_table(spark, data_dir, MAINTENANCE))
     log.info("Accuracy of the status tree on the test records: %s", model.test_accuracy())
-    return model.scored.select("maintenance_id", "fleet_status", "split", "leaf_id", PREDICTED)
+    predicted = F.col("predicted").alias(PREDICTED)
+    return model.scored.select("maintenance_id", "fleet_status", "split", "leaf_id", predicted)
+
+
+@job
+def fleet_status_tree_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status tree as readable rules, each with how often it holds for training and for test records."""
+    return fit_status_model(read_table(spark, data_dir, MAINTENANCE)).leaves()
 
 
 @job

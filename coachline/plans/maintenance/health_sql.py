@@ -11,7 +11,9 @@ FROM {latest()}
 """
 
 FLEET_STATUS_RULE_AGREEMENT = f"""
-WITH judged AS (SELECT fleet_status, {STATUS} AS predicted_fleet_status FROM maintenance WHERE fleet_status IS NOT NULL),
+WITH judged AS (
+    SELECT fleet_status, {STATUS} AS predicted_fleet_status FROM maintenance WHERE fleet_status IS NOT NULL
+),
 sizes AS (SELECT fleet_status, count(*) AS class_size FROM judged GROUP BY ALL)
 SELECT fleet_status, predicted_fleet_status, count(*) AS record_count, class_size, count(*) / class_size AS class_share,
        (SELECT avg((fleet_status = predicted_fleet_status)::INT) FROM judged) AS accuracy

@@ -10,7 +10,7 @@ from coachline.functions.aggregates import commonest, finite_mean, last_row, row
 from coachline.functions.columns import named
 from coachline.functions.numeric import finite
 from coachline.operators.grouping import group_summary, latest_per_key, tail_per_group
-from coachline.operators.joins import as_of_join
+from coachline.operators.joins import LookupTable, as_of_join
 from coachline.operators.timeseries import fill_daily
 from coachline.plans.maintenance import rules
 from coachline.plans.operations.delays import is_high_delay
@@ -25,30 +25,22 @@ _STATUS_COUNTS = {"unfit_count": rules.UNFIT, "service_count": rules.NEEDS_SERVI
 def recent_against_earlier(maintenance: DataFrame, checks: int = RECENT_CHECKS) -> DataFrame:
     """Compare each vehicle's last ``checks`` records with all before them.
 
-    The earlier figures are the totals less the recent ones, so no vehicle's whole history is sorted.
+    Only the boundary between the two is looked for, so no vehicle's whole history is ranked in one task.
     """
-    records = maintenance.where("fleet_id IS NOT NULL")
-    health = finite("health_score")
-    overall = group_summary(records, ["fleet_id"], checks=row_count(), scores=F.count(health), points=total(health))
-    recent = group_summary(
-        tail_per_group(records, ["fleet_id"], rules.CHECK_ORDER, checks),
+    place = F.struct(*rules.CHECK_ORDER)
+    latest = tail_per_group(maintenance, ["fleet_id"], rules.CHECK_ORDER, checks)
+    boundaries = LookupTable(group_summary(latest, ["fleet_id"], boundary=F.min(place)), ["fleet_id"])
+    is_recent, health = place >= F.col("boundary"), finite("health_score")
+    return group_summary(
+        boundaries.join(maintenance, row_id=["maintenance_id"]),
         ["fleet_id"],
-        recent_count=row_count(),
-        recent_scores=F.count(health),
-        recent_points=total(health),
-        recent_since=F.min("date"),
-        recent_downtime_hours=total(finite("downtime_hours")),
-        recent_recurring_count=F.count_if(rules.has_recurring_issue()),
-    )
-    return recent.join(overall, "fleet_id").selectExpr(
-        "fleet_id",
-        "recent_count",
-        "checks - recent_count AS earlier_count",
-        "recent_since",
-        "try_divide(recent_points, recent_scores) AS recent_health",
-        "try_divide(points - recent_points, scores - recent_scores) AS earlier_health",
-        "recent_downtime_hours",
-        "recent_recurring_count",
+        recent_count=F.count_if(is_recent),
+        earlier_count=F.count_if(~is_recent),
+        recent_since=F.min("boundary.date"),
+        recent_health=F.avg(F.when(is_recent, health)),
+        earlier_health=F.avg(F.when(~is_recent, health)),
+        recent_downtime_hours=total(F.when(is_recent, finite("downtime_hours"))),
+        recent_recurring_count=F.count_if(is_recent & rules.has_recurring_issue()),
     )
 
 

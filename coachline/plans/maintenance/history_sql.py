@@ -6,7 +6,9 @@ from coachline.plans.maintenance.rules_sql import NOT_ROADWORTHY, STATUS, latest
 _DAILY_CHECKS = latest(keys="fleet_id, date")
 
 VEHICLE_HEALTH_FILLED = """
-WITH readings AS (SELECT fleet_id, date, avg(health_score) AS score FROM maintenance WHERE isfinite(health_score) GROUP BY ALL),
+WITH readings AS (
+    SELECT fleet_id, date, avg(health_score) AS score FROM maintenance WHERE isfinite(health_score) GROUP BY ALL
+),
 calendar AS (
     SELECT fleet_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM maintenance WHERE fleet_id IS NOT NULL GROUP BY fleet_id
@@ -43,7 +45,8 @@ states AS (
     ASOF JOIN {_DAILY_CHECKS} checks ON checks.fleet_id = days.fleet_id AND days.date >= checks.date
 )
 SELECT date, count(*) FILTER (status = 'Tidak Layak Jalan') AS unfit_count,
-       count(*) FILTER (status = 'Butuh Servis') AS service_count, count(*) FILTER (status = 'Siap Jalan') AS ready_count
+       count(*) FILTER (status = 'Butuh Servis') AS service_count,
+       count(*) FILTER (status = 'Siap Jalan') AS ready_count
 FROM calendar LEFT JOIN states USING (date) GROUP BY date
 """
 

@@ -14,7 +14,7 @@ from coachline.functions.numeric import finite
 from coachline.models.silhouette import silhouettes
 from coachline.operators import tfidf, vectors
 from coachline.operators.grouping import table_stats
-from coachline.operators.joins import lookup
+from coachline.operators.joins import LookupTable
 from coachline.operators.keywords import distinct_texts
 from coachline.plans.operations.keywords import KEYWORD_COUNT, TEXT, with_feedback
 from coachline.sources.schemas import TRIPS
@@ -44,12 +44,9 @@ class FeedbackCorpus:
 
     @cached_property
     def size(self) -> Row:
-        """The number of ``documents``, distinct ``texts`` and distinct ``categories`` as spelt."""
-        return self.texts.agg(
-            total("copies").alias("documents"),
-            F.count_distinct(TEXT).alias("texts"),
-            F.count_distinct(CATEGORY).alias("categories"),
-        ).first()
+        """The number of ``documents``, and of distinct ``categories`` as spelt."""
+        counts = total("copies").alias("documents"), F.count_distinct(CATEGORY).alias("categories")
+        return self.texts.agg(*counts).first()
 
     @cached_property
     def vocabulary(self) -> tfidf.Vocabulary:
@@ -74,8 +71,9 @@ class FeedbackCorpus:
 def per_document(documents: DataFrame, keep: str, per_text: DataFrame, *results: Column | str) -> DataFrame:
     """One row per document: its column ``keep`` and the ``results`` that ``per_text`` has for its text."""
     wording = F.struct(CATEGORY, TEXT).alias("_wording")
-    table = materialize(per_text.select(wording, *results))
-    return lookup(documents.select(wording, keep), table, ["_wording"]).drop("_wording")
+    answers = LookupTable(per_text.select(wording, *results), ["_wording"])
+    answered = answers.join(documents.select("*", wording), row_id=["operational_id"])
+    return answered.select(keep, *answers.table.columns).drop("_wording")
 
 
 def category_silhouettes(corpus: FeedbackCorpus) -> DataFrame:

@@ -9,22 +9,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
-from coachline.functions.aggregates import accuracy, commonest, pooled_mean, row_count
+from coachline.functions.aggregates import commonest, pooled_mean, row_count
 from coachline.functions.columns import ColumnOrName, none_null
-from coachline.functions.labels import bin_label
+from coachline.functions.labels import bin_label, first_match
 from coachline.functions.numeric import clean_numeric, comparable
-from coachline.models.decision_tree import DecisionTree, fit_tree
+from coachline.models.classifier import Classifier
+from coachline.models.decision_tree import DecisionTree
 from coachline.operators.encoding import one_hot
 from coachline.operators.grouping import group_summary
 from coachline.operators.ranking import ordinal_rank
-from coachline.operators.sampling import TEST, TRAIN, class_counts, stratified_split
-from coachline.plans.operations.delays import HIGH_DELAY_MINUTES, HIGH_RISK, delay_label, delay_score, is_high_delay
+from coachline.operators.sampling import class_counts, stratified_split
+from coachline.plans.operations.delays import HIGH_DELAY_MINUTES, delay_score, is_high_delay
 from coachline.plans.report import Headline, Report
 from coachline.sources.schemas import TRIPS
 from coachline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+IN_TIME, LATE = "in time", "late"
 # What the tree may know about a trip.
 NUMERIC_FEATURES = ("distance_km", "tickets_sold", "occupancy_rate", "demand_index", "current_frequency")
 CATEGORICAL_FEATURES = ("route_name", "departure_slot", "bus_class", "season_period", "day_name")
@@ -41,7 +43,7 @@ def risk_category(risk: ColumnOrName) -> Column:
 
 def delay_probability(tree: DecisionTree) -> Column:
     """The probability that the tree gives a trip of running late."""
-    return tree.probability(HIGH_RISK, tree.leaf())
+    return tree.probability(LATE, tree.leaf())
 
 
 def split_trips(trips: DataFrame) -> DataFrame:
@@ -50,23 +52,10 @@ def split_trips(trips: DataFrame) -> DataFrame:
     return labelled.withColumn("split", stratified_split(labelled, "operational_id", "label"))
 
 
-class DelayModel:
-    """A delay tree, fitted on construction to the training share of the trips."""
-
-    def __init__(self, trips: DataFrame):
-        self._trips = split_trips(trips)
-        training = self._trips.where(F.col("split") == TRAIN).withColumn("risk", delay_label())
-        self.tree = fit_tree(training, "operational_id", "risk", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-
-    @cached_property
-    def scored(self) -> DataFrame:
-        """All trips with ``label``, ``split``, ``probability`` and ``prediction``."""
-        trips = self._trips.withColumn("probability", delay_probability(self.tree))
-        return trips.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-
-    def test_accuracy(self) -> float | None:
-        """The share of held-out trips that the tree classifies correctly."""
-        return self.scored.where(F.col("split") == TEST).agg(accuracy("label", "prediction")).first()[0]
+def fit_delay_model(trips: DataFrame) -> Classifier:
+    """The tree that tells late trips from the others. A leaf that is half late predicts "in time"."""
+    records = split_trips(trips).withColumn("arrival", first_match({LATE: is_high_delay()}, IN_TIME))
+    return Classifier(records, "operational_id", "arrival", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
 
 class DelayRisk(Report):
@@ -79,9 +68,9 @@ class DelayRisk(Report):
     metric_name = "Accuracy"
 
     @cached_property
-    def model(self) -> DelayModel:
+    def model(self) -> Classifier:
         """The tree fitted to the trips."""
-        return DelayModel(self.records)
+        return fit_delay_model(self.records)
 
     def data_allows_model(self) -> bool:
         return len(class_counts(self.records.select(is_high_delay().alias("late")), "late")) == 2
@@ -145,16 +134,28 @@ def delay_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def trip_delay_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's probability of running late under the delay tree. The test accuracy is logged."""
-    model = DelayModel(read_table(spark, data_dir, TRIPS))
+    model = fit_delay_model(read_table(spark, data_dir, TRIPS))
     log.info("Accuracy of the delay tree on the test trips: %s", model.test_accuracy())
-    return model.scored.select("operational_id", "label", "split", "probability", "prediction")
+    return model.scored.select(
+        "operational_id",
+        "label",
+        "split",
+        model.tree.probability(LATE, F.col("leaf_id")).alias("probability"),
+        (F.col("predicted") == LATE).cast("int").alias("prediction"),
+    )
+
+
+@job
+def delay_tree_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay tree as readable rules, each with how often it holds for training and for test trips."""
+    return fit_delay_model(read_table(spark, data_dir, TRIPS)).leaves()
 
 
 @job
 def delay_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip as numbers and one-hot positions, for training other delay models on the same features."""
-    encoded = one_hot(read_table(spark, data_dir, TRIPS), CATEGORICAL_FEATURES, first_position=len(NUMERIC_FEATURES))
-    return encoded.select(
+    trips = read_table(spark, data_dir, TRIPS)
+    return one_hot(trips, "operational_id", CATEGORICAL_FEATURES, first_position=len(NUMERIC_FEATURES)).select(
         "operational_id",
         is_high_delay().cast("int").alias("label"),
         F.array(*map(clean_numeric, NUMERIC_FEATURES)).alias("numeric_features"),

@@ -41,7 +41,9 @@ codes AS (
     SELECT complaint_category, row_number() OVER (ORDER BY min(operational_id)) - 1 AS code
     FROM feedback WHERE complaint_category IS NOT NULL GROUP BY complaint_category
 ),
-coded AS (SELECT *, coalesce(code, -1)::INT AS feedback_cluster FROM feedback LEFT JOIN codes USING (complaint_category)),
+coded AS (
+    SELECT *, coalesce(code, -1)::INT AS feedback_cluster FROM feedback LEFT JOIN codes USING (complaint_category)
+),
 {_keywords("coded", "feedback_cluster")},
 clusters AS (
     SELECT feedback_cluster, complaint_category, count(*) AS feedback_count,

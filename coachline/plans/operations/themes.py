@@ -46,6 +46,11 @@ def cluster_texts(corpus: FeedbackCorpus) -> DataFrame:
     return placed.withColumns({"theme": theme, "distance": F.col("centre.distance")}).drop("centre")
 
 
+def theme_points(clustered: DataFrame) -> DataFrame:
+    """The distinct vectors of each theme."""
+    return vectors.distinct_points(clustered, ["theme"], "copies")
+
+
 def describe_themes(texts: DataFrame, routes: DataFrame, keywords: DataFrame) -> DataFrame:
     """One row per ``theme``, from its distinct texts, its documents' ``route_name`` and its keyword list."""
     per_category = texts.groupBy("theme", CATEGORY).agg(
@@ -85,8 +90,11 @@ class FeedbackClusters(Report):
         return cluster_texts(self.corpus)
 
     def data_allows_model(self) -> bool:
-        size = self.corpus.size
-        return size.documents >= MIN_DOCUMENTS and size.texts >= MIN_TEXTS and len(self.corpus.vocabulary) > 0
+        return (
+            self.corpus.size.documents >= MIN_DOCUMENTS
+            and self.corpus.texts.select(TEXT).distinct().count() >= MIN_TEXTS
+            and len(self.corpus.vocabulary) > 0
+        )
 
     def build(self) -> DataFrame:
         themes = self._clustered_themes() if self.uses_model else self._category_themes()
@@ -103,16 +111,13 @@ class FeedbackClusters(Report):
     def headline(self) -> Headline:
         if not self.uses_model:
             return Headline(None, "Rule: feedback grouped by its recorded complaint category.")
-        scores = silhouettes(self._points(), "theme", len(self.corpus.vocabulary))
+        scores = silhouettes(theme_points(self.clustered), "theme", len(self.corpus.vocabulary))
         overall = scores.agg(pooled_mean(F.col("silhouette") * F.col("weight"), "weight")).first()[0]
         return Headline(overall, "K-means on TF-IDF vectors; mean Euclidean silhouette of all feedback.")
 
-    def _points(self) -> DataFrame:
-        return vectors.distinct_points(self.clustered, ["theme"], "copies")
-
     def _clustered_themes(self) -> DataFrame:
         vocabulary = self.corpus.vocabulary
-        centres = vectors.centroids(self._points(), ["theme"], len(vocabulary))
+        centres = vectors.centroids(theme_points(self.clustered), ["theme"], len(vocabulary))
         terms = tfidf.centroid_keywords(centres, ["theme"], vocabulary, KEYWORD_COUNT)
         keywords = group_summary(terms, ["theme"], cluster_keywords=ranked_list("term", "keyword_rank"))
         routes = per_document(self.corpus.documents, "route_name", self.clustered, "theme")
@@ -145,3 +150,11 @@ def feedback_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = FeedbackCorpus(read_table(spark, data_dir, TRIPS))
     cluster = F.col("theme").alias("feedback_cluster")
     return per_document(corpus.documents, "operational_id", cluster_texts(corpus), cluster, "distance")
+
+
+@job
+def feedback_theme_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How distinct each feedback theme is, which tells a real topic from a cluster of leftovers."""
+    corpus = FeedbackCorpus(read_table(spark, data_dir, TRIPS))
+    scores = silhouettes(theme_points(cluster_texts(corpus)), "theme", len(corpus.vocabulary))
+    return scores.withColumnsRenamed({"theme": "feedback_cluster", "weight": "feedback_count"})

@@ -8,6 +8,7 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from coachline.execution import materialize
 from coachline.sources.schemas import Table
 
 
@@ -50,6 +51,11 @@ class Report(ABC):
         """The report's rows, in the order in which the dashboard lists them."""
         return self.build()
 
+    def keep_table(self) -> DataFrame:
+        """Compute `table` now, so that its export and the headline do not each compute it again."""
+        self.table = materialize(self.table)
+        return self.table
+
     def data_allows_model(self) -> bool:
         """Whether the records are many and varied enough to fit this report's model."""
         return False

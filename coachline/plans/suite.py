@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from coachline.catalog import job
-from coachline.execution import concurrently, materialize, output_folder
+from coachline.execution import concurrently, output_folder
 from coachline.plans.finance.budget import BudgetAnomalies
 from coachline.plans.finance.routes import RouteProfitability
 from coachline.plans.finance.settlements import SettlementRecon
@@ -89,11 +89,10 @@ def _report_kinds(department: str | None) -> list[type[Report]]:
 
 
 def _export(report: Report, out_dir: str) -> Export:
-    # The export, its row count and the headline all read this one copy.
-    report.table = materialize(report.table)
-    write = partial(write_export, report.table, out_dir, report.export_name)
-    path, rows, headline = concurrently(report.table.sparkSession, [write, report.table.count, report.headline])
-    return Export(report, path, len(report.table.columns), rows, headline)
+    table = report.keep_table()
+    write = partial(write_export, table, out_dir, report.export_name)
+    path, rows, headline = concurrently(table.sparkSession, [write, table.count, report.headline])
+    return Export(report, path, len(table.columns), rows, headline)
 
 
 def _metric_row(report: Report, headline: Headline, as_text: bool = False) -> tuple:

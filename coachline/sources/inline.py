@@ -17,4 +17,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<{schema.simpleString()}>")))
+    table = spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<{schema.simpleString()}>")))
+    # The limit tells the optimizer that there are no rows, so that it can drop joins with them.
+    return table if records else table.limit(0)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, LongType
 
 from coachline.functions.columns import constant
 from coachline.functions.parsing import parse_sql
-from coachline.operators.joins import lookup
+from coachline.operators.joins import LookupTable
 from coachline.sources.schemas import RECORD_TABLES, Table
 
 ROW_KEY = ("sheet_id", "row_no")
@@ -51,7 +51,8 @@ def is_record_sheet() -> Column:
 
 def align_rows(rows: DataFrame, layouts: DataFrame, how: str = "inner") -> DataFrame:
     """Give each row its sheet's layout, its ``record_id`` and its ``record_date``, null where unreadable."""
-    return lookup(rows, layouts, ["sheet_id"], how).selectExpr(
+    aligned = LookupTable(layouts, ["sheet_id"]).join(rows, how, row_id=["row_no"])
+    return aligned.selectExpr(
         "*",
         f"{parse_sql(cell_sql(_ID), LongType())} AS record_id",
         f"{parse_sql(cell_sql(_DATE), DateType())} AS record_date",

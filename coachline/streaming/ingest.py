@@ -31,7 +31,8 @@ def ingest_batch(layouts: DataFrame, folder: str, rows: DataFrame, batch_id: int
     outcome = first_match(
         {IGNORED: ~holds(is_record_sheet()), BAD_ID: F.isnull("record_id"), BAD_DATE: F.isnull("record_date")}, LOADED
     )
-    with cached(align_rows(rows, layouts, "left").withColumn("outcome", outcome)) as judged:
+    arrived = layouts.join(rows.select("sheet_id").distinct(), "sheet_id", "left_semi")
+    with cached(align_rows(rows, arrived, "left").withColumn("outcome", outcome)) as judged:
         loaded = judged.where(F.col("outcome") == LOADED)
         tables = {table.name: typed_rows(loaded, table, *ROW_KEY) for table in RECORD_TABLES}
         tables["quarantine"] = judged.where(F.col("outcome").isin(BAD_ID, BAD_DATE)).select(

@@ -37,7 +37,9 @@ FROM (SELECT DISTINCT update_id, finance_id, budget_usage_pct, {_MEASURES} FROM
 
 STREAM_SHEET_INGEST = f"""
 WITH {SHEET_RECORDS},
-outcomes AS (SELECT sheet_id, row_no, record_date, record_id IS NOT NULL AND record_date IS NOT NULL AS loaded FROM records)
+outcomes AS (
+    SELECT sheet_id, row_no, record_date, record_id IS NOT NULL AND record_date IS NOT NULL AS loaded FROM records
+)
 SELECT sheet_id, sheet_name, count(*) FILTER (loaded) AS loaded_rows, count(*) FILTER (NOT loaded) AS quarantined_rows,
        count(*) FILTER (loaded IS NULL) AS ignored_rows, min(record_date) FILTER (loaded) AS first_date,
        max(record_date) FILTER (loaded) AS last_date

@@ -10,7 +10,7 @@ from coachline.execution import output_folder
 from coachline.functions.columns import constant
 from coachline.models.decision_tree import NODE_SCHEMA, DecisionTree
 from coachline.plans.finance.budget import score_against, spending_baseline
-from coachline.plans.operations.delay_model import DelayModel, delay_probability, risk_category
+from coachline.plans.operations.delay_model import delay_probability, fit_delay_model, risk_category
 from coachline.sources.schemas import FINANCE, FINANCE_UPDATES, TRIP_UPDATES, TRIPS
 from coachline.sources.stored import StoredTable
 from coachline.sources.tables import read_table, stream_table
@@ -42,7 +42,7 @@ def score_trip_updates(trips: DataFrame, updates: DataFrame, folder: str) -> Dat
     spark = trips.sparkSession
     stored = StoredTable(spark, f"{folder}/tree", StructType.fromDDL(NODE_SCHEMA))
     if not stored.exists():
-        stored.replace(DelayModel(trips).tree.to_table(spark))
+        stored.replace(fit_delay_model(trips).tree.to_table(spark))
     probability = delay_probability(DecisionTree.from_table(stored.read()))
     scored = updates.select("update_id", "operational_id", probability.alias("probability"))
     return scored.withColumn("risk_category", risk_category("probability"))

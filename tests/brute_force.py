@@ -20,8 +20,8 @@ def smoothing_errors(values, alpha, beta, gamma, level, trend, season):
 def least_squared_error(values, alpha, beta, gamma):
     """The sum of squared errors under the best initial state for these weights."""
     plain = smoothing_errors(values, alpha, beta, gamma, 0, 0, [0] * 7)
-    zeros = [0.0] * len(values)
-    effects = np.column_stack([smoothing_errors(zeros, alpha, beta, gamma, s[0], s[1], s[2:]) for s in np.eye(9).tolist()])
+    zeros, units = [0.0] * len(values), np.eye(9).tolist()
+    effects = np.column_stack([smoothing_errors(zeros, alpha, beta, gamma, s[0], s[1], s[2:]) for s in units])
     state = np.linalg.lstsq(effects, -plain, rcond=1e-10)[0]
     return float(np.square(plain + effects @ state).sum())
 

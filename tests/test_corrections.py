@@ -8,7 +8,17 @@ from coachline.sources.schemas import TRIP_UPDATES, TRIPS
 from coachline.sources.stored import StoredTable
 from coachline.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, day, frame, read_rows, run_sql, stop_at_merge, update, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    day,
+    frame,
+    read_rows,
+    run_sql,
+    stop_at_merge,
+    update,
+    write_tables,
+)
 
 
 def deliver_in_two_parts(spark, folder, job, feed, rebuild):
@@ -53,7 +63,8 @@ def test_the_backfill_writes_only_the_touched_dates_and_only_once(spark, tmp_pat
     )
     for _ in range(2):
         demand = corrections.daily_demand_backfill(spark, data_dir, str(tmp_path))
-        assert sorted(demand.select("date", "tickets_sold", "refreshed").collect()) == [(day(2), 20, True), (day(3), 10, False)]
+        days = sorted(demand.select("date", "tickets_sold", "refreshed").collect())
+        assert days == [(day(2), 20, True), (day(3), 10, False)]
     (changes,) = tmp_path.glob("daily_demand/summary/*-changes")
     assert set(pq.read_table(changes)["date"].to_pylist()) == {day(1), day(2)}
 

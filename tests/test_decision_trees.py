@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from coachline.functions.numeric import clean_numeric
 from coachline.models.decision_tree import DecisionTree, fit_tree
 from coachline.operators.sampling import MAX_CLASSES, class_counts, stratified_split
 from coachline.plans.maintenance import health
@@ -15,7 +16,7 @@ from coachline.plans.operations import delay_model
 from coachline.sources.schemas import MAINTENANCE, TRIPS
 from coachline.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, column_of, frame, rows_of
+from tests.support import assert_same_rows, column_of, frame, rows_of, write_tables
 
 
 def numbers(table, columns):
@@ -33,8 +34,9 @@ def delay_report(spark, larger_dir):
 
 
 @pytest.fixture(scope="module")
-def scored_trips(delay_report):
-    return delay_report.model.scored.toArrow().to_pandas()
+def scored_trips(spark, larger_dir):
+    scored = delay_model.trip_delay_probabilities(spark, larger_dir).toPandas()
+    return pd.read_parquet(f"{larger_dir}/trips.parquet").merge(scored, how="outer", validate="one_to_one")
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +45,9 @@ def health_report(spark, larger_dir):
 
 
 @pytest.fixture(scope="module")
-def scored_checks(health_report):
-    return health_report.model.scored.toArrow().to_pandas()
+def scored_checks(spark, larger_dir):
+    scored = health.fleet_status_predictions(spark, larger_dir).toPandas()
+    return pd.read_parquet(f"{larger_dir}/maintenance.parquet").merge(scored, how="outer", validate="one_to_one")
 
 
 def test_classes_of_every_size_are_split_to_within_a_row(spark):
@@ -65,7 +68,8 @@ def test_a_column_with_too_many_values_is_refused_as_a_label(spark):
 
 def test_the_split_favours_no_route_month_or_range_of_ids(spark, larger_dir, scored_trips):
     assert_a_quarter_is_held_out(scored_trips, "label")
-    for group in (scored_trips.route_id, scored_trips.date.astype(str).str[:7], pd.qcut(scored_trips.operational_id, 10)):
+    months = scored_trips.date.astype(str).str[:7]
+    for group in (scored_trips.route_id, months, pd.qcut(scored_trips.operational_id, 10)):
         for _, splits in scored_trips.split.groupby(group, observed=True):
             assert abs((splits == "test").mean() - 0.25) <= 2.5 / math.sqrt(len(splits))
     alone = delay_model.delay_stratified_split(spark, larger_dir).toPandas()
@@ -134,11 +138,27 @@ def test_reports_with_a_single_class_fall_back_on_their_rules(spark):
 
 
 @pytest.mark.parametrize(("delay", "probability"), [(None, 0.0), (30, 1.0)])
-def test_a_single_class_is_predicted_with_certainty(spark, delay, probability):
-    scored = delay_model.DelayModel(frame(spark, TRIPS, [{"delay_minutes": delay}])).scored
+def test_a_single_class_is_predicted_with_certainty(spark, tmp_path, delay, probability):
+    scored = delay_model.trip_delay_probabilities(spark, write_tables(tmp_path, trips=[{"delay_minutes": delay}]))
     assert column_of(scored, "probability") == [probability]
 
 
+def test_an_even_chance_is_not_predicted_late(spark, tmp_path):
+    data_dir = write_tables(tmp_path, trips=[{"delay_minutes": minutes} for minutes in (0, 30) * 4])
+    scored = delay_model.trip_delay_probabilities(spark, data_dir)
+    assert scored.select("probability", "prediction").distinct().collect() == [(0.5, 0)]
+
+
+def test_each_leafs_rule_selects_exactly_its_trips(delay_report):
+    leaves = rows_of(delay_report.model.leaves())
+    conditions = [leaf["rule"].replace(" is not ", " IS DISTINCT FROM ").replace(" is ", " <=> ") for leaf in leaves]
+    trips = delay_report.records.withColumns({name: clean_numeric(name) for name in delay_model.NUMERIC_FEATURES})
+    matches = trips.selectExpr(*(f"count_if({condition})" for condition in conditions)).first()
+    assert list(matches) == [leaf["train_rows"] + leaf["test_rows"] for leaf in leaves]
+    correct, tested = (sum(leaf[name] for leaf in leaves) for name in ("test_correct", "test_rows"))
+    assert correct / tested == pytest.approx(delay_report.model.test_accuracy())
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Labels that follow a threshold far from zero, one category among a thousand, and the null category."""

@@ -61,7 +61,9 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, sample_dir)))
 
 
-@pytest.mark.parametrize("name", ["demand_series_filled", "rolling_origin_mape", "holt_winters_fit", "holdout_backtest"])
+@pytest.mark.parametrize(
+    "name", ["demand_series_filled", "rolling_origin_mape", "holt_winters_fit", "holdout_backtest"]
+)
 def test_series_work_shuffles_once_by_day_and_once_by_series(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 2

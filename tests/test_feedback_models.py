@@ -20,8 +20,8 @@ def documents_and_vectors(data_dir):
     return documents, matrix.fillna(0.0).round(13)
 
 
-def feedback(spark, *texts_and_categories):
-    return frame(spark, TRIPS, [{TEXT: text, "complaint_category": category} for text, category in texts_and_categories])
+def feedback(spark, *labelled_texts):
+    return frame(spark, TRIPS, [{TEXT: text, "complaint_category": category} for text, category in labelled_texts])
 
 
 @pytest.fixture(scope="module", params=["larger_dir", "awkward_dir"])
@@ -73,6 +73,14 @@ def test_the_report_describes_those_clusters(spark, data_dir, clustered):
     assert report.headline().value == pytest.approx(exact, abs=0.002)
 
 
+def test_theme_silhouettes_match_all_pairs(spark, data_dir, clustered):
+    documents, matrix = clustered
+    exact = brute_force.silhouettes(matrix.to_numpy(), documents.feedback_cluster)
+    members = [exact[documents.feedback_cluster == number] for number in range(5)]
+    expected = [(number, len(scores), pytest.approx(scores.mean(), abs=0.004)) for number, scores in enumerate(members)]
+    assert sorted(themes.feedback_theme_silhouette(spark, data_dir).collect()) == expected
+
+
 def test_category_silhouettes_match_all_pairs(spark, data_dir):
     documents, matrix = documents_and_vectors(data_dir)
     categories = documents.complaint_category.str.lower().str.strip(" ").dropna()
@@ -87,7 +95,7 @@ def test_category_silhouettes_match_all_pairs(spark, data_dir):
 def test_centroids_sent_in_several_blocks_give_the_same_results(spark, awkward_dir):
     texts = corpus.FeedbackCorpus(read_table(spark, awkward_dir, TRIPS))
     points, dimension = texts.category_points(), len(texts.vocabulary)
-    assert_same_rows(silhouettes(points, "category", dimension, per_pass=60), silhouettes(points, "category", dimension))
+    assert_same_rows(*(silhouettes(points, "category", dimension, per_pass=per_pass) for per_pass in (60, 1000)))
     whole, in_blocks = (
         vectors.nearest_centroid(texts.vectors, texts.category_centres(), "category", per_pass).select(
             "first_seen", "nearest.*"

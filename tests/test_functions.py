@@ -65,7 +65,8 @@ def test_margin_status(check):
 
 
 def test_blank_text_includes_unicode_spaces(check):
-    check(text.has_text("x"), "string", {"": False, "\t\n": False, "\u00a0\u2003\u0085": False, " ? ": True, None: None})
+    cases = {"": False, "\t\n": False, "\u00a0\u2003\u0085": False, " ? ": True, None: None}
+    check(text.has_text("x"), "string", cases)
 
 
 def test_words_and_terms(check):

@@ -65,9 +65,8 @@ def test_job(request, results, name, tables):
 
 
 @pytest.mark.parametrize(
-    "other",
-    [{"k": [1], "x": [0.5]}, {"k": [1, 2], "x": [0.5, 0.0]}, {"k": [1, 2], "x": [0.50001, None]}, {"k": [1, 2], "x": [0, 0]}],
+    ("keys", "values"), [([1], [1.0]), ([1, 2], [1.0, 0.0]), ([1, 2], [1.00001, None]), ([1, 2], [1, None])]
 )
-def test_the_comparison_notices_differences(other):
+def test_the_comparison_notices_differences(keys, values):
     with pytest.raises(AssertionError):
-        assert_same_rows(pa.table({"k": [1, 2], "x": [0.5, None]}), pa.table(other))
+        assert_same_rows(pa.table({"k": [1, 2], "x": [1.0, None]}), pa.table({"k": keys, "x": values}))

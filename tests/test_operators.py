@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, column_of, day, settings
 
 @pytest.fixture
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, uncoalesced):
         yield
 
 
@@ -109,7 +110,7 @@ def test_keyword_ties_go_to_the_word_seen_first(spark):
 
 
 def test_one_hot_keeps_a_position_for_null_in_every_block(spark):
-    encoded = one_hot(table(spark, id=[1, 2, 3], a=["b", "B", None], b=["x"] * 3), ["a", "b"], 5).orderBy("id")
+    encoded = one_hot(table(spark, id=[1, 2, 3], a=["b", "B", None], b=["x"] * 3), "id", ["a", "b"], 5).orderBy("id")
     assert encoded.select("hot_positions", "feature_count").collect() == [([6, 8], 10), ([5, 8], 10), ([7, 8], 10)]
 
 
@@ -124,7 +125,7 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_keys_spread_out(s
     rows = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS k")
     names = spark.range(400).selectExpr("id AS k", "string(id) AS name")
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: "1000"}):
-        joined = joins.lookup(rows, names, ["k"], how)
+        joined = joins.LookupTable(names, ["k"]).join(rows, how)
     assert_same_rows(joined, rows.join(names, "k", how))
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert largest_partition_share(joined) < 0.2
@@ -132,7 +133,8 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_keys_spread_out(s
 
 def test_as_of_join_is_pandas_merge_asof(spark):
     rng = np.random.default_rng(0)
-    events = pd.DataFrame({"id": range(500), "k": rng.integers(6, size=500), "on": np.sort(rng.integers(200, size=500))})
+    events = pd.DataFrame({"k": rng.integers(6, size=500), "on": np.sort(rng.integers(200, size=500))})
+    events["id"] = events.index
     states = pd.DataFrame({"k": rng.integers(1, 9, size=40), "since": np.sort(rng.integers(-30, 230, size=40))})
     states = states.drop_duplicates()
     expected = pd.merge_asof(events, states, left_on="on", right_on="since", by="k").dropna()

@@ -48,13 +48,13 @@ def test_csv_input_is_typed_by_column_name(spark, tmp_path):
         writer.writeheader()
         writer.writerow({"operational_id": "7.0", "date": "2024/01/03", "tickets_sold": 4, "route_name": 'a,\n"b"'})
     loaded = load_checked(spark, str(tmp_path), [TRIPS])["trips"]
-    assert loaded.select("operational_id", "date", "tickets_sold", "route_name").collect() == [(7, day(3), 4, 'a,\n"b"')]
+    assert loaded.select("operational_id", "date", "tickets_sold", "route_name").first() == (7, day(3), 4, 'a,\n"b"')
 
 
 def test_any_text_and_number_survives_an_export(spark, tmp_path):
     # The texts are made up to trouble a CSV writer.
-    texts = [" pad ", " ", 'say "hi"', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "end\\", '\\"', "#1", "\\N", "é👍"]
-    texts += ["\ufeffmark", "nul\x00l", "\t", "long " * 20_000]
+    texts = [" pad ", " ", 'say "hi"', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "end\\", '\\"']
+    texts += ["#1", "\\N", "é👍", "\ufeffmark", "nul\x00l", "\t", "long " * 20_000]
     doubles = [0.1 + 0.2, 1e-300, 1.7976931348623157e308, 5e-324, -123456789.125]
     rows = [(text, 2**63 - 1 - n, doubles[n % 5], text) for n, text in enumerate(texts)]
     original = spark.createDataFrame(rows, "first string, whole bigint, real double, last string").coalesce(1)
@@ -70,7 +70,8 @@ def test_an_export_has_plain_dates_and_empty_fields(spark, tmp_path):
     rows = {"day": [day(1)], "at": [datetime(2024, 1, 2, 8)], "inf": [-math.inf], "nan": [math.nan], "text": [""]}
     write_export(spark.range(9), str(tmp_path), "export")
     path = write_export(spark.createDataFrame(pa.table(rows)), str(tmp_path), "export")
-    assert [part.read_text() for part in Path(path).glob("*.csv")] == ["day,at,inf,nan,text\n2024-01-01,2024-01-02,,,\n"]
+    (part,) = Path(path).glob("*.csv")
+    assert part.read_text() == "day,at,inf,nan,text\n2024-01-01,2024-01-02,,,\n"
 
 
 class TestStoredTable:

@@ -1,5 +1,7 @@
 """Streams resume where they stopped and end up with the result of a batch over all that arrived."""
 
+from bisect import bisect_left
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,16 +82,17 @@ def test_trip_updates_are_scored_once_by_the_stored_tree(spark, sample_dir, tmp_
     folders = write_tables(tmp_path / "data", trips=trips, trip_updates=updates[:900]), str(tmp_path / "out")
     scoring.stream_delay_scoring(spark, *folders)
     add_file(folders[0], "trip_updates", [*updates[800:], update(-1, route_name="a new route")])
-    monkeypatch.delattr(scoring, "DelayModel")
+    monkeypatch.delattr(scoring, "fit_delay_model")
     scored = rows_of(scoring.stream_delay_scoring(spark, *folders))
 
-    expected = dict(delay_model.trip_delay_probabilities(spark, sample_dir).select("operational_id", "probability").collect())
+    in_batch = delay_model.trip_delay_probabilities(spark, sample_dir)
+    expected = dict(in_batch.select("operational_id", "probability").collect())
     found = {row["operational_id"]: row["probability"] for row in scored}
     assert len(scored) == len(updates) + 1
     assert found.pop(None) in expected.values()
     assert found == expected
     for row in scored:
-        assert row["risk_category"] == ("Low", "Medium", "High")[(row["probability"] > 0.33) + (row["probability"] > 0.66)]
+        assert row["risk_category"] == ("Low", "Medium", "High")[bisect_left((0.33, 0.66), row["probability"])]
 
 
 @pytest.mark.parametrize(

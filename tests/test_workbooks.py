@@ -32,7 +32,8 @@ def test_sound_workbooks_are_loaded_once_even_over_a_stopped_load(spark, awkward
             assert 0 < loss["row_count"] == written.num_rows
             assert loss["null_count"] == written[loss["column_name"]].null_count
     assert any(row["unparsed_count"] for row in losses)
-    assert_same_rows(pq.read_table(folder / "rejected_workbooks.parquet"), run_sql(sheets_sql.VALIDATE_INPUT, awkward_dir))
+    rejected = pq.read_table(folder / "rejected_workbooks.parquet")
+    assert_same_rows(rejected, run_sql(sheets_sql.VALIDATE_INPUT, awkward_dir))
 
 
 def test_usable_rows_pass_the_input_check_and_the_others_keep_their_cells(spark, awkward_dir, tmp_path):
