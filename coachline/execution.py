@@ -71,10 +71,11 @@ def partition_count(df: DataFrame) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scan or checkpoint ahead of costly per-row work.
 
-    Input that already keeps most cores busy is returned as it is, so large tables are not shuffled.
+    A small file may be a single row group, which only one task can read. Input with more partitions
+    than there are cores is returned as it is, so large tables are not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if 2 * partition_count(df) > cores else df.repartition(cores)
+    return df if partition_count(df) > cores else df.repartition(cores)
 
 
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

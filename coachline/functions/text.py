@@ -32,6 +32,6 @@ def tokens(text: ColumnOrName) -> Column:
 
 def with_pairs(token_array: ColumnOrName) -> Column:
     """The tokens, followed by every pair of successive tokens joined by a space."""
-    singles = as_column(token_array)
-    seconds = F.slice(singles, 2, F.size(singles))
-    return F.concat(singles, F.transform(seconds, lambda second, i: F.concat_ws(" ", singles[i], second)))
+    # The lookahead captures two tokens while the match moves on by one.
+    pairs = F.regexp_extract_all(F.array_join(token_array, " "), F.lit(r"\G(?=([^ ]++ [^ ]++))[^ ]++ "), 1)
+    return F.concat(token_array, pairs)

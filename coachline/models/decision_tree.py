@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coachline.execution import materialize, spread
 from coachline.functions.columns import constant, quoted
-from coachline.functions.numeric import clean_numeric, random_share
+from coachline.functions.numeric import array_sum, clean_numeric, random_share
 from coachline.operators.sampling import SEED, class_counts
 from coachline.sources.inline import small_table
 
@@ -27,7 +27,7 @@ NODE_SCHEMA = "node int, classes array<string>, counts array<bigint>, feature st
 
 _ROOT = 1
 _MAX_BINS = 256
-_EDGE_SAMPLE = 20_000
+_EDGE_SAMPLE = 10_000
 
 
 class Split(NamedTuple):
@@ -134,10 +134,10 @@ def fit_tree(
             name = search.features[best.feature]
             if name in edges:
                 tree.splits[node] = Split(name, edges[name][best.bin], None)
-                bin_tests[node] = F.expr(f"{quoted(name)} >= {best.bin}")
+                bin_tests[node] = binned[name] >= best.bin
             else:
-                tree.splits[node] = Split(name, None, None if best.bin else best.category)
-                bin_tests[node] = F.col(name).eqNullSafe(tree.splits[node].category)
+                tree.splits[node] = Split(name, None, best.category)
+                bin_tests[node] = binned[name].eqNullSafe(best.category)
             tree.counts |= {2 * node: best.failed, 2 * node + 1: best.passed}
         frontier = [child for node, _ in found for child in (2 * node, 2 * node + 1) if can_split(child)]
     return tree
@@ -150,38 +150,37 @@ class _SplitSearch:
         self, label: str, classes: Sequence[Any], numeric: Sequence[str], categorical: Sequence[str], min_leaf: int
     ):
         self.features = [*numeric, *categorical]
-        # Spark groups faster by keys that are never null, so a category uses its bin to say that it is null.
-        values = [f"{quoted(name)}, ''" for name in numeric]
-        values += [f"int({quoted(name)} IS NULL), coalesce({quoted(name)}, '')" for name in categorical]
+        values = [f"{quoted(name)}, NULL" for name in numeric] + [f"NULL, {quoted(name)}" for name in categorical]
         listed = ", ".join(f"{i}, {value}" for i, value in enumerate(values))
-        self._per_feature = ["node", quoted(label), f"stack({len(values)}, {listed}) AS (feature, bin, category)"]
+        self._per_feature = F.expr(f"stack({len(values)}, {listed}) AS (feature, bin, category)")
+        self._class_counts = F.array(*(F.count_if(F.col(label).eqNullSafe(name)) for name in classes))
 
-        indices = range(len(classes))
-        self._class_counts = [F.count_if(F.col(label).eqNullSafe(classes[i])).alias(f"n{i}") for i in indices]
         # A category is a partition of its own, so only a numeric feature's few bins accumulate.
-        at_or_above = Window.partitionBy("node", "feature", "category", F.expr(f"IF(feature < {len(numeric)}, 0, bin)"))
-        self._passed = F.array(*(F.sum(f"n{i}").over(at_or_above.orderBy(F.desc("bin"))) for i in indices))
-        self._failed = F.expr(f"array({', '.join(f'totals[{i}] - passed[{i}]' for i in indices)})")
-
-        sizes, purities = [], []
-        for side in ("passed", "failed"):
-            sizes.append(" + ".join(f"{side}[{i}]" for i in indices))
-            purities.append(f"({' + '.join(f'pow({side}[{i}], 2)' for i in indices)}) / ({sizes[-1]})")
-        self._is_allowed = F.expr(f"least({', '.join(sizes)}) >= {min_leaf}")
-        # The higher the summed purity, the lower the weighted Gini impurity. Ties go to the earlier feature.
-        self._best = F.expr(f"max(struct({' + '.join(purities)}, -feature, bin, category, feature, failed, passed))")
+        at_or_above = Window.partitionBy("node", "feature", "category").orderBy(F.desc("bin"))
+        self._passed = F.array(*(F.sum(F.col("counts")[i]).over(at_or_above) for i in range(len(classes))))
+        self._failed = F.zip_with("totals", "passed", lambda total, passed: total - passed)
+        self._is_allowed = F.least(array_sum("passed"), array_sum("failed")) >= min_leaf
+        # Ties go to the earlier feature, then to the higher bin or category.
+        merit = _purity("passed") + _purity("failed"), -F.col("feature")
+        self._best = F.max(F.struct(*merit, "bin", "category", "feature", "failed", "passed"))
 
     def best_splits(self, routed: DataFrame, open_nodes: Mapping[int, list[int]]) -> list[Row]:
         """Each open node that can be split, with its best test and the class counts that fail and pass it."""
-        cells = (
+        node = F.col("node")
+        tests = (
             routed.where(f"node IN ({', '.join(map(str, open_nodes))})")
-            .selectExpr(*self._per_feature)
-            .groupBy("node", "feature", "bin", "category")
-            .agg(*self._class_counts)
+            .select("*", self._per_feature)
+            .groupBy(node, "feature", "bin", "category")
+            .agg(self._class_counts.alias("counts"))
+            .withColumns({"passed": self._passed, "totals": _per_node(open_nodes, "array<bigint>")[node]})
+            .withColumn("failed", self._failed)
         )
-        totals = _per_node(open_nodes, "array<bigint>")[F.col("node")]
-        tests = cells.withColumns({"passed": self._passed, "totals": totals}).withColumn("failed", self._failed)
-        return sorted(tests.where(self._is_allowed).groupBy("node").agg(self._best).collect())
+        return sorted(tests.where(self._is_allowed).groupBy(node).agg(self._best).collect())
+
+
+def _purity(counts: str) -> Column:
+    """A side's rows times one minus its Gini impurity. The best test has the highest sum over both sides."""
+    return array_sum(F.transform(counts, lambda n: F.pow(n, 2))) / array_sum(counts)
 
 
 def _bin_edges(rows: DataFrame, id_column: str, numeric: Sequence[str], size: int) -> dict[str, list[float]]:

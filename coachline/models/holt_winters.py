@@ -96,10 +96,12 @@ def _fit_batch(batch: pa.Array) -> pa.Array:
 
 def _fit_chunk(series: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One row per series: weights, level, trend and seasons of its best candidate."""
-    offsets = np.array([values.mean() for values in series])
+    # A straight line only shifts the initial level and trend. Taking it out first keeps the numbers small.
+    slopes = np.array([values[-1] - values[0] for values in series]) / np.maximum(lengths - 1, 1)
+    starts = np.array([values.mean() for values in series]) - slopes * (lengths + 1) / 2
     padded = np.zeros((lengths.max(), len(series)))
     for i, values in enumerate(series):
-        padded[: len(values), i] = values - offsets[i]
+        padded[: len(values), i] = values - starts[i] - slopes[i] * np.arange(1, len(values) + 1)
     gram, cross, plain = _normal_equations(padded, lengths)
 
     # Some weights make a long series diverge. The slightly raised diagonal keeps their equations solvable,
@@ -115,7 +117,7 @@ def _fit_chunk(series: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     state = states[np.arange(len(series)), best]
     state[np.isinf(sse.min(axis=1))] = np.nan
     level = state[:, 1:].mean(axis=1)
-    return np.column_stack([_CANDIDATES[best], level + offsets, state[:, 0], state[:, 1:] - level[:, None]])
+    return np.column_stack([_CANDIDATES[best], level + starts, state[:, 0] + slopes, state[:, 1:] - level[:, None]])
 
 
 def _normal_equations(padded: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

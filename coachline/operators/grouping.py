@@ -16,6 +16,14 @@ def group_summary(df: DataFrame, keys: Sequence[str], /, **measures: Column) ->
     return df.where(none_null(keys)).groupBy(*keys).agg(*named(measures))
 
 
+def sketch_parts(df: DataFrame, keys: Sequence[str], /, **sketches: Column) -> DataFrame:
+    """A `group_summary` that leaves each group in up to 64 parts, for the caller to merge.
+
+    Every map task sends its own sketch of a group, and one reducer should not have to merge them all.
+    """
+    return group_summary(df.withColumn("_part", F.spark_partition_id() % 64), [*keys, "_part"], **sketches)
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:

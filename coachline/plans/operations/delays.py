@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from coachline.catalog import job
 from coachline.functions.aggregates import row_count
-from coachline.functions.columns import month_of, none_null
+from coachline.functions.columns import month_of
 from coachline.functions.labels import first_match, holds
+from coachline.operators.grouping import sketch_parts
 from coachline.operators.quantiles import histogram_quantiles
 from coachline.operators.scaling import quantile_score
 from coachline.sources.schemas import TRIPS
@@ -19,6 +20,9 @@ HIGH_RISK, NORMAL = "High Risk", "Normal"
 FULL_SCORE_QUANTILE = 0.95
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# At this size, 99 of 100 estimates are within about 0.15% of the wanted rank.
+_SKETCH_K = 2048
+
 
 def is_high_delay() -> Column:
     """Whether a trip ran 30 minutes late or more. An unknown delay counts as no."""
@@ -50,12 +54,17 @@ def exact_delay_quantiles(trips: DataFrame) -> DataFrame:
     return histogram_quantiles(histogram, keys, "delay_minutes", "delay_count", QUANTILES)
 
 
-def sketched_delay_quantiles(trips: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Delay quantiles per route and month, and per route with a null month, from mergeable sketches."""
-    delays = trips.where(none_null(["route_id", "delay_minutes"])).withColumn("month", month_of("date"))
-    estimates = F.percentile_approx("delay_minutes", list(QUANTILES.values()), round(1 / rank_error))
-    groups = delays.groupingSets([["route_id", "month"], ["route_id"]], "route_id", "month")
-    return groups.agg(row_count().alias("delay_count"), *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)))
+def sketched_delay_quantiles(trips: DataFrame) -> DataFrame:
+    """Delay quantiles per route and month from KLL sketches, which merge into a row per route with null month."""
+    keys = ["route_id", "month"]
+    delays = trips.where("delay_minutes IS NOT NULL").withColumn("month", month_of("date"))
+    sketch = F.kll_sketch_agg_bigint("delay_minutes", _SKETCH_K)
+    parts = sketch_parts(delays, keys, delays=row_count(), sketch=sketch)
+    merged = parts.groupingSets([keys, ["route_id"]], *keys).agg(
+        F.sum("delays").alias("delay_count"), F.kll_merge_agg_bigint("sketch").alias("sketch")
+    )
+    estimates = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) for name, q in QUANTILES.items()}
+    return merged.withColumns(estimates).drop("sketch")
 
 
 @job
@@ -78,5 +87,5 @@ def route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 95th and 99th percentile of delay per route and month, in a single shuffle."""
+    """The estimated median, 95th and 99th percentile of delay per route and month, in bounded memory."""
     return sketched_delay_quantiles(read_table(spark, data_dir, TRIPS))

@@ -11,7 +11,7 @@ from coachline.catalog import job
 from coachline.functions.aggregates import row_count
 from coachline.functions.columns import month_of, named, none_null
 from coachline.functions.text import has_text
-from coachline.operators.grouping import group_summary
+from coachline.operators.grouping import sketch_parts
 from coachline.operators.ranking import factorize
 from coachline.plans.operations.demand import SERIES
 from coachline.plans.operations.keywords import TEXT
@@ -43,9 +43,9 @@ def monthly_variety(trips: DataFrame) -> DataFrame:
         "text_count": F.when(has_text(TEXT), F.xxhash64(TEXT)),
     }
     sketches = {name: F.hll_sketch_agg(value, _SKETCH_BITS) for name, value in counted.items()}
-    monthly = group_summary(trips.withColumn("month", month_of("date")), ["month"], trips=row_count(), **sketches)
+    parts = sketch_parts(trips.withColumn("month", month_of("date")), ["month"], trips=row_count(), **sketches)
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
-    return monthly.rollup("month").agg(F.sum("trips").alias("trip_count"), *named(estimates))
+    return parts.rollup("month").agg(F.sum("trips").alias("trip_count"), *named(estimates))
 
 
 @job

@@ -48,13 +48,13 @@ class Export:
 
 
 def run_suite(
-    spark: SparkSession, data_dir: str, out_dir: str, use_models: bool = True, department: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None, use_models: bool = True, department: str | None = None
 ) -> list[Export]:
     """Export the reports of one department, or of all, with ``model_metrics`` and a ``manifest``.
 
     Invalid input raises `InvalidInput` before anything is written. The manifest's status reads "running"
     until every export is in place, so that a reader can tell a stopped run from a finished one. A rerun
-    replaces all that it writes.
+    replaces all that it writes. A department's run has a folder of its own, apart from that of a full run.
     """
     kinds = _report_kinds(department)
     tables = load_checked(spark, data_dir, list(dict.fromkeys(kind.source for kind in kinds)))
@@ -65,13 +65,14 @@ def run_suite(
         "forecast_horizon_days": str(HORIZON_DAYS),
         "method": "models" if use_models else "rules",
     }
-    _write_manifest(spark, out_dir, run | {"status": "running"})
+    folder = output_folder(spark, out_dir, f"dashboard_{department}" if department else "dashboard")
+    _write_manifest(spark, folder, run | {"status": "running"})
     reports = [kind(tables[kind.source.name], use_models) for kind in kinds]
-    exports = concurrently(spark, [partial(_export, report, out_dir) for report in reports])
+    exports = concurrently(spark, [partial(_export, report, folder) for report in reports])
     metrics = [_metric_row(export.report, export.headline, as_text=True) for export in exports]
-    write_export(small_table(spark, metrics, _metric_schema("string")), out_dir, "model_metrics")
+    write_export(small_table(spark, metrics, _metric_schema("string")), folder, "model_metrics")
     paths = {f"csv_{export.report.export_name}": export.path for export in exports}
-    _write_manifest(spark, out_dir, run | {"status": "complete"} | paths)
+    _write_manifest(spark, folder, run | {"status": "complete"} | paths)
     return exports
 
 
@@ -88,9 +89,9 @@ def _report_kinds(department: str | None) -> list[type[Report]]:
     return [kind for name, kinds in DEPARTMENTS.items() if department in (None, name) for kind in kinds]
 
 
-def _export(report: Report, out_dir: str) -> Export:
+def _export(report: Report, folder: str) -> Export:
     table = report.keep_table()
-    write = partial(write_export, table, out_dir, report.export_name)
+    write = partial(write_export, table, folder, report.export_name)
     path, rows, headline = concurrently(table.sparkSession, [write, table.count, report.headline])
     return Export(report, path, len(table.columns), rows, headline)
 
@@ -106,8 +107,8 @@ def _metric_schema(value_type: str) -> str:
     return f"info_code string, method string, metric_name string, metric_value {value_type}, notes string"
 
 
-def _write_manifest(spark: SparkSession, out_dir: str, items: Mapping[str, str]) -> None:
-    write_export(small_table(spark, items.items(), "item string, value string"), out_dir, "manifest")
+def _write_manifest(spark: SparkSession, folder: str, items: Mapping[str, str]) -> None:
+    write_export(small_table(spark, items.items(), "item string, value string"), folder, "manifest")
 
 
 def _overview(spark: SparkSession, exports: Sequence[Export], last_column: str, values: Sequence) -> DataFrame:
@@ -124,7 +125,7 @@ def report_suite(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, department: str | None = None
 ) -> DataFrame:
     """Export the dashboard's reports, with models where the data allows them, and list what was written."""
-    exports = run_suite(spark, data_dir, output_folder(spark, out_dir, "dashboard"), True, department)
+    exports = run_suite(spark, data_dir, out_dir, use_models=True, department=department)
     return _overview(spark, exports, "used_model boolean", [export.report.uses_model for export in exports])
 
 
@@ -133,7 +134,7 @@ def report_suite_rules(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, department: str | None = None
 ) -> DataFrame:
     """Export the dashboard's reports from fixed rules alone, and list what was written with its key count."""
-    exports = run_suite(spark, data_dir, output_folder(spark, out_dir, "dashboard"), False, department)
+    exports = run_suite(spark, data_dir, out_dir, use_models=False, department=department)
     return _overview(spark, exports, "metric_value bigint", [export.headline.value for export in exports])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,6 +14,7 @@ from coachline.sources import files
 from coachline.sources.inline import small_table
 
 _FULL, _CHANGES = "full", "changes"
+_WRITE_NAME = re.compile(rf"\d+-({_FULL}|{_CHANGES})")
 _REMOVED, _VERSION, _NEWEST = "_removed", "_version", "_newest"
 
 
@@ -21,7 +23,7 @@ class StoredTable:
 
     Every write goes to a new subfolder and counts only once Spark has marked it successful. A job that
     stops halfway therefore leaves the table as it was, and a merge writes the changed rows only.
-    Nothing is ever deleted; subfolders between the first and the newest full copy are no longer read.
+    Nothing is ever deleted; `superseded` names the subfolders that may be expired.
     A table has one writer at a time.
     """
 
@@ -65,7 +67,7 @@ class StoredTable:
 
     def read_original(self) -> DataFrame:
         """The table as it was first written."""
-        return self._scan(next(filter(self._finished, files.children(self.spark, self.folder))), self.schema)
+        return self._scan(self._first_write(), self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -92,10 +94,24 @@ class StoredTable:
         """Fold the changes into a new full copy, which any Parquet reader can use."""
         self.replace(self.read())
 
+    def superseded(self) -> list[str]:
+        """The paths of the writes between the first finished one and the newest full copy, which nothing reads."""
+        current = self._current_writes()
+        if not current:
+            return []
+        first = self._first_write()
+        return [f"{self.folder}/{name}" for name in self._all_writes() if first < name < current[0]]
+
+    def _all_writes(self) -> list[str]:
+        return list(filter(_WRITE_NAME.fullmatch, files.children(self.spark, self.folder)))
+
+    def _first_write(self) -> str:
+        return next(filter(self._finished, self._all_writes()))
+
     def _current_writes(self) -> list[str]:
         """The newest finished full copy and the finished changes after it, oldest first."""
         writes = []
-        for name in filter(self._finished, reversed(files.children(self.spark, self.folder))):
+        for name in filter(self._finished, reversed(self._all_writes())):
             writes.insert(0, name)
             if name.endswith(_FULL):
                 break
@@ -108,6 +124,6 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        taken = [int(name.partition("-")[0]) for name in files.children(self.spark, self.folder)]
+        taken = [int(name.partition("-")[0]) for name in self._all_writes()]
         path = f"{self.folder}/{max(taken, default=0) + 1:010d}-{kind}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)

@@ -58,3 +58,13 @@ def test_dominant_words_match_a_plain_count(spark, data_dir, trips):
     counts = Counter(word for word in cleaned if len(word) >= 4 and word not in keywords.STOP_WORDS)
     expected = {(word, n, counts.total()) for word, n in counts.items() if n >= 0.005 * counts.total()}
     assert set(map(tuple, keywords.frequent_keywords_approx(spark, data_dir).collect())) == expected
+
+
+def test_sketched_quantiles_hold_for_a_group_much_larger_than_the_sketch(spark):
+    size = 400_000
+    trips = spark.range(size, numPartitions=70).selectExpr(
+        "'R' AS route_id", "date_add(DATE '2024-01-01', int(id % 90)) AS date", "id AS delay_minutes"
+    )
+    overall = delays.sketched_delay_quantiles(trips).where("month IS NULL").first()
+    assert overall.delay_count == size
+    assert {name: overall[name] / size for name in delays.QUANTILES} == pytest.approx(delays.QUANTILES, abs=0.004)

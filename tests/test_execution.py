@@ -56,7 +56,7 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample_dir)
     assert "PushedFilters: [IsNotNull(fleet_id), IsNotNull(date)]" in plan
 
 
-@pytest.mark.parametrize("name", ["settlement_exceptions", "recent_vehicle_health", "forecast_demand_rules"])
+@pytest.mark.parametrize("name", ["settlement_exceptions", "route_top_keywords", "forecast_demand_rules"])
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, sample_dir)))
 

@@ -99,6 +99,7 @@ class TestStoredTable:
         assert pq.read_table(newest).sort_by("key")["value"].to_pylist() == ["z", "c", "d"]
         assert sorted(stored.read().collect()) == [(1, "z"), (2, "c"), (3, "d")]
         assert stored.read_original().count() == 4
+        assert stored.superseded() == sorted(map(str, Path(stored.folder).glob("*-changes")))
 
     def test_a_write_that_stops_halfway_is_never_read(self, stored, rows):
         with pytest.raises(Exception, match="power cut"):

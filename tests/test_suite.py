@@ -27,17 +27,17 @@ REPORTS = {
 }
 
 
-def exported(out_dir, name):
+def exported(out_dir, name, folder="dashboard"):
     """The rows of an export as dicts of text, in file order."""
     rows = []
-    for part in sorted(Path(out_dir, "dashboard", f"{name}.csv").glob("*.csv")):
+    for part in sorted(Path(out_dir, folder, f"{name}.csv").glob("*.csv")):
         with open(part, newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
 
 
-def manifest_of(out_dir):
-    return {row["item"]: row["value"] for row in exported(out_dir, "manifest")}
+def manifest_of(out_dir, folder="dashboard"):
+    return {row["item"]: row["value"] for row in exported(out_dir, "manifest", folder)}
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +113,7 @@ def test_one_department_needs_only_its_table_and_writes_even_empty_reports(spark
     add_file(tmp_path / "data", "finance", [])
     overview = suite.report_suite(spark, str(tmp_path / "data"), str(tmp_path), department="finance")
     assert overview.select("info_code", "row_count").collect() == [("I3.1", 0), ("I3.2", 0), ("I3.3", 0)]
-    (part,) = tmp_path.glob("dashboard/I3_2_route_profitability.csv/*.csv")
+    (part,) = tmp_path.glob("dashboard_finance/I3_2_route_profitability.csv/*.csv")
     assert part.read_text().startswith("route_id,route_name,")
 
 
@@ -121,4 +121,4 @@ def test_the_manifest_of_a_stopped_run_does_not_say_complete(spark, empty_dir, t
     monkeypatch.setattr(suite.SettlementRecon, "build", lambda report: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         suite.report_suite_rules(spark, empty_dir, str(tmp_path), department="finance")
-    assert manifest_of(tmp_path)["status"] == "running"
+    assert manifest_of(tmp_path, "dashboard_finance")["status"] == "running"
