@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachline.execution import cached, ship_with_tasks
+from coachline.execution import materialize, ship_with_tasks
 from coachline.operators.sampling import SEED
 from coachline.operators.vectors import dense, representatives, squared_distances
 
@@ -35,12 +36,12 @@ def fit_kmeans(
 
     There are fewer than ``k`` only if there are fewer distinct vectors. Each is the mean of its points.
     """
-    with cached(points):
-        matrix, weights = representatives(points, dimension, starting_points, seed)
-        rng = np.random.default_rng(seed)
-        centres = np.stack([_spread_out_start(matrix, weights, k, rng) for _ in range(restarts)])
-        centres, _ = _iterate(centres, lambda current: _cluster_sums(matrix, weights, current), matrix)
-        centres, best = _iterate(centres, lambda current: _cluster_sums_of_table(points, current), matrix)
+    points = materialize(points)
+    matrix, weights = representatives(points, dimension, starting_points, seed)
+    rng = np.random.default_rng(seed)
+    centres = np.stack([_spread_out_start(matrix, weights, k, rng) for _ in range(restarts)])
+    centres, _ = _iterate(centres, partial(_cluster_sums, matrix, weights), matrix)
+    centres, best = _iterate(centres, partial(_cluster_sums_of_table, points), matrix)
     return centres[best]
 
 
@@ -105,6 +106,6 @@ def _cluster_sums_of_table(points: DataFrame, centres: np.ndarray) -> np.ndarray
             cells += _cluster_sums(dense(batch["vector"], dimension), weights, centres).ravel()
         yield pa.record_batch([np.arange(cell_count), cells], ["cell", "value"])
 
-    partial = points.select("vector", "weight").mapInArrow(sum_partition, "cell bigint, value double")
-    summed = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    per_task = points.select("vector", "weight").mapInArrow(sum_partition, "cell bigint, value double")
+    summed = per_task.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     return summed["value"].to_numpy().reshape(restarts, k, dimension + 2)

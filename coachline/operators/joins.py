@@ -32,7 +32,9 @@ class LookupTable:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialize(table)
         self._keys = list(keys)
-        size = self.table.agg(total(F.expr("octet_length(to_json(struct(*)))"))).first()[0]
+        # A row takes a word per column, and about as much again as its values take in text.
+        row_bytes = F.expr(f"{8 * len(table.columns)} + octet_length(string(struct(*)))")
+        size = self.table.agg(total(row_bytes)).first()[0]
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         self._is_small = size <= int(limit)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
-from coachline.functions.aggregates import row_count
+from coachline.functions.aggregates import row_count, total
 from coachline.functions.columns import month_of, named, none_null
 from coachline.functions.text import has_text
 from coachline.operators.grouping import sketch_parts
@@ -45,7 +45,8 @@ def monthly_variety(trips: DataFrame) -> DataFrame:
     sketches = {name: F.hll_sketch_agg(value, _SKETCH_BITS) for name, value in counted.items()}
     parts = sketch_parts(trips.withColumn("month", month_of("date")), ["month"], trips=row_count(), **sketches)
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
-    return parts.rollup("month").agg(F.sum("trips").alias("trip_count"), *named(estimates))
+    counts = named({"trip_count": total("trips"), **estimates})
+    return parts.groupBy("month").agg(*counts).unionByName(parts.agg(*counts), allowMissingColumns=True)
 
 
 @job

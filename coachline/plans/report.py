@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from coachline.execution import materialize
 from coachline.sources.schemas import Table
+from coachline.sources.tables import conform
 
 
 class Headline(NamedTuple):
@@ -33,7 +34,7 @@ class Report(ABC):
     metric_name: ClassVar[str]
 
     def __init__(self, records: DataFrame, use_models: bool = True):
-        self.records = records
+        self.records = conform(records, self.source)
         self.use_models = use_models
 
     @property

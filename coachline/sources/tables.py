@@ -46,6 +46,8 @@ def open_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 def conform(delivery: DataFrame, table: Table) -> DataFrame:
     """Bring a delivery to the declared columns and types. Absent columns and unreadable values are null."""
     delivered = {field.name: field.dataType for field in delivery.schema}
+    if list(delivered.items()) == list(table.types.items()):
+        return delivery
 
     def convert(name: str, wanted: DataType) -> str:
         if name not in delivered:

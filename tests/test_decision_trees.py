@@ -28,26 +28,31 @@ def assert_a_quarter_is_held_out(table, label):
         assert abs((members.split == "test").sum() - len(members) / 4) <= max(1, len(members) / 1000)
 
 
+@pytest.fixture(scope="module", params=["larger_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def delay_report(spark, larger_dir):
-    return delay_model.DelayRisk(read_table(spark, larger_dir, TRIPS))
+def delay_report(spark, data_dir):
+    return delay_model.DelayRisk(read_table(spark, data_dir, TRIPS))
 
 
 @pytest.fixture(scope="module")
-def scored_trips(spark, larger_dir):
-    scored = delay_model.trip_delay_probabilities(spark, larger_dir).toPandas()
-    return pd.read_parquet(f"{larger_dir}/trips.parquet").merge(scored, how="outer", validate="one_to_one")
+def scored_trips(spark, data_dir):
+    scored = delay_model.trip_delay_probabilities(spark, data_dir).toPandas()
+    return pd.read_parquet(f"{data_dir}/trips.parquet").merge(scored, how="outer", validate="one_to_one")
 
 
 @pytest.fixture(scope="module")
-def health_report(spark, larger_dir):
-    return health.FleetHealth(read_table(spark, larger_dir, MAINTENANCE))
+def health_report(spark, data_dir):
+    return health.FleetHealth(read_table(spark, data_dir, MAINTENANCE))
 
 
 @pytest.fixture(scope="module")
-def scored_checks(spark, larger_dir):
-    scored = health.fleet_status_predictions(spark, larger_dir).toPandas()
-    return pd.read_parquet(f"{larger_dir}/maintenance.parquet").merge(scored, how="outer", validate="one_to_one")
+def scored_checks(spark, data_dir):
+    scored = health.fleet_status_predictions(spark, data_dir).toPandas()
+    return pd.read_parquet(f"{data_dir}/maintenance.parquet").merge(scored, how="outer", validate="one_to_one")
 
 
 def test_classes_of_every_size_are_split_to_within_a_row(spark):
@@ -66,13 +71,13 @@ def test_a_column_with_too_many_values_is_refused_as_a_label(spark):
         class_counts(spark.range(MAX_CLASSES + 1), "id")
 
 
-def test_the_split_favours_no_route_month_or_range_of_ids(spark, larger_dir, scored_trips):
+def test_the_split_favours_no_route_month_or_range_of_ids(spark, data_dir, scored_trips):
     assert_a_quarter_is_held_out(scored_trips, "label")
     months = scored_trips.date.astype(str).str[:7]
     for group in (scored_trips.route_id, months, pd.qcut(scored_trips.operational_id, 10)):
         for _, splits in scored_trips.split.groupby(group, observed=True):
             assert abs((splits == "test").mean() - 0.25) <= 2.5 / math.sqrt(len(splits))
-    alone = delay_model.delay_stratified_split(spark, larger_dir).toPandas()
+    alone = delay_model.delay_stratified_split(spark, data_dir).toPandas()
     assert len(alone.merge(scored_trips)) == len(scored_trips)
 
 
@@ -120,11 +125,27 @@ def test_the_status_tree_learns_as_well_as_an_exhaustive_one(scored_checks):
     assert (train.fleet_status == train.predicted_fleet_status).mean() >= exhaustive - 0.005
 
 
+def test_the_status_leaves_count_their_records_and_hits(spark, data_dir, scored_checks):
+    leaves = health.fleet_status_tree_leaves(spark, data_dir).toPandas().set_index("leaf_id")
+    is_right = scored_checks.fleet_status.fillna("") == scored_checks.predicted_fleet_status.fillna("")
+    for split in ("train", "test"):
+        in_split = scored_checks.split == split
+        for column, counted in ((f"{split}_rows", in_split), (f"{split}_correct", in_split & is_right)):
+            assert leaves[column].to_dict() == counted.groupby(scored_checks.leaf_id).sum().to_dict()
+
+
 def test_the_health_report_shows_the_prediction_for_the_latest_check(health_report, scored_checks):
     latest = scored_checks.sort_values(["date", "maintenance_id"]).dropna(subset="fleet_id")
     expected = dict(zip(latest.fleet_id, latest.predicted_fleet_status))
     assert {row["fleet_id"]: row["predicted_fleet_status"] for row in rows_of(health_report.table)} == expected
-    assert health_report.headline().value > scored_checks.fleet_status.value_counts(normalize=True).max()
+    test = scored_checks[scored_checks.split == "test"].fillna("")
+    assert health_report.headline().value == pytest.approx((test.fleet_status == test.predicted_fleet_status).mean())
+
+
+def test_on_unseen_realistic_checks_the_status_tree_beats_the_commonest_verdict(spark, larger_dir):
+    verdicts = pd.read_parquet(f"{larger_dir}/maintenance.parquet").fleet_status
+    model = health.fit_status_model(read_table(spark, larger_dir, MAINTENANCE))
+    assert model.test_accuracy() > verdicts.value_counts(normalize=True).max()
 
 
 def test_reports_with_a_single_class_fall_back_on_their_rules(spark):

@@ -52,6 +52,10 @@ def test_distinct_counts_are_within_a_few_percent(spark, data_dir, trips):
             assert row[name] == pytest.approx(len(values), rel=0.03)
 
 
+def test_an_empty_table_has_an_overall_row_of_zeros(spark, empty_dir):
+    assert dimensions.distinct_counts_approx(spark, empty_dir).collect() == [(None, 0, 0, 0, 0, 0)]
+
+
 def test_dominant_words_match_a_plain_count(spark, data_dir, trips):
     pieces = (piece for trip in trips for piece in (trip[keywords.TEXT] or "").lower().split())
     cleaned = ("".join(filter(str.isalnum, piece)) for piece in pieces)

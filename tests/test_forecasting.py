@@ -87,6 +87,11 @@ def test_departures_are_rounded_up_and_need_a_capacity(forecasts):
     assert forecasts["gap"][0]["recommended_frequency_python"] is None
 
 
+def test_trips_without_a_capacity_column_get_no_departures(trips):
+    table = forecast.ForecastDemand(trips.drop("capacity_seats"), use_models=False).table
+    assert table.select("avg_capacity_seats", "recommended_frequency_python").distinct().collect() == [(None, None)]
+
+
 def test_headline_counts_series_by_method(report):
     value, notes = report.headline()
     assert value == pytest.approx(0, abs=1e-6)
