@@ -68,7 +68,8 @@ def judge_rows(aligned: DataFrame) -> DataFrame:
     sound = aligned.where(first_match(faults).isNull())
     repeated = group_summary(sound, record, first=F.min(delivery), rows=row_count()).where("rows > 1").drop("rows")
     verdict = first_match({**faults, DUPLICATE_ID: delivery > F.col("first")}, ACCEPTED)
-    return LookupTable(repeated, record).join(aligned, "left").withColumn("verdict", verdict).drop("first")
+    with_first = LookupTable(repeated, record).join(aligned, "left", ROW_KEY)
+    return with_first.withColumn("verdict", verdict).drop("first")
 
 
 def load_usable_rows(layouts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
@@ -84,7 +85,8 @@ def load_usable_rows(layouts: DataFrame, rows: DataFrame, folder: str) -> DataFr
         refused = judged.where(F.col("verdict") != ACCEPTED).select(*verdict_columns, "cells")
         return write_table(refused, folder, "quarantine").drop("cells")
 
-    with cached(align_rows(rows, layouts.where(is_record_sheet()))) as aligned, cached(judge_rows(aligned)) as judged:
+    with cached(align_rows(rows, layouts.where(is_record_sheet()))) as aligned:
+        judged = judge_rows(aligned)
         steps = [partial(set_aside, judged), *(partial(accept, judged, table) for table in RECORD_TABLES)]
         return reduce(DataFrame.union, concurrently(rows.sparkSession, steps))
 

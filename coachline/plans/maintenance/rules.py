@@ -20,6 +20,12 @@ EXPIRED, DUE_SOON = "Expired/Invalid", "Due <= 30 Days"
 CRITICAL, REORDER = "Critical", "Reorder"
 OK = "OK"
 
+# A vehicle is unfit, or needs service, below this health score and from this risk score.
+UNFIT_HEALTH, UNFIT_RISK = 65, 70
+SERVICE_HEALTH, SERVICE_RISK = 78, 40
+# How many days ahead a service and the end of a certificate count as due.
+SERVICE_NOTICE_DAYS, CERTIFICATE_NOTICE_DAYS = 7, 30
+
 # A vehicle may be checked several times a day; ids follow the order of entry.
 CHECK_ORDER = ("date", "maintenance_id")
 
@@ -31,12 +37,12 @@ def latest_checks(maintenance: DataFrame, columns: Sequence[str] | None = None)
 
 def not_roadworthy() -> Column:
     """Poor health, high risk, or any inspection result but a pass. Unknown numbers meet no limit."""
-    return holds((finite("health_score") < 65) | (F.col("risk_score") >= 70) | ~matches("inspection_result", PASSED))
+    return holds(_worse_than(UNFIT_HEALTH, UNFIT_RISK) | ~matches("inspection_result", PASSED))
 
 
 def status_by_rules() -> Column:
     """The state of the vehicle that a record's numbers imply, whatever the mechanic's verdict."""
-    due = (finite("health_score") < 78) | (F.col("risk_score") >= 40) | (F.col("days_to_service") <= 7)
+    due = _worse_than(SERVICE_HEALTH, SERVICE_RISK) | (F.col("days_to_service") <= SERVICE_NOTICE_DAYS)
     return first_match({UNFIT: not_roadworthy(), NEEDS_SERVICE: due}, READY)
 
 
@@ -52,7 +58,8 @@ def certificate_invalid(days_after_check: Column | int = 0) -> Column:
 
 def certificate_alert() -> Column:
     """The alert level of the certificate on the day of the check."""
-    return first_match({EXPIRED: certificate_invalid(), DUE_SOON: F.col("days_to_kir_expiry") <= 30}, OK)
+    ends_soon = F.col("days_to_kir_expiry") <= CERTIFICATE_NOTICE_DAYS
+    return first_match({EXPIRED: certificate_invalid(), DUE_SOON: ends_soon}, OK)
 
 
 def stock_measures() -> dict[str, Column]:
@@ -74,3 +81,7 @@ def stock_alert() -> Column:
         },
         OK,
     )
+
+
+def _worse_than(health: int, risk: int) -> Column:
+    return (finite("health_score") < health) | (F.col("risk_score") >= risk)

@@ -1,4 +1,4 @@
-"""Loading sheet rows as they arrive, against headers that are known beforehand."""
+"""Loading sheet rows as they arrive, each after its sheet's header."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ LOADED, IGNORED = "loaded", "ignored"
 _RECEIPT_SCHEMA = "sheet_id bigint, sheet_name string, outcome string, rows bigint, first_date date, last_date date"
 
 
-def ingest_batch(layouts: DataFrame, folder: str, rows: DataFrame, batch_id: int) -> None:
+def ingest_batch(headers: DataFrame, rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add a batch to the three typed tables, the ``quarantine`` and the ``receipts`` that count its rows.
 
     A batch owns one partition of each table and overwrites it, so a replayed batch repeats no row.
@@ -31,8 +31,9 @@ def ingest_batch(layouts: DataFrame, folder: str, rows: DataFrame, batch_id: int
     outcome = first_match(
         {IGNORED: ~holds(is_record_sheet()), BAD_ID: F.isnull("record_id"), BAD_DATE: F.isnull("record_date")}, LOADED
     )
-    arrived = layouts.join(rows.select("sheet_id").distinct(), "sheet_id", "left_semi")
-    with cached(align_rows(rows, arrived, "left").withColumn("outcome", outcome)) as judged:
+    arrived = headers.join(rows.select("sheet_id").distinct(), "sheet_id", "left_semi")
+    layouts = sheet_layouts(arrived).select("sheet_id", "sheet_name", "positions")
+    with cached(align_rows(rows, layouts, "left").withColumn("outcome", outcome)) as judged:
         loaded = judged.where(F.col("outcome") == LOADED)
         tables = {table.name: typed_rows(loaded, table, *ROW_KEY) for table in RECORD_TABLES}
         tables["quarantine"] = judged.where(F.col("outcome").isin(BAD_ID, BAD_DATE)).select(
@@ -77,7 +78,10 @@ def stream_sheet_ingest(
 ) -> DataFrame:
     """Type sheet rows as they arrive, load those with an id and a date, and quarantine the others."""
     folder = output_folder(spark, out_dir, "live_sheets")
-    layouts = sheet_layouts(read_table(spark, data_dir, SHEET_HEADERS)).select("sheet_id", "sheet_name", "positions")
-    rows = stream_table(spark, data_dir, SHEET_ROWS)
-    run_stream(rows.writeStream.foreachBatch(partial(ingest_batch, layouts, folder)), folder, every)
+
+    def ingest(rows: DataFrame, batch_id: int) -> None:
+        # Reading the headers anew lets a long-running stream see the sheets announced since it started.
+        ingest_batch(read_table(spark, data_dir, SHEET_HEADERS), rows, folder, batch_id)
+
+    run_stream(stream_table(spark, data_dir, SHEET_ROWS).writeStream.foreachBatch(ingest), folder, every)
     return ingest_overview(spark, folder)

@@ -44,6 +44,13 @@ def test_a_local_session_gets_a_temporary_folder():
     session.sparkContext.setCheckpointDir.assert_called_once()
 
 
+@pytest.mark.parametrize("name", ["delay_risk_rules", "budget_isolation_scores", "quarantine_sheet_rows"])
+def test_results_do_not_rest_on_anything_that_executors_hold(spark, sample_dir, name):
+    result = JOBS[name](spark, sample_dir)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert result.count() > 0
+
+
 def test_only_input_with_too_few_partitions_is_spread(spark):
     wide = spark.range(100, numPartitions=50)
     assert execution.spread(wide) is wide
