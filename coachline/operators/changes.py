@@ -47,9 +47,10 @@ class MaintainedSummary:
     """A stored summary of a table that follows the table's corrections, one batch of updates at a time.
 
     ``summarize`` must treat each combination of the ``scope`` columns on its own and keep those columns.
-    A batch then rebuilds only the groups that its records leave or enter; their rows get ``refreshed``
-    set. Rebuilding, unlike adding differences, is safe to repeat and also works for a maximum or a latest
-    record. The corrections seen so far are stored beside the summary, and ``records`` is never written.
+    A batch then rebuilds only the groups that its records leave or enter. Rebuilding, unlike adding
+    differences, is safe to repeat and also works for a maximum or a latest record. A row's ``revision``
+    is 0 until its group is first rebuilt. The corrections seen so far are stored beside the summary, and
+    ``records`` is never written.
     """
 
     def __init__(
@@ -66,25 +67,28 @@ class MaintainedSummary:
         self._scope = list(scope)
         self._summarize = summarize
         self._corrections = StoredTable(spark, f"{folder}/corrections", self._records.schema, [id_column])
-        original = summarize(self._records).withColumn("refreshed", F.lit(False))
+        original = summarize(self._records).withColumn("revision", F.lit(0))
         self.table = StoredTable(spark, f"{folder}/summary", original.schema, scope)
         if not self.table.exists():
             self.table.replace(original)
 
     def apply(self, updates: DataFrame) -> None:
-        """Bring the summary up to date with a batch. After a stop, apply that batch again before the next."""
+        """Bring the summary up to date with a batch. After a stop, apply its updates again, alone or with others."""
         record_id, known = self._id_column, self._corrections.read()
         winners = materialize(newer_versions(updates.select(known.columns), known, record_id))
         if winners.isEmpty():
             return
         earlier = [versions.join(winners, record_id, "left_semi") for versions in (self._records, known)]
-        moved = replace_records(*earlier, record_id).unionByName(winners)
-        touched = LookupTable(moved.select(self._scope).where(none_null(self._scope)).distinct(), self._scope)
+        moved = replace_records(*earlier, record_id).unionByName(winners).select(self._scope)
+        # Rows that already have this revision were written by a run that stopped before storing its corrections.
+        revision = self._corrections.version() + 1
+        unconfirmed = self.table.read().where(F.col("revision") == revision).select(self._scope)
+        touched = LookupTable(moved.union(unconfirmed).where(none_null(self._scope)).distinct(), self._scope)
 
         # The records are cut down to the touched groups before they meet the corrections of all batches.
         corrections = replace_records(known, winners, record_id)
         originals, corrected = (touched.join(rows, "left_semi", [record_id]) for rows in (self._records, corrections))
         members = originals.join(corrections, record_id, "left_anti").unionByName(corrected)
-        self.table.merge(self._summarize(members).withColumn("refreshed", F.lit(True)), cleared=touched.table)
+        self.table.merge(self._summarize(members).withColumn("revision", F.lit(revision)), cleared=touched.table)
         # The corrections go last: until they are stored, the batch still counts as new.
         self._corrections.merge(winners)

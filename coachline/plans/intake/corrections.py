@@ -89,7 +89,7 @@ def daily_demand_backfill(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder = output_folder(spark, out_dir, "daily_demand")
     demand = MaintainedSummary(read_table(spark, data_dir, TRIPS), TRIPS.id_column, ["date"], daily_demand, folder)
     demand.apply(read_table(spark, data_dir, TRIP_UPDATES))
-    return demand.table.read()
+    return demand.table.read().withColumn("refreshed", F.col("revision") > 0).drop("revision")
 
 
 @job

@@ -19,13 +19,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of what a folder holds; none if it does not exist."""
+    """The sorted names of what a folder holds; a file gives its own name, and a missing path none."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with more than the markers and hidden files that Spark skips."""
+    return any(not name.startswith(("_", ".")) for name in children(spark, path))
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

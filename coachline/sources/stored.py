@@ -45,6 +45,10 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._current_writes())
 
+    def version(self) -> int:
+        """A number that grows with every finished write; 0 before the first."""
+        return _highest_number(self._current_writes())
+
     def read(self) -> DataFrame:
         """The table as it is now; empty if it was never written."""
         writes = self._current_writes()
@@ -124,6 +128,9 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        taken = [int(name.partition("-")[0]) for name in self._all_writes()]
-        path = f"{self.folder}/{max(taken, default=0) + 1:010d}-{kind}"
+        path = f"{self.folder}/{_highest_number(self._all_writes()) + 1:010d}-{kind}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+
+
+def _highest_number(writes: Sequence[str]) -> int:
+    return max((int(name.partition("-")[0]) for name in writes), default=0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType
 
@@ -35,11 +37,10 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
 
 def open_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame | None:
     """An unchecked Parquet or CSV table with the columns that it happens to have; None if it is absent."""
-    stem = f"{data_dir}/{table.name}"
-    if files.exists(spark, f"{stem}.parquet"):
-        return spark.read.parquet(f"{stem}.parquet")
-    if files.exists(spark, f"{stem}.csv"):
-        return read_text_csv(spark, f"{stem}.csv")
+    for suffix, read in (("parquet", spark.read.parquet), ("csv", partial(read_text_csv, spark))):
+        path = f"{data_dir}/{table.name}.{suffix}"
+        if files.holds_data(spark, path):
+            return read(path)
     return None
 
 

@@ -75,6 +75,10 @@ def column_of(df, column):
     return df.select(column).toArrow().column(0).to_pylist()
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both have the same columns, types and rows, in any order and with doubles compared within the tolerance."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
@@ -94,7 +98,10 @@ def settings(spark, values):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

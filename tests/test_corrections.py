@@ -69,6 +69,16 @@ def test_the_backfill_writes_only_the_touched_dates_and_only_once(spark, tmp_pat
     assert set(pq.read_table(changes)["date"].to_pylist()) == {day(1), day(2)}
 
 
+def test_a_version_that_only_a_stopped_run_applied_leaves_no_trace(spark, tmp_path):
+    trip = {"operational_id": 1, "route_id": "R", "route_name": "r", "departure_slot": "Dawn"}
+    data_dir = write_tables(tmp_path / "data", trips=[trip], trip_updates=[update(1, **trip, date=day(2))])
+    with stop_at_merge("corrections"):
+        corrections.daily_demand_backfill(spark, data_dir, str(tmp_path))
+    add_file(data_dir, "trip_updates", [update(2, **trip, date=day(3))])
+    demand = corrections.daily_demand_backfill(spark, data_dir, str(tmp_path))
+    assert demand.select("date", "trip_count").collect() == [(day(3), 1)]
+
+
 def test_every_kind_of_change_to_a_vehicle_is_told_apart(spark, tmp_path):
     checks = [("kept", 1), ("corrected", 1), ("removed", 1), ("replaced", 5), ("replaced", 9)]
     data_dir = write_tables(

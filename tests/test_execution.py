@@ -8,14 +8,11 @@ import pytest
 
 from coachline import execution
 from coachline.catalog import all_jobs
+from tests.support import plan_of
 
 JOBS = all_jobs()
 
 
-def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def session_without_a_shared_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

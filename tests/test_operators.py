@@ -15,7 +15,7 @@ from coachline.operators import grouping, joins, quantiles, ranking, scaling, ti
 from coachline.operators.duplicates import later_copies
 from coachline.operators.encoding import one_hot
 from coachline.operators.keywords import distinct_texts, keyword_uses, top_keywords
-from tests.support import assert_same_rows, column_of, day, settings
+from tests.support import assert_same_rows, column_of, day, plan_of, settings
 
 
 @pytest.fixture
@@ -127,7 +127,7 @@ def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_keys_spread_out(s
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: "1000"}):
         joined = joins.LookupTable(names, ["k"]).join(rows, how)
     assert_same_rows(joined, rows.join(names, "k", how))
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan_of(joined)
     assert largest_partition_share(joined) < 0.2
 
 

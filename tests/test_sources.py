@@ -21,6 +21,7 @@ def test_all_violations_are_reported_together(spark, tmp_path):
     trips = arrow_table(TRIPS, [{"operational_id": None}, {"operational_id": None}, {"date": None}])
     pq.write_table(trips.drop_columns(["route_id", "fleet_id"]), tmp_path / "trips.parquet")
     pq.write_table(arrow_table(FINANCE, [{}, {}]).drop_columns(["date", "finance_id"]), tmp_path / "finance.parquet")
+    (tmp_path / "maintenance.parquet" / "_temporary").mkdir(parents=True)
     with pytest.raises(InvalidInput, match="trips: duplicate_id operational_id") as failure:
         load_checked(spark, str(tmp_path))
     assert failure.value.violations == [
