@@ -1,11 +1,11 @@
 """The silhouette (Rousseeuw, 1987) on plain Euclidean distance, in time linear in the number of points.
 
 The textbook formula compares all pairs of points, and MLlib's shortcut works for squared distances only.
-Here every point is compared with a bounded set of cells that together hold all points. A few hundred
-landmarks, among them every much-repeated vector, are cells of their own and are measured exactly. Each
-other point joins the cell around its nearest landmark, whose mean distance is taken to be the root of its
-exact mean squared distance. Cells are tight, so that overstates distances only in about the third
-decimal. With no more distinct points than landmarks, the result is exact.
+Here each label's points are gathered into a bounded number of cells around a thousand or two landmarks,
+and every point is compared with every cell. The mean distance to a cell is taken to be the root of the
+exact mean squared distance, which for tight cells overstates it only in about the third decimal.
+Landmarks, and points that carry much of their label's weight, are cells of their own. Distances to small
+labels and to much-repeated vectors are therefore exact, and so is the whole result for a small table.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from coachline.execution import materialize, ship_with_tasks, spread
 from coachline.operators import vectors
+from coachline.operators.joins import LookupTable
 from coachline.operators.sampling import SEED
 from coachline.operators.vectors import dense, row_chunks, squared_distances
 
 ship_with_tasks(__name__)
 
+_HEAVY_SHARE = 0.001
+
 
 def silhouettes(
     points: DataFrame, label: str, dimension: int, landmarks: int = 1024, per_pass: int = vectors.CENTRES_PER_PASS
@@ -35,9 +38,7 @@ def silhouettes(
     measured = points.selectExpr("*", "double(NULL) AS own", "double(NULL) AS other")
     anchors, _ = vectors.representatives(points, dimension, landmarks, SEED)
     if len(anchors):
-        placed = points.withColumn("cell", vectors.nearest(anchors))
-        placed = placed.withColumn("cell", F.expr("2 * cell.position + int(cell.distance > 1e-9)"))
-        cells = vectors.centroids(placed, [label, "cell"], dimension)
+        cells = vectors.centroids(_in_cells(points, label, anchors), [label, "cell"], dimension)
         measured = vectors.fold_centroids(
             measured, cells, label, lambda rows, block: _measure(rows, block, label), per_pass
         )
@@ -47,6 +48,14 @@ def silhouettes(
     )
 
 
+def _in_cells(points: DataFrame, label: str, landmarks: np.ndarray) -> DataFrame:
+    """Add ``cell``: the position of the nearest landmark, or the vector's hash for a point that stays alone."""
+    label_weights = LookupTable(points.groupBy(label).agg(F.sum("weight").alias("label_weight")), [label])
+    placed = label_weights.join(points).withColumn("landmark", vectors.nearest(landmarks))
+    stays_alone = (F.col("landmark.distance") == 0) | (F.col("weight") >= F.col("label_weight") * _HEAVY_SHARE)
+    return placed.withColumn("cell", F.when(stays_alone, F.xxhash64("vector")).otherwise(F.col("landmark.position")))
+
+
 def _measure(points: DataFrame, cells: pa.Table, label: str) -> DataFrame:
     """Update each point's mean distance to its ``own`` label and the nearest ``other`` with a block of cells."""
     names = pc.unique(cells[label])

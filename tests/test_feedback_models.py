@@ -10,7 +10,7 @@ from coachline.plans.operations.keywords import TEXT
 from coachline.sources.schemas import TRIPS
 from coachline.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, column_of, frame, rows_of, run_sql
+from tests.support import assert_same_rows, column_of, frame, rows_of, run_sql, write_tables
 
 
 def documents_and_vectors(data_dir):
@@ -92,6 +92,18 @@ def test_category_silhouettes_match_all_pairs(spark, data_dir):
         assert row["overall_silhouette"] == pytest.approx(exact.mean(), abs=0.002)
 
 
+def test_with_few_landmarks_even_a_rare_category_stays_close(spark, tmp_path):
+    rng, words = np.random.default_rng(0), [f"word{n}" for n in range(60)]
+    categories = np.repeat(["common", "other", "rare"], [1300, 1100, 4])
+    word_odds = {name: rng.dirichlet([0.1] * len(words)) for name in np.unique(categories)}
+    trips = [{"complaint_category": c, TEXT: " ".join(rng.choice(words, 60, p=word_odds[c]))} for c in categories]
+    data_dir = write_tables(tmp_path, trips=trips)
+    exact = brute_force.silhouettes(documents_and_vectors(data_dir)[1].to_numpy(), categories)
+    texts = corpus.FeedbackCorpus(read_table(spark, data_dir, TRIPS))
+    for row in rows_of(silhouettes(texts.category_points(), "category", len(texts.vocabulary), landmarks=200)):
+        assert row["silhouette"] == pytest.approx(exact[categories == row["category"]].mean(), abs=0.01)
+
+
 def test_centroids_sent_in_several_blocks_give_the_same_results(spark, awkward_dir):
     texts = corpus.FeedbackCorpus(read_table(spark, awkward_dir, TRIPS))
     points, dimension = texts.category_points(), len(texts.vocabulary)
