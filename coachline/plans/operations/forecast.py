@@ -122,13 +122,13 @@ class ForecastDemand(Report):
         ).orderBy("forecast_date", *_SLOT, "route_name")
 
     def headline(self) -> Headline:
+        if not self.use_models:
+            return Headline(None, f"All {self.table.count() // HORIZON_DAYS} series forecast by rolling average.")
         counts = dict(self.series.groupBy("model_method").count().collect())
         notes = (
             f"{counts.get(HOLT_WINTERS, 0)} series forecast by Holt-Winters, "
             f"{counts.get(ROLLING_AVERAGE, 0)} by rolling average."
         )
-        if not self.use_models:
-            return Headline(None, notes)
         # Every series has the same number of rows, so this is the unweighted mean over series.
         return Headline(backtest(self.series).agg(F.avg("series_mape")).first()[0], notes)
 

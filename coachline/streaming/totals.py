@@ -25,6 +25,7 @@ from coachline.sources.stored import StoredTable
 from coachline.sources.tables import read_table, stream_table
 from coachline.streaming.running import run_stream
 
+# Smaller blocks mean less to rebuild for a correction, but more subtotals to add up for every batch.
 _ID_BLOCK_BITS = 18
 
 

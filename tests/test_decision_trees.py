@@ -201,6 +201,10 @@ def test_planted_rules_are_recovered_exactly(planted, tree):
     assert column_of(planted, tree.prediction(tree.leaf())) == column_of(planted, "y")
 
 
+def test_a_tree_needs_no_numeric_feature(planted):
+    assert {split.category for split in fit_tree(planted, "id", "y", [], ["kind"]).splits.values()} == {"hot", None}
+
+
 def test_partitioning_does_not_change_the_tree(planted, tree):
     assert fit_tree(planted.repartition(7), "id", "y", ["x"], ["kind"]) == tree
 

@@ -92,10 +92,11 @@ def test_trips_without_a_capacity_column_get_no_departures(trips):
     assert table.select("avg_capacity_seats", "recommended_frequency_python").distinct().collect() == [(None, None)]
 
 
-def test_headline_counts_series_by_method(report):
+def test_headline_counts_series_by_method(report, trips):
     value, notes = report.headline()
     assert value == pytest.approx(0, abs=1e-6)
     assert notes == "3 series forecast by Holt-Winters, 3 by rolling average."
+    assert forecast.ForecastDemand(trips, False).headline() == (None, "All 6 series forecast by rolling average.")
 
 
 def test_a_series_that_cannot_be_fitted_gets_no_model_and_spares_the_others(spark):

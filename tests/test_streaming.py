@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coachline.plans.operations import delay_model
-from coachline.sources.schemas import RECORD_TABLES
+from coachline.sources.schemas import MAINTENANCE, RECORD_TABLES
+from coachline.sources.tables import stream_table
 from coachline.streaming import ingest, results_sql, scoring, totals
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_same_rows, read_rows, rows_of, run_sql, stop_at_merge, update, write_tables
@@ -44,6 +45,17 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, tmp_path,
     assert_same_rows(job(spark, *deliveries.folders), run_sql(batch_result, deliveries.data_dir))
 
 
+def test_many_small_batches_give_the_same_table_across_a_compaction(spark, tmp_path):
+    checks = awkward_tables(seed=4)["maintenance"]
+    data_dir = write_tables(tmp_path / "data")
+    for start in range(18):
+        add_file(data_dir, "maintenance", checks[start::18])
+    alerts = totals.vehicle_alerts(stream_table(spark, data_dir, MAINTENANCE, files_per_batch=1))
+    table = totals.keep_stored(alerts, ["fleet_id"], str(tmp_path / "out"))
+    assert table.superseded()
+    assert_same_rows(table.read(), run_sql(results_sql.STREAM_VEHICLE_ALERTS, data_dir))
+
+
 def test_a_replayed_batch_of_sheet_rows_is_loaded_once(spark, tmp_path, monkeypatch):
     deliveries, ingest_batch = Deliveries(tmp_path, "sheet_rows"), ingest.ingest_batch
 
