@@ -1,7 +1,11 @@
-"""Finding rows that are equal in everything but their id."""
+"""Finding and dropping repeated rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +33,17 @@ def later_copies(df: DataFrame, id_column: str) -> DataFrame:
         .where(F.col(id_column) != F.col("original_id"))
         .select(id_column, "original_id", "copy_count", "_content.*")
     )
+
+
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key`` of a stream in which rows that share a key are copies.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so all copies of a row would go to
+    one task. Copies within the same Arrow batch are therefore dropped first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])

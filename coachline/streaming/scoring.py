@@ -9,6 +9,7 @@ from coachline.catalog import job
 from coachline.execution import output_folder
 from coachline.functions.columns import constant
 from coachline.models.decision_tree import NODE_SCHEMA, DecisionTree
+from coachline.operators.duplicates import once_per_key
 from coachline.plans.finance.budget import score_against, spending_baseline
 from coachline.plans.operations.delay_model import delay_probability, fit_delay_model, risk_category
 from coachline.sources.schemas import FINANCE, FINANCE_UPDATES, TRIP_UPDATES, TRIPS
@@ -23,7 +24,7 @@ def append_once(scored: DataFrame, folder: str, every: str | None = None) -> Dat
     A repeat may come at any time, so there is no watermark; the state holds the ids and nothing else.
     """
     path = f"{folder}/scores.parquet"
-    run_stream(scored.dropDuplicates(["update_id"]).writeStream.format("parquet").option("path", path), folder, every)
+    run_stream(once_per_key(scored, "update_id").writeStream.format("parquet").option("path", path), folder, every)
     return scored.sparkSession.read.schema(scored.schema).parquet(path)
 
 
