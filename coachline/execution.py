@@ -14,7 +14,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -53,6 +54,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_with_total(df: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize` ``df`` and, in the same pass, add up ``amount`` over its rows; by default, count them.
+
+    A retried task may be added twice, so the total is good for sizing later steps, not for results.
+    """
+    seen = Observation()
+    kept = materialize(df.observe(seen, F.sum(F.lit(1) if amount is None else amount).alias("total")))
+    return kept, seen.get["total"] or 0
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage stays, so lost partitions are rebuilt."""

@@ -7,15 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType
 
-from coachline.execution import materialize
-from coachline.functions.aggregates import total
-from coachline.functions.columns import constant
+from coachline.execution import materialize_with_total
+from coachline.functions.columns import constant, quoted
 from coachline.operators.grouping import group_summary
 
 BROADCAST_BYTES_SETTING = "spark.coachline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_ROW_OVERHEAD = 32
+_FIXED_WIDTH = (BooleanType, DateType, NumericType)
 _KEY_BUCKETS = 16384
 _MIN_ROWS_PER_SALT = 1000
 _SALT = "_salt"
@@ -25,18 +27,17 @@ _PERIOD_DAYS = 16
 class LookupTable:
     """A table with only a few rows per key, for joining to rows whose keys may be badly skewed.
 
-    It is computed once, checkpointed and measured. Up to ``spark.coachline.broadcastBytes`` it is then
-    broadcast; beyond that it is shuffled, with hot keys salted.
+    It is computed once, and measured as it is checkpointed. Up to ``spark.coachline.broadcastBytes``, or the
+    share ``broadcast_share`` of that, it is then broadcast; beyond that it is shuffled, with hot keys salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = materialize(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_share: float = 1.0):
+        row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+        self.table, size = materialize_with_total(table, F.expr(f"{_ROW_OVERHEAD}L + {row_bytes}"))
+        self.is_empty = size == 0
         self._keys = list(keys)
-        # A row takes a word per column, and about as much again as its values take in text.
-        row_bytes = F.expr(f"{8 * len(table.columns)} + octet_length(string(struct(*)))")
-        size = self.table.agg(total(row_bytes)).first()[0]
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-        self._is_small = size <= int(limit)
+        self._is_small = size <= int(limit) * broadcast_share
 
     def join(self, rows: DataFrame, how: str = "inner", row_id: Sequence[str] = ()) -> DataFrame:
         """Join ``rows``, as the left side, to the table. ``how`` is "inner", "left", "left_semi" or "left_anti".
@@ -63,6 +64,17 @@ class LookupTable:
         return constant(counts, "array<int>")[bucket]
 
 
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """SQL for the memory that a value takes: a word, plus its content if that varies in length."""
+    if isinstance(kind, _FIXED_WIDTH):
+        return "8"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+        return f"24 + 8L * coalesce(array_size({value}), 0)"
+    return f"16 + coalesce(octet_length(string({value})), 0)"
+
+
 def as_of_join(
     events: DataFrame, states: DataFrame, key: str, event_date: str, state_date: str, keep: Column | None = None
 ) -> DataFrame:
