@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.execution import spread
+from coachline.llm.extraction import extract_text, fit_block_labeller
 from coachline.llm.language import fit_language_model, identify_languages
 from coachline.llm.mixing import Mix, cyclic_weights
+from coachline.llm.near_duplicates import NearDuplicates
 from coachline.llm.neighbours import MultiIndex
+from coachline.llm.packing import pack
+from coachline.llm.pieces import token_pieces
+from coachline.llm.quality import fit_quality_model, score_quality
 from coachline.llm.token_counts import count_tokens
+from coachline.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -31,6 +37,17 @@ def document_languages(spark: SparkSession, data_dir: str, sample_size: int = 12
     return identify_languages(spread(documents), model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_quality(spark: SparkSession, data_dir: str, sample_size: int = 4000) -> DataFrame:
+    """Score each document's quality from 0 to 1, learning from heuristics alone, and say whether to keep it."""
+    documents = spread(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return score_quality(documents, fit_quality_model(documents, sample_size)).select("doc_id", "score", "keep")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, words: int = 4, threshold: float = 0.8) -> DataFrame:
+    """Group the documents whose word shingles are nearly the same, and mark the first of each group as kept."""
+    return NearDuplicates(spread(read(spark, data_dir, "documents").select("doc_id", "text")), words, threshold).groups()
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str, neighbours: int = 5, query_step: int = 50) -> DataFrame:
     """Find, among all embeddings, the nearest by cosine to each one whose id is a multiple of the query step."""
     vectors = read(spark, data_dir, "embeddings")
@@ -38,6 +55,19 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, neighbours: int = 5,
     return found.sortWithinPartitions("query_id", "rank")
 
 
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", capacity: int = 2048
+) -> DataFrame:
+    """Pack all documents into few sequences, and list where each piece lies."""
+    return packing_plan(spread(read(spark, data_dir, "documents").select("doc_id", "text")), tokenizer, capacity)
+
+
+def packing_plan(documents: DataFrame, tokenizer: str = "word_bpe_49k.json", capacity: int = 2048) -> DataFrame:
+    """The packed `token_pieces` of ``documents``. Only the CRC-32 of a piece's ids goes through the shuffles."""
+    pieces = token_pieces(documents, tokenizer, capacity)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 512) -> DataFrame:
     """Count each document's bytes and tokens, and flag those with more tokens than the limit."""
     counted = count_tokens(spread(read(spark, data_dir, "documents").select("doc_id", "text")), tokenizer)
@@ -47,3 +77,16 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_
 def source_mix(spark: SparkSession, data_dir: str, budget_share: float = 1.0, epochs: int = 3) -> DataFrame:
     """Decide how often each document is taken, when the sources weigh 5, 2, 1, 5, 2, 1, ... in order of name."""
     return Mix(read(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS), budget_share, epochs).summary()
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, sample_size: int = 4000) -> DataFrame:
+    """Score each document's toxicity. The labels of a fifth are held out, so that accuracy can be judged."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text", in_fold(0, 5).alias("held_out"))
+    model = fit_toxicity_model(documents, read(spark, data_dir, "labels").where(~in_fold(0, 5)), sample_size)
+    return score_toxicity(spread(documents), model).select("doc_id", "held_out", "score", "predicted")
+
+
+def page_texts(spark: SparkSession, data_dir: str, sample_size: int = 200) -> DataFrame:
+    """Extract each web page's article, without menus, adverts, comments and markup."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_text(spread(pages), fit_block_labeller(pages, sample_size)).drop("html")

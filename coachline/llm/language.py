@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coachline.llm.arrays import owners, ranges, row_sums
 from coachline.llm.learning import Adam, balanced_sample, lottery, softmax
-from coachline.llm.texts import bytes_of, per_text, record
+from coachline.llm.texts import as_chunk, bytes_of, per_text, record
 
 UNDETERMINED = "und"
 WINDOW = 64
@@ -128,7 +128,7 @@ def fit_language_model(documents: DataFrame, sample_size: int = 12_000, steps: i
     random = np.random.default_rng(seed)
     network = ByteNetwork(len(languages), random)
     if len(languages) > 1:
-        windows, counts = windows_of(excerpts["text"].combine_chunks().cast(pa.large_string()))
+        windows, counts = windows_of(as_chunk(excerpts["text"]))
         _train(network, windows[np.cumsum(counts) - counts], classes, steps, random)
         network.output_bias += np.log([sizes[language] for language in languages] / np.bincount(classes))
     return LanguageModel(list(languages), network)

@@ -34,12 +34,15 @@ def balanced_sample(rows: DataFrame, size: int, draw: Column) -> tuple[DataFrame
     return drawn.where("draw < 1").orderBy("draw").limit(size), dict(commonest)
 
 
-def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """The rows of a `balanced_sample` in drawn order, for as long as their whole texts fit in ``max_bytes``."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
+def collect_texts(sample: DataFrame, texts: DataFrame, max_bytes: int) -> pa.Table:
+    """The rows of a `balanced_sample` with their whole ``text``, in drawn order, as far as they fit in ``max_bytes``.
+
+    Both tables have a ``key``. The sample is bounded, so it is broadcast and the other texts stay where they are.
+    """
+    size = F.octet_length("text")
+    found = texts.join(F.broadcast(sample), "key").where(size <= max_bytes).distinct()
     drawn_so_far = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    fitting = sample.where(size <= max_bytes).withColumn("_bytes", F.sum(size).over(drawn_so_far))
-    return fitting.where(F.col("_bytes") <= max_bytes).drop("_bytes").toArrow()
+    return found.withColumn("bytes", F.sum(size).over(drawn_so_far)).where(F.col("bytes") <= max_bytes).toArrow()
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

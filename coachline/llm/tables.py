@@ -52,6 +52,6 @@ def repeat_rows(rows: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     shared = LookupTable(wanted.table.where("rows > 1"), ["key"])
     keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
     chosen = wanted.join(keyed).where("rows = 1").select("row", "copies")
-    if not shared.table.isEmpty():
+    if not shared.is_empty:
         chosen = chosen.union(shared.join(keyed).dropDuplicates(["key"]).select("row", "copies"))
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

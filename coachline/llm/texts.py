@@ -26,7 +26,13 @@ def chunks(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     """The whole texts in order, about ``limit`` bytes at a time, with null as the empty text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for rows in portions(sizes + _ROW_BYTES, limit):
-        yield texts[rows].fill_null("").cast(pa.large_string())
+        yield as_chunk(texts[rows])
+
+
+def as_chunk(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """A copy as large strings without nulls. It starts at offset 0, which some Arrow kernels take for granted."""
+    parts = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+    return pa.concat_arrays([pa.array([], texts.type), *parts]).fill_null("").cast(pa.large_string())
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str, limit: int = 2**20) -> Column:
