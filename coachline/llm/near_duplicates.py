@@ -1,12 +1,13 @@
 """Near-duplicate groups by MinHash buckets and star-shaped candidate edges.
 
 1. Documents with equal shingle sets are folded into one node, so copies cost nothing further.
-2. Nodes fall into one bucket per band. Each is compared with a single hub, the earliest node that shares a bucket
-   with it, so there are fewer candidate edges than nodes. An edge is confirmed on the two full sets.
-3. A star misses links between its tips. So buckets that still hold several components get further stars, and a
-   hub that has met all of its bucket leaves it, until no bucket holds two components. No candidate link is lost.
-4. Before that, each node counts its shingles that any other component has too, which bounds its similarity to all
-   of them exactly. That empties the crowded buckets of documents that merely share a passage.
+2. Nodes fall into one bucket per band. A bucket's earliest node is its hub, and only the edges from the hub to the
+   others are candidates. An edge is confirmed on the two full sets, and confirmed edges connect components.
+3. A star can miss a link between two of its tips. Tips that are left in different components therefore go into new
+   buckets, one for each of their rarest shingles, where any two that link are certain to meet (Xiao et al., 2008).
+   Those that merely share a passage meet nowhere.
+4. These buckets get stars too. A hub that has met its whole bucket leaves it, and further hubs follow until no
+   bucket holds two components. So no link between nodes that share a band is lost.
 
 All joins on buckets, hubs, shingles and components go through `LookupTable`, which salts hot keys.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachline.execution import materialize
@@ -26,10 +27,8 @@ from coachline.llm.tables import repeat_rows, row_key
 from coachline.llm.texts import per_text
 from coachline.operators.joins import LookupTable
 
-_FIRST_HUBS = 32
+_FIRST_HUBS = 16
 _HUB_GROWTH = 8
-# Shingle sets are joined twice in one plan and do not compress, so they get less room than other broadcasts.
-_SET_BROADCAST_SHARE = 1 / 8
 
 
 class NearDuplicates:
@@ -73,28 +72,33 @@ class NearDuplicates:
     def _components(self, nodes: DataFrame) -> DataFrame:
         """``node`` and ``root`` of all nodes that are linked to a smaller one."""
         members = nodes.select("node", F.coalesce("key.id", F.lit(0)).alias("id"), F.explode("buckets").alias("bucket"))
-        hubs = members.groupBy("bucket").agg(
-            F.min_by("node", "id").alias("hub"), F.min("id").alias("hub_id"), F.count("*").alias("members")
-        )
-        members = materialize(LookupTable(hubs.where("members > 1").drop("members"), ["bucket"]).join(members.drop("id")))
-        spokes = members.groupBy("node").agg(F.min_by("hub", "hub_id").alias("hub"))
-        spokes = LookupTable(spokes.join(nodes.select("node", "key"), "node"), ["key"])
-        texts = spokes.join(self._documents.select(self._key.alias("key"), "text")).select("node", "text")
+        hubs = members.groupBy("bucket").agg(F.min_by("node", "id").alias("hub"), F.count("*").alias("members"))
+        hubs = LookupTable(hubs.where("members > 1").drop("members"), ["bucket"])
+        tips = materialize(hubs.join(members.drop("id")).where("hub != node"))
+        edges = materialize(tips.select("hub", "node").distinct())
+        sets = self._shingle_sets(nodes.join(edges.select(F.explode(F.array("hub", "node")).alias("node")), "node", "semi"))
+        components = connected_components(self._confirmed(edges, sets))
+        tips = _labelled(tips.drop("hub"), components)
+        mixed = LookupTable(_shared_by_components(tips), ["bucket"])
+        if mixed.is_empty:
+            return components
+        unsettled = LookupTable(mixed.join(tips).select("node", "component").distinct(), ["node"])
+        sets = LookupTable(unsettled.join(sets.table, row_id=["node"]), ["node"], broadcast_share=0)
+        return self._settled(self._rare_shingles(sets.table), sets, components)
+
+    def _shingle_sets(self, nodes: DataFrame) -> LookupTable:
+        """The full ``shingles`` of some nodes. They are large and grow with the corpus, so they are never broadcast."""
+        wanted = LookupTable(nodes.select("node", "key"), ["key"])
+        texts = wanted.join(self._documents.select(self._key.alias("key"), "text")).select("node", "text")
         shingles = per_text(self._hasher.shingle_sets, "text", "array<long>").alias("shingles")
-        sets = LookupTable(texts.dropDuplicates(["node"]).select("node", shingles), ["node"], _SET_BROADCAST_SHARE)
-        components = connected_components(self._confirmed(spokes.table.where("hub != node"), sets))
-        members = _labelled(members.select("bucket", "node"), components)
-        mixed = _shared_by_components(members, "bucket")
-        return components if mixed.is_empty else self._settled(materialize(mixed.join(members)), sets, components)
+        return LookupTable(texts.dropDuplicates(["node"]).select("node", shingles), ["node"], broadcast_share=0)
 
     def _settled(self, members: DataFrame, sets: LookupTable, components: DataFrame) -> DataFrame:
-        """Grow ``components`` by further stars until none of the members' buckets holds two of them.
+        """Grow ``components`` by further stars until no bucket of `_rare_shingles` holds two of them.
 
         A bucket's hubs are its most typical member and a growing number of those outside its largest component.
         """
-        involved = members.select("node", "component").distinct()
-        sets = LookupTable(LookupTable(involved, ["node"]).join(sets.table, row_id=["node"]), ["node"], _SET_BROADCAST_SHARE)
-        members, hubs_wanted = members.join(self._reach(sets.table), "node"), _FIRST_HUBS
+        hubs_wanted = _FIRST_HUBS
         while True:
             members = materialize(members)
             open_buckets = _open_buckets(members)
@@ -107,7 +111,7 @@ class NearDuplicates:
             edges = LookupTable(hubs, ["bucket"]).join(members, row_id=["node"])
             edges = edges.where("component != hub.component AND size <= hub.reach AND hub.size <= reach")
             edges = edges.where(~is_hub | F.expr("hub.node < node")).selectExpr("hub.node AS hub", "node").distinct()
-            components = connected_components(self._confirmed(edges, sets).union(components))
+            components = connected_components(self._confirmed(materialize(edges), sets).union(components))
             members = _labelled(members.where(~is_hub).select("bucket", "node", "size", "reach"), components)
             hubs_wanted *= _HUB_GROWTH
 
@@ -121,17 +125,22 @@ class NearDuplicates:
         above, below = self._threshold.as_integer_ratio()
         return both.where((above + below) * common >= above * sizes).select("hub", "node")
 
-    def _reach(self, sets: DataFrame) -> DataFrame:
-        """``size`` and ``reach`` of the nodes that might still link: the largest set that theirs could link with.
+    def _rare_shingles(self, sets: DataFrame) -> DataFrame:
+        """A ``bucket`` for each shingle that could be the rarest which a node has in common with a partner.
 
-        Two nodes of different components have at most the shingles in common that either shares with any other
-        component. At the threshold t, that many are enough for sets of up to ``shared * (1 + t) / t`` together.
+        Partners lie in other components, so they have at most that shingle and the commoner shared ones in common.
+        At the threshold t, that many are enough for sets of up to ``(1 + t) / t`` times as many together, which gives
+        the node's ``reach`` in the bucket: the size of the largest set that it could link with.
         """
-        shingles = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-        shared = _shared_by_components(shingles, "shingle").join(shingles, row_id=["node"]).groupBy("node", "size").count()
+        shingles = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+        shared = LookupTable(_shared_by_components(shingles), ["bucket"], broadcast_share=0).join(shingles, row_id=["node"])
+        most_in_common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "bucket"))
         above, below = self._threshold.as_integer_ratio()
-        reach = F.expr(f"count * {above + below} DIV {above} - size")
-        return shared.where(f"count * {below} >= size * {above}L").select("node", "size", reach.alias("reach"))
+        return (
+            shared.withColumn("most", most_in_common)
+            .where(f"most * {below}L >= size * {above}L")
+            .selectExpr("bucket", "node", "component", "size", f"most * {above + below}L DIV {above} - size AS reach")
+        )
 
 
 def _earliest() -> Column:
@@ -142,14 +151,14 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _shared_by_components(rows: DataFrame, column: str) -> LookupTable:
-    """The values of ``column`` that occur in more than one component."""
-    spread = rows.groupBy(column).agg((F.min("component") != F.max("component")).alias("is_shared"))
-    return LookupTable(spread.where("is_shared").select(column), [column])
+def _shared_by_components(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` that occurs in more than one component, with its number of ``uses``."""
+    is_shared = (F.min("component") != F.max("component")).alias("is_shared")
+    return members.groupBy("bucket").agg(F.count("*").alias("uses"), is_shared).where("is_shared").drop("is_shared")
 
 
 def _open_buckets(members: DataFrame) -> LookupTable:
-    """The buckets with several components. Their ``typical`` member has the fewest shingles that are only its own."""
+    """The buckets with several components. Their ``typical`` member is the one with the most reach to spare."""
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
