@@ -8,33 +8,43 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import Observation
+
 from coachline.catalog import Job, all_jobs
+from coachline.execution import materialize
 from coachline.session import build_session
 from coachline.sources.csv import write_export
 from coachline.sources.tables import write_table
-from coachline.sources.validation import InvalidInput
+from coachline.sources.violations import InvalidInput
 
 _WRITERS = {"parquet": write_table, "csv": write_export}
 _OPTION_HELP = {
     "out_dir": "folder for the job's exports, stored tables and progress; reuse it to replace or resume",
     "department": "only the reports of operations, maintenance or finance",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
+    "bins": "most thresholds that the tree tries per numeric feature (default: %(default)s)",
+    "edge_sample": "training rows from which those thresholds are proposed (default: %(default)s)",
     "strict": "fail if there is any violation",
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name and return the exit code."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
+    """Run the job that the arguments name, out of ``jobs`` or else the whole catalog, and return the exit code."""
+    jobs = jobs or all_jobs()
     args = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("coachline").setLevel(logging.INFO)
     options = {option.name: getattr(args, option.name) for option in _options(jobs[args.job])}
+    if "observation" in inspect.signature(jobs[args.job]).parameters:
+        options["observation"] = Observation()
     try:
         result = jobs[args.job](build_session(args.master), args.data_dir, **options)
     except InvalidInput as error:
         print(error, file=sys.stderr)
         return 1
+    if "observation" in options:
+        result = materialize(result)
+        print(*(f"{name}: {value}" for name, value in options["observation"].get.items()), sep="\n")
     if args.save:
         _WRITERS[args.format](result, args.save, args.job)
     else:
@@ -43,8 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _options(function: Job) -> list[inspect.Parameter]:
-    """A job's parameters after ``spark`` and ``data_dir``."""
-    return list(inspect.signature(function).parameters.values())[2:]
+    """A job's parameters after ``spark`` and ``data_dir``, less the keyword-only ones, which are for Python callers."""
+    parameters = list(inspect.signature(function).parameters.values())[2:]
+    return [parameter for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY]
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.coachline.outputDir"
 
 _folder_lock = threading.Lock()
 
@@ -40,9 +41,14 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one."""
+    return f"{shared_folder(spark).rstrip('/')}/coachline-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    """A job's own subfolder of ``out_dir``, or without one of a new folder inside the shared folder."""
-    parent = out_dir or f"{shared_folder(spark).rstrip('/')}/coachline-{uuid.uuid4().hex}"
+    """A job's own subfolder of ``out_dir``, else of ``spark.coachline.outputDir``, else of a `scratch_folder`."""
+    parent = out_dir or spark.conf.get(OUTPUT_FOLDER_SETTING, None) or scratch_folder(spark)
     folder = f"{parent.rstrip('/')}/{name}"
     log.info("Writing to %s", folder)
     return folder
@@ -55,10 +61,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_with_total(df: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialize` ``df`` and, in the same pass, add up ``amount`` over its rows; by default, count them.
-
-    A retried task may be added twice, so the total is good for sizing later steps, not for results.
-    """
+    """`materialize` ``df`` and, in the same pass, add up ``amount`` over its rows; by default, count them."""
     seen = Observation()
     kept = materialize(df.observe(seen, F.sum(F.lit(1) if amount is None else amount).alias("total")))
     return kept, seen.get["total"] or 0

@@ -46,6 +46,6 @@ def last_row(columns: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) ->
     return F.max_by(F.struct(*columns), F.struct(*order))
 
 
-def accuracy(label: ColumnOrName, prediction: ColumnOrName) -> Column:
-    """The share of rows whose prediction is their label, null being a label like any other."""
-    return F.avg(as_column(label).eqNullSafe(as_column(prediction)).cast("int"))
+def accuracy(label: ColumnOrName, prediction: ColumnOrName, among: Column | bool = True) -> Column:
+    """The share of rows, or of those ``among`` some, whose prediction is their label, null included."""
+    return F.avg(F.when(F.lit(among), as_column(label).eqNullSafe(as_column(prediction)).cast("int")))

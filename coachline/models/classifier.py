@@ -5,24 +5,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coachline.functions.aggregates import accuracy
-from coachline.models.decision_tree import fit_tree
+from coachline.models.decision_tree import TreeSettings, fit_tree
 from coachline.operators.grouping import group_summary
 from coachline.operators.sampling import TEST, TRAIN
 
+TEST_ACCURACY = "test_accuracy"
+
 
 class Classifier:
-    """A tree that learns the text column ``label`` from the records whose ``split`` is "train"."""
+    """A tree that learns the text column ``label`` from the records whose ``split`` is "train"; see `fit_tree`."""
 
     def __init__(
-        self, records: DataFrame, id_column: str, label: str, numeric: Sequence[str], categorical: Sequence[str] = ()
+        self,
+        records: DataFrame,
+        id_column: str,
+        label: str,
+        numeric: Sequence[str],
+        categorical: Sequence[str] = (),
+        positive: str | None = None,
+        settings: TreeSettings = TreeSettings(),
     ):
         self._records = records
         self._label = label
-        self.tree = fit_tree(records.where(F.col("split") == TRAIN), id_column, label, numeric, categorical)
+        training = records.where(F.col("split") == TRAIN)
+        self.tree = fit_tree(training, id_column, label, numeric, categorical, positive, settings)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -30,9 +40,13 @@ class Classifier:
         placed = self._records.withColumn("leaf_id", self.tree.leaf())
         return placed.withColumn("predicted", self.tree.prediction(F.col("leaf_id")))
 
+    def observed(self, observation: Observation | None = None) -> DataFrame:
+        """`scored`, reporting its ``test_accuracy`` once computed, to ``observation`` or else to query listeners."""
+        return self.scored.observe(observation or TEST_ACCURACY, self._test_accuracy())
+
     def test_accuracy(self) -> float | None:
         """The share of held-out records that the tree gets right; None without any."""
-        return self.scored.where(F.col("split") == TEST).agg(accuracy(self._label, "predicted")).first()[0]
+        return self.scored.agg(self._test_accuracy()).first()[0]
 
     def leaves(self) -> DataFrame:
         """Each leaf's conditions in words, its prediction, and how many training and test rows it gets right."""
@@ -44,3 +58,6 @@ class Classifier:
         leaf = F.col("leaf_id")
         described = self.tree.rule(leaf).alias("rule"), self.tree.prediction(leaf).alias("predicted")
         return group_summary(self.scored, ["leaf_id"], **counts).select(leaf, *described, *counts).orderBy(leaf)
+
+    def _test_accuracy(self) -> Column:
+        return accuracy(self._label, "predicted", among=F.col("split") == TEST).alias(TEST_ACCURACY)

@@ -1,33 +1,57 @@
 """A Gini decision tree that grows one level per DataFrame aggregation and scores as a column expression.
 
 MLlib's trees keep a dense row of bins per record, so one indicator per route name would make their work
-grow with records times routes. Counting classes per feature value costs the same for any number of
-categories, and gives the same tree whatever the partitioning.
+grow with records times routes. Counting rows per feature value and class works for any number of
+categories and classes, and gives the same tree whatever the partitioning.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import compress
 from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize, spread
+from coachline.execution import materialize, materialize_with_total, spread
+from coachline.functions.aggregates import row_count, total
 from coachline.functions.columns import constant, quoted
-from coachline.functions.numeric import array_sum, clean_numeric, random_share
-from coachline.operators.sampling import SEED, class_counts
+from coachline.functions.numeric import clean_numeric, random_share
+from coachline.operators.joins import LookupTable
+from coachline.operators.sampling import SEED
 from coachline.sources.inline import small_table
 
-NODE_SCHEMA = "node int, classes array<string>, counts array<bigint>, feature string, threshold double, category string"
+NODE_SCHEMA = "node int, prediction string, probability double, feature string, threshold double, category string"
 
 _ROOT = 1
-_MAX_BINS = 256
-_EDGE_SAMPLE = 10_000
+# Up to this many feature values in all, one task can rate their counts, which saves the shuffles in between.
+_VALUES_FOR_ONE_TASK = 2_000_000
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How large a tree may grow, and which thresholds it tries.
+
+    A numeric feature offers up to ``bins`` thresholds, at the quantiles of a hash sample of about ``edge_sample``
+    training rows. The sample only proposes them: every test is rated on all training rows.
+    """
+
+    bins: int = 256
+    edge_sample: int = 10_000
+    max_depth: int = 5
+    min_leaf: int = 30
+
+
+class Leaf(NamedTuple):
+    """Of a leaf's training rows: the commonest class, ties to the first in order, and the positive class's share."""
+
+    prediction: str | None
+    probability: float
 
 
 class Split(NamedTuple):
@@ -49,9 +73,8 @@ class Split(NamedTuple):
 class DecisionTree:
     """Nodes are numbered from 1; a row that fails the test at ``n`` goes to ``2n``, else to ``2n + 1``."""
 
-    classes: list[str | None]
-    counts: dict[int, list[int]]
-    splits: dict[int, Split] = field(default_factory=dict)
+    splits: dict[int, Split]
+    leaves: dict[int, Leaf]
 
     def leaf(self) -> Column:
         """The number of a row's leaf. Null and non-finite numbers count as 0; unknown categories fail all tests."""
@@ -63,30 +86,26 @@ class DecisionTree:
         }
         return _route(_ROOT, tests)
 
-    def probability(self, label: str, leaf: Column) -> Column:
-        """The share of ``label`` among the leaf's training rows."""
-        if label not in self.classes:
-            return F.lit(0.0)
-        index = self.classes.index(label)
-        return _per_node({node: counts[index] / sum(counts) for node, counts in self.counts.items()}, "double")[leaf]
+    def probability(self, leaf: Column) -> Column:
+        """The share of the positive class among the leaf's training rows; 0 if there were none."""
+        shares = _per_node({node: found.probability for node, found in self.leaves.items()}, "double")
+        return F.coalesce(shares[leaf], F.lit(0.0))
 
     def prediction(self, leaf: Column) -> Column:
-        """The commonest class among the leaf's training rows, ties to the first in sort order."""
-        labels = {node: self.classes[int(np.argmax(counts))] for node, counts in self.counts.items() if counts}
-        return _per_node(labels, "string")[leaf]
+        """The commonest class among the leaf's training rows."""
+        return _per_node({node: found.prediction for node, found in self.leaves.items()}, "string")[leaf]
 
     def rule(self, leaf: Column) -> Column:
         """The conditions on the way to the leaf, in words."""
         paths = {_ROOT: []}
-        for node in sorted(self.counts.keys() - {_ROOT}):
-            parent, passed = divmod(node, 2)
-            paths[node] = [*paths[parent], self.splits[parent].describe(bool(passed))]
+        for node, split in sorted(self.splits.items()):
+            paths |= {2 * node + passed: [*paths[node], split.describe(passed)] for passed in (False, True)}
         return _per_node({node: " and ".join(path) or "always" for node, path in paths.items()}, "string")[leaf]
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The whole model as one row per node. Tests name their categories, so no encoder has to go with it."""
-        no_test = (None, None, None)
-        rows = [(node, self.classes, counts, *self.splits.get(node, no_test)) for node, counts in self.counts.items()]
+        rows = [(node, *leaf, None, None, None) for node, leaf in self.leaves.items()]
+        rows += [(node, None, None, *split) for node, split in self.splits.items()]
         return small_table(spark, rows, NODE_SCHEMA)
 
     @classmethod
@@ -94,7 +113,7 @@ class DecisionTree:
         """The model that `to_table` wrote."""
         rows = nodes.collect()
         splits = {row.node: Split(row.feature, row.threshold, row.category) for row in rows if row.feature}
-        return cls(rows[0].classes, {row.node: row.counts for row in rows}, splits)
+        return cls(splits, {row.node: Leaf(row.prediction, row.probability) for row in rows if not row.feature})
 
 
 def fit_tree(
@@ -103,94 +122,110 @@ def fit_tree(
     label: str,
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
-    max_depth: int = 5,
-    min_leaf: int = 30,
+    positive: str | None = None,
+    settings: TreeSettings = TreeSettings(),
 ) -> DecisionTree:
-    """Learn the text column ``label``, in which null is a class.
+    """Learn the text column ``label``, which may have any number of classes, null among them.
 
-    A numeric feature offers up to 256 thresholds, at its quantiles. A categorical one offers every value,
-    null included, against all others.
+    A categorical feature offers every value, null included, against all others. Leaves keep the share of the class
+    ``positive``. ``training`` is read once; all levels grow from a checkpoint of the columns that they need.
     """
-    class_sizes = class_counts(training, label)
-    tree = DecisionTree(list(class_sizes), {_ROOT: list(class_sizes.values())})
-
-    def can_split(node: int) -> bool:
-        counts = tree.counts[node]
-        return node < 2**max_depth and sum(counts) >= 2 * min_leaf and max(counts) < sum(counts)
-
-    if not can_split(_ROOT):
-        return tree
     # Adding 0 turns -0.0 into 0.0, which Bucketizer would otherwise put in different bins.
     numbers = [(clean_numeric(name) + 0.0).alias(name) for name in numeric]
-    rows = training.select(id_column, label, *numbers, *categorical)
-    edges = _bin_edges(rows, id_column, numeric, sum(class_sizes.values()))
-    search = _SplitSearch(label, tree.classes, numeric, categorical, min_leaf)
-    binned = materialize(_binned(spread(rows.drop(id_column)), edges))
-    bin_tests, frontier = {}, [_ROOT]
-    while frontier:
-        routed = binned.withColumn("node", _route(_ROOT, bin_tests))
-        found = search.best_splits(routed, {node: tree.counts[node] for node in frontier})
+    narrow = training.select(id_column, F.col(label).alias("_class"), *numbers, *categorical)
+    rows, size = materialize_with_total(spread(narrow))
+    edges = _bin_edges(rows, id_column, numeric, settings.edge_sample / max(size, 1), settings.bins)
+    search, rows = _SplitSearch(numeric, categorical, settings.min_leaf, size), _binned(rows, edges)
+    splits, tests, frontier = {}, {}, [_ROOT] if size >= 2 * settings.min_leaf else []
+    while frontier := [node for node in frontier if node < 2**settings.max_depth]:
+        found, frontier = search.best_splits(rows.withColumn("node", _route(_ROOT, tests)), frontier), []
         for node, best in found:
             name = search.features[best.feature]
             if name in edges:
-                tree.splits[node] = Split(name, edges[name][best.bin], None)
-                bin_tests[node] = binned[name] >= best.bin
+                splits[node], tests[node] = Split(name, edges[name][best.bin], None), F.col(name) >= best.bin
             else:
-                tree.splits[node] = Split(name, None, best.category)
-                bin_tests[node] = binned[name].eqNullSafe(best.category)
-            tree.counts |= {2 * node: best.failed, 2 * node + 1: best.passed}
-        frontier = [child for node, _ in found for child in (2 * node, 2 * node + 1) if can_split(child)]
-    return tree
+                splits[node], tests[node] = Split(name, None, best.category), F.col(name).eqNullSafe(best.category)
+            frontier += compress((2 * node, 2 * node + 1), (best.failed_open, best.passed_open))
+    return DecisionTree(splits, _leaves(rows.withColumn("node", _route(_ROOT, tests)), positive))
 
 
 class _SplitSearch:
-    """The query that finds the best test of every open node in one scan of the binned training rows."""
+    """The query that finds the best test of every open node in one scan of the binned training rows.
+
+    A test's merit is, summed over its two sides, the squares of the class counts divided by the side's rows. Counts
+    stay in long form, a row per class, and each adds its part of those squares, so nothing grows wider with classes.
+    """
 
-    def __init__(
-        self, label: str, classes: Sequence[Any], numeric: Sequence[str], categorical: Sequence[str], min_leaf: int
-    ):
+    def __init__(self, numeric: Sequence[str], categorical: Sequence[str], min_leaf: int, rows: int):
         self.features = [*numeric, *categorical]
         values = [f"{quoted(name)}, NULL" for name in numeric] + [f"NULL, {quoted(name)}" for name in categorical]
         listed = ", ".join(f"{i}, {value}" for i, value in enumerate(values))
-        self._per_feature = F.expr(f"stack({len(values)}, {listed}) AS (feature, bin, category)")
-        self._class_counts = F.array(*(F.count_if(F.col(label).eqNullSafe(name)) for name in classes))
-
+        self._per_feature = f"stack({len(values)}, {listed}) AS (feature, bin, category)"
+        self._min_leaf, self._is_small = min_leaf, rows * len(values) <= _VALUES_FOR_ONE_TASK
+        # Squares are exact, so that equal merits tie whatever the order of summation.
+        self._count_type = "bigint" if rows < 2**30 else "decimal(16, 0)"
+
+    def best_splits(self, routed: DataFrame, open_nodes: Sequence[int]) -> list[Row]:
+        """Each open node that can be split, with its best test and whether each side can be split further."""
+        counts = (
+            routed.where(f"node IN ({', '.join(map(str, open_nodes))})")
+            .selectExpr("node", "_class", self._per_feature)
+            .groupBy("node", "feature", "bin", "category", "_class")
+            .agg(row_count().cast(self._count_type).alias("n"))
+        )
         # A category is a partition of its own, so only a numeric feature's few bins accumulate.
-        at_or_above = Window.partitionBy("node", "feature", "category").orderBy(F.desc("bin"))
-        self._passed = F.array(*(F.sum(F.col("counts")[i]).over(at_or_above) for i in range(len(classes))))
-        self._failed = F.zip_with("totals", "passed", lambda total, passed: total - passed)
-        self._is_allowed = F.least(array_sum("passed"), array_sum("failed")) >= min_leaf
-        # Ties go to the earlier feature, then to the higher bin or category.
-        merit = _purity("passed") + _purity("failed"), -F.col("feature")
-        self._best = F.max(F.struct(*merit, "bin", "category", "feature", "failed", "passed"))
-
-    def best_splits(self, routed: DataFrame, open_nodes: Mapping[int, list[int]]) -> list[Row]:
-        """Each open node that can be split, with its best test and the class counts that fail and pass it."""
-        node = F.col("node")
+        at_or_above = "OVER (PARTITION BY node, feature, category{} ORDER BY bin DESC)"
+        sums = {"passed": "n", "passed_squares": "n * (2 * running - n)", "crossed": "n * class_rows"}
         tests = (
-            routed.where(f"node IN ({', '.join(map(str, open_nodes))})")
-            .select("*", self._per_feature)
-            .groupBy(node, "feature", "bin", "category")
-            .agg(self._class_counts.alias("counts"))
-            .withColumns({"passed": self._passed, "totals": _per_node(open_nodes, "array<bigint>")[node]})
-            .withColumn("failed", self._failed)
+            self._with_totals(counts)
+            .selectExpr("*", f"sum(n) {at_or_above.format(', _class')} AS running")
+            .groupBy("node", "feature", "category", "bin", "rows", "squares")
+            .agg(*(F.expr(f"sum(sum({term})) {at_or_above.format('')} AS {name}") for name, term in sums.items()))
+            .selectExpr("*", "rows - passed AS failed", "squares - 2 * crossed + passed_squares AS failed_squares")
+            .where(f"least(passed, failed) >= {self._min_leaf}")
         )
-        return sorted(tests.where(self._is_allowed).groupBy(node).agg(self._best).collect())
-
-
-def _purity(counts: str) -> Column:
-    """A side's rows times one minus its Gini impurity. The best test has the highest sum over both sides."""
-    return array_sum(F.transform(counts, lambda n: F.pow(n, 2))) / array_sum(counts)
-
-
-def _bin_edges(rows: DataFrame, id_column: str, numeric: Sequence[str], size: int) -> dict[str, list[float]]:
-    """Each feature's bin edges, from minus to plus infinity, at the quantiles of a sample of bounded size."""
-    sample = rows.where(random_share(SEED + 1, id_column) < _EDGE_SAMPLE / size).select(id_column, *numeric).toArrow()
+        is_open = (
+            f"{side} >= {2 * self._min_leaf} AND {side}_squares < {side} * {side} AS {side}_open"
+            for side in ("failed", "passed")
+        )
+        merit = "double(passed_squares) / double(passed) + double(failed_squares) / double(failed)"
+        # Ties go to the earlier feature, then to the higher bin or category.
+        best = f"max(struct({merit}, -feature, bin, category, feature, {', '.join(is_open)}))"
+        return sorted(tests.groupBy("node").agg(F.expr(best)).collect())
+
+    def _with_totals(self, counts: DataFrame) -> DataFrame:
+        """Add the ``class_rows`` of a count's node and class, and their sum ``rows`` and sum of ``squares``."""
+        if self._is_small:
+            class_rows = "sum(n) OVER (PARTITION BY node, feature, _class) AS class_rows"
+            in_node = "OVER (PARTITION BY node, feature)"
+            totals = f"sum(n) {in_node} AS rows", f"sum(n * class_rows) {in_node} AS squares"
+            return counts.coalesce(1).selectExpr("*", class_rows).selectExpr("*", *totals)
+        # Wrapped in a struct, the null class joins like any other. There are at most 2 ** max_depth nodes.
+        counts, size = materialize(counts.withColumn("key", F.struct("_class"))), F.col("class_rows")
+        class_sizes = counts.where("feature = 0").groupBy("node", "key").agg(F.sum("n").alias("class_rows"))
+        classes = LookupTable(class_sizes, ["node", "key"])
+        nodes = classes.table.groupBy("node").agg(F.sum(size).alias("rows"), F.sum(size * size).alias("squares"))
+        return classes.join(counts).join(F.broadcast(nodes), "node")
+
+
+def _leaves(routed: DataFrame, positive: str | None) -> dict[int, Leaf]:
+    label, count = F.col("_class"), F.col("count")
+    commonest = F.min_by(label, F.struct(-count, label.isNull(), label))
+    share = total(F.when(label == F.lit(positive), count)) / F.sum(count)
+    leaves = routed.groupBy("node", label).count().groupBy("node").agg(commonest, share)
+    return {node: Leaf(*found) for node, *found in leaves.collect()}
+
+
+def _bin_edges(
+    rows: DataFrame, id_column: str, numeric: Sequence[str], share: float, bins: int
+) -> dict[str, list[float]]:
+    """Each feature's bin edges, from minus to plus infinity, at the quantiles of a random ``share`` of the rows."""
+    sample = rows.where(random_share(SEED + 1, id_column) < share).select(id_column, *numeric).toArrow()
     edges = {}
     for name in numeric:
         values = np.sort(sample[name].to_numpy())
-        if len(np.unique(values)) > _MAX_BINS:
-            values = values[np.arange(_MAX_BINS) * len(values) // _MAX_BINS]
+        if len(np.unique(values)) > bins:
+            values = values[np.arange(bins) * len(values) // bins]
         edges[name] = [-math.inf, *np.unique(values).tolist(), math.inf]
     return edges
 

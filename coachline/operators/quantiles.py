@@ -7,16 +7,15 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coachline.functions.aggregates import row_count
-from coachline.functions.columns import ColumnOrName, as_column
+from coachline.functions.columns import ColumnOrName
 from coachline.functions.numeric import finite
 
 # The first pass knows no range, so it bins by magnitude: this many bins for each factor of e.
@@ -31,35 +30,23 @@ class _Bin(NamedTuple):
 
 
 def quantile(df: DataFrame, value: ColumnOrName, q: float) -> float | None:
-    """The exact quantile of a column's finite values; None if there are none."""
-    return class_quantiles(df, value, q, F.lit(0)).get(0)
-
-
-def class_quantiles(
-    df: DataFrame, value: ColumnOrName, q: float, label: ColumnOrName, rank_error: float = 0.0
-) -> dict[Any, float]:
-    """The quantile of the finite values in each of a few classes, however many values there are.
+    """The exact quantile of a column's finite values, however many there are; None if there are none.
 
     Each pass counts the values in a bounded number of bins, and the next one zooms in on the bin that
     holds the wanted position. Small whole numbers take one pass, a trillion distinct doubles about four.
-    With ``rank_error``, the search ends once that bin holds no more than this share of the class.
     The result never depends on row order or partitioning.
     """
-    values = df.select(as_column(label).alias("label"), finite(value).alias("x"))
+    x = F.col("x")
+    values = df.select(finite(value).alias("x"))
     bins = _count_bins(values, F.expr(f"floor(signum(x) * log1p(abs(x)) * {_BINS_PER_MAGNITUDE})"))
-    sizes = {name: sum(item.size for item in found) for name, found in bins.items()}
-    positions = {name: q * (size - 1) for name, size in sizes.items()}
-    answers = {}
-    while bins:
-        open_bins = {}
-        for name, found in bins.items():
-            holder, positions[name] = _locate(found, positions[name])
-            if holder.low == holder.high or holder.size <= max(2, rank_error * sizes[name]):
-                answers[name] = holder.low + (holder.high - holder.low) * positions[name] / (holder.size - 1 or 1)
-            else:
-                open_bins[name] = holder
-        bins = _count_bins(values, _zoom(open_bins)) if open_bins else {}
-    return answers
+    if not bins:
+        return None
+    position = q * (sum(item.size for item in bins) - 1)
+    while True:
+        (low, high, size), position = _locate(bins, position)
+        if low == high or size <= 2:
+            return low + (high - low) * position / (size - 1 or 1)
+        bins = _count_bins(values.where(x.between(low, high)), F.floor((x - low) / (high - low) * _BINS_PER_ZOOM))
 
 
 def histogram_quantiles(
@@ -89,13 +76,10 @@ def histogram_quantiles(
     return running.groupBy(*keys, "_size").agg(*measures).withColumnRenamed("_size", count)
 
 
-def _count_bins(values: DataFrame, bin_number: Column) -> dict[Any, list[_Bin]]:
-    """The occupied bins of each class, ascending. Values without a bin number are left out."""
-    binned = values.withColumn("bin", bin_number).where("bin IS NOT NULL")
-    bins = defaultdict(list)
-    for name, _, *summary in binned.groupBy("label", "bin").agg(F.min("x"), F.max("x"), row_count()).collect():
-        bins[name].append(_Bin(*summary))
-    return {name: sorted(found) for name, found in bins.items()}
+def _count_bins(values: DataFrame, bin_number: Column) -> list[_Bin]:
+    """The occupied bins, ascending. Null values are left out."""
+    bins = values.where("x IS NOT NULL").groupBy(bin_number).agg(F.min("x"), F.max("x"), row_count())
+    return sorted(_Bin(*summary) for _, *summary in bins.collect())
 
 
 def _locate(bins: Sequence[_Bin], position: float) -> tuple[_Bin, float]:
@@ -108,14 +92,3 @@ def _locate(bins: Sequence[_Bin], position: float) -> tuple[_Bin, float]:
     if position == last_position:
         return _Bin(holder.high, holder.high, 1), 0.0
     return holder, position - (ends[index] - holder.size)
-
-
-def _zoom(open_bins: Mapping[Any, _Bin]) -> Column:
-    """Numbers of equally wide bins inside each class's open bin; null outside it."""
-    x, label = F.col("x"), F.col("label")
-    return F.coalesce(
-        *(
-            F.when(label.eqNullSafe(name) & x.between(low, high), F.floor((x - low) / (high - low) * _BINS_PER_ZOOM))
-            for name, (low, high, _) in open_bins.items()
-        )
-    )

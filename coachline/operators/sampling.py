@@ -1,49 +1,79 @@
-"""Class counts and train/test splits that do not depend on row order or file layout."""
+"""Train/test splits that do not depend on row order or file layout, for any number of classes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coachline.functions.aggregates import row_count
 from coachline.functions.numeric import random_share
-from coachline.operators.quantiles import class_quantiles
+from coachline.operators.joins import LookupTable
 
 SEED = 42
 TRAIN, TEST = "train", "test"
-MAX_CLASSES = 256
-
-# How far, as a share of its class, the number of test rows may miss. This saves a second scan.
-_SPLIT_TOLERANCE = 0.0002
 
+# How far, as a share of its class, the number of test rows may miss. This mostly saves a second scan.
+_TOLERANCE = 0.0002
+# Draws are counted in bins that narrow towards the expected cut: this many for each factor of e in distance.
+_BINS_PER_MAGNITUDE = 128
 
-def class_counts(df: DataFrame, label: str) -> dict[Any, int]:
-    """The rows of each class, null being one, in ascending order with null last."""
-    counts = df.groupBy(label).count().orderBy(F.asc_nulls_last(label)).take(MAX_CLASSES + 1)
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for a class label.")
-    return dict(counts)
 
+class StratifiedSplit:
+    """A random ``test_share`` of each class of ``label``, null being a class, set aside for testing.
 
-def stratified_split(
-    df: DataFrame,
-    id_column: str,
-    label: str,
-    counts: Mapping[Any, int] | None = None,
-    test_share: float = 0.25,
-    seed: int = SEED,
-) -> Column:
-    """A column that says "test" for a random ``test_share`` of each class and "train" for the other rows.
+    Each row draws a number from its id, and those up to their class's cut are test rows. The cuts come from a
+    histogram of the draws and stay a table, so no class is sorted or gathered. With ``pool_if_lone``, a class of
+    one row, which cannot be split, has the share taken of the whole table instead.
 
-    Each row draws a number from its id, and those below their class's quantile are test rows. Nothing
-    is sorted or shuffled by class. If the `class_counts` are given and show a class of one row, which
-    cannot be split, the share is taken of the whole table instead.
+    ``rows`` is ``df`` with the column ``split``, and ``class_count`` the number of non-null classes.
     """
-    stratum = F.lit(0) if counts and min(counts.values()) == 1 else F.col(label)
-    # The cuts lie near test_share, and quantiles are found fastest near 0.
-    draw = (random_share(seed, id_column) - test_share) * float(2**53)
-    cuts = class_quantiles(df, draw, test_share, stratum, _SPLIT_TOLERANCE)
-    cut = F.coalesce(*(F.when(stratum.eqNullSafe(name), value) for name, value in cuts.items()), F.lit(0.0))
-    return F.when(draw < cut, TEST).otherwise(TRAIN)
+
+    def __init__(
+        self,
+        df: DataFrame,
+        id_column: str,
+        label: str,
+        pool_if_lone: bool = False,
+        test_share: float = 0.25,
+        seed: int = SEED,
+    ):
+        self._id_column, self._test_share = id_column, test_share
+        self._draw = F.floor((random_share(seed, id_column) - test_share) * float(2**53))
+        classed = df.withColumn("_class", F.struct(F.col(label).alias("label")))
+        cuts = self._cuts(classed)
+        profile = cuts.table.agg(F.count("_class.label"), F.min("_size"), F.max("_rough"))
+        self.class_count, smallest, rough = profile.first()
+        if pool_if_lone and smallest == 1:
+            classed = df.withColumn("_class", F.lit(0))
+            cuts = self._cuts(classed)
+            rough = cuts.table.first()["_rough"]
+        if rough:
+            cuts = self._refined(classed, cuts)
+        split = F.when(self._draw <= F.col("_cut"), TEST).otherwise(TRAIN)
+        self.rows = cuts.join(classed, row_id=[id_column]).select(*df.drop("split").columns, split.alias("split"))
+
+    def _cuts(self, classed: DataFrame) -> LookupTable:
+        """Per class, the bin of its last test row, that row's ``_rank`` in it, and a ``_cut`` interpolated there."""
+        bin_number = F.floor(F.signum(self._draw) * F.log1p(F.abs(self._draw)) * _BINS_PER_MAGNITUDE)
+        bins = classed.groupBy("_class", bin_number.alias("bin")).agg(
+            row_count().alias("rows"), F.min(self._draw).alias("_low"), F.max(self._draw).alias("_high")
+        )
+        rising = Window.partitionBy("_class").orderBy("bin")
+        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        holders = (
+            bins.withColumns({"before": F.sum("rows").over(rising) - F.col("rows"), "_size": F.sum("rows").over(whole)})
+            .withColumn("_rank", F.ceil((F.col("_size") - 1) * self._test_share) - F.col("before"))
+            .where("_rank <= rows AND (_rank >= 1 OR before = 0)")
+        )
+        cut = "IF(_rank = 0, NULL, _low + floor((_high - _low) * ((_rank - 1) / greatest(rows - 1, 1)))) AS _cut"
+        rough = f"_rank > 1 AND _rank < rows AND rows > _size * {_TOLERANCE} AS _rough"
+        return LookupTable(holders.selectExpr("_class", "_size", "_low", "_high", "_rank", cut, rough), ["_class"])
+
+    def _refined(self, classed: DataFrame, cuts: LookupTable) -> LookupTable:
+        """Make the rough cuts exact, by ranking the few rows of their bins."""
+        drawn = cuts.join(classed, row_id=[self._id_column]).withColumn("_cut", self._draw)
+        place = F.row_number().over(Window.partitionBy("_class").orderBy("_cut"))
+        in_bin = drawn.where("_rough AND _cut BETWEEN _low AND _high")
+        exact = in_bin.withColumn("_place", place).where("_place = _rank")
+        settled = cuts.table.where("NOT _rough")
+        return LookupTable(settled.select("_class", "_cut").union(exact.select("_class", "_cut")), ["_class"])

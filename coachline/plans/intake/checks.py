@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +12,10 @@ from coachline.functions.columns import constant
 from coachline.operators.grouping import group_summary
 from coachline.sources.csv import write_export
 from coachline.sources.schemas import RECORD_TABLES, SHEET_HEADERS, SHEET_ROWS
-from coachline.sources.sheets import align_rows, is_record_sheet, sheet_layouts, typed_rows
+from coachline.sources.sheets import align_rows, is_record_sheet, sheet_layouts, typed_cells
 from coachline.sources.tables import read_table
-from coachline.sources.validation import (
-    BAD_DATE,
-    DUPLICATE_ID,
-    MISSING_COLUMN,
-    MISSING_SHEET,
-    InvalidInput,
-    Violation,
-    row_faults,
-)
+from coachline.sources.validation import row_faults
+from coachline.sources.violations import BAD_DATE, DUPLICATE_ID, MISSING_COLUMN, MISSING_SHEET, InvalidInput, Violation
 
 _VIOLATION_KEY = ("workbook_id", "sheet_name", "violation", "column_name")
 _VIOLATIONS_IN_MESSAGE = 1000
@@ -73,7 +64,7 @@ def workbook_violations(layouts: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def require_sound(violations: DataFrame, out_dir: str) -> None:
-    """Raise `InvalidInput` if there are violations. All are exported; the message holds as many as it can."""
+    """Raise `InvalidInput` if there are violations. All are exported, and the exception has all as its ``table``."""
     count = violations.count()
     if count:
         in_order = violations.orderBy(*_VIOLATION_KEY)
@@ -82,21 +73,16 @@ def require_sound(violations: DataFrame, out_dir: str) -> None:
             Violation(f"workbook {workbook}, sheet {sheet}", *finding)
             for workbook, sheet, *finding in in_order.take(_VIOLATIONS_IN_MESSAGE)
         ]
-        raise InvalidInput(listed, f"The workbooks have {count} violations, all listed in {path}")
+        raise InvalidInput(listed, f"The workbooks have {count} violations, all listed in {path}", count, in_order)
 
 
 def repeated_records(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     """The record ids in more than one row, with how many workbooks and different contents they come in."""
     aligned = align_rows(rows, layouts.where(is_record_sheet()))
     # A record's content travels through the shuffle as a digest, however long its texts are.
-    digests = [
-        typed_rows(aligned, table, "sheet_name", "record_id", "workbook_id").select(
-            "sheet_name", "record_id", "workbook_id", F.sha2(F.to_json(F.struct(*table.columns)), 256).alias("content")
-        )
-        for table in RECORD_TABLES
-    ]
+    contents = (f"WHEN '{table.name}' THEN to_json(struct({', '.join(typed_cells(table))}))" for table in RECORD_TABLES)
     return group_summary(
-        reduce(DataFrame.union, digests),
+        aligned.withColumn("content", F.expr(f"sha2(CASE sheet_name {' '.join(contents)} END, 256)")),
         ["sheet_name", "record_id"],
         row_count=row_count(),
         workbook_count=F.count_distinct("workbook_id"),

@@ -22,7 +22,7 @@ from coachline.sources.inline import small_table
 from coachline.sources.schemas import RECORD_TABLES, TRIPS, Table
 from coachline.sources.sheets import ROW_KEY, align_rows, cell_sql, is_record_sheet, typed_rows
 from coachline.sources.tables import write_table
-from coachline.sources.validation import BAD_DATE, BAD_ID, DUPLICATE_ID, MISSING_COLUMN
+from coachline.sources.violations import BAD_DATE, BAD_ID, DUPLICATE_ID, MISSING_COLUMN
 
 ACCEPTED = "accepted"
 

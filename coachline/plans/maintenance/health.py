@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
@@ -13,15 +12,14 @@ from coachline.execution import materialize
 from coachline.functions.aggregates import row_count, total
 from coachline.functions.numeric import finite
 from coachline.models.classifier import Classifier
+from coachline.models.decision_tree import TreeSettings
 from coachline.operators.grouping import group_summary, table_stats
-from coachline.operators.sampling import class_counts, stratified_split
+from coachline.operators.sampling import StratifiedSplit
 from coachline.plans.maintenance.rules import latest_checks, status_by_rules
-from coachline.plans.report import Headline, Report
+from coachline.plans.report import Headline, TreeReport
 from coachline.sources.schemas import MAINTENANCE
 from coachline.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # What the tree may know about a check.
 FEATURES = (
     "engine_score",
@@ -38,10 +36,14 @@ FEATURES = (
 PREDICTED = "predicted_fleet_status"
 
 
-def fit_status_model(maintenance: DataFrame) -> Classifier:
-    """The tree that learns the mechanics' verdicts from three quarters of all records, old ones included."""
-    split = stratified_split(maintenance, "maintenance_id", "fleet_status", class_counts(maintenance, "fleet_status"))
-    return Classifier(maintenance.withColumn("split", split), "maintenance_id", "fleet_status", FEATURES)
+def split_checks(maintenance: DataFrame) -> StratifiedSplit:
+    """Hold out a quarter of the records of each verdict for testing; if a verdict is unique, a quarter of all."""
+    return StratifiedSplit(maintenance, "maintenance_id", "fleet_status", pool_if_lone=True)
+
+
+def fit_status_model(split: StratifiedSplit, settings: TreeSettings = TreeSettings()) -> Classifier:
+    """The tree that learns the mechanics' verdicts from the training rows of `split_checks`, old ones included."""
+    return Classifier(split.rows, "maintenance_id", "fleet_status", FEATURES, settings=settings)
 
 
 def rule_agreement(maintenance: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def rule_agreement(maintenance: DataFrame) -> DataFrame:
     )
 
 
-class FleetHealth(Report):
+class FleetHealth(TreeReport):
     """Each vehicle's latest record with its predicted status; the riskiest first."""
 
     code = "I2.1"
@@ -69,13 +71,18 @@ class FleetHealth(Report):
     method = "Classification"
     metric_name = "Accuracy"
 
+    @cached_property
+    def split(self) -> StratifiedSplit:
+        """The training and test records."""
+        return split_checks(self.records)
+
     @cached_property
     def model(self) -> Classifier:
         """The tree fitted to the whole history."""
-        return fit_status_model(self.records)
+        return fit_status_model(self.split, self.settings)
 
     def data_allows_model(self) -> bool:
-        return self.records.agg(F.count_distinct("fleet_status")).first()[0] >= 2
+        return self.split.class_count >= 2
 
     def build(self) -> DataFrame:
         status = self.model.tree.prediction(self.model.tree.leaf()) if self.uses_model else status_by_rules()
@@ -97,9 +104,11 @@ class FleetHealth(Report):
 
 
 @job
-def fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_health(
+    spark: SparkSession, data_dir: str, bins: int = TreeSettings.bins, edge_sample: int = TreeSettings.edge_sample
+) -> DataFrame:
     """Every vehicle's current status, as predicted by a tree that learnt from all past verdicts."""
-    return FleetHealth(read_table(spark, data_dir, MAINTENANCE)).table
+    return FleetHealth(read_table(spark, data_dir, MAINTENANCE), settings=TreeSettings(bins, edge_sample)).table
 
 
 @job
@@ -109,18 +118,27 @@ def fleet_health_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def fleet_status_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status tree's leaf and prediction for every maintenance record. The test accuracy is logged."""
-    model = fit_status_model(read_table(spark, data_dir, MAINTENANCE))
-    log.info("Accuracy of the status tree on the test records: %s", model.test_accuracy())
+def fleet_status_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    bins: int = TreeSettings.bins,
+    edge_sample: int = TreeSettings.edge_sample,
+    *,
+    observation: Observation | None = None,
+) -> DataFrame:
+    """The status tree's leaf and prediction for every record, with the test accuracy as an observed metric."""
+    model = fit_status_model(split_checks(read_table(spark, data_dir, MAINTENANCE)), TreeSettings(bins, edge_sample))
     predicted = F.col("predicted").alias(PREDICTED)
-    return model.scored.select("maintenance_id", "fleet_status", "split", "leaf_id", predicted)
+    return model.observed(observation).select("maintenance_id", "fleet_status", "split", "leaf_id", predicted)
 
 
 @job
-def fleet_status_tree_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_status_tree_leaves(
+    spark: SparkSession, data_dir: str, bins: int = TreeSettings.bins, edge_sample: int = TreeSettings.edge_sample
+) -> DataFrame:
     """The status tree as readable rules, each with how often it holds for training and for test records."""
-    return fit_status_model(read_table(spark, data_dir, MAINTENANCE)).leaves()
+    split = split_checks(read_table(spark, data_dir, MAINTENANCE))
+    return fit_status_model(split, TreeSettings(bins, edge_sample)).leaves()
 
 
 @job

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
@@ -14,18 +13,16 @@ from coachline.functions.columns import ColumnOrName, none_null
 from coachline.functions.labels import bin_label, first_match
 from coachline.functions.numeric import clean_numeric, comparable
 from coachline.models.classifier import Classifier
-from coachline.models.decision_tree import DecisionTree
+from coachline.models.decision_tree import DecisionTree, TreeSettings
 from coachline.operators.encoding import one_hot
 from coachline.operators.grouping import group_summary
 from coachline.operators.ranking import ordinal_rank
-from coachline.operators.sampling import class_counts, stratified_split
+from coachline.operators.sampling import StratifiedSplit
 from coachline.plans.operations.delays import HIGH_DELAY_MINUTES, delay_score, is_high_delay
-from coachline.plans.report import Headline, Report
+from coachline.plans.report import Headline, TreeReport
 from coachline.sources.schemas import TRIPS
 from coachline.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 IN_TIME, LATE = "in time", "late"
 # What the tree may know about a trip.
 NUMERIC_FEATURES = ("distance_km", "tickets_sold", "occupancy_rate", "demand_index", "current_frequency")
@@ -43,22 +40,21 @@ def risk_category(risk: ColumnOrName) -> Column:
 
 def delay_probability(tree: DecisionTree) -> Column:
     """The probability that the tree gives a trip of running late."""
-    return tree.probability(LATE, tree.leaf())
+    return tree.probability(tree.leaf())
 
 
-def split_trips(trips: DataFrame) -> DataFrame:
-    """Add ``label``, 1 for a late trip, and ``split``, which holds out a quarter of each class for testing."""
-    labelled = trips.withColumn("label", is_high_delay().cast("int"))
-    return labelled.withColumn("split", stratified_split(labelled, "operational_id", "label"))
+def split_trips(trips: DataFrame) -> StratifiedSplit:
+    """Add ``label``, 1 for a late trip, and hold out a quarter of each class for testing."""
+    return StratifiedSplit(trips.withColumn("label", is_high_delay().cast("int")), "operational_id", "label")
 
 
-def fit_delay_model(trips: DataFrame) -> Classifier:
+def fit_delay_model(split: StratifiedSplit, settings: TreeSettings = TreeSettings()) -> Classifier:
     """The tree that tells late trips from the others. A leaf that is half late predicts "in time"."""
-    records = split_trips(trips).withColumn("arrival", first_match({LATE: is_high_delay()}, IN_TIME))
-    return Classifier(records, "operational_id", "arrival", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    records = split.rows.withColumn("arrival", first_match({LATE: is_high_delay()}, IN_TIME))
+    return Classifier(records, "operational_id", "arrival", NUMERIC_FEATURES, CATEGORICAL_FEATURES, LATE, settings)
 
 
-class DelayRisk(Report):
+class DelayRisk(TreeReport):
     """Combinations of route, slot and vehicle, ranked by the mean delay risk of their trips."""
 
     code = "I1.2"
@@ -67,13 +63,18 @@ class DelayRisk(Report):
     method = "Classification"
     metric_name = "Accuracy"
 
+    @cached_property
+    def split(self) -> StratifiedSplit:
+        """The training and test trips."""
+        return split_trips(self.records)
+
     @cached_property
     def model(self) -> Classifier:
         """The tree fitted to the trips."""
-        return fit_delay_model(self.records)
+        return fit_delay_model(self.split, self.settings)
 
     def data_allows_model(self) -> bool:
-        return len(class_counts(self.records.select(is_high_delay().alias("late")), "late")) == 2
+        return self.split.class_count == 2
 
     def build(self) -> DataFrame:
         risk = delay_probability(self.model.tree) if self.uses_model else delay_score(self.records)
@@ -114,9 +115,11 @@ class DelayRisk(Report):
 
 
 @job
-def delay_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_risk(
+    spark: SparkSession, data_dir: str, bins: int = TreeSettings.bins, edge_sample: int = TreeSettings.edge_sample
+) -> DataFrame:
     """Route, slot and vehicle combinations, ranked by the delay risk that a decision tree sees in their trips."""
-    return DelayRisk(read_table(spark, data_dir, TRIPS)).table
+    return DelayRisk(read_table(spark, data_dir, TRIPS), settings=TreeSettings(bins, edge_sample)).table
 
 
 @job
@@ -128,27 +131,35 @@ def delay_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def delay_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which trips train the delay tree, and which quarter of the late and of the other trips tests it."""
-    return split_trips(read_table(spark, data_dir, TRIPS)).select("operational_id", "label", "split")
+    return split_trips(read_table(spark, data_dir, TRIPS)).rows.select("operational_id", "label", "split")
 
 
 @job
-def trip_delay_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip's probability of running late under the delay tree. The test accuracy is logged."""
-    model = fit_delay_model(read_table(spark, data_dir, TRIPS))
-    log.info("Accuracy of the delay tree on the test trips: %s", model.test_accuracy())
-    return model.scored.select(
+def trip_delay_probabilities(
+    spark: SparkSession,
+    data_dir: str,
+    bins: int = TreeSettings.bins,
+    edge_sample: int = TreeSettings.edge_sample,
+    *,
+    observation: Observation | None = None,
+) -> DataFrame:
+    """Every trip's probability of running late under the delay tree, with the test accuracy as an observed metric."""
+    model = fit_delay_model(split_trips(read_table(spark, data_dir, TRIPS)), TreeSettings(bins, edge_sample))
+    return model.observed(observation).select(
         "operational_id",
         "label",
         "split",
-        model.tree.probability(LATE, F.col("leaf_id")).alias("probability"),
+        model.tree.probability(F.col("leaf_id")).alias("probability"),
         (F.col("predicted") == LATE).cast("int").alias("prediction"),
     )
 
 
 @job
-def delay_tree_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_tree_leaves(
+    spark: SparkSession, data_dir: str, bins: int = TreeSettings.bins, edge_sample: int = TreeSettings.edge_sample
+) -> DataFrame:
     """The delay tree as readable rules, each with how often it holds for training and for test trips."""
-    return fit_delay_model(read_table(spark, data_dir, TRIPS)).leaves()
+    return fit_delay_model(split_trips(read_table(spark, data_dir, TRIPS)), TreeSettings(bins, edge_sample)).leaves()
 
 
 @job

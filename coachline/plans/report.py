@@ -9,8 +9,9 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame
 
 from coachline.execution import materialize
+from coachline.models.decision_tree import TreeSettings
 from coachline.sources.schemas import Table
-from coachline.sources.tables import conform
+from coachline.sources.tables import admit
 
 
 class Headline(NamedTuple):
@@ -24,7 +25,7 @@ class Report(ABC):
     """A dashboard report over one table. Its models, table and headline are each computed on demand.
 
     Five reports fit a model where the data allows one and otherwise fall back on fixed rules.
-    ``use_models=False`` asks for the rules in any case.
+    ``use_models=False`` asks for the rules in any case. Records that lack a required column raise `InvalidInput`.
     """
 
     code: ClassVar[str]
@@ -34,7 +35,7 @@ class Report(ABC):
     metric_name: ClassVar[str]
 
     def __init__(self, records: DataFrame, use_models: bool = True):
-        self.records = conform(records, self.source)
+        self.records = admit(records, self.source)
         self.use_models = use_models
 
     @property
@@ -68,3 +69,11 @@ class Report(ABC):
     @abstractmethod
     def headline(self) -> Headline:
         """Compute the key figure."""
+
+
+class TreeReport(Report):
+    """A report whose model is a decision tree."""
+
+    def __init__(self, records: DataFrame, use_models: bool = True, settings: TreeSettings = TreeSettings()):
+        super().__init__(records, use_models)
+        self.settings = settings

@@ -48,5 +48,9 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV from elsewhere as text columns named by its header. All its files must have the same header."""
-    return spark.read.options(**_DIALECT).csv(path, multiLine=True, enforceSchema=False)
+    """Read CSV from elsewhere as text columns named by its header. All its files must have the same header.
+
+    A file is split over tasks unless a value holds a line break, which leaves a line with an odd number of quotes.
+    """
+    unbalanced = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return spark.read.options(**_DIALECT).csv(path, multiLine=not unbalanced.isEmpty(), enforceSchema=False)

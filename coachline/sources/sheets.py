@@ -61,8 +61,12 @@ def align_rows(rows: DataFrame, layouts: DataFrame, how: str = "inner") -> DataF
 
 def typed_rows(aligned: DataFrame, table: Table, *keep: str) -> DataFrame:
     """The aligned rows of ``table``'s sheets: the columns or SQL expressions ``keep``, then the table's, typed."""
-    typed = (f"{parse_sql(cell_sql(i), kind)} AS {name}" for i, (name, kind) in enumerate(table.types.items()))
-    return aligned.where(F.col("sheet_name") == table.name).selectExpr(*keep, *typed)
+    return aligned.where(F.col("sheet_name") == table.name).selectExpr(*keep, *typed_cells(table))
+
+
+def typed_cells(table: Table) -> list[str]:
+    """SQL for each of the table's columns, typed and named, in an aligned row of one of its sheets."""
+    return [f"{parse_sql(cell_sql(i), kind)} AS {name}" for i, (name, kind) in enumerate(table.types.items())]
 
 
 def cell_sql(column_index: int) -> str:

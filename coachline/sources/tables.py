@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType
 
+from coachline.execution import scratch_folder
 from coachline.functions.columns import quoted
 from coachline.functions.parsing import parse_sql
 from coachline.sources import files
 from coachline.sources.csv import read_text_csv
 from coachline.sources.schemas import Table
+from coachline.sources.violations import InvalidInput, schema_violations
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A Parquet table that already has its declared types. Extra columns are ignored, absent ones are null."""
-    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+    """A Parquet or CSV table as `admit` returns it. A Parquet folder that has no files yet is an empty table."""
+    delivery, path = open_delivery(spark, data_dir, table), f"{data_dir}/{table.name}.parquet"
+    if delivery is None and files.is_folder(spark, path):
+        return spark.read.schema(table.schema).parquet(path)
+    return admit(delivery, table)
+
+
+def admit(delivery: DataFrame | None, table: Table) -> DataFrame:
+    """`conform` a delivery, or raise `InvalidInput` if it is absent or lacks a required column."""
+    if violations := schema_violations(delivery, table):
+        raise InvalidInput(violations)
+    return conform(delivery, table)
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -27,8 +37,10 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """A Parquet table as a stream of the files that it has now and gains later."""
+    """A Parquet table of the declared types as a stream of the files that it has now and gains later."""
     path = f"{data_dir}/{table.name}.parquet"
+    if files.holds_data(spark, path):
+        admit(spark.read.parquet(path), table)
     if files.exists(spark, path) and not files.is_folder(spark, path):
         # The file source takes folders and patterns, so a lone file is named by a pattern that only it fits.
         path = f"{data_dir}/{{{table.name}.parquet}}"
@@ -36,16 +48,27 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
 
 
 def open_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame | None:
-    """An unchecked Parquet or CSV table with the columns that it happens to have; None if it is absent."""
-    for suffix, read in (("parquet", spark.read.parquet), ("csv", partial(read_text_csv, spark))):
-        path = f"{data_dir}/{table.name}.{suffix}"
-        if files.holds_data(spark, path):
-            return read(path)
+    """An unchecked Parquet or CSV table with the columns that it happens to have; None if it is absent.
+
+    CSV is parsed once, into Parquet in the shared folder, so that later scans read only the columns they need.
+    """
+    parquet, csv = (f"{data_dir}/{table.name}.{suffix}" for suffix in ("parquet", "csv"))
+    if files.holds_data(spark, parquet):
+        return spark.read.parquet(parquet)
+    if files.holds_data(spark, csv):
+        return write_table(_typed_but_for_id(read_text_csv(spark, csv), table), scratch_folder(spark), table.name)
     return None
 
 
-def conform(delivery: DataFrame, table: Table) -> DataFrame:
-    """Bring a delivery to the declared columns and types. Absent columns and unreadable values are null."""
+def _typed_but_for_id(text: DataFrame, table: Table) -> DataFrame:
+    """The declared columns that ``text`` has. The id stays as written, so that the input check can tell a bad one."""
+    kinds = table.types | {table.id_column: StringType()}
+    known = [f"{parse_sql(quoted(name), kinds[name])} AS {quoted(name)}" for name in text.columns if name in kinds]
+    return text.selectExpr(*known) if known else text
+
+
+def conform(delivery: DataFrame, table: Table, *keep: str) -> DataFrame:
+    """The declared columns and types, and any to ``keep``. Absent columns and unreadable values are null."""
     delivered = {field.name: field.dataType for field in delivery.schema}
     if list(delivered.items()) == list(table.types.items()):
         return delivery
@@ -59,4 +82,5 @@ def conform(delivery: DataFrame, table: Table) -> DataFrame:
             return parse_sql(quoted(name), wanted)
         return f"try_cast({quoted(name)} AS {wanted.simpleString()})"
 
-    return delivery.selectExpr(*(f"{convert(name, kind)} AS {quoted(name)}" for name, kind in table.types.items()))
+    declared = (f"{convert(name, kind)} AS {quoted(name)}" for name, kind in table.types.items())
+    return delivery.selectExpr(*declared, *keep)

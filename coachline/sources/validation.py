@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,41 +12,7 @@ from coachline.execution import concurrently
 from coachline.functions.aggregates import row_count, total
 from coachline.sources.schemas import RECORD_TABLES, Table
 from coachline.sources.tables import conform, open_delivery
-
-MISSING_TABLE = "missing_table"
-MISSING_SHEET = "missing_sheet"
-MISSING_COLUMN = "missing_column"
-BAD_DATE = "bad_date"
-BAD_ID = "bad_id"
-DUPLICATE_ID = "duplicate_id"
-
-
-@dataclass(frozen=True)
-class Violation:
-    """One reason to refuse the input."""
-
-    source: str
-    kind: str
-    column: str | None = None
-    bad_rows: int | None = None
-
-    def __str__(self) -> str:
-        column = f" {self.column}" if self.column else ""
-        rows = f" ({self.bad_rows} rows)" if self.bad_rows else ""
-        return f"{self.source}: {self.kind}{column}{rows}"
-
-
-class InvalidInput(ValueError):
-    """Raised once, after all checks, with everything that they found."""
-
-    def __init__(self, violations: Iterable[Violation], summary: str = "The input check failed"):
-        self.violations = list(violations)
-        super().__init__("\n- ".join([f"{summary}:", *map(str, self.violations)]))
-
-
-def missing_columns(df: DataFrame, required: Iterable[str]) -> list[str]:
-    """The required columns that ``df`` lacks, sorted. Names match exactly."""
-    return sorted(name for name in required if name not in df.columns)
+from coachline.sources.violations import BAD_DATE, BAD_ID, DUPLICATE_ID, InvalidInput, Violation, schema_violations
 
 
 def row_faults(df: DataFrame, id_column: str, date_column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -62,15 +27,25 @@ def row_faults(df: DataFrame, id_column: str, date_column: str, by: Sequence[str
 
 
 def check_table(delivery: DataFrame | None, table: Table) -> list[Violation]:
-    """All violations of one delivered table. An absent date or id column skips its own check."""
+    """All violations of one delivered table. An absent date or id column skips its own check.
+
+    An id that is given but is no whole number, such as "OP-001", is a ``bad_id`` and a repeat of no other.
+    """
+    violations = schema_violations(delivery, table)
     if delivery is None:
-        return [Violation(table.name, MISSING_TABLE)]
-    absent = missing_columns(delivery, table.required)
-    violations = [Violation(table.name, MISSING_COLUMN, name) for name in absent]
-    faults = row_faults(conform(delivery, table), table.id_column, "date").first()
-    for kind, column in ((BAD_DATE, "date"), (DUPLICATE_ID, table.id_column)):
-        if faults[kind] and column not in absent:
-            violations.append(Violation(table.name, kind, column, faults[kind]))
+        return violations
+    record_id = table.id_column
+    given = F.isnotnull(record_id) if record_id in delivery.columns else F.lit(False)
+    rows = conform(delivery.withColumn("_given", given), table, "_given")
+    unreadable = F.col("_given") & F.isnull(record_id)
+    counts = dict.fromkeys((BAD_DATE, BAD_ID, DUPLICATE_ID), 0)
+    for faults in row_faults(rows.withColumn("unreadable", unreadable), record_id, "date", ["unreadable"]).collect():
+        counts[BAD_DATE] += faults[BAD_DATE]
+        # Unreadable ids are all null by now, so all but one of them were counted as repeats.
+        counts |= {BAD_ID: faults[DUPLICATE_ID] + 1} if faults.unreadable else {DUPLICATE_ID: faults[DUPLICATE_ID]}
+    for (kind, count), column in zip(counts.items(), ("date", record_id, record_id), strict=True):
+        if count and column in delivery.columns:
+            violations.append(Violation(table.name, kind, column, count))
     return violations
 
 

@@ -15,7 +15,7 @@ from coachline.sources.inline import small_table
 from coachline.sources.schemas import RECORD_TABLES, SHEET_HEADERS, SHEET_ROWS
 from coachline.sources.sheets import ROW_KEY, align_rows, is_record_sheet, sheet_layouts, typed_rows
 from coachline.sources.tables import read_table, stream_table
-from coachline.sources.validation import BAD_DATE, BAD_ID
+from coachline.sources.violations import BAD_DATE, BAD_ID
 from coachline.streaming.running import run_stream
 
 LOADED, IGNORED = "loaded", "ignored"

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 from coachline.catalog import job
 from coachline.execution import output_folder
 from coachline.functions.columns import constant
-from coachline.models.decision_tree import NODE_SCHEMA, DecisionTree
+from coachline.models.decision_tree import NODE_SCHEMA, DecisionTree, TreeSettings
 from coachline.operators.duplicates import once_per_key
 from coachline.plans.finance.budget import score_against, spending_baseline
-from coachline.plans.operations.delay_model import delay_probability, fit_delay_model, risk_category
+from coachline.plans.operations.delay_model import delay_probability, fit_delay_model, risk_category, split_trips
 from coachline.sources.schemas import FINANCE, FINANCE_UPDATES, TRIP_UPDATES, TRIPS
 from coachline.sources.stored import StoredTable
 from coachline.sources.tables import read_table, stream_table
@@ -38,12 +38,12 @@ def score_budget_updates(finance: DataFrame, updates: DataFrame, folder: str) ->
     return score_against(updates, baseline).select("update_id", "finance_id", "anomaly_score", "anomaly_flag")
 
 
-def score_trip_updates(trips: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
+def score_trip_updates(trips: DataFrame, updates: DataFrame, folder: str, settings: TreeSettings) -> DataFrame:
     """Score ``updates`` with the delay tree stored in ``folder``, which is fitted to ``trips`` if there is none."""
     spark = trips.sparkSession
     stored = StoredTable(spark, f"{folder}/tree", StructType.fromDDL(NODE_SCHEMA))
     if not stored.exists():
-        stored.replace(fit_delay_model(trips).tree.to_table(spark))
+        stored.replace(fit_delay_model(split_trips(trips), settings).tree.to_table(spark))
     probability = delay_probability(DecisionTree.from_table(stored.read()))
     scored = updates.select("update_id", "operational_id", probability.alias("probability"))
     return scored.withColumn("risk_category", risk_category("probability"))
@@ -61,9 +61,15 @@ def stream_budget_scoring(
 
 @job
 def stream_delay_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    bins: int = TreeSettings.bins,
+    edge_sample: int = TreeSettings.edge_sample,
 ) -> DataFrame:
     """Give new and corrected trips their delay risk as they arrive, from a tree trained once on the trips table."""
     folder = output_folder(spark, out_dir, "live_delay_scores")
     updates = stream_table(spark, data_dir, TRIP_UPDATES)
-    return append_once(score_trip_updates(read_table(spark, data_dir, TRIPS), updates, folder), folder, every)
+    scored = score_trip_updates(read_table(spark, data_dir, TRIPS), updates, folder, TreeSettings(bins, edge_sample))
+    return append_once(scored, folder, every)

@@ -17,6 +17,7 @@ from coachline.sources import schemas
 from coachline.sources.stored import StoredTable
 
 TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
+NO_BROADCASTS = {"spark.coachline.broadcastBytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def day(number):
@@ -61,9 +62,9 @@ def read_rows(data_dir, name):
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*' if path.is_dir() else path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -104,6 +105,23 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_run(spark):
+    """Yield a list that, after the block, holds the physical plan of every query that the block ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).last().executionId() if count else -1
+
+    before = newest()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "100000"}):
+        yield plans
+    found = (store.execution(number) for number in range(before + 1, newest() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
 @contextmanager
 def stop_at_merge(table_name, after_writing=False):
     """Expect the block to be cut short when it merges into the stored table of that name."""

@@ -25,6 +25,11 @@ def test_a_jobs_parameters_are_options(spark, sample_dir, capsys):
     assert "forecast_date" in capsys.readouterr().out
 
 
+def test_an_observed_metric_is_printed(spark, awkward_dir, capsys):
+    assert cli.main(["fleet_status_predictions", awkward_dir, "--bins", "4"]) == 0
+    assert "test_accuracy: 0." in capsys.readouterr().out
+
+
 def test_invalid_input_gives_a_message_and_a_failing_exit_code(spark, tmp_path, capsys):
     assert cli.main(["report_suite", str(tmp_path), "--department", "finance"]) == 1
     assert "finance: missing_table" in capsys.readouterr().err

@@ -6,17 +6,21 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from coachline.functions.numeric import clean_numeric
-from coachline.models.decision_tree import DecisionTree, fit_tree
-from coachline.operators.sampling import MAX_CLASSES, class_counts, stratified_split
+from coachline.models import decision_tree
+from coachline.models.decision_tree import DecisionTree, TreeSettings, fit_tree
+from coachline.operators import sampling
+from coachline.operators.sampling import StratifiedSplit
+from coachline.plans import suite
 from coachline.plans.maintenance import health
 from coachline.plans.operations import delay_model
 from coachline.sources.schemas import MAINTENANCE, TRIPS
 from coachline.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, column_of, frame, rows_of, write_tables
+from tests.support import assert_same_rows, column_of, frame, read_rows, rows_of, write_tables
 
 
 def numbers(table, columns):
@@ -55,20 +59,53 @@ def scored_checks(spark, data_dir):
     return pd.read_parquet(f"{data_dir}/maintenance.parquet").merge(scored, how="outer", validate="one_to_one")
 
 
-def test_classes_of_every_size_are_split_to_within_a_row(spark):
-    rows = spark.range(2000).withColumn("label", F.floor(F.sqrt("id")))
-    assert_a_quarter_is_held_out(rows.withColumn("split", stratified_split(rows, "id", "label")).toPandas(), "label")
+@pytest.mark.parametrize("bins_per_magnitude", [128, 0.1], ids=["fine bins", "bins that need a second pass"])
+def test_classes_of_every_size_are_split_to_within_a_row(spark, monkeypatch, bins_per_magnitude):
+    monkeypatch.setattr(sampling, "_BINS_PER_MAGNITUDE", bins_per_magnitude)
+    rows = spark.range(100_000).withColumn("label", F.nullif(F.floor(F.sqrt("id")), F.lit(7)))
+    assert_a_quarter_is_held_out(StratifiedSplit(rows, "id", "label").rows.toArrow().to_pandas(), "label")
 
 
 def test_a_class_of_one_row_makes_the_split_unstratified(spark):
     rows = spark.range(200).withColumn("label", F.least("id", F.lit(150)))
-    split = stratified_split(rows, "id", "label", class_counts(rows, "label"))
-    assert Counter(column_of(rows, split))["test"] == 50
-
-
-def test_a_column_with_too_many_values_is_refused_as_a_label(spark):
-    with pytest.raises(ValueError, match="too many"):
-        class_counts(spark.range(MAX_CLASSES + 1), "id")
+    split = StratifiedSplit(rows, "id", "label", pool_if_lone=True)
+    assert split.class_count == 151
+    assert Counter(column_of(split.rows, "split"))["test"] == 50
+
+
+def test_a_thousand_statuses_keep_the_split_the_leaves_and_the_accuracy(spark, larger_dir, tmp_path):
+    checks = read_rows(larger_dir, "maintenance")
+    for number, check in enumerate(checks[::4]):
+        check["fleet_status"] = f"status {number % 1000}"
+    data_dir = write_tables(tmp_path, maintenance=checks)
+    predicted = health.fleet_status_predictions(spark, data_dir).toPandas()
+    scored = pd.DataFrame(checks).drop(columns="fleet_status").merge(
+        predicted, validate="one_to_one"
+    ).fillna({"fleet_status": ""})
+    train, test = scored[scored.split == "train"], scored[scored.split == "test"]
+    assert len(scored) == len(checks) and abs(len(test) - len(checks) / 4) <= 1
+    assert train.leaf_id.nunique() <= 32 and train.leaf_id.value_counts().min() >= 30
+    hits = (train.fleet_status == train.predicted_fleet_status).sum()
+    assert hits == train.groupby("leaf_id").fleet_status.agg(lambda labels: labels.value_counts().max()).sum()
+    exhaustive = brute_force.greedy_tree_hits(numbers(train, health.FEATURES), pd.factorize(train.fleet_status)[0])
+    assert hits >= exhaustive - 0.005 * len(train)
+    export = suite.run_suite(spark, data_dir, str(tmp_path), department="maintenance")[0]
+    assert export.row_count == scored.fleet_id.nunique()
+    assert export.headline.value == pytest.approx((test.fleet_status == test.predicted_fleet_status).mean())
+    assert sum(column_of(export.report.model.leaves(), "train_correct")) == hits
+
+
+@pytest.mark.parametrize(
+    ("job", "label", "prediction"),
+    [
+        (delay_model.trip_delay_probabilities, "label", "prediction"),
+        (health.fleet_status_predictions, "fleet_status", "predicted_fleet_status"),
+    ],
+)
+def test_the_test_accuracy_is_observed_with_the_result(spark, sample_dir, job, label, prediction):
+    observation = Observation()
+    test = [row for row in job(spark, sample_dir, observation=observation).collect() if row.split == "test"]
+    assert observation.get == {"test_accuracy": pytest.approx(np.mean([row[label] == row[prediction] for row in test]))}
 
 
 def test_the_split_favours_no_route_month_or_range_of_ids(spark, data_dir, scored_trips):
@@ -144,7 +181,7 @@ def test_the_health_report_shows_the_prediction_for_the_latest_check(health_repo
 
 def test_on_unseen_realistic_checks_the_status_tree_beats_the_commonest_verdict(spark, larger_dir):
     verdicts = pd.read_parquet(f"{larger_dir}/maintenance.parquet").fleet_status
-    model = health.fit_status_model(read_table(spark, larger_dir, MAINTENANCE))
+    model = health.fit_status_model(health.split_checks(read_table(spark, larger_dir, MAINTENANCE)))
     assert model.test_accuracy() > verdicts.value_counts(normalize=True).max()
 
 
@@ -209,6 +246,21 @@ def test_partitioning_does_not_change_the_tree(planted, tree):
     assert fit_tree(planted.repartition(7), "id", "y", ["x"], ["kind"]) == tree
 
 
+@pytest.mark.parametrize("rows", [10**8, 10**12], ids=["bigint", "decimal"])
+def test_the_plan_for_large_tables_finds_the_same_tests(planted, rows):
+    routed = planted.selectExpr("int(id % 2) + 2 AS node", "y AS _class", "int(x - 1e12) AS x", "kind")
+    small, large = (
+        decision_tree._SplitSearch(["x"], ["kind"], 30, size).best_splits(routed, [2, 3]) for size in (6000, rows)
+    )
+    assert len(small) == 2 and list(map(tuple, large)) == list(map(tuple, small))
+
+
+def test_bins_and_the_edge_sample_set_how_fine_the_thresholds_are(spark):
+    rows = spark.range(30_000).selectExpr("id", "double(id) AS x", "string(id >= 12345) AS y")
+    fine, coarse = (fit_tree(rows, "id", "y", ["x"], settings=TreeSettings(bins, 30_000, 1)) for bins in (30_000, 4))
+    assert (fine.splits[1].threshold, coarse.splits[1].threshold) == (12345, 15000)
+
+
 def test_the_tree_survives_being_stored(spark, tree):
     assert DecisionTree.from_table(tree.to_table(spark)) == tree
 

@@ -71,10 +71,9 @@ def test_quantile_is_numpys(spark, values, q):
 
 def test_quantiles_zoom_in_on_crowded_values(spark):
     rng = np.random.default_rng(0)
-    classes = {"crowded": np.append(1e6 + rng.random(5000) ** 3 * 1e-3, 1e6 + 900), None: rng.normal(size=5000)}
-    rows = table(spark, label=[name for name, x in classes.items() for _ in x], x=np.concatenate([*classes.values()]))
-    expected = {name: np.quantile(x, 0.9201) for name, x in classes.items()}
-    assert quantiles.class_quantiles(rows, "x", 0.9201, "label") == pytest.approx(expected, rel=1e-15)
+    for values in (np.append(1e6 + rng.random(5000) ** 3 * 1e-3, 1e6 + 900), rng.normal(size=5000)):
+        expected = np.quantile(values, 0.9201)
+        assert quantiles.quantile(table(spark, x=values), "x", 0.9201) == pytest.approx(expected, rel=1e-15)
 
 
 def test_min_max_scale_counts_null_as_zero(spark):

@@ -10,7 +10,7 @@ from coachline.plans import suite
 from coachline.plans.finance import budget_sql, routes_sql, settlements_sql
 from coachline.plans.maintenance import alerts_sql, health_sql, service_sql
 from coachline.plans.operations import delays_sql, feedback_sql, forecast, forecast_sql
-from coachline.sources.validation import InvalidInput
+from coachline.sources.violations import InvalidInput
 from tests.support import add_file, read_rows, rows_of, run_sql, write_tables
 
 # Each export's SQL and its sort order, with a minus for descending.

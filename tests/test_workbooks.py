@@ -7,8 +7,8 @@ import pytest
 
 from coachline.plans.intake import checks, loading, sheets_sql
 from coachline.sources.schemas import RECORD_TABLES
-from coachline.sources.validation import InvalidInput
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql
+from coachline.sources.violations import InvalidInput
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_tables
 
 
 def test_strict_mode_fails_once_with_every_violation(spark, awkward_dir, empty_dir, tmp_path):
@@ -20,6 +20,13 @@ def test_strict_mode_fails_once_with_every_violation(spark, awkward_dir, empty_d
     assert checks.validate_input(spark, empty_dir, strict=True).isEmpty()
 
 
+def test_the_exception_gives_all_of_more_violations_than_its_message_lists(spark, tmp_path):
+    headers = [{"sheet_id": n, "workbook_id": n, "sheet_name": "notes", "column_names": []} for n in range(400)]
+    with pytest.raises(InvalidInput, match="1200 violations") as failure:
+        checks.validate_input(spark, write_tables(tmp_path, sheet_headers=headers), strict=True)
+    assert failure.value.total == failure.value.table.count() == 1200 > len(failure.value.violations)
+
+
 def test_sound_workbooks_are_loaded_once_even_over_a_stopped_load(spark, awkward_dir, tmp_path):
     folder = tmp_path / "sound_workbooks"
     loading.load_tables(spark, awkward_dir, str(tmp_path))
