@@ -1,111 +1,177 @@
 """Weighted k-means with restarts that share their passes over the data.
 
-MLlib's ``KMeans`` would scan the points for every iteration of every restart. Here each restart takes its
-starting centres from a small summary of the points, and one scan then advances all restarts together.
+MLlib's ``KMeans`` would scan the points for every iteration of every restart. Here one scan of all points draws the
+next starting centre of every restart, and one scan advances all restarts that have not yet settled.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize, ship_with_tasks
+from coachline.execution import materialize, partition_count, ship_with_tasks
 from coachline.operators.sampling import SEED
-from coachline.operators.vectors import dense, representatives, squared_distances
+from coachline.operators.vectors import dense, nearest_of, squared_distances
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
-_CANDIDATES_PER_CENTRE = 4
-_MAX_PASSES = 300
-# Squared movement of the centres at which a restart can be compared with the others, and at which
-# the best one is finished.
-_SETTLED, _FINISHED = 1e-4, 1e-20
+_CANDIDATES = 4
+_SUMMARIES_PER_TASK = 64
+# Passes that the best restart gets after it has settled, to let its last points move too.
+_FINISHING_PASSES = 10
 
 
-def fit_kmeans(
-    points: DataFrame, dimension: int, k: int, restarts: int = 10, seed: int = SEED, starting_points: int = 8192
-) -> np.ndarray:
-    """The centres of the restart with the least sum of squared distances over the non-empty ``points``.
+class NotConverged(RuntimeError):
+    """Raised instead of returning clusters between which too many points still move."""
 
-    There are fewer than ``k`` only if there are fewer distinct vectors. Each is the mean of its points.
-    """
-    points = materialize(points)
-    matrix, weights = representatives(points, dimension, starting_points, seed)
-    rng = np.random.default_rng(seed)
-    centres = np.stack([_spread_out_start(matrix, weights, k, rng) for _ in range(restarts)])
-    centres, _ = _iterate(centres, partial(_cluster_sums, matrix, weights), matrix)
-    centres, best = _iterate(centres, partial(_cluster_sums_of_table, points), matrix)
-    return centres[best]
 
+class Clustering(NamedTuple):
+    """A point belongs to the nearest of the ``centres``, and ``means`` are the exact means of those clusters."""
+
+    centres: np.ndarray
+    means: np.ndarray
 
-def _spread_out_start(matrix: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007).
 
-    Candidates for each centre are drawn in proportion to their cost so far, and the one that saves most wins.
+def fit_kmeans(
+    points: DataFrame,
+    dimension: int,
+    k: int,
+    restarts: int = 10,
+    seed: int = SEED,
+    tolerance: float = 0.005,
+    max_passes: int = 1000,
+) -> Clustering:
+    """The restart with the least sum of squared distances over the non-empty ``points``.
+
+    A restart has settled once at most the share ``tolerance`` of all weight is nearer to another cluster's mean than
+    to its own. If one has not after ``max_passes``, `NotConverged` is raised. There are fewer than ``k`` clusters only
+    if there are fewer distinct vectors.
     """
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.any():
-        candidates = rng.choice(len(matrix), _CANDIDATES_PER_CENTRE, p=odds / odds.sum())
-        costs = weights[:, None] * squared_distances(matrix, matrix[candidates])
-        if chosen:
-            costs = np.minimum(costs, odds[:, None])
-        best = costs.sum(axis=0).argmin()
-        chosen.append(candidates[best])
-        odds = costs[:, best]
-    return matrix[chosen]
-
-
-def _iterate(
-    centres: np.ndarray, cluster_sums: Callable[[np.ndarray], np.ndarray], spare_points: np.ndarray
-) -> tuple[np.ndarray, int]:
-    """Lloyd's algorithm on centres indexed by restart, cluster and coordinate. Also names the best restart."""
-    for _ in range(_MAX_PASSES):
-        sums = cluster_sums(centres)
-        totals, weights, costs = sums[..., :-2], sums[..., -2], sums[..., -1].sum(axis=1)
-        means = np.divide(totals, weights[..., None], out=centres.copy(), where=weights[..., None] > 0)
-        for restart, cluster in np.argwhere(weights == 0):
-            farthest = squared_distances(spare_points, means[restart]).min(axis=1).argmax()
-            means[restart, cluster] = spare_points[farthest]
-        movement = np.square(means - centres).sum(axis=(1, 2))
-        centres = means
-        # Restarts that reach equal costs differ only by summation order, which must not pick the winner.
-        best = int(np.argmax(costs <= costs.min() * (1 + 1e-9)))
-        if movement.max() <= _SETTLED and movement[best] <= _FINISHED:
+    table, rng = _PointTable(points, dimension, seed), np.random.default_rng(seed)
+    centres = _spread_out_starts(table, k, restarts, rng)
+    means, costs = centres.copy(), np.full(restarts, np.inf)
+    active, passes = np.arange(restarts), 0
+    while len(active):
+        if (passes := passes + 1) > max_passes:
+            raise NotConverged(f"{len(active)} of {restarts} k-means restarts still moved after {max_passes} passes.")
+        following, costs[active], moved = _advance(table, centres[active], means[active], rng)
+        moving = (moved > tolerance) | (passes == 1)
+        active = active[moving]
+        centres[active], means[active] = means[active], following[moving]
+    # Restarts that reach equal costs differ only by summation order, which must not pick the winner.
+    best = int(np.argmax(costs <= costs.min() * (1 + 1e-9)))
+    result = current = Clustering(centres[best], means[best])
+    for _ in range(_FINISHING_PASSES):
+        (following,), _, (moved,) = _advance(table, current.centres[None], current.means[None], rng)
+        result = current if moved <= tolerance else result
+        if not moved:
             break
-    else:
-        log.warning("k-means was still moving after %d passes.", _MAX_PASSES)
-    return centres, best
-
-
-def _cluster_sums(matrix: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per restart and cluster: the weighted sum of its points, then their weight, then their cost."""
-    restarts, k, dimension = centres.shape
-    squares = squared_distances(matrix, centres.reshape(restarts * k, dimension))
-    closest = squares.reshape(-1, restarts, k).argmin(axis=2)
-    members = (closest[..., None] == np.arange(k)).reshape(-1, restarts * k) * weights[:, None]
-    sums = np.column_stack([members.T @ matrix, members.sum(axis=0), (members * squares).sum(axis=0)])
-    return sums.reshape(restarts, k, dimension + 2)
-
-
-def _cluster_sums_of_table(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """`_cluster_sums` over all points: every task sums its own, and Spark adds up the tasks' cells."""
-    restarts, k, dimension = centres.shape
-    cell_count = restarts * k * (dimension + 2)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(cell_count)
-        for batch in batches:
-            weights = batch["weight"].to_numpy().astype(float)
-            cells += _cluster_sums(dense(batch["vector"], dimension), weights, centres).ravel()
-        yield pa.record_batch([np.arange(cell_count), cells], ["cell", "value"])
-
-    per_task = points.select("vector", "weight").mapInArrow(sum_partition, "cell bigint, value double")
-    summed = per_task.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    return summed["value"].to_numpy().reshape(restarts, k, dimension + 2)
+        current = Clustering(current.means, following)
+    return result
+
+
+class _PointTable:
+    """Checkpointed points, and the two summaries that k-means takes of all of them."""
+
+    def __init__(self, points: DataFrame, dimension: int, seed: int):
+        self._points = materialize(points.select("vector", "weight", F.xxhash64(F.lit(seed), "vector").alias("hash")))
+        self._tasks, self.dimension = partition_count(self._points), dimension
+
+    def draw(self, centres: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """For each set of ``centres``: its cost, and a few points drawn in proportion to their part in that cost.
+
+        Every point runs a race whose time is exponential at that rate, taken from its hash, and the fastest is drawn.
+        """
+        multipliers = rng.integers(2**64, size=(len(centres), _CANDIDATES), dtype=np.uint64) | 1
+
+        def race(matrix: np.ndarray, weights: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+            squares = _distances(matrix, centres).min(axis=2).T if centres.shape[1] else np.ones((len(centres), 1))
+            rates = weights * squares
+            speeds = rates[:, None] / -np.log(((multipliers[..., None] * hashes >> 12) + 0.5) / 2**52)
+            costs = np.broadcast_to(rates.sum(axis=1, keepdims=True), multipliers.shape)
+            return np.dstack([costs, speeds.max(axis=2), matrix[speeds.argmax(axis=2)]])
+
+        def faster(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            winners = np.where(one[..., 1:2] >= other[..., 1:2], one, other)
+            return np.dstack([one[..., 0] + other[..., 0], winners[..., 1:]])
+
+        winners = self._summary(race, faster, (*multipliers.shape, self.dimension + 2))
+        return winners[:, 0, 0], winners[..., 2:]
+
+    def cluster_sums(self, before: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """Per restart and cluster: its points' weighted sum, weight and cost, and the weight new since ``before``."""
+        restarts, k, dimension = centres.shape
+
+        def sums(matrix: np.ndarray, weights: np.ndarray, _: np.ndarray) -> np.ndarray:
+            squares = _distances(matrix, centres)
+            closest = nearest_of(squares)
+            members = (closest[..., None] == np.arange(k)) * weights[:, None, None]
+            arrived = members * (closest != nearest_of(_distances(matrix, before)))[..., None]
+            totals = np.tensordot(members, matrix, (0, 0))
+            return np.dstack([totals, members.sum(axis=0), (members * squares).sum(axis=0), arrived.sum(axis=0)])
+
+        return self._summary(sums, np.add, (restarts, k, dimension + 3))
+
+    def _summary(self, summarize: Callable, merge: Callable, shape: tuple[int, ...]) -> np.ndarray:
+        """Summarise every batch of points and ``merge`` the summaries in a tree, so that only a few are fetched."""
+        dimension = self.dimension
+
+        def unpacked(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+            return (np.frombuffer(summary).reshape(shape) for summary in batch["summary"].to_pylist())
+
+        def merged(summaries: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            if (first := next(summaries, None)) is not None:
+                yield pa.record_batch([[reduce(merge, summaries, first).tobytes()]], ["summary"])
+
+        def of_points(batch: pa.RecordBatch) -> np.ndarray:
+            weights, hashes = batch["weight"].to_numpy().astype(float), batch["hash"].to_numpy().view(np.uint64)
+            return summarize(dense(batch["vector"], dimension), weights, hashes)
+
+        parts = self._points.mapInArrow(lambda batches: merged(map(of_points, batches)), "summary binary")
+        tasks = self._tasks
+        while tasks > _SUMMARIES_PER_TASK:
+            tasks = -(-tasks // _SUMMARIES_PER_TASK)
+            parts = parts.repartition(tasks).mapInArrow(
+                lambda batches: merged(summary for batch in batches for summary in unpacked(batch)), "summary binary"
+            )
+        return reduce(merge, unpacked(parts.toArrow()))
+
+
+def _spread_out_starts(table: _PointTable, k: int, restarts: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few drawn candidates, the one that saves most wins.
+
+    A pass rates the candidates for one centre and, for whichever of them wins, already draws those for the next.
+    """
+    centres, each = np.zeros((restarts, 0, table.dimension)), np.arange(restarts)
+    costs, candidates = table.draw(centres, rng)
+    while centres.shape[1] < k and costs.all():
+        options = np.concatenate([centres.repeat(_CANDIDATES, axis=0), np.concatenate(candidates)[:, None]], axis=1)
+        costs, candidates = table.draw(options, rng)
+        rated = costs.reshape(restarts, _CANDIDATES)
+        winners = each * _CANDIDATES + np.argmax(rated <= rated.min(axis=1, keepdims=True) * (1 + 1e-9), axis=1)
+        centres, costs, candidates = options[winners], costs[winners], candidates[winners]
+    return centres
+
+
+def _advance(
+    table: _PointTable, before: np.ndarray, centres: np.ndarray, rng: np.random.Generator
+) -> tuple[np.ndarray, ...]:
+    """One pass of Lloyd's algorithm. Per restart: the next centres, the cost, and the share of weight that moved."""
+    sums = table.cluster_sums(before, centres)
+    totals, weights, costs, arrived = sums[..., :-3], sums[..., -3], sums[..., -2], sums[..., -1]
+    means = np.divide(totals, weights[..., None], out=centres.copy(), where=weights[..., None] > 0)
+    moved = arrived.sum(axis=1) / weights.sum(axis=1)
+    for restart, cluster in np.argwhere(weights == 0):
+        means[restart, cluster], moved[restart] = table.draw(means[[restart]], rng)[1][0, 0], 1.0
+    return means, costs.sum(axis=1), moved
+
+
+def _distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances by point, set of centres, and centre."""
+    return squared_distances(matrix, np.concatenate(centres)).reshape(len(matrix), *centres.shape[:2])

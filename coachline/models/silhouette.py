@@ -1,81 +1,145 @@
 """The silhouette (Rousseeuw, 1987) on plain Euclidean distance, in time linear in the number of points.
 
-The textbook formula compares all pairs of points, and MLlib's shortcut works for squared distances only.
-Here each label's points are gathered into a bounded number of cells around a thousand or two landmarks,
-and every point is compared with every cell. The mean distance to a cell is taken to be the root of the
-exact mean squared distance, which for tight cells overstates it only in about the third decimal.
-Landmarks, and points that carry much of their label's weight, are cells of their own. Distances to small
-labels and to much-repeated vectors are therefore exact, and so is the whole result for a small table.
+The textbook formula compares all pairs of points, and MLlib's shortcut works for squared distances only. That
+shortcut does give a point's exact root mean squared distance to all points of a label. What remains to be found
+is the ratio of the mean distance to it, which varies far less than the distances do.
+
+Points are dealt into lanes. Every point is scored in one lane and serves as a partner in at least one, so that a
+lane holds a random block of each label, on which the ratio is measured. Small labels and heavy points are in all
+lanes and so count exactly. Scores from the two halves of a block tell the error, and blocks grow until it is
+within the tolerance for every label; at worst they become the whole label.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize, ship_with_tasks, spread
-from coachline.operators import vectors
+from coachline.execution import materialize, ship_with_tasks
+from coachline.functions.aggregates import row_count
 from coachline.operators.joins import LookupTable
-from coachline.operators.sampling import SEED
-from coachline.operators.vectors import dense, row_chunks, squared_distances
+from coachline.operators.vectors import centroids, dense, row_chunks, squared_distances
 
 ship_with_tasks(__name__)
 
-_HEAVY_SHARE = 0.001
+# A mean distance is estimated from a whole block, and from each of its halves.
+_VIEWS = 3
+_DISTANCES = [f"{side}_{view}" for side in ("own", "other") for view in range(_VIEWS)]
 
 
 def silhouettes(
-    points: DataFrame, label: str, dimension: int, landmarks: int = 1024, per_pass: int = vectors.CENTRES_PER_PASS
+    points: DataFrame,
+    label: str,
+    dimension: int,
+    tolerance: float = 0.004,
+    block_size: int = 512,
+    partners_per_task: int = 50_000,
 ) -> DataFrame:
     """The total ``weight`` and mean ``silhouette`` of each non-null ``label`` of the distinct points.
 
+    ``tolerance`` bounds the measured mean absolute error of a label's single scores, and so that of their mean.
     A record alone under its label scores 0. With only one label, the silhouette is null.
     """
-    points = spread(materialize(points.select(label, "vector", "weight")))
-    measured = points.selectExpr("*", "double(NULL) AS own", "double(NULL) AS other")
-    anchors, _ = vectors.representatives(points, dimension, landmarks, SEED)
-    if len(anchors):
-        cells = vectors.centroids(_in_cells(points, label, anchors), [label, "cell"], dimension)
-        measured = vectors.fold_centroids(
-            measured, cells, label, lambda rows, block: _measure(rows, block, label), per_pass
-        )
-    score = F.expr("IF(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0D))")
-    return measured.groupBy(label).agg(
-        F.sum("weight").alias("weight"), (F.sum(score * F.col("weight")) / F.sum("weight")).alias("silhouette")
+    identity = F.xxhash64(label, "vector").alias("hash")
+    points = materialize(points.select(F.col(label).alias("label"), "vector", "weight", identity))
+    sizes = points.groupBy("label").agg(row_count().alias("label_points"), F.sum("weight").alias("label_weight"))
+    sizes = LookupTable(sizes, ["label"])
+    whole, *halves = (_score(F.col(f"own_{view}"), F.col(f"other_{view}")) for view in range(_VIEWS))
+    weight = F.col("weight")
+    measures = (
+        F.sum(weight).alias("weight"),
+        (F.sum(whole * weight) / F.sum(weight)).alias("silhouette"),
+        (F.sum(F.abs(halves[0] - halves[1]) / 2 * weight) / F.sum(weight)).alias("error"),
+    )
+    while True:
+        distances = _mean_distances(points, sizes, dimension, block_size, partners_per_task)
+        scores = materialize(distances.groupBy("label").agg(*measures))
+        if scores.where(F.col("error") > tolerance).isEmpty():
+            return scores.select(F.col("label").alias(label), "weight", "silhouette")
+        block_size *= 4
+
+
+def _score(own: Column, other: Column) -> Column:
+    return F.when(other.isNotNull(), F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0)))
+
+
+def _mean_distances(points: DataFrame, sizes: LookupTable, dimension: int, block_size: int, per_task: int) -> DataFrame:
+    """Each point's `_DISTANCES`, to its own label and the nearest other. A task takes a lane and a group of labels."""
+    lane_share = F.least("label_points", F.lit(3 * block_size))
+    most, per_lane = sizes.table.agg(F.max("label_points"), F.sum(lane_share)).first()
+    lanes = max(math.ceil((most or 0) / block_size), points.sparkSession.sparkContext.defaultParallelism)
+    groups = math.ceil((per_lane or 1) / per_task)
+    partners = _partners(sizes.join(points, row_id=["hash"]), dimension, block_size, lanes)
+    partners = partners.withColumn("group", F.pmod(F.hash("label"), F.lit(groups)))
+    scored = points.selectExpr("*", f"pmod(hash, {lanes}) AS lane", f"explode(sequence(0, {groups - 1})) AS group")
+    # Both sides stem from one table, so Spark needs the columns of one side renewed to tell them apart.
+    tiles = scored.toDF(*scored.columns).groupBy("lane", "group").cogroup(partners.groupBy("lane", "group"))
+    schema = points.selectExpr("label", "hash", "weight", *(f"double(NULL) AS {name}" for name in _DISTANCES)).schema
+    measured = tiles.applyInArrow(lambda lane, block: _measure(lane, block, dimension), schema.toNullable())
+    return measured.groupBy("label", "hash", "weight").agg(*(F.min(name).alias(name) for name in _DISTANCES))
+
+
+def _partners(points: DataFrame, dimension: int, block_size: int, lanes: int) -> DataFrame:
+    """Each point in a run of lanes, weighing more the fewer they are. A light point is not in all lanes.
+
+    One more row per label and lane stands for all the label's light points: their mean and ``mean_square`` length.
+    """
+    chance = f"least(1D, {block_size} * greatest(weight / label_weight, 1 / label_points))"
+    dealt = points.selectExpr("*", f"ceil({chance} * {lanes}) AS lanes", f"lanes < {lanes} AS is_light")
+    first_lane, label = "shiftrightunsigned(xxhash64(hash), 2)", ["label", "label_weight"]
+    singles = dealt.selectExpr(
+        *label,
+        "vector",
+        "is_light",
+        "hash < 0 AS half",
+        f"weight * ({lanes} / lanes) AS weight",
+        f"explode(transform(sequence(1, lanes), step -> ({first_lane} + step) % {lanes})) AS lane",
     )
+    moments = centroids(dealt.where("is_light"), label, dimension).selectExpr(
+        *label,
+        "struct(transform(mean, (x, i) -> i) AS indices, mean AS values) AS vector",
+        "mean_square",
+        "weight",
+        f"explode(sequence(0L, {lanes - 1})) AS lane",
+    )
+    return singles.unionByName(moments, allowMissingColumns=True)
+
+
+def _measure(points: pa.Table, partners: pa.Table, dimension: int) -> pa.Table:
+    """The `_DISTANCES` of a lane's points, as far as the labels of ``partners`` go."""
+    matrix, homes = dense(points["vector"].combine_chunks(), dimension), points["label"].to_numpy()
+    own, other = np.full((2, len(matrix), _VIEWS), np.inf)
+    partners, start = partners.sort_by("label"), 0
+    for run in pc.value_counts(partners["label"]).to_pylist():
+        block, start = partners.slice(start, run["counts"]), start + run["counts"]
+        totals, size = _total_distances(matrix, block), block["label_weight"][0].as_py()
+        at_home = homes == run["values"]
+        if size > 1:
+            own[at_home] = totals[at_home] / (size - 1)
+        other[~at_home] = np.minimum(other[~at_home], totals[~at_home] / size)
+    distances = [pa.array(values, mask=np.isinf(values)) for values in np.hstack([own, other]).T.copy()]
+    named = points.select(["label", "hash", "weight"])
+    return pa.table([*named.columns, *distances], [*named.column_names, *_DISTANCES])
 
 
-def _in_cells(points: DataFrame, label: str, landmarks: np.ndarray) -> DataFrame:
-    """Add ``cell``: the position of the nearest landmark, or the vector's hash for a point that stays alone."""
-    label_weights = LookupTable(points.groupBy(label).agg(F.sum("weight").alias("label_weight")), [label])
-    placed = label_weights.join(points).withColumn("landmark", vectors.nearest(landmarks))
-    stays_alone = (F.col("landmark.distance") == 0) | (F.col("weight") >= F.col("label_weight") * _HEAVY_SHARE)
-    return placed.withColumn("cell", F.when(stays_alone, F.xxhash64("vector")).otherwise(F.col("landmark.position")))
-
-
-def _measure(points: DataFrame, cells: pa.Table, label: str) -> DataFrame:
-    """Update each point's mean distance to its ``own`` label and the nearest ``other`` with a block of cells."""
-    names = pc.unique(cells[label])
-    starts = pc.index_in(names, cells[label].combine_chunks()).to_numpy()
-    means, squares, weights = vectors.mean_matrix(cells), cells["mean_square"].to_numpy(), cells["weight"].to_numpy()
-    sizes = np.add.reduceat(weights, starts)
-
-    @F.arrow_udf("own double, other double")
-    def mean_distances(labels: pa.Array, sparse: pa.Array) -> pa.Array:
-        matrix = dense(sparse, means.shape[1])
-        homes = pc.index_in(labels, names.cast(labels.type)).fill_null(-1).to_numpy()
-        own, other = np.empty(len(matrix)), np.empty(len(matrix))
-        for rows in row_chunks(len(matrix), len(means)):
-            distances = np.sqrt(squared_distances(matrix[rows], means, squares))
-            totals = np.add.reduceat(distances * weights, starts, axis=1)
-            at_home = homes[rows, None] == np.arange(len(sizes))
-            own[rows] = np.where(at_home & (sizes > 1), totals / np.maximum(sizes - 1, 1), np.inf).min(axis=1)
-            other[rows] = np.where(at_home, np.inf, totals / sizes).min(axis=1)
-        return pa.StructArray.from_arrays([pa.array(x, mask=np.isinf(x)) for x in (own, other)], ["own", "other"])
-
-    found = points.withColumn("_found", mean_distances(label, "vector"))
-    closest = {side: F.least(side, f"_found.{side}") for side in ("own", "other")}
-    return found.withColumns(closest).drop("_found")
+def _total_distances(matrix: np.ndarray, block: pa.Table) -> np.ndarray:
+    """Each row's summed distance to all records of the block's label, in each of the `_VIEWS`."""
+    vectors, weights = dense(block["vector"].combine_chunks(), matrix.shape[1]), block["weight"].to_numpy()
+    is_light, half = (block[name].fill_null(False).to_numpy() for name in ("is_light", "half"))
+    mean_squares = block["mean_square"].to_numpy()
+    is_moment = ~np.isnan(mean_squares)
+    lengths = np.where(is_moment, mean_squares, np.square(vectors).sum(axis=1))
+    views = weights[:, None] * np.column_stack([is_light, is_light & half, is_light & ~half])
+    totals = np.empty((len(matrix), _VIEWS))
+    for rows in row_chunks(len(matrix), len(vectors)):
+        squares = squared_distances(matrix[rows], vectors, lengths)
+        distances, root_squares = np.sqrt(squares), np.sqrt(squares @ views * views.sum(axis=0))
+        ratios = np.divide(distances @ views, root_squares, out=np.ones_like(root_squares), where=root_squares > 0)
+        exact, light = distances @ (weights * ~(is_light | is_moment)), distances @ (weights * is_moment)
+        totals[rows] = exact[:, None] + light[:, None] * ratios
+    return totals

@@ -7,18 +7,16 @@ the number of records that share the vector. Working on points keeps repeated re
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize, ship_with_tasks
-from coachline.functions.aggregates import row_count
+from coachline.execution import materialize, materialize_with_total, ship_with_tasks
 from coachline.functions.columns import constant
-from coachline.functions.numeric import comparable, random_share
-from coachline.operators.grouping import table_stats
+from coachline.functions.numeric import comparable
 
 ship_with_tasks(__name__)
 
@@ -52,39 +50,32 @@ def centroids(points: DataFrame, keys: Sequence[str], dimension: int) -> DataFra
     return sums.select(*keys, "weight", mean.alias("mean"), F.expr("square / weight AS mean_square"))
 
 
-def representatives(points: DataFrame, dimension: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fetch about ``size`` to twice ``size`` of the `distinct_points`, as a matrix and matching weights.
-
-    Heavy points are always among them, and a table of at most ``size`` points comes whole. A light point
-    is drawn by its hash and weighs as much more as it was unlikely to be drawn.
-    """
-    stats = table_stats(points, points=row_count(), weight=F.sum("weight"))
-    chance = F.least(F.lit(1.0), F.greatest(F.col("weight") / stats["weight"], 1 / stats["points"]) * size)
-    draw = random_share(seed, *points.columns)
-    drawn = points.select("vector", "weight", chance.alias("chance"), draw.alias("draw")).where("draw < chance")
-    table = drawn.toArrow().sort_by("draw")
-    return dense(table["vector"].combine_chunks(), dimension), table["weight"].to_numpy() / table["chance"].to_numpy()
-
-
-def nearest(centres: np.ndarray) -> Column:
-    """A struct of the ``position`` of the centre nearest to ``vector``, ties to the first, and its ``distance``."""
+def nearest(centres: np.ndarray, means: np.ndarray | None = None) -> Column:
+    """A struct of the ``position`` of the centre nearest to ``vector``, and the ``distance`` to it or to its mean."""
+    targets = centres if means is None else means
 
     @F.arrow_udf("position int, distance double")
     def nearest_centre(vectors: pa.Array) -> pa.Array:
         matrix = dense(vectors, centres.shape[1])
         positions = np.empty(len(matrix), np.int32)
         for rows in row_chunks(len(matrix), len(centres)):
-            positions[rows] = np.sqrt(squared_distances(matrix[rows], centres)).round(9).argmin(axis=1)
-        distances = np.linalg.norm(matrix - centres[positions], axis=1)
+            positions[rows] = nearest_of(squared_distances(matrix[rows], centres))
+        distances = np.linalg.norm(matrix - targets[positions], axis=1)
         return pa.StructArray.from_arrays([positions, distances], ["position", "distance"])
 
     return nearest_centre("vector")
 
 
+def nearest_of(squares: np.ndarray) -> np.ndarray:
+    """Where the last axis has its least squared distance. Distances equal to 9 places tie, and the first wins."""
+    return np.sqrt(squares).round(9).argmin(axis=-1)
+
+
 def nearest_centroid(df: DataFrame, centres: DataFrame, label: str, per_pass: int = CENTRES_PER_PASS) -> DataFrame:
     """Add ``nearest``: the text ``label`` of the closest of the `centroids` and the ``distance`` to it.
 
-    Ties go to the smallest label. Without centres the column is null.
+    Ties go to the smallest label. Without centres the column is null. Tasks get the centres ``per_pass`` at a time;
+    if there are more, the result is checkpointed in between, so that nothing holds more than one block of them.
     """
 
     def improve(rows: DataFrame, block: pa.Table) -> DataFrame:
@@ -97,27 +88,13 @@ def nearest_centroid(df: DataFrame, centres: DataFrame, label: str, per_pass: in
         searched = rows.withColumn("_found", nearest(mean_matrix(block)))
         return searched.withColumn("nearest", F.least("nearest", found)).drop("_found")
 
-    nothing_yet = F.lit(None).cast("struct<compared: double, label: string, distance: double>")
-    return fold_centroids(df.withColumn("nearest", nothing_yet), centres, label, improve, per_pass)
-
-
-def fold_centroids(
-    df: DataFrame, centres: DataFrame, label: str, step: Callable[[DataFrame, pa.Table], DataFrame], per_pass: int
-) -> DataFrame:
-    """Apply ``step`` to ``df`` with all the `centroids`, sorted by ``label``, for it to send to its tasks.
-
-    More than ``per_pass`` centroids are handed over in blocks of about that size, a label's rows staying
-    together. The result is checkpointed between blocks, so that no task holds more than one.
-    """
-    block = centres.limit(per_pass + 1).toArrow()
-    if block.num_rows <= per_pass:
-        return step(df, block.sort_by(label)) if block.num_rows else df
-    centres = materialize(centres)
-    block_count = math.ceil(centres.count() / per_pass)
+    df = df.withColumn("nearest", F.lit(None).cast("struct<compared: double, label: string, distance: double>"))
+    centres, count = materialize_with_total(centres)
+    block_count = math.ceil(count / per_pass)
     for number in range(block_count):
         block = centres.where(F.pmod(F.xxhash64(label), F.lit(block_count)) == number).toArrow()
         if block.num_rows:
-            df = materialize(step(df, block.sort_by(label)))
+            df = improve(materialize(df) if number else df, block.sort_by(label))
     return df
 
 

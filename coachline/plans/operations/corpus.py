@@ -14,7 +14,6 @@ from coachline.functions.numeric import finite
 from coachline.models.silhouette import silhouettes
 from coachline.operators import tfidf, vectors
 from coachline.operators.grouping import table_stats
-from coachline.operators.joins import LookupTable
 from coachline.operators.keywords import distinct_texts
 from coachline.plans.operations.keywords import KEYWORD_COUNT, TEXT, with_feedback
 from coachline.sources.schemas import TRIPS
@@ -26,8 +25,8 @@ CATEGORY = "complaint_category"
 class FeedbackCorpus:
     """The feedback on a set of trips. Each trip with feedback is one document.
 
-    Most texts are repeated many times, so all text work is done once per distinct text and category,
-    weighted by its ``copies``, and joined back to the trips only where a result is wanted per trip.
+    Most texts are repeated many times, so models are fitted on the distinct texts, weighted by their ``copies``.
+    The models are small, so results per trip are computed where the trips lie, with no join.
     """
 
     def __init__(self, trips: DataFrame):
@@ -58,6 +57,10 @@ class FeedbackCorpus:
         """The `texts` with their vectors."""
         return materialize(tfidf.vectorize(spread(self.texts), TEXT, self.vocabulary))
 
+    def document_vectors(self, *columns: str, where: Column | str = "true") -> DataFrame:
+        """The ``columns`` of the documents, or of some, each with its ``vector`` and ``term_counts``."""
+        return tfidf.vectorize(spread(self.documents.where(where).select(*columns, TEXT)), TEXT, self.vocabulary)
+
     def category_points(self) -> DataFrame:
         """The distinct vectors of each ``category``, its spellings taken together; uncategorised text is left out."""
         categorised = self.vectors.where(F.isnotnull(CATEGORY)).withColumn("category", F.trim(F.lower(CATEGORY)))
@@ -68,17 +71,9 @@ class FeedbackCorpus:
         return vectors.centroids(self.category_points(), ["category"], len(self.vocabulary))
 
 
-def per_document(documents: DataFrame, keep: str, per_text: DataFrame, *results: Column | str) -> DataFrame:
-    """One row per document: its column ``keep`` and the ``results`` that ``per_text`` has for its text."""
-    wording = F.struct(CATEGORY, TEXT).alias("_wording")
-    answers = LookupTable(per_text.select(wording, *results), ["_wording"])
-    answered = answers.join(documents.select("*", wording), row_id=["operational_id"])
-    return answered.select(keep, *answers.table.columns).drop("_wording")
-
-
 def category_silhouettes(corpus: FeedbackCorpus) -> DataFrame:
     """The mean silhouette of each complaint category and of all categorised feedback."""
-    scores = materialize(silhouettes(corpus.category_points(), "category", len(corpus.vocabulary)))
+    scores = silhouettes(corpus.category_points(), "category", len(corpus.vocabulary))
     overall = table_stats(scores, mean=F.sum(F.col("silhouette") * F.col("weight")) / F.sum("weight"))["mean"]
     return scores.select(
         "category", F.col("weight").alias("document_count"), "silhouette", overall.alias("overall_silhouette")
@@ -87,15 +82,10 @@ def category_silhouettes(corpus: FeedbackCorpus) -> DataFrame:
 
 def suggest_categories(corpus: FeedbackCorpus) -> DataFrame:
     """The nearest category for each document without one; null if its text has no vocabulary term."""
-    lacks_category = F.isnull(CATEGORY)
-    matched = vectors.nearest_centroid(corpus.vectors.where(lacks_category), corpus.category_centres(), "category")
+    uncategorised = corpus.document_vectors("operational_id", where=F.isnull(CATEGORY))
     match = F.when(F.size("vector.indices") > 0, F.col("nearest"))
-    return per_document(
-        corpus.documents.where(lacks_category),
-        "operational_id",
-        matched,
-        match["label"].alias("suggested_category"),
-        match["distance"].alias("distance"),
+    return vectors.nearest_centroid(uncategorised, corpus.category_centres(), "category").select(
+        "operational_id", match["label"].alias("suggested_category"), match["distance"].alias("distance")
     )
 
 
@@ -103,8 +93,7 @@ def suggest_categories(corpus: FeedbackCorpus) -> DataFrame:
 def feedback_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each vocabulary word and word pair in each piece of feedback."""
     corpus = FeedbackCorpus(read_table(spark, data_dir, TRIPS))
-    documents = per_document(corpus.documents, "operational_id", corpus.vectors, "vector", "term_counts")
-    return tfidf.term_weights(documents, ["operational_id"], corpus.vocabulary)
+    return tfidf.term_weights(corpus.document_vectors("operational_id"), ["operational_id"], corpus.vocabulary)
 
 
 @job

@@ -18,7 +18,7 @@ from coachline.operators import tfidf, vectors
 from coachline.operators.grouping import group_summary, top_value
 from coachline.operators.keywords import ranked_list
 from coachline.operators.ranking import number_by_first_seen
-from coachline.plans.operations.corpus import CATEGORY, FeedbackCorpus, per_document
+from coachline.plans.operations.corpus import CATEGORY, FeedbackCorpus
 from coachline.plans.operations.keywords import KEYWORD_COUNT, TEXT, group_keywords
 from coachline.plans.report import Headline, Report
 from coachline.sources.schemas import TRIPS
@@ -30,20 +30,31 @@ MIN_DOCUMENTS, MIN_TEXTS = 20, 3
 MIN_THEMES, MAX_THEMES = 2, 5
 
 
-def cluster_texts(corpus: FeedbackCorpus) -> DataFrame:
-    """The corpus vectors with their k-means ``theme`` and their ``distance`` to its mean.
+class Themes:
+    """The k-means themes of a corpus, numbered from 0 in order of first appearance.
 
-    Themes are numbered from 0 in order of first appearance.
+    ``texts`` is the corpus's table of vectors as `assign` returns it.
     """
-    if not corpus.size.documents:
-        return corpus.vectors.withColumns({"theme": F.lit(0), "distance": F.lit(0.0)})
-    k = min(max(corpus.size.categories, MIN_THEMES), MAX_THEMES)
-    centres = fit_kmeans(vectors.distinct_points(corpus.vectors, [], "copies"), len(corpus.vocabulary), k)
-    placed = materialize(corpus.vectors.withColumn("centre", vectors.nearest(centres)))
-    first_seen = dict(placed.groupBy("centre.position").agg(F.min("first_seen")).collect())
-    in_order = constant(sorted(first_seen, key=first_seen.get), "array<int>")
-    theme = (F.array_position(in_order, F.col("centre.position")) - 1).cast("int")
-    return placed.withColumns({"theme": theme, "distance": F.col("centre.distance")}).drop("centre")
+
+    def __init__(self, corpus: FeedbackCorpus):
+        self._centre = F.struct(F.lit(0).alias("position"), F.lit(0.0).alias("distance"))
+        if corpus.size.documents:
+            k = min(max(corpus.size.categories, MIN_THEMES), MAX_THEMES)
+            points = vectors.distinct_points(corpus.vectors, [], "copies")
+            self._centre = vectors.nearest(*fit_kmeans(points, len(corpus.vocabulary), k))
+        placed = materialize(corpus.vectors.withColumn("centre", self._centre))
+        first_seen = dict(placed.groupBy("centre.position").agg(F.min("first_seen")).collect())
+        self._in_order = constant(sorted(first_seen, key=first_seen.get), "array<int>")
+        self.texts = self._numbered(placed)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``theme`` of each row's ``vector``, and its ``distance`` to that theme's mean."""
+        return self._numbered(rows.withColumn("centre", self._centre))
+
+    def _numbered(self, placed: DataFrame) -> DataFrame:
+        # A theme that cannot be null keeps later joins from pushing a test for null down to the text.
+        theme = F.coalesce((F.array_position(self._in_order, F.col("centre.position")) - 1).cast("int"), F.lit(0))
+        return placed.withColumns({"theme": theme, "distance": F.col("centre.distance")}).drop("centre")
 
 
 def theme_points(clustered: DataFrame) -> DataFrame:
@@ -85,9 +96,9 @@ class FeedbackClusters(Report):
         return FeedbackCorpus(self.records)
 
     @cached_property
-    def clustered(self) -> DataFrame:
-        """The distinct texts with their k-means themes."""
-        return cluster_texts(self.corpus)
+    def themes(self) -> Themes:
+        """The k-means themes of the feedback."""
+        return Themes(self.corpus)
 
     def data_allows_model(self) -> bool:
         return (
@@ -111,17 +122,17 @@ class FeedbackClusters(Report):
     def headline(self) -> Headline:
         if not self.uses_model:
             return Headline(None, "Rule: feedback grouped by its recorded complaint category.")
-        scores = silhouettes(theme_points(self.clustered), "theme", len(self.corpus.vocabulary))
+        scores = silhouettes(theme_points(self.themes.texts), "theme", len(self.corpus.vocabulary))
         overall = scores.agg(pooled_mean(F.col("silhouette") * F.col("weight"), "weight")).first()[0]
         return Headline(overall, "K-means on TF-IDF vectors; mean Euclidean silhouette of all feedback.")
 
     def _clustered_themes(self) -> DataFrame:
         vocabulary = self.corpus.vocabulary
-        centres = vectors.centroids(theme_points(self.clustered), ["theme"], len(vocabulary))
+        centres = vectors.centroids(theme_points(self.themes.texts), ["theme"], len(vocabulary))
         terms = tfidf.centroid_keywords(centres, ["theme"], vocabulary, KEYWORD_COUNT)
         keywords = group_summary(terms, ["theme"], cluster_keywords=ranked_list("term", "keyword_rank"))
-        routes = per_document(self.corpus.documents, "route_name", self.clustered, "theme")
-        return describe_themes(self.clustered, routes, keywords).withColumnRenamed("theme", "feedback_cluster")
+        routes = self.themes.assign(self.corpus.document_vectors("route_name"))
+        return describe_themes(self.themes.texts, routes, keywords).withColumnRenamed("theme", "feedback_cluster")
 
     def _category_themes(self) -> DataFrame:
         # Wrapped in a struct, the null category joins like any other.
@@ -148,13 +159,13 @@ def feedback_clusters_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theme of every piece of feedback, and how far it lies from that theme's centre."""
     corpus = FeedbackCorpus(read_table(spark, data_dir, TRIPS))
-    cluster = F.col("theme").alias("feedback_cluster")
-    return per_document(corpus.documents, "operational_id", cluster_texts(corpus), cluster, "distance")
+    assigned = Themes(corpus).assign(corpus.document_vectors("operational_id"))
+    return assigned.select("operational_id", F.col("theme").alias("feedback_cluster"), "distance")
 
 
 @job
 def feedback_theme_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How distinct each feedback theme is, which tells a real topic from a cluster of leftovers."""
     corpus = FeedbackCorpus(read_table(spark, data_dir, TRIPS))
-    scores = silhouettes(theme_points(cluster_texts(corpus)), "theme", len(corpus.vocabulary))
+    scores = silhouettes(theme_points(Themes(corpus).texts), "theme", len(corpus.vocabulary))
     return scores.withColumnsRenamed({"theme": "feedback_cluster", "weight": "feedback_count"})

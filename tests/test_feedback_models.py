@@ -1,8 +1,10 @@
 """Clusters and silhouettes of feedback, against all-pairs arithmetic on independently computed vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from coachline.models import kmeans
 from coachline.models.silhouette import silhouettes
 from coachline.operators import vectors
 from coachline.plans.operations import corpus, feedback_sql, themes
@@ -24,6 +26,15 @@ def feedback(spark, *labelled_texts):
     return frame(spark, TRIPS, [{TEXT: text, "complaint_category": category} for text, category in labelled_texts])
 
 
+def points_of(spark, matrix, **columns):
+    """The rows of a matrix as points of weight 1."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    indices = np.tile(np.arange(matrix.shape[1], dtype=np.int32), len(matrix))
+    parts = [pa.ListArray.from_arrays(bounds, values) for values in (indices, matrix.ravel())]
+    vector = pa.StructArray.from_arrays(parts, ["indices", "values"])
+    return spark.createDataFrame(pa.table({"vector": vector, "weight": np.ones(len(matrix), np.int64), **columns}))
+
+
 @pytest.fixture(scope="module", params=["larger_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -92,7 +103,7 @@ def test_category_silhouettes_match_all_pairs(spark, data_dir):
         assert row["overall_silhouette"] == pytest.approx(exact.mean(), abs=0.002)
 
 
-def test_with_few_landmarks_even_a_rare_category_stays_close(spark, tmp_path):
+def test_with_small_blocks_even_a_rare_category_stays_close(spark, tmp_path):
     rng, words = np.random.default_rng(0), [f"word{n}" for n in range(60)]
     categories = np.repeat(["common", "other", "rare"], [1300, 1100, 4])
     word_odds = {name: rng.dirichlet([0.1] * len(words)) for name in np.unique(categories)}
@@ -100,14 +111,48 @@ def test_with_few_landmarks_even_a_rare_category_stays_close(spark, tmp_path):
     data_dir = write_tables(tmp_path, trips=trips)
     exact = brute_force.silhouettes(documents_and_vectors(data_dir)[1].to_numpy(), categories)
     texts = corpus.FeedbackCorpus(read_table(spark, data_dir, TRIPS))
-    for row in rows_of(silhouettes(texts.category_points(), "category", len(texts.vocabulary), landmarks=200)):
+    for row in rows_of(silhouettes(texts.category_points(), "category", len(texts.vocabulary), block_size=200)):
         assert row["silhouette"] == pytest.approx(exact[categories == row["category"]].mean(), abs=0.01)
 
 
+@pytest.mark.parametrize("block_size", [512, 32], ids=["usual blocks", "blocks that must grow"])
+def test_two_topic_categories_beside_a_far_larger_one_stay_close(spark, block_size):
+    rng, large, odds = np.random.default_rng(0), 40_000, np.array([6, 6, 6, 0.2, 0.2, 0.2]) / 18.6
+    labels = np.repeat([0, 1, 2], [large, 1200, 1200])
+    counts = np.zeros((len(labels), 26))
+    counts[:large, :20] = rng.multinomial(7, [1 / 20] * 20, large)
+    first_topic = rng.random(2400) < np.repeat([0.85, 0.15], 1200)
+    counts[large:, 20:] = rng.multinomial(150, np.where(first_topic[:, None], odds, odds[::-1]))
+    matrix = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    points = vectors.distinct_points(points_of(spark, matrix, label=labels), ["label"], "weight")
+    found = {row.label: row for row in silhouettes(points, "label", 26, block_size=block_size).collect()}
+
+    # All pairs, for both small categories and for the last 1,200 points of the large one.
+    members, sizes = np.eye(3)[labels], np.bincount(labels)
+    for label, rows in enumerate(np.split(matrix[-3600:], 3)):
+        sums = np.vstack([np.sqrt((2 - 2 * some @ matrix.T).clip(0)) @ members for some in np.split(rows, 12)])
+        own, other = sums[:, label] / (sizes[label] - 1), np.delete(sums / sizes, label, axis=1).min(axis=1)
+        assert found[label].silhouette == pytest.approx(((other - own) / np.maximum(own, other)).mean(), abs=0.005)
+        assert found[label].weight == sizes[label]
+
+
+def test_kmeans_finds_a_lone_far_point_among_many_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_SUMMARIES_PER_TASK", 2)
+    matrix = np.vstack([np.random.default_rng(0).normal(size=(20_000, 2)), [[5000.0, 0.0]]])
+    means = kmeans.fit_kmeans(points_of(spark, matrix).repartition(3), 2, k=2).means
+    np.testing.assert_allclose(means[means[:, 0].argsort()], [matrix[:-1].mean(axis=0), matrix[-1]], atol=1e-9)
+
+
+def test_kmeans_refuses_to_return_clusters_that_still_move(spark):
+    points = points_of(spark, np.random.default_rng(0).normal(size=(2000, 5)))
+    with pytest.raises(kmeans.NotConverged):
+        kmeans.fit_kmeans(points, 5, k=3, max_passes=2)
+
+
 def test_centroids_sent_in_several_blocks_give_the_same_results(spark, awkward_dir):
     texts = corpus.FeedbackCorpus(read_table(spark, awkward_dir, TRIPS))
     points, dimension = texts.category_points(), len(texts.vocabulary)
-    assert_same_rows(*(silhouettes(points, "category", dimension, per_pass=per_pass) for per_pass in (60, 1000)))
+    assert_same_rows(*(silhouettes(points, "category", dimension, partners_per_task=size) for size in (60, 1000)))
     whole, in_blocks = (
         vectors.nearest_centroid(texts.vectors, texts.category_centres(), "category", per_pass).select(
             "first_seen", "nearest.*"
@@ -131,7 +176,7 @@ def test_one_category_has_no_silhouette(spark):
 
 def test_there_are_no_more_clusters_than_distinct_vectors(spark):
     trips = feedback(spark, ("late", "a"), ("?", "b"), ("LATE late", "c"), ("unique", "d"))
-    clusters = themes.cluster_texts(corpus.FeedbackCorpus(trips)).orderBy("first_seen")
+    clusters = themes.Themes(corpus.FeedbackCorpus(trips)).texts.orderBy("first_seen")
     assert column_of(clusters, "theme") == [0, 1, 0, 1]
     assert column_of(clusters, "distance") == pytest.approx([0] * 4)
 
@@ -141,5 +186,5 @@ def test_without_a_vocabulary_there_is_one_cluster_and_the_report_uses_categorie
     report = themes.FeedbackClusters(trips)
     assert not report.uses_model
     assert column_of(report.table, "dominant_complaint_category") == ["a", "b"]
-    assert set(column_of(report.clustered, "theme")) == {0}
+    assert set(column_of(report.themes.texts, "theme")) == {0}
     assert column_of(corpus.category_silhouettes(report.corpus), "silhouette") == [0, 0]
