@@ -7,15 +7,16 @@ latest ``changed_at``, ties going to the highest ``update_id``.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize
+from coachline.execution import concurrently, materialize_with_total
 from coachline.functions.columns import none_null
 from coachline.operators.grouping import latest_per_key
 from coachline.operators.joins import LookupTable
-from coachline.sources.stored import StoredTable
+from coachline.sources.stored import StoredTable, by_id
 
 VERSION = ("changed_at", "update_id")
 
@@ -49,8 +50,11 @@ class MaintainedSummary:
     ``summarize`` must treat each combination of the ``scope`` columns on its own and keep those columns.
     A batch then rebuilds only the groups that its records leave or enter. Rebuilding, unlike adding
     differences, is safe to repeat and also works for a maximum or a latest record. A row's ``revision``
-    is 0 until its group is first rebuilt. The corrections seen so far are stored beside the summary, and
-    ``records`` is never written.
+    is 0 until its group is first rebuilt.
+
+    The first run copies ``records``, which should have only the columns that the summary needs, into parts by the
+    ``block`` of their scope, and stores each id's scope in parts by id. A batch then reads the parts that it touches
+    and the corrections seen so far. ``records`` itself is not read again, and never written.
     """
 
     def __init__(
@@ -60,26 +64,31 @@ class MaintainedSummary:
         scope: Sequence[str],
         summarize: Callable[[DataFrame], DataFrame],
         folder: str,
+        block: Column | None = None,
     ):
         spark = records.sparkSession
-        self._records = unversioned(records)
         self._id_column = id_column
         self._scope = list(scope)
         self._summarize = summarize
-        self._corrections = StoredTable(spark, f"{folder}/corrections", self._records.schema, [id_column])
-        original = summarize(self._records).withColumn("revision", F.lit(0))
-        self.table = StoredTable(spark, f"{folder}/summary", original.schema, scope)
-        if not self.table.exists():
-            self.table.replace(original)
+        scopes = records.select(id_column, *scope)
+        original = summarize(unversioned(records)).withColumn("revision", F.lit(0))
+        self._records = StoredTable(spark, f"{folder}/records", records.schema, scope, block)
+        self._scopes = StoredTable(spark, f"{folder}/scopes", scopes.schema, [id_column], by_id(id_column))
+        versions = unversioned(records).schema
+        self._corrections = StoredTable(spark, f"{folder}/corrections", versions, [id_column], by_id(id_column))
+        self.table = StoredTable(spark, f"{folder}/summary", original.schema, scope, block)
+        first_copies = ((self._records, records), (self._scopes, scopes), (self.table, original))
+        concurrently(spark, [partial(table.replace, rows) for table, rows in first_copies if not table.exists()])
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the summary up to date with a batch. After a stop, apply its updates again, alone or with others."""
         record_id, known = self._id_column, self._corrections.read()
-        winners = materialize(newer_versions(updates.select(known.columns), known, record_id))
-        if winners.isEmpty():
+        winners, count = materialize_with_total(newer_versions(updates.select(known.columns), known, record_id))
+        if not count:
             return
-        earlier = [versions.join(winners, record_id, "left_semi") for versions in (self._records, known)]
-        moved = replace_records(*earlier, record_id).unionByName(winners).select(self._scope)
+        stored = self._scopes.read_around(winners)
+        earlier = [rows.select(stored.columns).join(winners, record_id, "left_semi") for rows in (stored, known)]
+        moved = replace_records(*earlier, record_id).select(self._scope).union(winners.select(self._scope))
         # Rows that already have this revision were written by a run that stopped before storing its corrections.
         revision = self._corrections.version() + 1
         unconfirmed = self.table.read().where(F.col("revision") == revision).select(self._scope)
@@ -87,7 +96,8 @@ class MaintainedSummary:
 
         # The records are cut down to the touched groups before they meet the corrections of all batches.
         corrections = replace_records(known, winners, record_id)
-        originals, corrected = (touched.join(rows, "left_semi", [record_id]) for rows in (self._records, corrections))
+        nearby = unversioned(self._records.read_around(touched.table))
+        originals, corrected = (touched.join(rows, "left_semi", [record_id]) for rows in (nearby, corrections))
         members = originals.join(corrections, record_id, "left_anti").unionByName(corrected)
         self.table.merge(self._summarize(members).withColumn("revision", F.lit(revision)), cleared=touched.table)
         # The corrections go last: until they are stored, the batch still counts as new.

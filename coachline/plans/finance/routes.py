@@ -25,6 +25,9 @@ HEALTHY_MARGIN = 0.1
 ROUTE = ("route_id", "route_name")
 
 EARNINGS = ("trip_count", "net_revenue", "net_profit", "avg_profit_margin", "profitability_status")
+# What `route_totals` adds up, and what it averages.
+AMOUNTS = ("tickets_sold", "net_revenue", "total_operational_cost", "net_profit")
+RATIOS = ("profit_margin", "break_even_load_factor")
 
 
 def margin_status(margin: str) -> Column:
@@ -39,8 +42,8 @@ def route_totals(finance: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:
     The status follows the unweighted mean of the trips' margins, so a route that makes money on a few
     full trips and loses on most others is marked as a loss.
     """
-    sums = {name: total(name) for name in ("tickets_sold", "net_revenue", "total_operational_cost", "net_profit")}
-    means = {f"avg_{name}": finite_mean(name) for name in ("profit_margin", "break_even_load_factor")}
+    sums = {name: total(name) for name in AMOUNTS}
+    means = {f"avg_{name}": finite_mean(name) for name in RATIOS}
     totals = group_summary(finance, keys, trip_count=row_count(), **sums, **means)
     return totals.withColumn("profitability_status", margin_status("avg_profit_margin"))
 

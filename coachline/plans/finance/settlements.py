@@ -23,6 +23,8 @@ PRIORITY_LIMITS = (10_000, 50_000)
 EXCEPTIONS_LISTED = 10
 
 _GROUP = ("sales_channel", "settlement_status")
+# What `settlement_totals` reads.
+SETTLEMENT_COLUMNS = (*_GROUP, "tickets_sold", "net_revenue", "settlement_amount", "settlement_diff")
 _SUMS = ("transaction_count", "tickets_sold", "net_revenue", "settlement_amount", "total_settlement_diff")
 
 

@@ -16,11 +16,11 @@ from coachline.execution import concurrently, output_folder
 from coachline.functions.labels import first_match
 from coachline.functions.numeric import finite
 from coachline.operators.changes import MaintainedSummary, is_usable, newer_versions, unversioned
-from coachline.plans.finance.routes import EARNINGS, ROUTE, rank_by_profit, route_totals
+from coachline.plans.finance.routes import AMOUNTS, EARNINGS, RATIOS, ROUTE, rank_by_profit, route_totals
 from coachline.plans.maintenance.rules import latest_checks
-from coachline.plans.operations.demand import daily_demand
+from coachline.plans.operations.demand import SERIES, daily_demand
 from coachline.sources.schemas import FINANCE, FINANCE_UPDATES, MAINTENANCE, MAINTENANCE_UPDATES, TRIP_UPDATES, TRIPS
-from coachline.sources.stored import StoredTable
+from coachline.sources.stored import StoredTable, by_day, by_id
 from coachline.sources.tables import read_table
 
 
@@ -31,15 +31,15 @@ def upsert(records: DataFrame, updates: DataFrame, id_column: str, folder: str)
     """
     spark = records.sparkSession
     original = unversioned(records)
-    table = StoredTable(spark, f"{folder}/records", original.schema, [id_column])
-    quarantine = StoredTable(spark, f"{folder}/quarantine", updates.schema, ["update_id"])
+    table = StoredTable(spark, f"{folder}/records", original.schema, [id_column], by_id(id_column))
+    quarantine = StoredTable(spark, f"{folder}/quarantine", updates.schema, ["update_id"], by_id("update_id"))
 
     def merge_usable() -> None:
         if not table.exists():
             table.replace(original)
-        table.merge(newer_versions(updates, table.read(), id_column))
+        table.merge(newer_versions(updates, table.read_around(updates), id_column))
 
-    unusable = updates.where(~is_usable(id_column)).distinct()
+    unusable = updates.where(~is_usable(id_column)).distinct().join(quarantine.read(), "update_id", "left_anti")
     concurrently(spark, [merge_usable, partial(quarantine.merge, unusable)])
     return table
 
@@ -87,7 +87,8 @@ def upsert_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def daily_demand_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored daily demand after late and corrected trips, of which only the touched dates are rebuilt."""
     folder = output_folder(spark, out_dir, "daily_demand")
-    demand = MaintainedSummary(read_table(spark, data_dir, TRIPS), TRIPS.id_column, ["date"], daily_demand, folder)
+    trips = read_table(spark, data_dir, TRIPS).select(TRIPS.id_column, "date", *SERIES, "tickets_sold")
+    demand = MaintainedSummary(trips, TRIPS.id_column, ["date"], daily_demand, folder, by_day("date"))
     demand.apply(read_table(spark, data_dir, TRIP_UPDATES))
     return demand.table.read().withColumn("refreshed", F.col("revision") > 0).drop("revision")
 
@@ -109,6 +110,7 @@ def fleet_snapshot_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 def route_profitability_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored route totals after finance corrections, beside each route's profit and rank before them."""
     folder = output_folder(spark, out_dir, "route_totals")
-    totals = MaintainedSummary(read_table(spark, data_dir, FINANCE), FINANCE.id_column, ROUTE, route_totals, folder)
+    finance = read_table(spark, data_dir, FINANCE).select(FINANCE.id_column, "date", *ROUTE, *AMOUNTS, *RATIOS)
+    totals = MaintainedSummary(finance, FINANCE.id_column, ROUTE, route_totals, folder)
     totals.apply(read_table(spark, data_dir, FINANCE_UPDATES))
     return restated_profit(totals.table.read_original(), totals.table.read())

@@ -3,19 +3,39 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from coachline.execution import materialize_with_total
 from coachline.sources import files
 from coachline.sources.inline import small_table
 
-_FULL, _CHANGES = "full", "changes"
-_WRITE_NAME = re.compile(rf"\d+-({_FULL}|{_CHANGES})")
-_REMOVED, _VERSION, _NEWEST = "_removed", "_version", "_newest"
+_FULL, _CHANGES, _COMPACTED = "full", "changes", "compacted"
+_WRITE_NAME = re.compile(rf"(\d+)-of-(\d+)-({_FULL}|{_CHANGES}|{_COMPACTED})")
+_PART, _REMOVED, _VERSION, _NEWEST = "stored_part", "_removed", "_version", "_newest"
+_MIN_PARTS = 16
+_NEIGHBOUR_BITS = 10
+
+
+def by_day(date: str) -> Column:
+    """A block that keeps each day together."""
+    return F.unix_date(date)
+
+
+def by_id(id_column: str) -> Column:
+    """A block that keeps neighbouring ids together, since they tend to be corrected together."""
+    return F.shiftright(id_column, _NEIGHBOUR_BITS)
+
+
+class _Write(NamedTuple):
+    number: int
+    part_count: int
+    kind: str
+    paths: dict[int, str]
 
 
 class StoredTable:
@@ -23,8 +43,12 @@ class StoredTable:
 
     Every write goes to a new subfolder and counts only once Spark has marked it successful. A job that
     stops halfway therefore leaves the table as it was, and a merge writes the changed rows only.
-    Nothing is ever deleted; `superseded` names the subfolders that may be expired.
-    A table has one writer at a time.
+
+    Rows are partitioned by ``block``, a whole number that by default is a hash of the keys. Blocks are dealt over as
+    many parts as the first write had shuffle partitions. Only parts with changes are joined on reading, and a part is
+    rewritten, alone, once ``compact_after`` changes have piled up on it.
+
+    Nothing is ever deleted; `superseded` names the subfolders that may be expired. A table has one writer at a time.
     """
 
     def __init__(
@@ -33,6 +57,7 @@ class StoredTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str] = (),
+        block: Column | None = None,
         compact_after: int = 16,
     ):
         self.spark = spark
@@ -40,38 +65,29 @@ class StoredTable:
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._block = F.xxhash64(F.lit(0), *keys) if block is None else block
+        self._known_writes: dict[str, _Write] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._current_writes())
+        return bool(self._writes())
 
     def version(self) -> int:
         """A number that grows with every finished write; 0 before the first."""
-        return _highest_number(self._current_writes())
+        return max((write.number for write in self._writes()), default=0)
 
     def read(self) -> DataFrame:
         """The table as it is now; empty if it was never written."""
-        writes = self._current_writes()
-        if not writes:
-            return small_table(self.spark, [], self.schema)
-        full, *changes = writes
-        rows = self._scan(full, self.schema)
-        if not changes:
-            return rows
-        schema = StructType([*self.schema.fields, StructField(_REMOVED, BooleanType())])
-        changed = reduce(
-            DataFrame.union,
-            (self._scan(name, schema).withColumn(_VERSION, F.lit(i)) for i, name in enumerate(changes)),
-        )
-        newest = changed.groupBy(*self.keys).agg(F.max(_VERSION).alias(_NEWEST))
-        if len(changes) > 1:
-            changed = changed.join(newest, self.keys).where(f"{_VERSION} = {_NEWEST}")
-        live = changed.where(f"NOT {_REMOVED}").drop(_REMOVED, _VERSION, _NEWEST)
-        return rows.join(newest, self.keys, "left_anti").unionByName(live).select(self.schema.names)
+        return self._read(self._current_paths().values())
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The parts of the table that the keys of ``rows`` fall into. No other file is opened."""
+        wanted = {part for (part,) in rows.select(self._part()).distinct().collect()}
+        return self._read([paths for part, paths in self._current_paths().items() if part in wanted])
 
     def read_original(self) -> DataFrame:
         """The table as it was first written."""
-        return self._scan(self._first_write(), self.schema)
+        return self._scan(self._writes()[0].paths.values(), self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -80,57 +96,83 @@ class StoredTable:
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put ``rows`` in the place of all stored rows that share a key with them or with ``cleared``.
 
-        Keys must not be null, and need not be unique. Merging the same rows again changes nothing.
+        Keys must not be null, and need not be unique. Merging the same rows again changes nothing, and merging none
+        writes nothing.
         """
-        earlier = len(self._current_writes())
-        if not earlier:
-            self.replace(rows)
-            return
         changes = rows.select(*self.schema.names, F.lit(False).alias(_REMOVED))
         if cleared is not None:
             removals = cleared.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes, count = materialize_with_total(changes)
+        if not count:
+            return
+        if not self.exists():
+            self.replace(changes.where(f"NOT {_REMOVED}"))
+            return
         self._write(changes, _CHANGES)
-        if earlier >= self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the changes into a new full copy, which any Parquet reader can use."""
-        self.replace(self.read())
+        current = self._current_paths()
+        crowded = [current[part] for part in self._writes()[-1].paths if len(current[part]) > self.compact_after]
+        if crowded:
+            self._write(self._read(crowded), _COMPACTED)
 
     def superseded(self) -> list[str]:
-        """The paths of the writes between the first finished one and the newest full copy, which nothing reads."""
-        current = self._current_writes()
-        if not current:
-            return []
-        first = self._first_write()
-        return [f"{self.folder}/{name}" for name in self._all_writes() if first < name < current[0]]
-
-    def _all_writes(self) -> list[str]:
-        return list(filter(_WRITE_NAME.fullmatch, files.children(self.spark, self.folder)))
-
-    def _first_write(self) -> str:
-        return next(filter(self._finished, self._all_writes()))
-
-    def _current_writes(self) -> list[str]:
-        """The newest finished full copy and the finished changes after it, oldest first."""
-        writes = []
-        for name in filter(self._finished, reversed(self._all_writes())):
-            writes.insert(0, name)
-            if name.endswith(_FULL):
-                break
-        return writes
-
-    def _finished(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS")
-
-    def _scan(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        """The paths of the parts that nothing reads any more. Those of the first write stay, for `read_original`."""
+        in_use = {path for paths in self._current_paths().values() for path in paths}
+        return [path for write in self._writes()[1:] for path in write.paths.values() if path not in in_use]
+
+    def _writes(self) -> list[_Write]:
+        """The finished writes, oldest first. They never change, so each is looked into once."""
+        names = list(filter(_WRITE_NAME.fullmatch, files.children(self.spark, self.folder)))
+        for name in names - self._known_writes.keys():
+            children = files.children(self.spark, f"{self.folder}/{name}")
+            if "_SUCCESS" in children:
+                number, part_count, kind = _WRITE_NAME.fullmatch(name).groups()
+                parts = (child for child in children if child.startswith(f"{_PART}="))
+                paths = {int(child.partition("=")[2]): f"{self.folder}/{name}/{child}" for child in parts}
+                self._known_writes[name] = _Write(int(number), int(part_count), kind, paths)
+        return [self._known_writes[name] for name in names if name in self._known_writes]
+
+    def _current_paths(self) -> dict[int, list[str | None]]:
+        """For each part, the path of its latest whole copy, or None, followed by those of its changes since."""
+        current = {}
+        for write in self._writes():
+            if write.kind == _FULL:
+                current = {}
+            for part, path in write.paths.items():
+                current[part] = [*current.get(part, [None]), path] if write.kind == _CHANGES else [path]
+        return current
+
+    def _read(self, parts: Collection[list[str | None]]) -> DataFrame:
+        unchanged = self._scan([copy for copy, *changes in parts if not changes], self.schema)
+        change_paths = [path for _, *changes in parts for path in changes]
+        if not change_paths:
+            return unchanged
+        # All changes to a key lie in the same part, so the folder of a file tells their order.
+        version = F.regexp_replace("_metadata.file_path", "[^/]*$", "")
+        changed = self._scan(change_paths, StructType([*self.schema.fields, StructField(_REMOVED, BooleanType())]))
+        copies = self._scan([copy for copy, *changes in parts if copy and changes], self.schema)
+        kept = copies.join(changed.select(self.keys), self.keys, "left_anti")
+        if any(len(changes) > 1 for _, *changes in parts):
+            changed = changed.withColumn(_VERSION, version)
+            newest = changed.groupBy(*self.keys).agg(F.max(_VERSION).alias(_NEWEST))
+            changed = changed.join(newest, self.keys).where(f"{_VERSION} = {_NEWEST}")
+        return unchanged.unionByName(kept).unionByName(changed.where(f"NOT {_REMOVED}").select(self.schema.names))
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        path = f"{self.folder}/{_highest_number(self._all_writes()) + 1:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
+    def _part_count(self) -> int:
+        if writes := self._writes():
+            return writes[-1].part_count
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_PARTS)
 
-def _highest_number(writes: Sequence[str]) -> int:
-    return max((int(name.partition("-")[0]) for name in writes), default=0)
+    def _part(self) -> Column:
+        return F.pmod(F.coalesce(self._block, F.lit(0)), F.lit(self._part_count()))
+
+    def _write(self, rows: DataFrame, kind: str) -> None:
+        begun = filter(None, map(_WRITE_NAME.fullmatch, files.children(self.spark, self.folder)))
+        number = max((int(name[1]) for name in begun), default=0) + 1
+        # Rebalancing gives a part few files, but still splits one that is very large over many tasks.
+        writer = rows.withColumn(_PART, self._part()).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/{number:010d}-of-{self._part_count()}-{kind}")

@@ -16,12 +16,12 @@ from coachline.execution import output_folder
 from coachline.functions.aggregates import finite_mean, last_row, row_count
 from coachline.operators.changes import MaintainedSummary
 from coachline.operators.grouping import group_summary
-from coachline.plans.finance.settlements import combine_totals, reconcile, settlement_totals
+from coachline.plans.finance.settlements import SETTLEMENT_COLUMNS, combine_totals, reconcile, settlement_totals
 from coachline.plans.maintenance import rules
 from coachline.plans.operations.delays import is_high_delay
 from coachline.plans.operations.demand import SERIES, daily_demand
 from coachline.sources.schemas import FINANCE, FINANCE_UPDATES, MAINTENANCE, TRIPS
-from coachline.sources.stored import StoredTable
+from coachline.sources.stored import StoredTable, by_day
 from coachline.sources.tables import read_table, stream_table
 from coachline.streaming.running import run_stream
 
@@ -34,7 +34,8 @@ def keep_stored(summary: DataFrame, keys: list[str], folder: str, every: str | N
 
     Each batch merges the new values of the groups that it changed, so replaying a batch does no harm.
     """
-    table = StoredTable(summary.sparkSession, f"{folder}/table", summary.schema, keys)
+    block = by_day("date") if "date" in keys else None
+    table = StoredTable(summary.sparkSession, f"{folder}/table", summary.schema, keys, block)
     writer = summary.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
     run_stream(writer, folder, every)
     return table
@@ -67,11 +68,12 @@ def keep_reconciled(finance: DataFrame, updates: DataFrame, folder: str, every:
     """
     block = F.shiftright(FINANCE.id_column, _ID_BLOCK_BITS)
     subtotals = MaintainedSummary(
-        finance.withColumn("id_block", block),
+        finance.select(FINANCE.id_column, "date", *SETTLEMENT_COLUMNS).withColumn("id_block", block),
         FINANCE.id_column,
         ["id_block"],
         partial(settlement_totals, within=["id_block"]),
         f"{folder}/subtotals",
+        F.col("id_block"),
     )
 
     def current() -> DataFrame:

@@ -13,6 +13,7 @@ from tests.support import (
     assert_same_rows,
     day,
     frame,
+    plans_run,
     read_rows,
     run_sql,
     stop_at_merge,
@@ -69,6 +70,23 @@ def test_the_backfill_writes_only_the_touched_dates_and_only_once(spark, tmp_pat
     assert set(pq.read_table(changes)["date"].to_pylist()) == {day(1), day(2)}
 
 
+def test_a_one_row_correction_reads_a_small_share_of_the_records(spark, larger_dir, tmp_path, monkeypatch):
+    trips = read_rows(larger_dir, "trips")
+    data_dir = write_tables(tmp_path / "data", trips=trips)
+    corrections.daily_demand_backfill(spark, data_dir, str(tmp_path))
+    add_file(data_dir, "trip_updates", [update(1, **trips[100] | {"tickets_sold": 999})])
+    scan, opened = StoredTable._scan, []
+    monkeypatch.setattr(
+        StoredTable, "_scan", lambda table, paths, schema: opened.extend(paths) or scan(table, paths, schema)
+    )
+    with plans_run(spark) as plans:
+        demand = corrections.daily_demand_backfill(spark, data_dir, str(tmp_path))
+    assert "/trips.parquet" not in "".join(plans)
+    copied_rows = sum(pq.read_table(path).num_rows for path in opened if "/summary/" not in path)
+    assert 0 < copied_rows < len(trips) / 5
+    assert_same_rows(demand, run_sql(corrections_sql.DAILY_DEMAND_BACKFILL, data_dir))
+
+
 def test_a_version_that_only_a_stopped_run_applied_leaves_no_trace(spark, tmp_path):
     trip = {"operational_id": 1, "route_id": "R", "route_name": "r", "departure_slot": "Dawn"}
     data_dir = write_tables(tmp_path / "data", trips=[trip], trip_updates=[update(1, **trip, date=day(2))])

@@ -10,10 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from coachline.plans.finance.routes import RouteProfitability, route_profitability
+from coachline.plans.maintenance.health import fleet_health_rules
+from coachline.plans.operations.forecast import forecast_demand_rules
 from coachline.sources.csv import read_export, write_export
 from coachline.sources.schemas import FINANCE, MAINTENANCE, TRIPS
 from coachline.sources.stored import StoredTable
-from coachline.sources.validation import InvalidInput, Violation, load_checked
+from coachline.sources.validation import load_checked
+from coachline.sources.violations import InvalidInput, Violation
 from tests.support import arrow_table, assert_same_rows, day
 
 
@@ -35,6 +39,42 @@ def test_all_violations_are_reported_together(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [(fleet_health_rules, MAINTENANCE, "inspection_result"), (route_profitability, FINANCE, "profit_margin")],
+)
+def test_a_single_report_refuses_a_table_without_a_required_column(spark, tmp_path, job, table, column):
+    pq.write_table(arrow_table(table, [{}]).drop_columns(column), tmp_path / f"{table.name}.parquet")
+    with pytest.raises(InvalidInput) as failure:
+        job(spark, str(tmp_path))
+    assert failure.value.violations == [Violation(table.name, "missing_column", column)]
+
+
+def test_a_report_checks_a_dataframe_too(spark):
+    with pytest.raises(InvalidInput, match="missing_column profit_margin"):
+        RouteProfitability(spark.range(1))
+
+
+def test_a_single_report_does_without_an_optional_column(spark, tmp_path):
+    trips = arrow_table(TRIPS, [{"route_id": "R", "route_name": "r", "departure_slot": "Dawn", "tickets_sold": 5}])
+    pq.write_table(trips.drop_columns("capacity_seats"), tmp_path / "trips.parquet")
+    forecast = forecast_demand_rules(spark, str(tmp_path))
+    assert forecast.select("predicted_tickets_sold", "avg_capacity_seats").collect() == [(5, None)] * 7
+
+
+def test_a_single_report_reads_csv(spark, sample_dir, tmp_path):
+    write_export(spark.read.parquet(f"{sample_dir}/finance.parquet"), str(tmp_path), "finance")
+    assert_same_rows(route_profitability(spark, str(tmp_path)), route_profitability(spark, sample_dir))
+
+
+def test_ids_that_are_no_numbers_are_bad_and_not_repeated(spark, tmp_path):
+    trips = arrow_table(TRIPS, [{}] * 4).set_column(0, "operational_id", [["OP-001", "OP-002", "7", None]])
+    pq.write_table(trips, tmp_path / "trips.parquet")
+    with pytest.raises(InvalidInput) as failure:
+        load_checked(spark, str(tmp_path), [TRIPS])
+    assert failure.value.violations == [Violation("trips", "bad_id", "operational_id", 2)]
+
+
 def test_parquet_with_other_types_and_extra_columns_is_brought_to_the_schema(spark, tmp_path):
     columns = {name: [1.0] for name in MAINTENANCE.required} | {"date": [datetime(2024, 1, 2, 23, 30)], "extra": ["x"]}
     pq.write_table(pa.table(columns), tmp_path / "maintenance.parquet")
@@ -83,7 +123,7 @@ class TestStoredTable:
     @pytest.fixture
     def stored(self, spark, rows, tmp_path):
         first = rows((1, "a"), (1, "b"), (2, "c"), (3, "d"))
-        table = StoredTable(spark, str(tmp_path / "table"), first.schema, ["key"], compact_after=3)
+        table = StoredTable(spark, str(tmp_path / "table"), first.schema, ["key"], F.col("key"), compact_after=3)
         assert not table.exists() and table.read().isEmpty()
         table.merge(first)
         return table
@@ -93,19 +133,29 @@ class TestStoredTable:
         stored.merge(rows((2, "g"), (4, "h")))
         assert sorted(stored.read().collect()) == [(1, "e"), (2, "g"), (4, "h")]
 
-    def test_changes_are_folded_into_a_plain_parquet_copy(self, stored, rows):
-        for value in "xyz":
-            stored.merge(rows((1, value)))
-        newest = max(Path(stored.folder).iterdir())
-        assert pq.read_table(newest).sort_by("key")["value"].to_pylist() == ["z", "c", "d"]
-        assert sorted(stored.read().collect()) == [(1, "z"), (2, "c"), (3, "d")]
-        assert stored.read_original().count() == 4
-        assert stored.superseded() == sorted(map(str, Path(stored.folder).glob("*-changes")))
+    def test_twenty_small_merges_rewrite_only_their_own_part(self, stored, rows):
+        for number in range(20):
+            stored.merge(rows((1, str(number))))
+        first, *later = sorted(Path(stored.folder).iterdir())
+        assert {part.name for write in later for part in write.glob("*=*")} == {"stored_part=1"}
+        compacted = max(Path(stored.folder).glob("*-compacted"))
+        assert pq.read_table(compacted)["value"].to_pylist() == ["17"]
+        assert sorted(stored.read().collect()) == [(1, "19"), (2, "c"), (3, "d")]
+        assert stored.read_original().count() == pq.read_table(first).num_rows == 4
+        assert stored.superseded() == [f"{write}/stored_part=1" for write in later if write < compacted]
+
+    def test_an_empty_merge_writes_nothing(self, stored, rows):
+        stored.merge(rows((1, "x")).limit(0))
+        assert len(list(Path(stored.folder).iterdir())) == stored.version() == 1
+
+    def test_only_the_parts_around_given_keys_are_opened(self, stored, rows):
+        around = stored.read_around(rows((2, "")))
+        assert around.collect() == [(2, "c")] and len(around.inputFiles()) == 1
 
     def test_a_write_that_stops_halfway_is_never_read(self, stored, rows):
         with pytest.raises(Exception, match="power cut"):
             stored.replace(rows((1, "x")).withColumn("value", F.raise_error("power cut").cast("string")))
-        half_written = Path(stored.folder) / "0000000007-full"
+        half_written = Path(stored.folder) / "0000000007-of-16-full"
         half_written.mkdir()
         pq.write_table(pa.table({"key": [9], "value": ["lost"]}), half_written / "part-0.parquet")
         assert stored.read().count() == 4

@@ -6,12 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coachline.execution import OUTPUT_FOLDER_SETTING
 from coachline.plans.operations import delay_model
 from coachline.sources.schemas import MAINTENANCE, RECORD_TABLES
 from coachline.sources.tables import stream_table
 from coachline.streaming import ingest, results_sql, scoring, totals
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, read_rows, rows_of, run_sql, stop_at_merge, update, write_tables
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    read_rows,
+    rows_of,
+    run_sql,
+    settings,
+    stop_at_merge,
+    update,
+    write_tables,
+)
 
 
 class Deliveries:
@@ -45,11 +56,21 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, tmp_path,
     assert_same_rows(job(spark, *deliveries.folders), run_sql(batch_result, deliveries.data_dir))
 
 
+def test_with_the_output_setting_a_stream_resumes_without_being_given_a_folder(spark, tmp_path):
+    deliveries = Deliveries(tmp_path, "maintenance")
+    with settings(spark, {OUTPUT_FOLDER_SETTING: str(tmp_path / "out")}):
+        totals.stream_vehicle_alerts(spark, deliveries.data_dir)
+        deliveries.send_the_rest()
+        alerts = totals.stream_vehicle_alerts(spark, deliveries.data_dir)
+    assert_same_rows(alerts, run_sql(results_sql.STREAM_VEHICLE_ALERTS, deliveries.data_dir))
+    assert [write.name.split("-")[-1] for write in sorted(tmp_path.glob("out/*/table/*"))] == ["full", "changes"]
+
+
 def test_many_small_batches_give_the_same_table_across_a_compaction(spark, tmp_path):
     checks = awkward_tables(seed=4)["maintenance"]
     data_dir = write_tables(tmp_path / "data")
     for start in range(18):
-        add_file(data_dir, "maintenance", checks[start::18])
+        add_file(data_dir, "maintenance", [*checks[start::18], {"maintenance_id": -1 - start, "fleet_id": "busy"}])
     alerts = totals.vehicle_alerts(stream_table(spark, data_dir, MAINTENANCE, files_per_batch=1))
     table = totals.keep_stored(alerts, ["fleet_id"], str(tmp_path / "out"))
     assert table.superseded()
