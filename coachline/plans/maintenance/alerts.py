@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
-from coachline.functions.aggregates import row_count
+from coachline.functions.aggregates import commonest, pooled_mean, row_count, total
 from coachline.functions.columns import ColumnOrName, as_column, month_of, none_null
 from coachline.functions.labels import matches
 from coachline.functions.numeric import round_half_even
-from coachline.operators.grouping import group_summary, top_value
+from coachline.operators.grouping import group_summary
 from coachline.plans.maintenance import rules
 from coachline.plans.report import Headline, Report
 from coachline.sources.schemas import MAINTENANCE
@@ -23,10 +23,21 @@ _PART = ["spare_part_id", "spare_part_name", "spare_part_category"]
 
 def part_alerts(maintenance: DataFrame) -> DataFrame:
     """The spare parts that are Critical or due for reorder, judged over their whole history."""
-    records = maintenance.where(none_null(_PART))
-    marked_critical = F.count_if(matches("reorder_status", rules.CRITICAL))
-    stock = group_summary(records, _PART, **rules.stock_measures(), critical_records=marked_critical)
-    parts = stock.join(top_value(records, _PART, "reorder_status", "reorder_status"), _PART)
+    # Grouping by the storekeeper's note first lets the one scan also find each part's commonest note.
+    per_note = maintenance.where(none_null(_PART)).groupBy(*_PART, "reorder_status").agg(
+        row_count().alias("records"),
+        F.min("stock_qty").alias("lowest"),
+        *(F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in rules.STOCK_LEVELS),
+        *(F.count(name).alias(f"{name}_count") for name in rules.STOCK_LEVELS),
+    )
+    parts = group_summary(
+        per_note,
+        _PART,
+        min_stock_qty=F.min("lowest"),
+        **{f"avg_{name}": pooled_mean(f"{name}_sum", f"{name}_count") for name in rules.STOCK_LEVELS},
+        critical_records=total(F.when(matches("reorder_status", rules.CRITICAL), F.col("records"))),
+        reorder_status=commonest("reorder_status", "records"),
+    )
     detail = _message(
         "Stock min %s; avg stock %s; reorder point %s",
         "min_stock_qty",

@@ -10,7 +10,7 @@ from coachline.functions.aggregates import commonest, finite_mean, last_row, row
 from coachline.functions.columns import named
 from coachline.functions.numeric import finite
 from coachline.operators.grouping import group_summary, latest_per_key, tail_per_group
-from coachline.operators.joins import LookupTable, as_of_join
+from coachline.operators.joins import as_of_join
 from coachline.operators.timeseries import fill_daily
 from coachline.plans.maintenance import rules
 from coachline.plans.operations.delays import is_high_delay
@@ -19,28 +19,45 @@ from coachline.sources.tables import read_table
 
 RECENT_CHECKS = 7
 
+_ABSURD_SCORE = 1e6
 _STATUS_COUNTS = {"unfit_count": rules.UNFIT, "service_count": rules.NEEDS_SERVICE, "ready_count": rules.READY}
 
 
 def recent_against_earlier(maintenance: DataFrame, checks: int = RECENT_CHECKS) -> DataFrame:
     """Compare each vehicle's last ``checks`` records with all before them.
 
-    Only the boundary between the two is looked for, so no vehicle's whole history is ranked in one task.
+    All records and the recent ones are each reduced to a row per vehicle, and "earlier" is their difference. No record
+    is joined, and no vehicle's whole history is ranked in one task.
     """
-    place = F.struct(*rules.CHECK_ORDER)
-    latest = tail_per_group(maintenance, ["fleet_id"], rules.CHECK_ORDER, checks)
-    boundaries = LookupTable(group_summary(latest, ["fleet_id"], boundary=F.min(place)), ["fleet_id"])
-    is_recent, health = place >= F.col("boundary"), finite("health_score")
-    return group_summary(
-        boundaries.join(maintenance, row_id=["maintenance_id"]),
+    health = finite("health_score")
+    # Absurd scores are summed apart, so that taking a recent one off again cannot wipe out the ordinary ones.
+    scores = {
+        "usual": F.when(F.abs(health) <= _ABSURD_SCORE, health), "absurd": F.when(F.abs(health) > _ABSURD_SCORE, health)
+    }
+
+    def sums(prefix: str) -> dict[str, Column]:
+        totals = {f"{prefix}_{kind}": total(score) for kind, score in scores.items()}
+        return {f"{prefix}_count": row_count(), f"{prefix}_scored": F.count(health), **totals}
+
+    recent = group_summary(
+        tail_per_group(maintenance, ["fleet_id"], rules.CHECK_ORDER, checks),
         ["fleet_id"],
-        recent_count=F.count_if(is_recent),
-        earlier_count=F.count_if(~is_recent),
-        recent_since=F.min("boundary.date"),
-        recent_health=F.avg(F.when(is_recent, health)),
-        earlier_health=F.avg(F.when(~is_recent, health)),
-        recent_downtime_hours=total(F.when(is_recent, finite("downtime_hours"))),
-        recent_recurring_count=F.count_if(is_recent & rules.has_recurring_issue()),
+        **sums("recent"),
+        recent_since=F.min("date"),
+        recent_health=F.avg(health),
+        recent_downtime_hours=total(finite("downtime_hours")),
+        recent_recurring_count=F.count_if(rules.has_recurring_issue()),
+    )
+    earlier_sum = "(all_usual - recent_usual) + (all_absurd - recent_absurd)"
+    return recent.join(group_summary(maintenance, ["fleet_id"], **sums("all")), "fleet_id").selectExpr(
+        "fleet_id",
+        "recent_count",
+        "all_count - recent_count AS earlier_count",
+        "recent_since",
+        "recent_health",
+        f"try_divide({earlier_sum}, all_scored - recent_scored) AS earlier_health",
+        "recent_downtime_hours",
+        "recent_recurring_count",
     )
 
 

@@ -26,6 +26,7 @@ SERVICE_HEALTH, SERVICE_RISK = 78, 40
 # How many days ahead a service and the end of a certificate count as due.
 SERVICE_NOTICE_DAYS, CERTIFICATE_NOTICE_DAYS = 7, 30
 
+STOCK_LEVELS = ("stock_qty", "min_stock", "reorder_point")
 # A vehicle may be checked several times a day; ids follow the order of entry.
 CHECK_ORDER = ("date", "maintenance_id")
 
@@ -64,12 +65,7 @@ def certificate_alert() -> Column:
 
 def stock_measures() -> dict[str, Column]:
     """The aggregates of a spare part's records that `stock_alert` judges."""
-    return {
-        "min_stock_qty": F.min("stock_qty"),
-        "avg_stock_qty": F.avg("stock_qty"),
-        "avg_min_stock": F.avg("min_stock"),
-        "avg_reorder_point": F.avg("reorder_point"),
-    }
+    return {"min_stock_qty": F.min("stock_qty")} | {f"avg_{name}": F.avg(name) for name in STOCK_LEVELS}
 
 
 def stock_alert() -> Column:

@@ -8,7 +8,7 @@ import pytest
 
 from coachline import execution
 from coachline.catalog import all_jobs
-from tests.support import plan_of
+from tests.support import NO_BROADCASTS, plan_of, plans_run, settings
 
 JOBS = all_jobs()
 
@@ -72,3 +72,28 @@ def test_series_work_shuffles_once_by_day_and_once_by_series(spark, sample_dir,
     plan = plan_of(JOBS[name](spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("ArrowEvalPython") <= 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("delay_risk", "trips", 3),
+        ("fleet_health", "maintenance", 3),
+        ("recent_vehicle_health", "maintenance", 2),
+        ("sparepart_kir_alerts", "maintenance", 2),
+        ("duplicate_record_ids", "sheet_rows", 1),
+    ],
+)
+def test_a_source_is_scanned_only_a_few_times(spark, sample_dir, name, table, scans):
+    with plans_run(spark) as plans:
+        JOBS[name](spark, sample_dir).collect()
+    assert len(re.findall(f"Location: .*/{table}.parquet", "".join(plans))) == scans
+
+
+@pytest.mark.parametrize(
+    "name", ["feedback_tfidf", "feedback_kmeans", "feedback_clusters", "feedback_category_suggestions"]
+)
+def test_feedback_is_scored_without_a_join_on_its_text(spark, sample_dir, name):
+    with settings(spark, NO_BROADCASTS):
+        plan = plan_of(JOBS[name](spark, sample_dir))
+    assert set(re.findall(r"Join \[(\w+)", plan)) <= {"theme"}
