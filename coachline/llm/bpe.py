@@ -197,9 +197,11 @@ def _word_end(spec: dict) -> str:
     """The marker of a word's last symbol, which is empty for a byte-level tokenizer."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     *earlier, byte_level = splitter.get("pretokenizers", [splitter])
-    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-    extras += [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    if model["type"] == "BPE" and byte_level.get("type") == "ByteLevel" and not any([*extras, byte_level["add_prefix_space"]]):
+    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options.append(byte_level.get("add_prefix_space"))
+    for token in spec["added_tokens"]:
+        options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    if model["type"] == "BPE" and byte_level.get("type") == "ByteLevel" and not any(options):
         word_end, uses_regex = model.get("end_of_word_suffix") or "", byte_level.get("use_regex", True)
         if uses_regex and not (word_end or earlier or spec["normalizer"]):
             return ""

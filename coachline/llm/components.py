@@ -29,8 +29,8 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         return materialize(links.coalesce(1).mapInArrow(_contract, _LINKS))
     while True:
         stars = materialize(links.repartition(math.ceil(count / links_per_task), "node").mapInArrow(_contract, _LINKS))
-        choices = stars.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("best"), F.max("root").alias("worst"))
-        choices = LookupTable(choices, ["via"])
+        by_node = stars.groupBy(F.col("node").alias("via"))
+        choices = LookupTable(by_node.agg(F.min("root").alias("best"), F.max("root").alias("worst")), ["via"])
         jumped = choices.join(stars.withColumnRenamed("root", "via"), "left")
         jumped, moved = materialize_with_total(jumped, F.isnotnull("best").cast("int"))
         if not moved and choices.table.where("best != worst").isEmpty():

@@ -198,4 +198,4 @@ def _unescape(text: str) -> str:
         return html.unescape(text)
     except ValueError:
         # Python refuses to read a number of thousands of digits, which names no character anyway.
-        return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+        return html.unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))

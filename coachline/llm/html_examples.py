@@ -18,7 +18,7 @@ _MAIN = BIT["article"] | BIT["main"]
 _FURNITURE = MEANINGFUL & ~_MAIN & ~BIT["content"]
 _HEADER = BIT["header"] | BIT["masthead"]
 # Set ahead of the article's blocks in a composed page, and taken off again once they are labelled.
-_MARK = ""
+_MARK = "\ue000"
 # The tag that a page with semantic markup gives each kind of furniture, and words typical of it.
 _KINDS = {
     "menu": ("nav", "Home|About|Contact|News|Next|Previous"),
@@ -56,7 +56,8 @@ class Composer:
         """A new page's blocks, and which of them are its article."""
         self._tagged, self._named = self._pick(0, 0, 0.5, 0.9, 1), self._pick(0, 0.5, 0.9, 1, 1)
         core = self._part("content", "article", self._article()) if self._chance(0.95) else self._furniture("menu")
-        core = self._some(0.1, "menu", "advert", "notice") + core + self._some(0.3, "side", "comments", "signup", "advert")
+        core = self._some(0.1, "menu", "advert", "notice") + core
+        core += self._some(0.3, "side", "comments", "signup", "advert")
         if self._chance(0.4):
             core = self._part("content", "main", core)
         core = self._wrapped(self._some(0.2, "side") + core + self._some(0.3, "side", "comments"))
@@ -111,11 +112,14 @@ class Composer:
         if kind == "menu":
             inner = listed
         elif kind == "masthead":
-            inner = self._element(self._pick("h1", "div", "p"), self._pick(phrase, links[0])) + self._pick("", listed, line)
+            inner = self._element(self._pick("h1", "div", "p"), self._pick(phrase, links[0]))
+            inner += self._pick("", listed, line)
         elif kind == "signup":
-            inner = self._pick("", line) + self._pick(listed, f"<label>{phrase}</label><input><button>{phrase}</button>")
+            fields = f"<label>{phrase}</label><input><button>{phrase}</button>"
+            inner = self._pick("", line) + self._pick(listed, fields)
         elif kind == "comments":
-            entry, author = self._pick("div", "article", "li"), self._pick("", f"<div>{self._pick(*links, phrase)}</div>")
+            entry = self._pick("div", "article", "li")
+            author = self._pick("", f"<div>{self._pick(*links, phrase)}</div>")
             said = (f"{author}<p>{self._pick(self._words(40), self._text())}</p>" for _ in links)
             inner = heading + "".join(self._part(kind, entry, remark) if author else remark for remark in said)
         elif kind == "side":
@@ -127,7 +131,8 @@ class Composer:
     def _part(self, kind: str, tag: str, inner: str, telling: bool = False) -> str:
         tag = tag if self._chance(self._tagged) else "div"
         named = self._chance(self._named) or (telling and not BIT[tag] & MEANINGFUL)
-        name = f' class="{NAME_HINTS[kind].split()[0]}"' if named and (tag in ("div", "section") or self._chance(0.3)) else ""
+        named = named and (tag in ("div", "section") or self._chance(0.3))
+        name = f" class={NAME_HINTS[kind].split()[0]}" if named else ""
         if kind != "content" and self._chance(0.15):
             inner = f"<div{self._pick('', ' class=content')}>{inner}</div>"
         return f"<{tag}{name}>{inner}</{tag}>"

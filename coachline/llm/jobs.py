@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from coachline.execution import spread
 from coachline.llm.extraction import extract_text, fit_block_labeller
+from coachline.llm.fingerprints import fingerprint
 from coachline.llm.language import fit_language_model, identify_languages
 from coachline.llm.mixing import Mix, cyclic_weights
 from coachline.llm.near_duplicates import NearDuplicates
 from coachline.llm.neighbours import MultiIndex
 from coachline.llm.packing import pack
-from coachline.llm.pieces import token_pieces
+from coachline.llm.pieces import assemble_sequences, token_pieces
 from coachline.llm.quality import fit_quality_model, score_quality
 from coachline.llm.token_counts import count_tokens
 from coachline.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -25,6 +26,10 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -39,13 +44,13 @@ def document_languages(spark: SparkSession, data_dir: str, sample_size: int = 12
 
 def document_quality(spark: SparkSession, data_dir: str, sample_size: int = 4000) -> DataFrame:
     """Score each document's quality from 0 to 1, learning from heuristics alone, and say whether to keep it."""
-    documents = spread(read(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = _texts(spark, data_dir)
     return score_quality(documents, fit_quality_model(documents, sample_size)).select("doc_id", "score", "keep")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, words: int = 4, threshold: float = 0.8) -> DataFrame:
     """Group the documents whose word shingles are nearly the same, and mark the first of each group as kept."""
-    return NearDuplicates(spread(read(spark, data_dir, "documents").select("doc_id", "text")), words, threshold).groups()
+    return NearDuplicates(_texts(spark, data_dir), words, threshold).groups()
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, neighbours: int = 5, query_step: int = 50) -> DataFrame:
@@ -55,11 +60,16 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, neighbours: int = 5,
     return found.sortWithinPartitions("query_id", "rank")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a short digest that stays alike when its text is edited."""
+    return _texts(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", capacity: int = 2048
 ) -> DataFrame:
     """Pack all documents into few sequences, and list where each piece lies."""
-    return packing_plan(spread(read(spark, data_dir, "documents").select("doc_id", "text")), tokenizer, capacity)
+    return packing_plan(_texts(spark, data_dir), tokenizer, capacity)
 
 
 def packing_plan(documents: DataFrame, tokenizer: str = "word_bpe_49k.json", capacity: int = 2048) -> DataFrame:
@@ -68,9 +78,19 @@ def packing_plan(documents: DataFrame, tokenizer: str = "word_bpe_49k.json", cap
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 512) -> DataFrame:
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", capacity: int = 2048
+) -> DataFrame:
+    """Pack all documents into few sequences, and return each sequence's token ids."""
+    documents = _texts(spark, data_dir)
+    return assemble_sequences(pack(token_pieces(documents, tokenizer, capacity), capacity))
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 512
+) -> DataFrame:
     """Count each document's bytes and tokens, and flag those with more tokens than the limit."""
-    counted = count_tokens(spread(read(spark, data_dir, "documents").select("doc_id", "text")), tokenizer)
+    counted = count_tokens(_texts(spark, data_dir), tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
@@ -90,3 +110,18 @@ def page_texts(spark: SparkSession, data_dir: str, sample_size: int = 200) -> Da
     """Extract each web page's article, without menus, adverts, comments and markup."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_text(spread(pages), fit_block_labeller(pages, sample_size)).drop("html")
+
+
+JOBS = (
+    page_texts,
+    document_languages,
+    document_quality,
+    document_toxicity,
+    near_duplicate_groups,
+    document_fingerprints,
+    nearest_neighbours,
+    token_counts,
+    source_mix,
+    packed_documents,
+    training_sequences,
+)

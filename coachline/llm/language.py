@@ -110,7 +110,9 @@ class LanguageModel:
         return per_text(self.predict, text, "struct<lang_pred: string, score: double>")
 
 
-def fit_language_model(documents: DataFrame, sample_size: int = 12_000, steps: int = 1200, seed: int = 0) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, sample_size: int = 12_000, steps: int = 1200, seed: int = 0
+) -> LanguageModel:
     """Learn the non-null ``lang`` of ``documents`` from their ``text``.
 
     The network learns from at most ``sample_size`` documents, drawn evenly by language with a hash of ``doc_id``,
@@ -123,7 +125,8 @@ def fit_language_model(documents: DataFrame, sample_size: int = 12_000, steps: i
     starts = [(lottery("draw", F.lit(number)) * room).cast("int") + 1 for number in range(_EXCERPTS_PER_TEXT)]
     excerpt = F.explode(F.array_distinct(F.array(*(F.substring("text", start, _STEP) for start in starts))))
     excerpts = sample.select("label", excerpt.alias("text")).where(F.col("text").rlike(r"\p{L}")).toArrow()
-    excerpts = excerpts.group_by(["label", "text"]).aggregate([]).sort_by([("label", "ascending"), ("text", "ascending")])
+    excerpts = excerpts.group_by(["label", "text"]).aggregate([])
+    excerpts = excerpts.sort_by([("label", "ascending"), ("text", "ascending")])
     languages, classes = np.unique(excerpts["label"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteNetwork(len(languages), random)

@@ -28,7 +28,8 @@ class SequenceLabeller:
     @property
     def parameters(self) -> list[np.ndarray]:
         """The learned arrays, in the order of `gradients`."""
-        return [self.embed, self.embed_bias, self.from_input, self.from_state, self.gate_bias, self.output, self.output_bias]
+        recurrent = [self.from_input, self.from_state, self.gate_bias]
+        return [self.embed, self.embed_bias, *recurrent, self.output, self.output_bias]
 
     def probabilities(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of each element, given its whole sequence."""
@@ -78,7 +79,9 @@ class SequenceLabeller:
         for now, before in steps:
             gates[:, now] = sigmoid(gates[:, now] + (states[:, before] @ self.from_state if before else 0))
             # Stretched to run from -1 to 1, the sigmoid is the usual tanh of the candidate.
-            cells[:, now] = let_in[:, now] * (2 * candidate[:, now] - 1) + (keep[:, now] * cells[:, before] if before else 0)
+            cells[:, now] = let_in[:, now] * (2 * candidate[:, now] - 1)
+            if before:
+                cells[:, now] += keep[:, now] * cells[:, before]
             states[:, now] = let_out[:, now] * np.tanh(cells[:, now])
         by_element = np.empty_like(states)
         by_element[[[0], [1]], rows] = states

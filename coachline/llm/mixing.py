@@ -67,7 +67,7 @@ class Mix:
         queued = materialize(queued.withColumn("row", F.monotonically_increasing_id()))
         sources, budget = _with_targets(materialize(weighting(_sources(queued))), budget_share, epochs)
         turns = LookupTable(sources, ["queue"]).join(queued, row_id=["row"]).select(
-            "row", "key", "source", "size", "source_size", "target", "weight",
+            *("row", "key", "source", "size", "source_size", "target", "weight"),
             (F.col("delivered") - F.col("before_source")).alias("delivered"),
             F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"),
         )
@@ -117,4 +117,5 @@ def _served(turns: DataFrame, budget: float) -> DataFrame:
     finish = F.when(competes, (F.col("epoch") * F.col("source_size") + F.col("delivered")) / F.col("weight"))
     words = F.when(competes, F.col("size")).otherwise(0)
     timed = running_total(turns.withColumn("finish", finish), ["finish", "source", "row"], words, "end")
-    return timed.withColumns({"position": F.col("end") - words, "served": competes & (F.col("end") - words / 2 <= budget)})
+    position = F.col("end") - words
+    return timed.withColumns({"position": position, "served": competes & (position + words / 2 <= budget)})

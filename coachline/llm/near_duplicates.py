@@ -54,7 +54,7 @@ class NearDuplicates:
         self._firsts = _firsts(nodes, self._components(nodes))
 
     def groups(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, the group's smallest id as ``component_id``, and ``kept`` if it has it."""
+        """Per row: ``doc_id``, ``n_shingles``, its group's smallest id as ``component_id``, and ``kept``."""
         component = F.coalesce("first", "key")["id"]
         return self._firsts.join(self._sketches.drop("buckets"), "left", ["key"]).select(
             F.col("key.id").alias("doc_id"),
@@ -76,7 +76,8 @@ class NearDuplicates:
         hubs = LookupTable(hubs.where("members > 1").drop("members"), ["bucket"])
         tips = materialize(hubs.join(members.drop("id")).where("hub != node"))
         edges = materialize(tips.select("hub", "node").distinct())
-        sets = self._shingle_sets(nodes.join(edges.select(F.explode(F.array("hub", "node")).alias("node")), "node", "semi"))
+        ends = edges.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
+        sets = self._shingle_sets(nodes.join(ends, "node"))
         components = connected_components(self._confirmed(edges, sets))
         tips = _labelled(tips.drop("hub"), components)
         mixed = LookupTable(_shared_by_components(tips), ["bucket"])
@@ -132,12 +133,14 @@ class NearDuplicates:
         At the threshold t, that many are enough for sets of up to ``(1 + t) / t`` times as many together, which gives
         the node's ``reach`` in the bucket: the size of the largest set that it could link with.
         """
-        shingles = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
-        shared = LookupTable(_shared_by_components(shingles), ["bucket"], broadcast_share=0).join(shingles, row_id=["node"])
+        sized = sets.withColumn("size", F.size("shingles"))
+        shingles = sized.select("node", "component", "size", F.explode("shingles").alias("bucket"))
+        shared = LookupTable(_shared_by_components(shingles), ["bucket"], broadcast_share=0)
         most_in_common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "bucket"))
         above, below = self._threshold.as_integer_ratio()
         return (
-            shared.withColumn("most", most_in_common)
+            shared.join(shingles, row_id=["node"])
+            .withColumn("most", most_in_common)
             .where(f"most * {below}L >= size * {above}L")
             .selectExpr("bucket", "node", "component", "size", f"most * {above + below}L DIV {above} - size AS reach")
         )

@@ -123,7 +123,8 @@ class MultiIndex:
                     shards, cells = ranges(first_shard[cells], spanned[cells]), np.repeat(cells, spanned[cells])
                     order = np.argsort(shards)
                     starts = np.flatnonzero(run_starts(shards[order]))
-                    visits = batch.take(np.full(len(starts), row)).append_column("shard", pa.array(shards[order][starts]))
+                    visits = batch.take(np.full(len(starts), row))
+                    visits = visits.append_column("shard", pa.array(shards[order][starts]))
                     yield visits.append_column("cells", pa.ListArray.from_arrays([*starts, len(cells)], cells[order]))
 
         return queries.mapInArrow(probe, "vec_id long, vector array<double>, shard long, cells array<int>")

@@ -39,8 +39,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     from 0 and filled from offset 0 without holes, longest piece first. How many there are depends on the lengths
     alone; pieces of equal length may trade places if the input is laid out differently. No rows give no rows.
     """
-    whole_row = F.struct("*").alias("row")
-    rows = materialize(pieces.drop("sequence_id", "offset").select(whole_row, F.monotonically_increasing_id().alias("id")))
+    unplaced = pieces.drop("sequence_id", "offset")
+    rows = materialize(unplaced.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")))
     size = F.coalesce("row.length", F.lit(0)).cast("long")
     state = rows.select(F.lit(False).alias("is_gap"), "id", size.alias("size"))
     placements, opened = [rows.select("id", F.col("id").alias("sequence_id")).limit(0)], 0
@@ -103,8 +103,8 @@ def _superstep(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataF
     same_depth = Window.partitionBy(F.col("depth") + F.when(is_gap, 0).otherwise(1)).orderBy("place", "id")
     matched = swept.withColumn("sequence_id", F.when(~is_gap, F.lag("id").over(same_depth))).where("slot = 1")
     # A piece that waits forms a group of its own, under a number that no sequence has.
-    same_sequence = Window.partitionBy(F.when(is_gap, F.col("id")).otherwise(F.coalesce("sequence_id", -1 - F.col("id"))))
-    room = F.sum(F.when(is_gap, size).otherwise(-size)).over(same_sequence)
+    sequence = F.when(is_gap, F.col("id")).otherwise(F.coalesce("sequence_id", -1 - F.col("id")))
+    room = F.sum(F.when(is_gap, size).otherwise(-size)).over(Window.partitionBy(sequence))
     updated = matched.select("is_gap", "id", F.when(is_gap, room).otherwise(size).alias("size"), "sequence_id")
     return updated.where(size >= shortest)
 

@@ -116,11 +116,12 @@ def fit_quality_model(documents: DataFrame, sample_size: int = 4000, sample_byte
     posterior = constant(labels.posterior(patterns).tolist(), "array<double>")[F.col("pattern")]
     guessed = voted.select("key", posterior.alias("posterior"), (posterior >= 0.5).alias("label"))
     examples = collect_texts(balanced_sample(guessed, sample_size, lottery("key"))[0], keyed, sample_bytes)
-    return QualityModel(labels, *_fit_scorer(as_chunk(examples["text"]), examples["posterior"].to_numpy(), labels.prior))
+    weights, bias = _fit_scorer(as_chunk(examples["text"]), examples["posterior"].to_numpy(), labels.prior)
+    return QualityModel(labels, weights, bias)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text", min_score: float = 0.5) -> DataFrame:
-    """Add each whole text's ``score`` from 0 to 1, and ``keep`` from ``min_score`` upwards. Both replace their namesakes.
+    """Add each whole text's ``score`` from 0 to 1, and ``keep`` from ``min_score`` upwards, replacing namesakes.
 
     Only the text decides, and one that is null or has no word scores 0. Every row is kept, and none is shuffled.
     """

@@ -55,12 +55,15 @@ def kernel(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
     table[codes, owner] = weights
     values = np.zeros((len(words), len(landmarks)), np.float32)
     for rows, starts, keys, weights in _spectra(words):
-        for row, found, weight in zip(rows, np.split(known.get_indexer(keys), starts[1:]), np.split(weights, starts[1:])):
+        places = known.get_indexer(keys)
+        for row, found, weight in zip(rows, np.split(places, starts[1:]), np.split(weights, starts[1:])):
             values[row] = weight @ table[found]
     return values
 
 
-def fit_machine(words: Sequence[str], positive: np.ndarray, negative: np.ndarray, landmarks: Sequence[str]) -> KernelMachine:
+def fit_machine(
+    words: Sequence[str], positive: np.ndarray, negative: np.ndarray, landmarks: Sequence[str]
+) -> KernelMachine:
     """Train a squared-hinge SVM on words that count ``positive`` times for the class and ``negative`` times against.
 
     The Nyström map (Williams and Seeger, 2001) whitens each word's kernel values with the landmarks, which makes
@@ -73,7 +76,8 @@ def fit_machine(words: Sequence[str], positive: np.ndarray, negative: np.ndarray
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return penalty @ weights**2 + positive @ np.maximum(1 - margins, 0) ** 2 + negative @ np.maximum(1 + margins, 0) ** 2
+        too_low, too_high = np.maximum(1 - margins, 0), np.maximum(1 + margins, 0)
+        return penalty @ weights**2 + positive @ too_low**2 + negative @ too_high**2
 
     weights = np.zeros(len(penalty))
     for _ in range(_NEWTON_STEPS):
@@ -96,20 +100,22 @@ def _spectra(words: Sequence[str]) -> Iterator[tuple[np.ndarray, ...]]:
     words = np.asarray(words, object)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     for length in np.unique(lengths).tolist():
-        places = np.array([three for three in combinations(range(length + 2), 3) if three[2] - three[0] <= 2 + MAX_GAPS])
+        places = np.array(list(combinations(range(length + 2), 3)))
+        places = places[np.ptp(places, axis=1) <= 2 + MAX_GAPS]
         first, second, third = places.T
         equally_long = np.flatnonzero(lengths == length)
         for rows in np.split(equally_long, range(_WORDS_PER_BATCH, len(equally_long), _WORDS_PER_BATCH)):
             spaced = np.frombuffer(f" {'  '.join(words[rows])} ".encode("utf-32-le"), "<u4").reshape(len(rows), -1)
             letters = (spaced.astype(np.int64) % 2**_CHARACTER_BITS) << _GAP_BITS
-            found = (letters << 2 * _CHARACTER_BITS).take(first, axis=1) | (letters << _CHARACTER_BITS).take(second, axis=1)
-            found |= letters.take(third, axis=1) | third - first - 2
+            found = (letters << 2 * _CHARACTER_BITS).take(first, axis=1)
+            found |= (letters << _CHARACTER_BITS).take(second, axis=1)
+            found |= letters.take(third, axis=1) | (third - first - 2)
             found.sort(axis=1)
             keys = found.ravel() >> _GAP_BITS
             distinct = run_starts(keys)
             distinct[:: len(places)] = True
             numbers = np.cumsum(distinct) - 1
-            weights = np.bincount(numbers, _WEIGHTS[found.ravel() & 2**_GAP_BITS - 1]).astype(np.float32)
+            weights = np.bincount(numbers, _WEIGHTS[found.ravel() & (2**_GAP_BITS - 1)]).astype(np.float32)
             starts = numbers[:: len(places)]
             norms = np.sqrt(np.add.reduceat(weights * weights, starts))
             yield rows, starts, keys[distinct], weights / np.repeat(norms, np.diff(starts, append=len(weights)))

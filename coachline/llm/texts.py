@@ -40,7 +40,8 @@ def per_text(function: Callable[[pa.Array], pa.Array], text: Column | str, kind:
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([function(chunk) for chunk in chunks(batch, limit)])
+            yield from map(function, chunks(batch, limit))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, kind)((F.col(text) if isinstance(text, str) else text).cast("string"))
 
@@ -113,7 +114,7 @@ class WordCache:
 
     _LONGEST_WORD = 64
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[Any]], capacity: int = 600_000):
+    def __init__(self, compute: Callable[[list[str]], Sequence[Any]], capacity: int = 300_000):
         self._compute, self._capacity = compute, capacity
         self._known: dict[str, Any] = {}
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coachline.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, reduce_rows, row_sums, run_starts
+from coachline.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, reduce_rows, run_starts
 from coachline.llm.learning import balanced_sample, collect_texts, lottery, sigmoid
 from coachline.llm.string_kernel import KernelMachine, fit_machine
 from coachline.llm.texts import WordCache, Words, as_chunk, per_text, per_worker
@@ -61,7 +61,8 @@ class Terms:
         self._words = Words(pc.utf8_lower(texts))
         spellings, codes = self._words.distinct()
         mixed = pc.invert(pc.utf8_is_alpha(spellings))
-        letters = pc.replace_with_mask(spellings, mixed, pc.replace_substring_regex(spellings.filter(mixed), r"\PL+", ""))
+        stripped = pc.replace_substring_regex(spellings.filter(mixed), r"\PL+", "")
+        letters = pc.replace_with_mask(spellings, mixed, stripped)
         lengths = pc.utf8_length(letters).to_numpy()[codes]
         self._kept = np.flatnonzero(lengths)
         codes, text = codes[self._kept], owners(self._words.counts)[self._kept]
@@ -98,7 +99,11 @@ def evidence(terms: Terms, margins: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, sample_size: int = 4000, sample_bytes: int = 8 * 2**20, landmarks: int = 640
+    documents: DataFrame,
+    labels: DataFrame,
+    sample_size: int = 4000,
+    sample_bytes: int = 8 * 2**20,
+    landmarks: int = 640,
 ) -> ToxicityModel:
     """Learn ``toxic`` (1 or 0) of ``labels`` from the ``text`` of ``documents``, matched by ``doc_id``.
 
@@ -106,8 +111,9 @@ def fit_toxicity_model(
     Rows with a null id, label or text are ignored, and an id with both labels is toxic. Unless both classes are
     there to learn from, the model finds nothing toxic.
     """
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy(F.col("doc_id").alias("key"))
-    sample, sizes = balanced_sample(known.agg(F.max(F.col("toxic").cast("int")).alias("label")), sample_size, lottery("key"))
+    label = F.col("toxic").cast("int")
+    known = labels.where(label.isin(0, 1)).groupBy(F.col("doc_id").alias("key")).agg(F.max(label).alias("label"))
+    sample, sizes = balanced_sample(known, sample_size, lottery("key"))
     examples = collect_texts(sample, documents.selectExpr("doc_id AS key", "string(text) AS text"), sample_bytes)
     odds = (sizes.get("1", 0) + 1) / (sizes.get("0", 0) + 1)
     return train(as_chunk(examples["text"]), examples["label"].to_numpy() == 1, odds, landmarks)
@@ -133,25 +139,35 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float, landmarks: int) -> To
     terms, toxic = Terms(texts.filter(varied)), toxic[varied]
     if not (terms.counts[toxic].any() and terms.counts[~toxic].any()):
         return ToxicityModel(KernelMachine([], np.zeros(0), -1.0), np.array([-10.0, 0.0, 0.0, 0.0]))
-    words, text = terms.vocabulary, owners(terms.counts)
-    usable = np.fromiter((0 < len(word) <= _LONGEST_WORD for word in words), bool, len(words))
-    # A word weighs as many labelled sentences as hold it, but a few texts that harp on it cannot outvote the rest.
-    positive, negative = (
-        _SVM_COST * usable * np.minimum(_groups_with(terms, terms.sentences(), where), 2 * _groups_with(terms, text, where))
-        for where in (_witnesses(terms, toxic), ~toxic[text])
-    )
-    # Only clean words that resemble a witness can become support vectors, so the solver sees those and common ones.
+    positive = _sentence_weights(terms, _witnesses(terms, toxic))
+    negative = _sentence_weights(terms, np.repeat(~toxic, terms.counts))
+    machine = _fit_words(terms.vocabulary, _SVM_COST * positive, _SVM_COST * negative, landmarks)
+    return ToxicityModel(machine, _calibration(evidence(terms, _margins(machine, terms.vocabulary)), toxic, odds))
+
+
+def _sentence_weights(terms: Terms, where: np.ndarray) -> np.ndarray:
+    """In how many sentences each word stands at a marked place. A text that harps on a word counts as two at most."""
+    usable = np.fromiter((0 < len(word) <= _LONGEST_WORD for word in terms.vocabulary), bool)
+    sentences, texts = (_groups_with(terms, group, where) for group in (terms.sentences(), owners(terms.counts)))
+    return usable * np.minimum(sentences, 2 * texts)
+
+
+def _fit_words(words: np.ndarray, positive: np.ndarray, negative: np.ndarray, landmarks: int) -> KernelMachine:
+    """Fit twice. The landmarks are witnesses and their rivals, which the first fit helps to choose better.
+
+    Only clean words that resemble a witness can become support vectors, so the solver sees those and common ones.
+    """
     witnesses = _top(positive, _SHORTLIST // 4)
     resemblance = _margins(KernelMachine(words[witnesses], np.sqrt(positive[witnesses]), 0.0), words) * (negative > 0)
     rivals = _top(resemblance * (1 + 0.1 * np.log1p(negative)), _SHORTLIST)
     shortlist = pd.unique(np.concatenate([witnesses, rivals, _top(negative, _SHORTLIST // 10)]))
     disguised, weights = _with_insertions(words[witnesses], (positive - 2 * negative)[witnesses].clip(0))
-    examples = [*words[shortlist], *disguised], np.append(positive[shortlist], weights), np.append(negative[shortlist], 0 * weights)
+    in_favour, against = np.append(positive[shortlist], weights), np.pad(negative[shortlist], (0, len(weights)))
     for _ in range(2):
         chosen = pd.unique(np.concatenate([witnesses[: landmarks // 2], rivals, shortlist]))[:landmarks]
-        machine = fit_machine(*examples, words[chosen])
-        rivals = shortlist[_top((machine.margins(words[shortlist]) + 3) * (negative[shortlist] > 0), landmarks)]
-    return ToxicityModel(machine, _calibration(evidence(terms, _margins(machine, words)), toxic, odds))
+        machine = fit_machine([*words[shortlist], *disguised], in_favour, against, words[chosen])
+        rivals = shortlist[_top(np.exp(machine.margins(words[shortlist])) * (negative[shortlist] > 0), landmarks)]
+    return machine
 
 
 def _with_insertions(words: np.ndarray, weights: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -178,7 +194,9 @@ def _one_per_family(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     words = Words(texts)
     hashes = words.hashes()
     before = np.where(ranges(0, words.counts) > 0, np.roll(hashes, 1), 0)
-    return ~pd.Series(reduce_rows(np.minimum, mix(before * GOLDEN + hashes), words.counts) + toxic).duplicated().to_numpy()
+    return ~pd.Series(
+        reduce_rows(np.minimum, mix(before * GOLDEN + hashes), words.counts) + toxic
+    ).duplicated().to_numpy()
 
 
 def _witnesses(terms: Terms, toxic: np.ndarray) -> np.ndarray:
