@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop rows, or repeat them up to three times, so that the sources' words follow their weights. Wordless rows go."""
+    """Take each row up to three times, so that the sources' words follow their weights. Wordless rows go."""
     return Mix(docs, cyclic_weights(SOURCE_WEIGHTS)).documents()
 
 
