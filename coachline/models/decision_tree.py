@@ -226,7 +226,7 @@ def _bin_edges(
         values = np.sort(sample[name].to_numpy())
         if len(np.unique(values)) > bins:
             values = values[np.arange(bins) * len(values) // bins]
-        edges[name] = [-math.inf, *np.unique(values).tolist(), math.inf]
+        edges[name] = [-math.inf, *(np.unique(values).tolist() or [0.0]), math.inf]
     return edges
 
 
