@@ -32,6 +32,7 @@ _SPAN = max(WIDTHS)
 # Windows overlap so that the widest filter meets every stretch of the text.
 _STEP = WINDOW - _SPAN + 1
 _SPACE = 0x20
+_LETTER = r"\pL"
 _BATCH = 64
 _EXCERPTS_PER_TEXT = 4
 
@@ -56,11 +57,16 @@ class ByteNetwork:
         """The learned arrays, in the order of `gradients`."""
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]
 
+    def quantise(self) -> None:
+        """Keep 7 binary places of each weight. Sums are then exact, so a window scores the same in any batch."""
+        for values in self.parameters:
+            values[:] = np.rint(values * 128) / 128
+
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Each window's class probabilities. Batches are small enough to stay in the processor's cache."""
-        pooled = np.empty((len(windows), len(self.filter_bias)), self.filters.dtype)
+        pooled = np.empty((len(windows), len(self.filter_bias)))
         for start in range(0, len(windows), _BATCH):
-            self._convolve(windows[start : start + _BATCH])[1].max(axis=0, out=pooled[start : start + _BATCH])
+            pooled[start : start + _BATCH] = self._convolve(windows[start : start + _BATCH])[1].max(axis=0)
         return softmax(np.maximum(pooled + self.filter_bias, 0) @ self.output + self.output_bias)
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
@@ -99,7 +105,7 @@ class LanguageModel:
         if self.languages:
             windows, counts = windows_of(texts)
             letters = (((windows >= ord("a")) & (windows <= ord("z"))) | (windows > 0x7F)).sum(axis=1)
-            known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             votes = row_sums(self.network.probabilities(windows) * letters[:, None], counts)[known]
             names[known] = np.array(self.languages, object)[votes.argmax(axis=1)]
             scores[known] = votes.max(axis=1) / votes.sum(axis=1)
@@ -119,12 +125,13 @@ def fit_language_model(
     and from four windows anywhere in each. The languages' shares of the whole table become its prior.
     With nothing to learn from, the model knows no language and calls every text `UNDETERMINED`.
     """
-    rows = documents.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string").alias("label"))
-    sample, sizes = balanced_sample(rows, sample_size, lottery("doc_id"))
     room = F.greatest(F.char_length("text") - _STEP, F.lit(0)) + 1
-    starts = [(lottery("draw", F.lit(number)) * room).cast("int") + 1 for number in range(_EXCERPTS_PER_TEXT)]
-    excerpt = F.explode(F.array_distinct(F.array(*(F.substring("text", start, _STEP) for start in starts))))
-    excerpts = sample.select("label", excerpt.alias("text")).where(F.col("text").rlike(r"\p{L}")).toArrow()
+    starts = [(lottery("doc_id", F.lit(number)) * room).cast("int") + 1 for number in range(_EXCERPTS_PER_TEXT)]
+    stretches = F.array(*(F.substring("text", start, _STEP) for start in starts)).alias("stretches")
+    rows = documents.select("doc_id", stretches, F.col("lang").cast("string").alias("label"))
+    sample, sizes = balanced_sample(rows, sample_size, lottery("doc_id"))
+    excerpts = sample.select("label", F.explode("stretches").alias("text")).toArrow()
+    excerpts = excerpts.filter(pc.match_substring_regex(excerpts["text"], _LETTER))
     excerpts = excerpts.group_by(["label", "text"]).aggregate([])
     excerpts = excerpts.sort_by([("label", "ascending"), ("text", "ascending")])
     languages, classes = np.unique(excerpts["label"].to_numpy(), return_inverse=True)
@@ -134,6 +141,7 @@ def fit_language_model(
         windows, counts = windows_of(as_chunk(excerpts["text"]))
         _train(network, windows[np.cumsum(counts) - counts], classes, steps, random)
         network.output_bias += np.log([sizes[language] for language in languages] / np.bincount(classes))
+        network.quantise()
     return LanguageModel(list(languages), network)
 
 

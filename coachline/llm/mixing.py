@@ -61,10 +61,10 @@ class Mix:
         size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
         # Wrapped in a struct, the null source joins like any other.
         queue = F.struct(F.col("source").cast("string").alias("source"))
-        sizes = materialize(documents.select(self._key.alias("key"), queue.alias("queue"), size.alias("size")))
-        shuffled = ["queue", F.xxhash64("key", F.lit(seed)), "key"]
-        queued = running_total(sizes, shuffled, F.col("size"), "delivered")
-        queued = materialize(queued.withColumn("row", F.monotonically_increasing_id()))
+        row = F.monotonically_increasing_id().alias("row")
+        sizes = materialize(documents.select(row, self._key.alias("key"), queue.alias("queue"), size.alias("size")))
+        shuffled = ["queue", F.xxhash64("key", F.lit(seed)), "key", "row"]
+        queued = materialize(running_total(sizes, shuffled, F.col("size"), "delivered"))
         sources, budget = _with_targets(materialize(weighting(_sources(queued))), budget_share, epochs)
         turns = LookupTable(sources, ["queue"]).join(queued, row_id=["row"]).select(
             *("row", "key", "source", "size", "source_size", "target", "weight"),

@@ -51,6 +51,10 @@ class TestLanguage:
         (found,) = model.predict(chunk([text])).to_pylist()
         assert found == {"lang_pred": "back", "score": pytest.approx(0.76, abs=0.04)}
 
+    def test_a_text_scores_exactly_the_same_in_any_company(self, model):
+        texts = [prose(n, 1 + n) for n in range(100)]
+        assert model.predict(chunk(texts)).to_pylist() == [model.predict(chunk([text]))[0].as_py() for text in texts]
+
     def test_only_texts_without_letters_are_undetermined(self, spark, model):
         found = language.identify_languages(frame(spark, "documents", ODD_DOCUMENTS, clashing=True), model).collect()
         assert [(row.doc_id, row.score) for row in found if row.lang_pred == "und"] == [(1, 0), (2, 0), (3, 0), (4, 0)]

@@ -13,7 +13,7 @@ from tests.support import read_rows
 def run(spark, data_dir, folder):
     """The rows that each stage wrote."""
     corpus_pipeline.run(spark, data_dir, str(folder))
-    return [read_rows(folder / "corpus", name) for name, _ in corpus_pipeline.STAGES]
+    return [read_rows(folder, name) for name, _ in corpus_pipeline.STAGES]
 
 
 def ids(rows):
