@@ -11,14 +11,13 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coachline.execution import output_folder, spread
+from coachline.execution import scratch_folder, spread
 from coachline.llm.jobs import SOURCE_WEIGHTS, packing_plan, read
 from coachline.llm.language import fit_language_model, keep_languages
 from coachline.llm.mixing import Mix, cyclic_weights
 from coachline.llm.near_duplicates import NearDuplicates
 from coachline.llm.toxicity import drop_toxic, fit_toxicity_model
 from coachline.session import build_session
-from coachline.sources.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,16 +55,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, keeping each result as a Parquet table that the next one reads."""
-    folder, docs = output_folder(spark, out_dir, "corpus"), read(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents, keeping each result as a Parquet table that the next one reads.
+
+    The tables go to ``out_dir``, where none is overwritten, or else to a new folder inside ``spark.checkpoint.dir``.
+    """
+    folder, docs = out_dir or scratch_folder(spark), read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        docs = read(spark, folder, name)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("out_dir", help="folder for the result of each stage")
+    parser.add_argument("out_dir", help="new folder for the result of each stage")
     arguments = parser.parse_args()
     run(build_session(), arguments.data_dir, arguments.out_dir).show()
