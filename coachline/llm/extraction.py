@@ -29,8 +29,8 @@ def fit_block_labeller(
     pages: DataFrame,
     sample_size: int = 200,
     sample_bytes: int = 4 * 2**20,
-    layouts: int = 2000,
-    steps: int = 300,
+    layouts: int = 3000,
+    steps: int = 600,
     seed: int = 0,
 ) -> SequenceLabeller:
     """Train on a sample of ``pages`` (``page_id``, ``html``), and on ``layouts`` pages composed from its paragraphs.

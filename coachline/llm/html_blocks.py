@@ -148,7 +148,7 @@ def block_features(pages: Sequence[list[Block]]) -> np.ndarray:
 
 def _measures(blocks: list[Block]) -> list[tuple[float, ...]]:
     """Each block's size, links and step in the tree, and how much of the page's text its surroundings hold."""
-    containers = [block.element.parent or block.element for block in blocks]
+    containers = _containers(blocks)
     tree: dict[Element, None] = {}
     for block in blocks:
         element = block.element
@@ -186,6 +186,13 @@ def _measures(blocks: list[Block]) -> list[tuple[float, ...]]:
     ]
 
 
+def _containers(blocks: list[Block]) -> list[Element]:
+    """What holds each block and its neighbours: the parent of a paragraph, or an element with loose lines of text."""
+    uses = Counter(element for block in blocks for element in (block.element, block.element.parent))
+    elements = (block.element for block in blocks)
+    return [own if uses[own] > 1 and own.tag != "p" else own.parent or own for own in elements]
+
+
 def _hints(attributes: str) -> int:
     hints = BIT["hidden"] if _HIDDEN.search(attributes) else 0
     for word in _NAME_WORD.findall(" ".join(_NAMES.findall(attributes))):

@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 import random
 from collections.abc import Sequence
+from itertools import batched
 
 from coachline.llm.html_blocks import BIT, MEANINGFUL, NAME_HINTS, Block, parse_blocks
 
@@ -64,6 +65,8 @@ class Composer:
         if self._chance(0.92):
             top = self._some(0.7, "masthead", "menu") + self._some(0.25, "notice", "advert", "signup")
             core = top + core + self._some(0.8, "colophon") + self._some(0.1, "notice", "hidden", "menu")
+        if self._chance(0.1):
+            core = self._table_layout()
         if self._chance(0.05):
             core = self._pick(self._passage(), _MARK + self._text(), self._article())
         blocks = parse_blocks(self._pick("<html><body>", "<html><body>", "") + self._wrapped(core))
@@ -72,14 +75,30 @@ class Composer:
             block.text = block.text.removeprefix(_MARK)
         return blocks, labels
 
+    def _table_layout(self) -> str:
+        def cell(*kinds: str) -> str:
+            return self._pick("", f"<td>{self._words(15)}", *(f"<td>{self._fittings(kind)}" for kind in kinds))
+
+        middle = f"{cell('menu', 'menu', 'side')}<td>{self._article()}{cell('side', 'advert')}"
+        table = f"<table><tr>{cell('masthead', 'menu')}<tr>{middle}<tr>{cell('colophon')}</table>"
+        return table + self._some(0.3, "colophon")
+
     def _article(self) -> str:
+        if self._chance(0.08):
+            lines = [self._words(10), *(self._text() for _ in range(self._pick(1, 3, 8)))]
+            return "<br>".join(_MARK + line for line in lines)
         title = self._element(self._pick("h1", "h1", "h1", "h2"), _MARK + self._words(10))
-        title = self._pick(title, title, title, "", f"<header>{title}</header>" if self._tagged == 1 else title)
+        if self._chance(0.25) and 1 in (self._tagged, self._named):
+            title = self._part("masthead", "header", title, also="content")
+        title = title if self._chance(0.85) else ""
         passages = [self._passage() for _ in range(self._pick(1, 1, 2, 3, 4, 6, 9, 14, 30))]
         if self._chance(0.3):
             inset = self._furniture(self._pick("advert", "advert", "side", "signup", "notice", "hidden"), telling=True)
             passages.insert(self._random.randint(0, len(passages)), inset)
         body = "".join(passages)
+        if self._chance(0.12):
+            tag = self._pick("div", "section")
+            body = "".join(self._element(tag, "".join(some)) for some in batched(passages, self._pick(1, 2, 3)))
         body = self._part("content", "div", body) if self._chance(0.25) else body
         tail = self._furniture(self._pick("comments", "comments", "colophon", "menu"), telling=True)
         return title + body + (tail if self._chance(0.2) else "")
@@ -102,8 +121,12 @@ class Composer:
         )
 
     def _furniture(self, kind: str, telling: bool = False) -> str:
-        tag, phrases = _KINDS[kind]
-        phrase = self._pick(self._pick(*phrases.split("|")), self._words(4))
+        telling = telling or (kind == "comments" and self._tagged > 0 and self._chance(0.7))
+        return self._part(kind, _KINDS[kind][0], self._fittings(kind), telling, "" if kind == "masthead" else "content")
+
+    def _fittings(self, kind: str) -> str:
+        """What a piece of furniture holds."""
+        phrase = self._pick(self._pick(*_KINDS[kind][1].split("|")), self._words(4))
         heading = self._pick("", self._element(self._pick("h2", "h3", "h4", "div"), phrase))
         links = [self._link() for _ in range(self._pick(2, 3, 4, 6))]
         listed = self._pick(f"<ul><li>{'<li>'.join(links)}</ul>", " | ".join(links), f"<p>{'<p>'.join(links)}</p>")
@@ -123,23 +146,31 @@ class Composer:
             said = (f"{author}<p>{self._pick(self._words(40), self._text())}</p>" for _ in links)
             inner = heading + "".join(self._part(kind, entry, remark) if author else remark for remark in said)
         elif kind == "side":
-            inner = heading + self._pick(listed, listed + line, line, f"<p>{self._text()}</p>")
+            entry = "article" if self._tagged == 1 else "div"
+            teasers = "".join(self._element(entry, f"<h3>{link}</h3><p>{self._words(30)}</p>") for link in links)
+            inner = heading + self._pick(listed, listed + line, line, f"<p>{self._text()}</p>", teasers)
         else:
             inner = self._pick(line, line, line + listed, f"{line}<button>{phrase}</button>", self._text())
-        return self._part(kind, tag, inner, telling or (kind == "comments" and self._tagged > 0))
+        return inner
 
-    def _part(self, kind: str, tag: str, inner: str, telling: bool = False) -> str:
+    def _part(self, kind: str, tag: str, inner: str, telling: bool = False, also: str = "") -> str:
+        """A part of the page. A ``telling`` one shows its kind by tag or class. A class may say ``also`` too."""
         tag = tag if self._chance(self._tagged) else "div"
         named = self._chance(self._named) or (telling and not BIT[tag] & MEANINGFUL)
         named = named and (tag in ("div", "section") or self._chance(0.3))
-        name = f" class={NAME_HINTS[kind].split()[0]}" if named else ""
+        name = f" class={NAME_HINTS[kind].split()[0]}-{self._pick('', also)}" if named else ""
         if kind != "content" and self._chance(0.15):
             inner = f"<div{self._pick('', ' class=content')}>{inner}</div>"
         return f"<{tag}{name}>{inner}</{tag}>"
 
     def _wrapped(self, inner: str) -> str:
+        """Sometimes put a wrapper around much of the page, which may be named after what else it holds."""
         if self._chance(0.65):
             return inner
+        if self._chance(0.15):
+            return self._pick(
+                f"<form>{inner}</form>", f"<div class=has-{self._pick('side', 'ads', 'nav')}>{inner}</div>"
+            )
         return self._pick(f"<div>{inner}</div>", self._part("content", "div", inner), f"<table><tr><td>{inner}</table>")
 
     def _some(self, chance: float, *kinds: str) -> str:

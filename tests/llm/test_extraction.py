@@ -24,7 +24,9 @@ LAYOUTS = {
     f"<div class=user_comments>{REMARK * 9}</div><div class=sidebar>{REMARK}</div><div id=footer>(c) Site</div>",
     "unnamed": f"<div class=x1>{LINKS}</div><div class=x2>{ARTICLE}</div><div class=x3><h3>More</h3>{LINKS}</div>"
     "<div class=x4>All rights reserved.</div>",
-    "table": f"<table><tr><td>{LINKS}</td><td>{ARTICLE}</td></tr></table><div>Copyright</div>",
+    "table": f"<table><tr><td>Our site<tr><td>{LINKS}</td><td>{ARTICLE}</td></tr><tr><td>Copyright</table>",
+    "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(LINES)}</div><div>All rights reserved.</div>",
+    "all in a form": f"<form><div id=nav>{LINKS}</div><div id=content>{ARTICLE}</div><div id=footer>Us</div></form>",
     "no wrapper": f"<nav>{LINKS}</nav>{ARTICLE}<footer>About us</footer>",
 }
 
