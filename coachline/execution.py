@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -62,9 +62,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_with_total(df: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize` ``df`` and, in the same pass, add up ``amount`` over its rows; by default, count them."""
-    seen = Observation()
-    kept = materialize(df.observe(seen, F.sum(F.lit(1) if amount is None else amount).alias("total")))
-    return kept, seen.get["total"] or 0
+    observed = df.observe("total", F.sum(F.lit(1) if amount is None else amount))
+    kept = materialize(observed)
+    # An Observation would wait for a listener event, which Spark drops when a large job floods its event queue.
+    return kept, observed._jdf.queryExecution().observedMetrics().apply("total").get(0) or 0
 
 
 @contextmanager

@@ -29,6 +29,14 @@ def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+@pytest.mark.parametrize(("rows", "total"), [(0, 0), (100, 4950)])
+def test_a_total_is_taken_once_while_checkpointing(spark, rows, total):
+    sorted_groups = spark.range(100).where(f"id < {rows}").groupBy("id").count().orderBy("count", "id")
+    kept, found = execution.materialize_with_total(sorted_groups, sorted_groups["id"])
+    assert (kept.count(), found) == (rows, total)
+    assert execution.materialize_with_total(sorted_groups.limit(0))[1] == 0
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
