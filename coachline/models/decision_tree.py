@@ -29,6 +29,7 @@ from coachline.sources.inline import small_table
 NODE_SCHEMA = "node int, prediction string, probability double, feature string, threshold double, category string"
 
 _ROOT = 1
+_BIN = "_bin"
 # Up to this many feature values in all, one task can rate their counts, which saves the shuffles in between.
 _VALUES_FOR_ONE_TASK = 2_000_000
 
@@ -61,6 +62,10 @@ class Split(NamedTuple):
     threshold: float | None
     category: str | None
 
+    def test(self, value: Column) -> Column:
+        """Whether a value of the feature passes."""
+        return value.eqNullSafe(self.category) if self.threshold is None else value >= self.threshold
+
     def describe(self, passed: bool) -> str:
         """The condition that the rows on one side meet."""
         if self.threshold is not None:
@@ -78,13 +83,9 @@ class DecisionTree:
 
     def leaf(self) -> Column:
         """The number of a row's leaf. Null and non-finite numbers count as 0; unknown categories fail all tests."""
-        numeric = {split.feature for split in self.splits.values() if split.threshold is not None}
-        numbers = {name: clean_numeric(name) for name in numeric}
-        tests = {
-            node: F.col(name).eqNullSafe(category) if threshold is None else numbers[name] >= threshold
-            for node, (name, threshold, category) in self.splits.items()
-        }
-        return _route(_ROOT, tests)
+        features = {split.feature: split.threshold is None for split in self.splits.values()}
+        values = {name: F.col(name) if is_text else clean_numeric(name) for name, is_text in features.items()}
+        return _route(_ROOT, {node: split.test(values[split.feature]) for node, split in self.splits.items()})
 
     def probability(self, leaf: Column) -> Column:
         """The share of the positive class among the leaf's training rows; 0 if there were none."""
@@ -135,16 +136,14 @@ def fit_tree(
     narrow = training.select(id_column, F.col(label).alias("_class"), *numbers, *categorical)
     rows, size = materialize_with_total(spread(narrow))
     edges = _bin_edges(rows, id_column, numeric, settings.edge_sample / max(size, 1), settings.bins)
-    search, rows = _SplitSearch(numeric, categorical, settings.min_leaf, size), _binned(rows, edges)
+    search, binned = _SplitSearch(numeric, categorical, settings.min_leaf, size), _binned(rows, edges)
     splits, tests, frontier = {}, {}, [_ROOT] if size >= 2 * settings.min_leaf else []
     while frontier := [node for node in frontier if node < 2**settings.max_depth]:
-        found, frontier = search.best_splits(rows.withColumn("node", _route(_ROOT, tests)), frontier), []
+        found, frontier = search.best_splits(binned.withColumn("node", _route(_ROOT, tests)), frontier), []
         for node, best in found:
             name = search.features[best.feature]
-            if name in edges:
-                splits[node], tests[node] = Split(name, edges[name][best.bin], None), F.col(name) >= best.bin
-            else:
-                splits[node], tests[node] = Split(name, None, best.category), F.col(name).eqNullSafe(best.category)
+            splits[node] = Split(name, edges[name][best.bin] if name in edges else None, best.category)
+            tests[node] = splits[node].test(F.col(name))
             frontier += compress((2 * node, 2 * node + 1), (best.failed_open, best.passed_open))
     return DecisionTree(splits, _leaves(rows.withColumn("node", _route(_ROOT, tests)), positive))
 
@@ -158,7 +157,8 @@ class _SplitSearch:
 
     def __init__(self, numeric: Sequence[str], categorical: Sequence[str], min_leaf: int, rows: int):
         self.features = [*numeric, *categorical]
-        values = [f"{quoted(name)}, NULL" for name in numeric] + [f"NULL, {quoted(name)}" for name in categorical]
+        values = [f"int({quoted(name + _BIN)}), NULL" for name in numeric]
+        values += [f"NULL, {quoted(name)}" for name in categorical]
         listed = ", ".join(f"{i}, {value}" for i, value in enumerate(values))
         self._per_feature = f"stack({len(values)}, {listed}) AS (feature, bin, category)"
         self._min_leaf, self._is_small = min_leaf, rows * len(values) <= _VALUES_FOR_ONE_TASK
@@ -173,14 +173,8 @@ class _SplitSearch:
             .groupBy("node", "feature", "bin", "category", "_class")
             .agg(row_count().cast(self._count_type).alias("n"))
         )
-        # A category is a partition of its own, so only a numeric feature's few bins accumulate.
-        at_or_above = "OVER (PARTITION BY node, feature, category{} ORDER BY bin DESC)"
-        sums = {"passed": "n", "passed_squares": "n * (2 * running - n)", "crossed": "n * class_rows"}
         tests = (
-            self._with_totals(counts)
-            .selectExpr("*", f"sum(n) {at_or_above.format(', _class')} AS running")
-            .groupBy("node", "feature", "category", "bin", "rows", "squares")
-            .agg(*(F.expr(f"sum(sum({term})) {at_or_above.format('')} AS {name}") for name, term in sums.items()))
+            self._sums(counts)
             .selectExpr("*", "rows - passed AS failed", "squares - 2 * crossed + passed_squares AS failed_squares")
             .where(f"least(passed, failed) >= {self._min_leaf}")
         )
@@ -193,19 +187,42 @@ class _SplitSearch:
         best = f"max(struct({merit}, -feature, bin, category, feature, {', '.join(is_open)}))"
         return sorted(tests.groupBy("node").agg(F.expr(best)).collect())
 
-    def _with_totals(self, counts: DataFrame) -> DataFrame:
-        """Add the ``class_rows`` of a count's node and class, and their sum ``rows`` and sum of ``squares``."""
+    def _sums(self, counts: DataFrame) -> DataFrame:
+        """Per test, sums over the classes, whose counts are t in the node and p among the rows that pass.
+
+        ``rows`` sums t, ``squares`` t * t, ``passed`` p, ``passed_squares`` p * p, and ``crossed`` t * p.
+        """
+        # On a large table each category is a window of its own, so the totals must be joined on instead.
+        scope = "node, feature" if self._is_small else "node, feature, category"
+        of_class, of_feature = (f"PARTITION BY {scope}{more} ORDER BY bin DESC" for more in (", _class", ""))
+        so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+        def passing(name: str, window: str) -> Column:
+            """A category passes alone, and a bin together with all above it."""
+            return F.expr(f"IF(bin IS NULL, {name}, sum({name}) OVER ({window} {so_far}))")
+
+        if self._is_small:
+            class_rows = {"class_rows": F.expr(f"sum(n) OVER ({of_class} {whole})")}
+            counts = counts.coalesce(1).withColumns({"p": passing("n", of_class), **class_rows})
+        else:
+            # Wrapped in a struct, the null class joins like any other.
+            counts = materialize(counts.withColumn("key", F.struct("_class")))
+            sizes = counts.where("feature = 0").groupBy("node", "key").agg(F.sum("n").alias("class_rows"))
+            classes = LookupTable(sizes, ["node", "key"])
+            counts = classes.join(counts).withColumn("p", passing("n", of_class))
+        steps = {"passed": "n", "passed_squares": "n * (2 * p - n)", "crossed": "n * class_rows"}
+        tests = counts.groupBy("node", "feature", "category", "bin").agg(
+            *(F.expr(f"sum({term}) AS {name}_step") for name, term in steps.items())
+        )
+        sums = {name: passing(f"{name}_step", of_feature) for name in steps}
         if self._is_small:
-            class_rows = "sum(n) OVER (PARTITION BY node, feature, _class) AS class_rows"
-            in_node = "OVER (PARTITION BY node, feature)"
-            totals = f"sum(n) {in_node} AS rows", f"sum(n * class_rows) {in_node} AS squares"
-            return counts.coalesce(1).selectExpr("*", class_rows).selectExpr("*", *totals)
-        # Wrapped in a struct, the null class joins like any other. There are at most 2 ** max_depth nodes.
-        counts, size = materialize(counts.withColumn("key", F.struct("_class"))), F.col("class_rows")
-        class_sizes = counts.where("feature = 0").groupBy("node", "key").agg(F.sum("n").alias("class_rows"))
-        classes = LookupTable(class_sizes, ["node", "key"])
+            rows, squares = (F.expr(f"sum({name}_step) OVER ({of_feature} {whole})") for name in ("passed", "crossed"))
+            return tests.withColumns({**sums, "rows": rows, "squares": squares})
+        size = F.col("class_rows")
         nodes = classes.table.groupBy("node").agg(F.sum(size).alias("rows"), F.sum(size * size).alias("squares"))
-        return classes.join(counts).join(F.broadcast(nodes), "node")
+        # There are fewer than 2 ** max_depth nodes.
+        return tests.withColumns(sums).join(F.broadcast(nodes), "node")
 
 
 def _leaves(routed: DataFrame, positive: str | None) -> dict[int, Leaf]:
@@ -231,11 +248,9 @@ def _bin_edges(
 
 
 def _binned(rows: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
-    """Replace each number with that of its bin, which includes its lower edge."""
-    bins = {name: f"{name}_bin" for name in edges}
-    bucketizer = Bucketizer(splitsArray=list(edges.values()), inputCols=list(bins), outputCols=list(bins.values()))
-    numbers = {name: F.expr(f"int({quoted(output)})") for name, output in bins.items()}
-    return bucketizer.transform(rows).withColumns(numbers).select(rows.columns)
+    """Add the number of each value's bin, which includes its lower edge."""
+    outputs = [name + _BIN for name in edges]
+    return Bucketizer(splitsArray=list(edges.values()), inputCols=list(edges), outputCols=outputs).transform(rows)
 
 
 def _route(node: int, tests: Mapping[int, Column]) -> Column:

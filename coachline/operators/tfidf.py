@@ -61,15 +61,16 @@ def vectorize(df: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
     A text without vocabulary terms gets the zero vector, which has no entries.
     """
     steps = {
-        "_found": "array_intersect(_vocabulary, _terms)",
-        "_indices": "transform(_found, term -> int(array_position(_vocabulary, term)) - 1)",
-        "term_counts": "transform(_found, term -> size(_terms) - size(array_remove(_terms, term)))",
+        "_uses": "transform(_known, term -> int(array_position(_vocabulary, term)) - 1)",
+        "_indices": "sort_array(array_distinct(_uses))",
+        "term_counts": "transform(_indices, i -> size(_uses) - size(array_remove(_uses, i)))",
         "_weights": "zip_with(_indices, term_counts, (i, uses) -> uses * _idf[i])",
         "_lengths": "array_repeat(sqrt(aggregate(_weights, 0D, (so_far, x) -> so_far + x * x)), size(_weights))",
         "vector": "struct(_indices AS indices, zip_with(_weights, _lengths, (x, length) -> x / length) AS values)",
     }
+    known = F.filter("_terms", lambda term: term.isin(vocabulary.terms))
     rows = _with_terms(df, text).withColumns(
-        {"_vocabulary": vocabulary.term_array(), "_idf": constant(vocabulary.idf, "array<double>")}
+        {"_known": known, "_vocabulary": vocabulary.term_array(), "_idf": constant(vocabulary.idf, "array<double>")}
     )
     for name, expression in steps.items():
         rows = rows.withColumn(name, F.expr(expression))

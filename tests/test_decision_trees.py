@@ -248,7 +248,7 @@ def test_partitioning_does_not_change_the_tree(planted, tree):
 
 @pytest.mark.parametrize("rows", [10**8, 10**12], ids=["bigint", "decimal"])
 def test_the_plan_for_large_tables_finds_the_same_tests(planted, rows):
-    routed = planted.selectExpr("int(id % 2) + 2 AS node", "y AS _class", "int(x - 1e12) AS x", "kind")
+    routed = planted.selectExpr("int(id % 2) + 2 AS node", "y AS _class", "x - 1e12 AS x_bin", "kind")
     small, large = (
         decision_tree._SplitSearch(["x"], ["kind"], 30, size).best_splits(routed, [2, 3]) for size in (6000, rows)
     )
