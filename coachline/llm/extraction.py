@@ -21,21 +21,21 @@ from coachline.llm.lstm import SequenceLabeller
 from coachline.llm.texts import per_text
 
 _PAGES_PER_STEP = 32
-# Longer sample pages still lend their paragraphs, but would make single training steps very slow.
-_MOST_TRAINING_BLOCKS = 150
 
 
 def fit_block_labeller(
     pages: DataFrame,
     sample_size: int = 200,
     sample_bytes: int = 4 * 2**20,
+    sample_blocks: int = 150,
     layouts: int = 3000,
     steps: int = 600,
     seed: int = 0,
 ) -> SequenceLabeller:
     """Train on a sample of ``pages`` (``page_id``, ``html``), and on ``layouts`` pages composed from its paragraphs.
 
-    The sample has at most ``sample_size`` pages and ``sample_bytes`` in all, and it may be empty.
+    The sample has at most ``sample_size`` pages and ``sample_bytes`` in all, and it may be empty. A page of more
+    than ``sample_blocks`` blocks would make training steps very slow, so it only lends its paragraphs.
     """
     keyed = pages.select(F.xxhash64("page_id", "html").alias("key"), F.col("html").cast("string").alias("text"))
     drawn, _ = balanced_sample(keyed.select("key", F.lit("page").alias("label")), sample_size, lottery("key"))
@@ -43,7 +43,7 @@ def fit_block_labeller(
     marked = [(blocks, labels) for blocks in sample if (labels := label_by_markup(blocks))]
     prose = [block.text for blocks in sample for block in blocks if 2 * block.linked < len(block.text) < 4000]
     composer = Composer(prose, seed)
-    examples = [example for example in marked if len(example[0]) <= _MOST_TRAINING_BLOCKS]
+    examples = [example for example in marked if len(example[0]) <= sample_blocks]
     return train([*examples, *(composer.example() for _ in range(layouts))], steps, seed)
 
 

@@ -34,7 +34,6 @@ _STEP = WINDOW - _SPAN + 1
 _SPACE = 0x20
 _LETTER = r"\pL"
 _BATCH = 64
-_EXCERPTS_PER_TEXT = 4
 
 
 class ByteNetwork:
@@ -117,16 +116,16 @@ class LanguageModel:
 
 
 def fit_language_model(
-    documents: DataFrame, sample_size: int = 12_000, steps: int = 1200, seed: int = 0
+    documents: DataFrame, sample_size: int = 12_000, windows_per_text: int = 4, steps: int = 1200, seed: int = 0
 ) -> LanguageModel:
     """Learn the non-null ``lang`` of ``documents`` from their ``text``.
 
     The network learns from at most ``sample_size`` documents, drawn evenly by language with a hash of ``doc_id``,
-    and from four windows anywhere in each. The languages' shares of the whole table become its prior.
+    and from ``windows_per_text`` windows anywhere in each. The languages' shares of the whole table are its prior.
     With nothing to learn from, the model knows no language and calls every text `UNDETERMINED`.
     """
     room = F.greatest(F.char_length("text") - _STEP, F.lit(0)) + 1
-    starts = [(lottery("doc_id", F.lit(number)) * room).cast("int") + 1 for number in range(_EXCERPTS_PER_TEXT)]
+    starts = [(lottery("doc_id", F.lit(number)) * room).cast("int") + 1 for number in range(windows_per_text)]
     stretches = F.array(*(F.substring("text", start, _STEP) for start in starts)).alias("stretches")
     rows = documents.select("doc_id", stretches, F.col("lang").cast("string").alias("label"))
     sample, sizes = balanced_sample(rows, sample_size, lottery("doc_id"))
