@@ -21,14 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize
+from coachline.execution import materialize, spread
 from coachline.functions.columns import constant
 from coachline.llm.arrays import bounds_of, owners, ranges, run_starts
 from coachline.llm.learning import lottery
+from coachline.operators.joins import LookupTable
+from coachline.sources.inline import small_table
 
 _MATCHES = "query_id long, vec_id long, score double, cell int"
 _ENTRIES_PER_CELL = 16
 _LLOYD_PASSES = 12
+_SHARDS_PER_PARTITION = 2
+_SMALLEST_SHARD = 128
 
 
 @dataclass(frozen=True)
@@ -93,20 +97,24 @@ class MultiIndex:
         """Each usable query's nearest entries, its own id aside: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         ``queries`` has the columns of the indexed table. The score is the cosine of the original vectors in double
-        precision, and ties go to the smaller id. Without queries or entries there are no rows. A task holds about
-        ``shard_size`` entries and ``block_size`` queries.
+        precision, and ties go to the smaller id. Without queries or entries there are no rows. A task holds up to
+        about ``shard_size`` entries and ``block_size`` queries, and a shard is sent once per block that visits it.
         """
+        spark, count = queries.sparkSession, self.neighbours
         if not self.depth:
-            return _nearest(queries.sparkSession.createDataFrame([], _MATCHES), self.neighbours).drop("cell")
+            return _nearest(small_table(spark, [], _MATCHES), count).drop("cell")
+        shards_wanted = _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shard_size = min(shard_size, max(int(self._sizes.sum()) // shards_wanted, _SMALLEST_SHARD))
         asked = materialize(_usable(queries).where(F.size("vector") == self._dimension))
-        blocks, count = max(math.ceil(asked.count() / block_size), 1), self.neighbours
-        probes = self._probes(asked, shard_size).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+        probes = materialize(self._probes(spread(asked), shard_size))
+        blocks = LookupTable(probes.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks")), ["shard"])
         bounds, cell = constant(bounds_of(self._sizes).tolist(), "array<bigint>"), F.col("cell")
         place = bounds[cell] + F.pmod(F.xxhash64("vec_id"), bounds[cell + 1] - bounds[cell])
-        entries = self._entries.withColumn("shard", F.floor(place / shard_size))
-        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        tiles = probes.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
-        matches = tiles.applyInArrow(lambda block, shard: _rerank(block, shard, count), _MATCHES)
+        entries = blocks.join(self._entries.withColumn("shard", F.floor(place / shard_size)), row_id=["vec_id"])
+        entries = entries.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+        probes = blocks.join(probes, row_id=["vec_id"]).withColumn("block", F.expr("pmod(xxhash64(vec_id), blocks)"))
+        probes, entries = (side.drop("blocks").groupBy("shard", "block") for side in (probes, entries))
+        matches = probes.cogroup(entries).applyInArrow(lambda block, shard: _rerank(block, shard, count), _MATCHES)
         return _nearest(matches, count).drop("cell")
 
     def _probes(self, queries: DataFrame, shard_size: int) -> DataFrame:
