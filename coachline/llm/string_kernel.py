@@ -71,20 +71,26 @@ def fit_machine(
     """
     spectrum, directions = np.linalg.eigh(kernel(landmarks, landmarks).astype(float))
     whitening = directions[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])
-    features = np.column_stack([kernel(words, landmarks) @ whitening, np.ones(len(words))])
+    features = np.pad(kernel(words, landmarks) @ whitening.astype(np.float32), ((0, 0), (0, 1)), constant_values=1)
+    blocks = np.array_split(np.arange(len(words)), -(-len(words) // _WORDS_PER_BATCH))
     penalty = np.append(np.ones(whitening.shape[1]), 1e-3)
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
+        margins = features @ weights.astype(np.float32)
         too_low, too_high = np.maximum(1 - margins, 0), np.maximum(1 + margins, 0)
         return penalty @ weights**2 + positive @ too_low**2 + negative @ too_high**2
 
     weights = np.zeros(len(penalty))
     for _ in range(_NEWTON_STEPS):
-        margins = features @ weights
+        margins = features @ weights.astype(np.float32)
         up, down = positive * (margins < 1), negative * (margins > -1)
-        support = features[up + down > 0] * np.sqrt(up + down)[up + down > 0, None]
-        target = np.linalg.solve(support.T @ support + np.diag(penalty), (up - down) @ features)
+        curvature, pull = np.diag(penalty), np.zeros(len(penalty))
+        for block in blocks:
+            rows = block[(up + down)[block] > 0]
+            support = features[rows].astype(float)
+            curvature += (support.T * (up + down)[rows]) @ support
+            pull += (up - down)[rows] @ support
+        target = np.linalg.solve(curvature, pull)
         better = min((weights + 0.5**halvings * (target - weights) for halvings in range(5)), key=loss)
         if loss(better) > 0.999 * loss(weights):
             break

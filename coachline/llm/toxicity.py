@@ -137,6 +137,7 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float, landmarks: int) -> To
     """Fit the machine and its calibration on a sample, for a corpus with the given ``odds`` of a toxic text."""
     varied = _one_per_family(texts, toxic)
     terms, toxic = Terms(texts.filter(varied)), toxic[varied]
+    pa.default_memory_pool().release_unused()
     if not (terms.counts[toxic].any() and terms.counts[~toxic].any()):
         return ToxicityModel(KernelMachine([], np.zeros(0), -1.0), np.array([-10.0, 0.0, 0.0, 0.0]))
     positive = _sentence_weights(terms, _witnesses(terms, toxic))
@@ -147,9 +148,12 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float, landmarks: int) -> To
 
 def _sentence_weights(terms: Terms, where: np.ndarray) -> np.ndarray:
     """In how many sentences each word stands at a marked place. A text that harps on a word counts as two at most."""
-    usable = np.fromiter((0 < len(word) <= _LONGEST_WORD for word in terms.vocabulary), bool)
     sentences, texts = (_groups_with(terms, group, where) for group in (terms.sentences(), owners(terms.counts)))
-    return usable * np.minimum(sentences, 2 * texts)
+    return _is_ordinary(terms.vocabulary) * np.minimum(sentences, 2 * texts)
+
+
+def _is_ordinary(words: np.ndarray) -> np.ndarray:
+    return np.fromiter((0 < len(word) <= _LONGEST_WORD for word in words), bool, len(words))
 
 
 def _fit_words(words: np.ndarray, positive: np.ndarray, negative: np.ndarray, landmarks: int) -> KernelMachine:
@@ -205,20 +209,14 @@ def _witnesses(terms: Terms, toxic: np.ndarray) -> np.ndarray:
     A word is as suspect as its most telling fragment: how much commoner that is in toxic texts than in clean ones.
     What chance gives is measured by accusing as many texts without regard to their labels.
     """
-    spaced = [f" {word} ".ljust(_FRAGMENT) for word in terms.vocabulary]
-    lengths = np.fromiter(map(len, spaced), np.int64, len(spaced))
-    characters, fragments_per_word = np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4"), lengths - _FRAGMENT + 1
-    starts, word = ranges(bounds_of(lengths)[:-1], fragments_per_word), owners(fragments_per_word)
-    hashes = np.zeros(len(starts), np.uint64)
-    for place in range(_FRAGMENT):
-        hashes = hashes * GOLDEN + characters[starts + place]
-    fragment, text, usable = pd.factorize(hashes)[0], owners(terms.counts), lengths <= _LONGEST_WORD + 2
+    fragment, fragments_per_word = _fragments(terms.vocabulary)
+    text, usable = owners(terms.counts), _is_ordinary(terms.vocabulary)
 
     def suspicion_if(accused: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inside, outside = (_groups_with(terms, text, where) * usable for where in (accused[text], ~accused[text]))
-        expected = np.bincount(fragment, outside[word]) * inside.sum() / max(outside.sum(), 1)
-        telling = np.bincount(fragment, inside[word]) / (expected + 1)
-        by_place = reduce_rows(np.maximum, telling[fragment], fragments_per_word)[terms.codes]
+        expected = np.bincount(fragment, outside.repeat(fragments_per_word)) * inside.sum() / max(outside.sum(), 1)
+        telling = np.bincount(fragment, inside.repeat(fragments_per_word)) / (expected + 1)
+        by_place = reduce_rows(np.maximum, telling.astype(np.float32)[fragment], fragments_per_word)[terms.codes]
         return by_place, reduce_rows(np.maximum, by_place, terms.counts)
 
     decoys = np.random.default_rng(0).permutation(toxic)
@@ -227,10 +225,23 @@ def _witnesses(terms: Terms, toxic: np.ndarray) -> np.ndarray:
     return toxic[text] & (suspicion >= np.maximum(floor, 0.5 * highest)[text])
 
 
+def _fragments(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As a ragged array, a number for each stretch of `_FRAGMENT` characters in each word between two spaces."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words)).clip(_FRAGMENT - 2) + 2
+    spaced = "".join(f" {word} ".ljust(_FRAGMENT) for word in words)
+    characters, counts = np.frombuffer(spaced.encode("utf-32-le"), "<u4"), lengths - _FRAGMENT + 1
+    starts = ranges(bounds_of(lengths)[:-1], counts)
+    hashes = np.zeros(len(starts), np.uint64)
+    for place in range(_FRAGMENT):
+        hashes *= GOLDEN
+        hashes += characters[place:][starts]
+    return pd.factorize(hashes, size_hint=len(words))[0], counts
+
+
 def _groups_with(terms: Terms, group: np.ndarray, where: np.ndarray) -> np.ndarray:
     """For each word of the vocabulary, in how many groups it stands at one of the marked places."""
-    pairs = pd.unique(group[where] * len(terms.vocabulary) + terms.codes[where])
-    return np.bincount(pairs % len(terms.vocabulary), minlength=len(terms.vocabulary))
+    pairs = np.sort(group[where] * len(terms.vocabulary) + terms.codes[where])
+    return np.bincount(pairs[run_starts(pairs)] % len(terms.vocabulary), minlength=len(terms.vocabulary))
 
 
 def _top(values: np.ndarray, count: int) -> np.ndarray:
