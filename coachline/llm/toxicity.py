@@ -24,13 +24,13 @@ from coachline.llm.string_kernel import KernelMachine, fit_machine
 from coachline.llm.texts import WordCache, Words, as_chunk, per_text, per_worker
 
 PASSAGE_WORDS = 200
+RIVAL_WORDS = 5000
 
 _LONGEST_WORD = 32
 _SPELLED_OUT_LETTERS = 3
 _FRAGMENT = 5
 _SVM_COST = 4.0
 _VIRTUAL_SHARE = 0.3
-_SHORTLIST = 5000
 _CHUNK_BYTES = 4 * 2**20
 _SENTENCE_ENDS = list(b".!?\n")
 
@@ -104,10 +104,12 @@ def fit_toxicity_model(
     sample_size: int = 4000,
     sample_bytes: int = 8 * 2**20,
     landmarks: int = 640,
+    rival_words: int = RIVAL_WORDS,
 ) -> ToxicityModel:
     """Learn ``toxic`` (1 or 0) of ``labels`` from the ``text`` of ``documents``, matched by ``doc_id``.
 
     The sample has at most ``sample_size`` labelled texts, of both classes alike, and ``sample_bytes`` in all.
+    Of its clean words, the solver sees the ``rival_words`` that most resemble insults, and the commonest.
     Rows with a null id, label or text are ignored, and an id with both labels is toxic. Unless both classes are
     there to learn from, the model finds nothing toxic.
     """
@@ -116,7 +118,7 @@ def fit_toxicity_model(
     sample, sizes = balanced_sample(known, sample_size, lottery("key"))
     examples = collect_texts(sample, documents.selectExpr("doc_id AS key", "string(text) AS text"), sample_bytes)
     odds = (sizes.get("1", 0) + 1) / (sizes.get("0", 0) + 1)
-    return train(as_chunk(examples["text"]), examples["label"].to_numpy() == 1, odds, landmarks)
+    return train(as_chunk(examples["text"]), examples["label"].to_numpy() == 1, odds, landmarks, rival_words)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -133,7 +135,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, max_score: float = 0.
     return documents.where(model.column(documents.sparkSession, "text") < max_score)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, odds: float, landmarks: int) -> ToxicityModel:
+def train(
+    texts: pa.Array, toxic: np.ndarray, odds: float, landmarks: int, rival_words: int = RIVAL_WORDS
+) -> ToxicityModel:
     """Fit the machine and its calibration on a sample, for a corpus with the given ``odds`` of a toxic text."""
     varied = _one_per_family(texts, toxic)
     terms, toxic = Terms(texts.filter(varied)), toxic[varied]
@@ -142,7 +146,7 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float, landmarks: int) -> To
         return ToxicityModel(KernelMachine([], np.zeros(0), -1.0), np.array([-10.0, 0.0, 0.0, 0.0]))
     positive = _sentence_weights(terms, _witnesses(terms, toxic))
     negative = _sentence_weights(terms, np.repeat(~toxic, terms.counts))
-    machine = _fit_words(terms.vocabulary, _SVM_COST * positive, _SVM_COST * negative, landmarks)
+    machine = _fit_words(terms.vocabulary, _SVM_COST * positive, _SVM_COST * negative, landmarks, rival_words)
     return ToxicityModel(machine, _calibration(evidence(terms, _margins(machine, terms.vocabulary)), toxic, odds))
 
 
@@ -156,15 +160,17 @@ def _is_ordinary(words: np.ndarray) -> np.ndarray:
     return np.fromiter((0 < len(word) <= _LONGEST_WORD for word in words), bool, len(words))
 
 
-def _fit_words(words: np.ndarray, positive: np.ndarray, negative: np.ndarray, landmarks: int) -> KernelMachine:
+def _fit_words(
+    words: np.ndarray, positive: np.ndarray, negative: np.ndarray, landmarks: int, rival_words: int
+) -> KernelMachine:
     """Fit twice. The landmarks are witnesses and their rivals, which the first fit helps to choose better.
 
     Only clean words that resemble a witness can become support vectors, so the solver sees those and common ones.
     """
-    witnesses = _top(positive, _SHORTLIST // 4)
+    witnesses = _top(positive, rival_words // 4)
     resemblance = _margins(KernelMachine(words[witnesses], np.sqrt(positive[witnesses]), 0.0), words) * (negative > 0)
-    rivals = _top(resemblance * (1 + 0.1 * np.log1p(negative)), _SHORTLIST)
-    shortlist = pd.unique(np.concatenate([witnesses, rivals, _top(negative, _SHORTLIST // 10)]))
+    rivals = _top(resemblance * (1 + 0.1 * np.log1p(negative)), rival_words)
+    shortlist = pd.unique(np.concatenate([witnesses, rivals, _top(negative, rival_words // 10)]))
     disguised, weights = _with_insertions(words[witnesses], (positive - 2 * negative)[witnesses].clip(0))
     in_favour, against = np.append(positive[shortlist], weights), np.pad(negative[shortlist], (0, len(weights)))
     for _ in range(2):
