@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachline.execution import materialize, partition_count, ship_with_tasks
+from coachline.execution import materialize, partition_count, ship_with_tasks, spread
 from coachline.operators.sampling import SEED
 from coachline.operators.vectors import dense, nearest_of, squared_distances
 
@@ -80,7 +80,8 @@ class _PointTable:
     """Checkpointed points, and the two summaries that k-means takes of all of them."""
 
     def __init__(self, points: DataFrame, dimension: int, seed: int):
-        self._points = materialize(points.select("vector", "weight", F.xxhash64(F.lit(seed), "vector").alias("hash")))
+        hashed = materialize(points.select("vector", "weight", F.xxhash64(F.lit(seed), "vector").alias("hash")))
+        self._points = hashed if (dealt := spread(hashed)) is hashed else materialize(dealt)
         self._tasks, self.dimension = partition_count(self._points), dimension
 
     def draw(self, centres: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

@@ -68,7 +68,8 @@ def vectorize(df: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
         "_lengths": "array_repeat(sqrt(aggregate(_weights, 0D, (so_far, x) -> so_far + x * x)), size(_weights))",
         "vector": "struct(_indices AS indices, zip_with(_weights, _lengths, (x, length) -> x / length) AS values)",
     }
-    known = F.filter("_terms", lambda term: term.isin(vocabulary.terms))
+    # Terms hold only letters, numbers, underscores and spaces, so they need no escaping. None is empty.
+    known = F.expr("filter(_terms, term -> term IN ('" + "', '".join(vocabulary.terms) + "'))")
     rows = _with_terms(df, text).withColumns(
         {"_known": known, "_vocabulary": vocabulary.term_array(), "_idf": constant(vocabulary.idf, "array<double>")}
     )
