@@ -14,8 +14,9 @@ from itertools import compress
 from typing import Any, NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.execution import materialize, materialize_with_total, spread
@@ -30,8 +31,9 @@ NODE_SCHEMA = "node int, prediction string, probability double, feature string,
 
 _ROOT = 1
 _BIN = "_bin"
-# Up to this many feature values in all, one task can rate their counts, which saves the shuffles in between.
-_VALUES_FOR_ONE_TASK = 2_000_000
+_SIDES = ("failed", "passed")
+# A table with up to this many feature values has at most as many counts, which are fetched and rated in memory.
+_VALUES_RATED_IN_MEMORY = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -148,11 +150,20 @@ def fit_tree(
     return DecisionTree(splits, _leaves(rows.withColumn("node", _route(_ROOT, tests)), positive))
 
 
+class _Best(NamedTuple):
+    feature: int
+    bin: int | None
+    category: str | None
+    failed_open: bool
+    passed_open: bool
+
+
 class _SplitSearch:
     """The query that finds the best test of every open node in one scan of the binned training rows.
 
     A test's merit is, summed over its two sides, the squares of the class counts divided by the side's rows. Counts
-    stay in long form, a row per class, and each adds its part of those squares, so nothing grows wider with classes.
+    stay in long form, a row per class, so nothing grows wider with the classes. If a class has t rows in the node and
+    p of them pass, ``rows`` sums t, ``squares`` t * t, ``passed`` p, ``passed_squares`` p * p and ``crossed`` t * p.
     """
 
     def __init__(self, numeric: Sequence[str], categorical: Sequence[str], min_leaf: int, rows: int):
@@ -161,11 +172,11 @@ class _SplitSearch:
         values += [f"NULL, {quoted(name)}" for name in categorical]
         listed = ", ".join(f"{i}, {value}" for i, value in enumerate(values))
         self._per_feature = f"stack({len(values)}, {listed}) AS (feature, bin, category)"
-        self._min_leaf, self._is_small = min_leaf, rows * len(values) <= _VALUES_FOR_ONE_TASK
+        self._min_leaf, self._is_small = min_leaf, rows * len(values) <= _VALUES_RATED_IN_MEMORY
         # Squares are exact, so that equal merits tie whatever the order of summation.
         self._count_type = "bigint" if rows < 2**30 else "decimal(16, 0)"
 
-    def best_splits(self, routed: DataFrame, open_nodes: Sequence[int]) -> list[Row]:
+    def best_splits(self, routed: DataFrame, open_nodes: Sequence[int]) -> list[tuple[int, _Best]]:
         """Each open node that can be split, with its best test and whether each side can be split further."""
         counts = (
             routed.where(f"node IN ({', '.join(map(str, open_nodes))})")
@@ -173,56 +184,54 @@ class _SplitSearch:
             .groupBy("node", "feature", "bin", "category", "_class")
             .agg(row_count().cast(self._count_type).alias("n"))
         )
+        return sorted(self._rate_in_memory(counts.toArrow().to_pandas()) if self._is_small else self._rate(counts))
+
+    def _rate(self, counts: DataFrame) -> list[tuple[int, _Best]]:
+        # Wrapped in a struct, the null class joins like any other.
+        counts, size = materialize(counts.withColumn("key", F.struct("_class"))), F.col("class_rows")
+        sizes = counts.where("feature = 0").groupBy("node", "key").agg(F.sum("n").alias("class_rows"))
+        classes = LookupTable(sizes, ["node", "key"])
+        nodes = classes.table.groupBy("node").agg(F.sum(size).alias("rows"), F.sum(size * size).alias("squares"))
+        # A category is a partition of its own, so only a numeric feature's few bins accumulate.
+        at_or_above = "OVER (PARTITION BY node, feature, category{} ORDER BY bin DESC)"
+        sums = {"passed": "n", "passed_squares": "n * (2 * p - n)", "crossed": "n * class_rows"}
         tests = (
-            self._sums(counts)
+            classes.join(counts)
+            .selectExpr("*", f"sum(n) {at_or_above.format(', _class')} AS p")
+            .groupBy("node", "feature", "category", "bin")
+            .agg(*(F.expr(f"sum(sum({term})) {at_or_above.format('')} AS {name}") for name, term in sums.items()))
+            .join(F.broadcast(nodes), "node")
             .selectExpr("*", "rows - passed AS failed", "squares - 2 * crossed + passed_squares AS failed_squares")
             .where(f"least(passed, failed) >= {self._min_leaf}")
         )
-        is_open = (
-            f"{side} >= {2 * self._min_leaf} AND {side}_squares < {side} * {side} AS {side}_open"
-            for side in ("failed", "passed")
-        )
-        merit = "double(passed_squares) / double(passed) + double(failed_squares) / double(failed)"
+        is_open = (f"{side} >= {2 * self._min_leaf} AND {side}_squares < {side} * {side}" for side in _SIDES)
+        merit = " + ".join(f"double({side}_squares) / double({side})" for side in _SIDES)
+        found = f"struct(feature, bin, category, {', '.join(is_open)})"
         # Ties go to the earlier feature, then to the higher bin or category.
-        best = f"max(struct({merit}, -feature, bin, category, feature, {', '.join(is_open)}))"
-        return sorted(tests.groupBy("node").agg(F.expr(best)).collect())
-
-    def _sums(self, counts: DataFrame) -> DataFrame:
-        """Per test, sums over the classes, whose counts are t in the node and p among the rows that pass.
-
-        ``rows`` sums t, ``squares`` t * t, ``passed`` p, ``passed_squares`` p * p, and ``crossed`` t * p.
-        """
-        # On a large table each category is a window of its own, so the totals must be joined on instead.
-        scope = "node, feature" if self._is_small else "node, feature, category"
-        of_class, of_feature = (f"PARTITION BY {scope}{more} ORDER BY bin DESC" for more in (", _class", ""))
-        so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-        def passing(name: str, window: str) -> Column:
-            """A category passes alone, and a bin together with all above it."""
-            return F.expr(f"IF(bin IS NULL, {name}, sum({name}) OVER ({window} {so_far}))")
-
-        if self._is_small:
-            class_rows = {"class_rows": F.expr(f"sum(n) OVER ({of_class} {whole})")}
-            counts = counts.coalesce(1).withColumns({"p": passing("n", of_class), **class_rows})
-        else:
-            # Wrapped in a struct, the null class joins like any other.
-            counts = materialize(counts.withColumn("key", F.struct("_class")))
-            sizes = counts.where("feature = 0").groupBy("node", "key").agg(F.sum("n").alias("class_rows"))
-            classes = LookupTable(sizes, ["node", "key"])
-            counts = classes.join(counts).withColumn("p", passing("n", of_class))
-        steps = {"passed": "n", "passed_squares": "n * (2 * p - n)", "crossed": "n * class_rows"}
-        tests = counts.groupBy("node", "feature", "category", "bin").agg(
-            *(F.expr(f"sum({term}) AS {name}_step") for name, term in steps.items())
-        )
-        sums = {name: passing(f"{name}_step", of_feature) for name in steps}
-        if self._is_small:
-            rows, squares = (F.expr(f"sum({name}_step) OVER ({of_feature} {whole})") for name in ("passed", "crossed"))
-            return tests.withColumns({**sums, "rows": rows, "squares": squares})
-        size = F.col("class_rows")
-        nodes = classes.table.groupBy("node").agg(F.sum(size).alias("rows"), F.sum(size * size).alias("squares"))
-        # There are fewer than 2 ** max_depth nodes.
-        return tests.withColumns(sums).join(F.broadcast(nodes), "node")
+        best = F.expr(f"max_by({found}, struct({merit}, -feature, bin, category))")
+        return [(node, _Best(*test)) for node, test in tests.groupBy("node").agg(best).collect()]
+
+    def _rate_in_memory(self, counts: pd.DataFrame) -> list[tuple[int, _Best]]:
+        """The result of `_rate`, without the shuffles that would take most of a small table's time."""
+
+        def per_feature(table: pd.DataFrame, *keys: str):
+            return table.groupby(["node", "feature", *keys], dropna=False, sort=False)
+
+        counts = counts.sort_values("bin", ascending=False)
+        counts["squared"] = counts.n * (2 * per_feature(counts, "category", "_class").n.cumsum() - counts.n)
+        counts["crossed"] = counts.n * per_feature(counts, "_class").n.transform("sum")
+        steps = ["n", "squared", "crossed"]
+        tests = per_feature(counts, "category", "bin")[steps].sum().reset_index().sort_values("bin", ascending=False)
+        rows, _, squares = per_feature(tests)[steps].transform("sum").to_numpy().T
+        passed, passed_squares, crossed = per_feature(tests, "category")[steps].cumsum().to_numpy().T
+        sides = (rows - passed, squares - 2 * crossed + passed_squares), (passed, passed_squares)
+        tests["merit"] = sum(squared / size.clip(1) for size, squared in sides)
+        for side, (size, squared) in zip(_SIDES, sides):
+            tests[f"{side}_open"] = (size >= 2 * self._min_leaf) & (squared < size * size)
+        allowed = tests[np.minimum(passed, rows - passed) >= self._min_leaf].astype({"bin": "Int64"})
+        ranked = allowed.sort_values(["merit", "feature", "bin", "category"], ascending=[False, True, False, False])
+        best = ranked.drop_duplicates("node")[["node", *_Best._fields]].astype(object)
+        return [(node, _Best(*test)) for node, *test in best.where(best.notna(), None).itertuples(index=False)]
 
 
 def _leaves(routed: DataFrame, positive: str | None) -> dict[int, Leaf]:
