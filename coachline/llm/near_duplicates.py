@@ -1,11 +1,11 @@
 """Near-duplicate groups by MinHash buckets and star-shaped candidate edges.
 
 1. Documents with equal shingle sets are folded into one node, so copies cost nothing further.
-2. Nodes fall into one bucket per band. A bucket's earliest node is its hub, and only the edges from the hub to the
-   others are candidates. An edge is confirmed on the two full sets, and confirmed edges connect components.
-3. A star can miss a link between two of its tips. Tips that are left in different components therefore go into new
-   buckets, one for each of their rarest shingles, where any two that link are certain to meet (Xiao et al., 2008).
-   Those that merely share a passage meet nowhere.
+2. Nodes fall into one bucket per band, and a bucket's earliest node is its hub. Each node is compared with the
+   earliest of its hubs, on the two full sets, so there are fewer edges than nodes. Confirmed edges make components.
+3. Nodes that share a bucket, were not compared and are left in different components go into new buckets, one for
+   each of their rarest shingles, where any two that link are certain to meet (Xiao et al., 2008). Those that merely
+   share a passage meet nowhere.
 4. These buckets get stars too. A hub that has met its whole bucket leaves it, and further hubs follow until no
    bucket holds two components. So no link between nodes that share a band is lost.
 
@@ -72,18 +72,23 @@ class NearDuplicates:
     def _components(self, nodes: DataFrame) -> DataFrame:
         """``node`` and ``root`` of all nodes that are linked to a smaller one."""
         members = nodes.select("node", F.coalesce("key.id", F.lit(0)).alias("id"), F.explode("buckets").alias("bucket"))
-        hubs = members.groupBy("bucket").agg(F.min_by("node", "id").alias("hub"), F.count("*").alias("members"))
+        hubs = members.groupBy("bucket").agg(
+            F.min_by("node", "id").alias("hub"), F.min("id").alias("hub_id"), F.count("*").alias("members")
+        )
         hubs = LookupTable(hubs.where("members > 1").drop("members"), ["bucket"])
-        tips = materialize(hubs.join(members.drop("id")).where("hub != node"))
-        edges = materialize(tips.select("hub", "node").distinct())
-        ends = edges.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
+        earliest_hub = F.first("hub").over(Window.partitionBy("node").orderBy("hub_id", "hub"))
+        tips = materialize(hubs.join(members.drop("id")).where("hub != node").withColumn("met", earliest_hub))
+        edges = materialize(tips.where("hub = met").select("hub", "node").distinct())
+        ends = tips.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
         sets = self._shingle_sets(nodes.join(ends, "node"))
         components = connected_components(self._confirmed(edges, sets))
-        tips = _labelled(tips.drop("hub"), components)
-        mixed = LookupTable(_shared_by_components(tips), ["bucket"])
+        # A hub stays in its bucket only if some tip has not met it.
+        remaining = tips.selectExpr("bucket", "explode(IF(hub = met, array(node), array(node, hub))) AS node")
+        remaining = materialize(_labelled(remaining.distinct(), components))
+        mixed = LookupTable(_shared_by_components(remaining), ["bucket"])
         if mixed.is_empty:
             return components
-        unsettled = LookupTable(mixed.join(tips).select("node", "component").distinct(), ["node"])
+        unsettled = LookupTable(mixed.join(remaining).select("node", "component").distinct(), ["node"])
         sets = LookupTable(unsettled.join(sets.table, row_id=["node"]), ["node"], broadcast_share=0)
         return self._settled(self._rare_shingles(sets.table), sets, components)
 
