@@ -93,9 +93,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df if partition_count(df) > cores else df.repartition(cores)
 
 
-def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Run independent Spark actions side by side, all or so many ``at_once``, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 

@@ -19,6 +19,7 @@ from coachline.operators.joins import LookupTable
 from coachline.sources.stored import StoredTable, by_id
 
 VERSION = ("changed_at", "update_id")
+ADDED, REMOVED = "added", "removed"
 
 
 def is_usable(id_column: str) -> Column:
@@ -44,6 +45,17 @@ def replace_records(records: DataFrame, versions: DataFrame, id_column: str) ->
     return records.join(versions, id_column, "left_anti").unionByName(versions)
 
 
+def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in only one of two versions of a table, with their ``change``. Null equals null."""
+
+    def only_in(rows: DataFrame, others: DataFrame, change: str) -> DataFrame:
+        identity = F.struct(*key).alias("_key")
+        marked = rows.select(identity, F.lit(change).alias("change"), "*")
+        return marked.join(others.select(identity), "_key", "left_anti").drop("_key")
+
+    return only_in(after, before, ADDED).unionByName(only_in(before, after, REMOVED))
+
+
 class MaintainedSummary:
     """A stored summary of a table that follows the table's corrections, one batch of updates at a time.
 

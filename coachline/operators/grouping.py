@@ -33,6 +33,12 @@ def latest_per_key(
     return group_summary(df, keys, latest=last_row(columns, order)).select(*keys, "latest.*")
 
 
+def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each non-null key's first row in ``order``, whole."""
+    others = F.struct(*(name for name in df.columns if name not in keys))
+    return group_summary(df, keys, earliest=F.min_by(others, F.struct(*order))).select(*keys, "earliest.*")
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coachline.functions.columns import named
 from coachline.functions.labels import first_match
 from coachline.functions.numeric import percentage_error, tail_mean
 from coachline.operators.grouping import group_summary, tail_per_group
@@ -78,6 +79,19 @@ def series_coverage(daily: DataFrame, keys: Sequence[str], value: str) -> DataFr
     )
 
 
+def spells(daily: DataFrame, keys: Sequence[str], state: str, /, **measures: Column) -> DataFrame:
+    """One row of ``measures`` per longest run of a series in one ``state``, which lasts until the series' next row.
+
+    ``opened_on`` is the run's first day, and ``closed_on`` the next run's; null for the last.
+    """
+    by_date = Window.partitionBy(*keys).orderBy("date")
+    changed = ~F.col(state).eqNullSafe(F.lag(state).over(by_date))
+    steps = daily.withColumns({"_changed": changed, "_next": F.lead("date").over(by_date)})
+    runs = steps.withColumn("_run", F.count_if("_changed").over(by_date))
+    bounds = {"opened_on": F.min("date"), "closed_on": F.max_by("_next", "date")}
+    return runs.groupBy(*keys, "_run", state).agg(*named(bounds | measures)).drop("_run")
+
+
 def pack_series(filled: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per gap-free series: its ``last_date`` and its daily ``values`` as an array, oldest first."""
     in_order = F.sort_array(F.collect_list(F.struct("date", value)))[value]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from coachline.functions.labels import first_match
 from coachline.functions.numeric import clip, comparable
 from coachline.models.isolation_forest import fit_forest
 from coachline.operators.grouping import group_summary
+from coachline.operators.joins import LookupTable
 from coachline.operators.quantiles import quantile
 from coachline.operators.scaling import moments, standardize, z_score
 from coachline.plans.report import Headline, Report
@@ -29,10 +32,10 @@ OUTLYING_Z = 2
 _LINE = ("budget_category", "budget_status")
 
 
-def spending_baseline(finance: DataFrame) -> DataFrame:
-    """One row whose ``baseline`` holds the mean and deviation of budget usage and of absolute variance."""
+def spending_baseline(finance: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The ``baseline`` of the table or each group: the mean and deviation of budget usage and absolute variance."""
     usage, variance = moments("budget_usage_pct"), moments(F.abs("variance_amount"))
-    return finance.agg(F.struct(usage.alias("usage"), variance.alias("variance")).alias("baseline"))
+    return finance.groupBy(*within).agg(F.struct(usage.alias("usage"), variance.alias("variance")).alias("baseline"))
 
 
 def score_against(lines: DataFrame, baseline: Column) -> DataFrame:
@@ -52,9 +55,12 @@ def score_against(lines: DataFrame, baseline: Column) -> DataFrame:
     return scored.withColumns({"anomaly_score": score, "anomaly_flag": flag}).drop("_baseline")
 
 
-def score_by_rule(finance: DataFrame) -> DataFrame:
-    """`score_against` the table's own baseline."""
-    return score_against(finance, spending_baseline(finance).scalar())
+def score_by_rule(finance: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """`score_against` the table's own baseline, or that of each ``within`` group."""
+    if not within:
+        return score_against(finance, spending_baseline(finance).scalar())
+    lines = LookupTable(spending_baseline(finance, within), within).join(finance, row_id=[FINANCE.id_column])
+    return score_against(lines, F.col("baseline")).drop("baseline")
 
 
 def score_by_forest(finance: DataFrame, *keep: str) -> DataFrame:
@@ -74,6 +80,7 @@ class BudgetAnomalies(Report):
     source = FINANCE
     method = "Estimation / Classification"
     metric_name = "Anomaly Group Count"
+    key = (*_LINE, "anomaly_flag")
 
     def data_allows_model(self) -> bool:
         return self.records.count() >= MIN_FOREST_ROWS
@@ -83,21 +90,23 @@ class BudgetAnomalies(Report):
         if self.uses_model:
             scored = score_by_forest(self.records, *_LINE, *amounts, "budget_usage_pct")
         else:
-            scored = score_by_rule(self.records)
+            scored = score_by_rule(self.records, self.within)
         return group_summary(
             scored,
-            [*_LINE, "anomaly_flag"],
+            [*self.within, *self.key],
             record_count=row_count(),
             **{name: total(name) for name in amounts},
             avg_budget_usage_pct=finite_mean("budget_usage_pct"),
             avg_anomaly_score=F.avg("anomaly_score"),
             overbudget_amount=clip(total("actual_amount") - total("budget_amount"), lower=0),
-        ).orderBy("anomaly_flag", F.desc("avg_budget_usage_pct"), *_LINE)
+        ).orderBy(*self.within, "anomaly_flag", F.desc("avg_budget_usage_pct"), *_LINE)
+
+    def flagged(self) -> DataFrame:
+        return self.table.where(F.col("anomaly_flag") == ANOMALY)
 
     def headline(self) -> Headline:
-        flagged = self.table.where(F.col("anomaly_flag") == ANOMALY).count()
         method = "Isolation forest" if self.uses_model else "Rule: overspending or an outlying z-score"
-        return Headline(flagged, f"{method}; report rows flagged {ANOMALY}.")
+        return Headline(self.flagged().count(), f"{method}; report rows flagged {ANOMALY}.")
 
 
 @job

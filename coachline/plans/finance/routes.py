@@ -48,9 +48,9 @@ def route_totals(finance: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:
     return totals.withColumn("profitability_status", margin_status("avg_profit_margin"))
 
 
-def rank_by_profit(totals: DataFrame) -> DataFrame:
+def rank_by_profit(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``profit_rank`` to `route_totals`: 1 for the highest profit, equal profits sharing a rank."""
-    return dense_rank(totals, "net_profit", "profit_rank", ROUTE)
+    return dense_rank(totals, "net_profit", "profit_rank", ROUTE, within)
 
 
 def monthly_profit(finance: DataFrame) -> DataFrame:
@@ -98,13 +98,18 @@ class RouteProfitability(Report):
     source = FINANCE
     method = "Estimation"
     metric_name = "Loss Route Count"
+    key = ROUTE
+    optional_inputs = ("break_even_load_factor",)
 
     def build(self) -> DataFrame:
-        return rank_by_profit(route_totals(self.records)).orderBy("profit_rank", *ROUTE)
+        totals = route_totals(self.records, [*self.within, *ROUTE])
+        return rank_by_profit(totals, self.within).orderBy(*self.within, "profit_rank", *ROUTE)
+
+    def flagged(self) -> DataFrame:
+        return self.table.where(F.col("profitability_status") == LOSS)
 
     def headline(self) -> Headline:
-        losing = self.table.where(F.col("profitability_status") == LOSS).count()
-        return Headline(losing, "Routes whose trips have a negative margin on average.")
+        return Headline(self.flagged().count(), "Routes whose trips have a negative margin on average.")
 
 
 @job

@@ -56,16 +56,17 @@ def combine_totals(totals: DataFrame) -> DataFrame:
     return group_summary(totals, _GROUP, **sums, gap_max=F.max("gap_max"))
 
 
-def reconcile(totals: DataFrame) -> DataFrame:
+def reconcile(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Turn `settlement_totals` into the reconciliation, the widest mean gap first."""
     mean_gap = F.try_divide("gap_sum", "gap_count")
     return totals.select(
+        *within,
         *_GROUP,
         *_SUMS,
         mean_gap.alias("avg_abs_settlement_diff"),
         F.col("gap_max").alias("max_abs_settlement_diff"),
         bin_label(mean_gap, PRIORITY_LIMITS).alias("reconciliation_priority"),
-    ).orderBy(F.desc("avg_abs_settlement_diff"), *_GROUP)
+    ).orderBy(*within, F.desc("avg_abs_settlement_diff"), *_GROUP)
 
 
 def largest_exceptions(finance: DataFrame, listed: int = EXCEPTIONS_LISTED) -> DataFrame:
@@ -87,12 +88,16 @@ class SettlementRecon(Report):
     source = FINANCE
     method = "Classification / Rule-Based Reconciliation"
     metric_name = "Non-Matched Transaction Count"
+    key = _GROUP
 
     def build(self) -> DataFrame:
-        return reconcile(settlement_totals(self.records))
+        return reconcile(settlement_totals(self.records, self.within), self.within)
+
+    def flagged(self) -> DataFrame:
+        return self.records.where(is_unmatched())
 
     def headline(self) -> Headline:
-        return Headline(self.records.where(is_unmatched()).count(), "Finance rows not marked as matched.")
+        return Headline(self.flagged().count(), "Finance rows not marked as matched.")
 
 
 @job

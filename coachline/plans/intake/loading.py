@@ -20,7 +20,7 @@ from coachline.operators.joins import LookupTable
 from coachline.plans.intake.checks import read_sheets, workbook_violations
 from coachline.sources.inline import small_table
 from coachline.sources.schemas import RECORD_TABLES, TRIPS, Table
-from coachline.sources.sheets import ROW_KEY, align_rows, cell_sql, is_record_sheet, typed_rows
+from coachline.sources.sheets import DELIVERY_ORDER, ROW_KEY, align_rows, cell_sql, is_record_sheet, typed_rows
 from coachline.sources.tables import write_table
 from coachline.sources.violations import BAD_DATE, BAD_ID, DUPLICATE_ID, MISSING_COLUMN
 
@@ -29,12 +29,17 @@ ACCEPTED = "accepted"
 _LOSS_SCHEMA = "table_name string, column_name string, row_count bigint, null_count bigint, unparsed_count bigint"
 
 
+def sound_rows(layouts: DataFrame, rows: DataFrame, rejected: DataFrame, *keep: str) -> DataFrame:
+    """The aligned rows of the record sheets in workbooks that are not ``rejected``, with layout columns to ``keep``."""
+    sound = layouts.where(is_record_sheet()).join(rejected, "workbook_id", "left_anti")
+    return align_rows(rows, sound.select("sheet_id", "sheet_name", "positions", *keep))
+
+
 def load_sound_workbooks(layouts: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     """Write the sound workbooks' rows and the others' violations, and return what each column lost in typing."""
     spark = rows.sparkSession
     rejected = write_table(workbook_violations(layouts, rows), folder, "rejected_workbooks")
-    sound = layouts.where(is_record_sheet()).join(rejected, "workbook_id", "left_anti")
-    with cached(align_rows(rows, sound.select("sheet_id", "sheet_name", "positions"))) as aligned:
+    with cached(sound_rows(layouts, rows, rejected)) as aligned:
         losses = concurrently(spark, [partial(_load_table, aligned, table, folder) for table in RECORD_TABLES])
     return small_table(spark, [row for table in losses for row in table], _LOSS_SCHEMA)
 
@@ -63,7 +68,7 @@ def judge_rows(aligned: DataFrame) -> DataFrame:
         BAD_ID: F.isnull("record_id"),
         BAD_DATE: F.isnull("record_date"),
     }
-    delivery = F.struct("received_at", *ROW_KEY)
+    delivery = F.struct(*DELIVERY_ORDER)
     record = ["sheet_name", "record_id"]
     sound = aligned.where(first_match(faults).isNull())
     repeated = group_summary(sound, record, first=F.min(delivery), rows=row_count()).where("rows > 1").drop("rows")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
 from coachline.functions.aggregates import commonest, pooled_mean, row_count, total
-from coachline.functions.columns import ColumnOrName, as_column, month_of, none_null
+from coachline.functions.columns import ColumnOrName, as_column, month_of, named, none_null
 from coachline.functions.labels import matches
 from coachline.functions.numeric import round_half_even
 from coachline.operators.grouping import group_summary
@@ -16,23 +18,32 @@ from coachline.plans.report import Headline, Report
 from coachline.sources.schemas import MAINTENANCE
 from coachline.sources.tables import read_table
 
+PART_ALERT, CERTIFICATE_ALERT = "Spare Part", "KIR"
+PART = ("spare_part_id", "spare_part_name", "spare_part_category")
+ENTITY = ("alert_type", "entity_id", "entity_name", "spare_part_category")
+
 # How the dashboard's alert texts show an unknown value.
 _UNKNOWN = "nan"
-_PART = ["spare_part_id", "spare_part_name", "spare_part_category"]
 
 
-def part_alerts(maintenance: DataFrame) -> DataFrame:
+def stock_subtotals() -> dict[str, Column]:
+    """Aggregates of some of a part's records, from which its stock measures over more of them can be pooled."""
+    return {
+        "records": row_count(),
+        "lowest": F.min("stock_qty"),
+        **{f"{name}_sum": F.sum(F.col(name).cast("double")) for name in rules.STOCK_LEVELS},
+        **{f"{name}_count": F.count(name) for name in rules.STOCK_LEVELS},
+    }
+
+
+def part_alerts(maintenance: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The spare parts that are Critical or due for reorder, judged over their whole history."""
     # Grouping by the storekeeper's note first lets the one scan also find each part's commonest note.
-    per_note = maintenance.where(none_null(_PART)).groupBy(*_PART, "reorder_status").agg(
-        row_count().alias("records"),
-        F.min("stock_qty").alias("lowest"),
-        *(F.sum(F.col(name).cast("double")).alias(f"{name}_sum") for name in rules.STOCK_LEVELS),
-        *(F.count(name).alias(f"{name}_count") for name in rules.STOCK_LEVELS),
-    )
+    part = [*within, *PART]
+    per_note = maintenance.where(none_null(part)).groupBy(*part, "reorder_status").agg(*named(stock_subtotals()))
     parts = group_summary(
         per_note,
-        _PART,
+        part,
         min_stock_qty=F.min("lowest"),
         **{f"avg_{name}": pooled_mean(f"{name}_sum", f"{name}_count") for name in rules.STOCK_LEVELS},
         critical_records=total(F.when(matches("reorder_status", rules.CRITICAL), F.col("records"))),
@@ -46,15 +57,17 @@ def part_alerts(maintenance: DataFrame) -> DataFrame:
     )
     levels = ["avg_stock_qty", "min_stock_qty", "avg_min_stock", "avg_reorder_point"]
     facts = ["spare_part_category", *levels, "critical_records", "reorder_status"]
-    return _alerts(parts, "Spare Part", rules.stock_alert(), ("spare_part_id", "spare_part_name"), detail, facts)
+    entity = ("spare_part_id", "spare_part_name")
+    return _alerts(parts, PART_ALERT, rules.stock_alert(), entity, detail, [*facts, *within])
 
 
-def certificate_alerts(maintenance: DataFrame) -> DataFrame:
+def certificate_alerts(maintenance: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The vehicles whose certificate was invalid at their latest check, or had 30 days or less to run."""
     facts = ["kir_expiry_date", "days_to_kir_expiry", "kir_status", "inspection_result", "action_recommendation"]
     detail = _message("KIR status %s; expires in %s days", "kir_status", "days_to_kir_expiry")
-    latest = rules.latest_checks(maintenance, facts)
-    return _alerts(latest, "KIR", rules.certificate_alert(), ("fleet_id", "fleet_id"), detail, facts)
+    latest = rules.latest_checks(maintenance, facts, within)
+    entity = ("fleet_id", "fleet_id")
+    return _alerts(latest, CERTIFICATE_ALERT, rules.certificate_alert(), entity, detail, [*facts, *within])
 
 
 def monthly_stock(maintenance: DataFrame) -> DataFrame:
@@ -101,15 +114,20 @@ class PartAndCertificateAlerts(Report):
     source = MAINTENANCE
     method = "Association / Rule-Based Alert"
     metric_name = "Critical Part Count"
+    key = ENTITY
+    optional_inputs = ("action_recommendation", "spare_part_category", "kir_expiry_date")
 
     def build(self) -> DataFrame:
-        alerts = part_alerts(self.records).unionByName(certificate_alerts(self.records), allowMissingColumns=True)
+        parts, certificates = part_alerts(self.records, self.within), certificate_alerts(self.records, self.within)
+        alerts = parts.unionByName(certificates, allowMissingColumns=True)
         ties = ["entity_id", "entity_name", "spare_part_category"]
-        return alerts.orderBy(F.desc("alert_type"), "alert_level", F.desc("critical_records"), *ties)
+        return alerts.orderBy(*self.within, F.desc("alert_type"), "alert_level", F.desc("critical_records"), *ties)
+
+    def flagged(self) -> DataFrame:
+        return self.table.where(F.col("alert_level") == rules.CRITICAL)
 
     def headline(self) -> Headline:
-        critical = self.table.where(F.col("alert_level") == rules.CRITICAL).count()
-        return Headline(critical, "Spare parts whose stock has fallen to their minimum at some time.")
+        return Headline(self.flagged().count(), "Spare parts whose stock has fallen to their minimum at some time.")
 
 
 @job

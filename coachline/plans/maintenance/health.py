@@ -70,6 +70,8 @@ class FleetHealth(TreeReport):
     source = MAINTENANCE
     method = "Classification"
     metric_name = "Accuracy"
+    key = ("fleet_id",)
+    optional_inputs = ("fleet_type", "bus_class", *FEATURES)
 
     @cached_property
     def split(self) -> StratifiedSplit:
@@ -91,10 +93,10 @@ class FleetHealth(TreeReport):
         scores = ["health_score", "risk_score", "engine_score", "brake_score", "tire_score"]
         verdicts = ["inspection_result", "fleet_status", PREDICTED, "maintenance_priority"]
         return (
-            latest_checks(judged, ["date", *vehicle, *scores, *verdicts])
-            .select("date", "fleet_id", *vehicle, *scores, *verdicts)
+            latest_checks(judged, ["date", *vehicle, *scores, *verdicts], self.within)
+            .select(*self.within, "date", "fleet_id", *vehicle, *scores, *verdicts)
             .withColumn("health_score", finite("health_score"))
-            .orderBy(F.desc("risk_score"), F.asc_nulls_last("health_score"), "fleet_id")
+            .orderBy(*self.within, F.desc("risk_score"), F.asc_nulls_last("health_score"), "fleet_id")
         )
 
     def headline(self) -> Headline:

@@ -31,9 +31,11 @@ STOCK_LEVELS = ("stock_qty", "min_stock", "reorder_point")
 CHECK_ORDER = ("date", "maintenance_id")
 
 
-def latest_checks(maintenance: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``fleet_id`` and ``columns`` of each vehicle's latest record."""
-    return latest_per_key(maintenance, ["fleet_id"], CHECK_ORDER, columns)
+def latest_checks(
+    maintenance: DataFrame, columns: Sequence[str] | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """``fleet_id`` and ``columns`` of each vehicle's latest record, apart for each ``within`` group."""
+    return latest_per_key(maintenance, [*within, "fleet_id"], CHECK_ORDER, columns)
 
 
 def not_roadworthy() -> Column:

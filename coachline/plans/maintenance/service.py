@@ -88,22 +88,27 @@ class ServicePriority(Report):
     source = MAINTENANCE
     method = "Risk Scoring"
     metric_name = "High Priority Fleet Count"
+    key = ("fleet_id",)
+    optional_inputs = ("fleet_type", "bus_class", "action_recommendation")
 
     def build(self) -> DataFrame:
         vehicle = ["fleet_type", "bus_class"]
         wear = ["km_since_service", "days_to_service", "health_score", "risk_score", "downtime_hours"]
         notes = ["recurring_issue", "maintenance_priority"]
-        latest = latest_checks(self.records, ["date", *vehicle, *wear, *notes, "action_recommendation"])
+        latest = latest_checks(self.records, ["date", *vehicle, *wear, *notes, "action_recommendation"], self.within)
         latest = latest.withColumns({name: finite(name) for name in ("health_score", "downtime_hours")})
         priority = bin_label(SCORE, PRIORITY_LIMITS).alias("service_priority_python")
         return (
-            score_urgency(materialize(latest))
-            .select("date", "fleet_id", *vehicle, *wear, *notes, SCORE, priority, "action_recommendation")
-            .orderBy(F.desc(SCORE), "fleet_id")
+            score_urgency(materialize(latest), self.within)
+            .select(*self.within, "date", "fleet_id", *vehicle, *wear, *notes, SCORE, priority, "action_recommendation")
+            .orderBy(*self.within, F.desc(SCORE), "fleet_id")
         )
 
+    def flagged(self) -> DataFrame:
+        return self.table.where(F.col("service_priority_python") == HIGH)
+
     def headline(self) -> Headline:
-        urgent = self.table.where(F.col("service_priority_python") == HIGH).count()
+        urgent = self.flagged().count()
         return Headline(urgent, f"Vehicles whose service urgency is above {PRIORITY_LIMITS[-1]} of 100.")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -29,15 +30,16 @@ class FeedbackCorpus:
     The models are small, so results per trip are computed where the trips lie, with no join.
     """
 
-    def __init__(self, trips: DataFrame):
+    def __init__(self, trips: DataFrame, within: Sequence[str] = ()):
         self.documents = with_feedback(trips)
+        self._keys = [*within, CATEGORY]
 
     @cached_property
     def texts(self) -> DataFrame:
-        """One row per category and text, with ``copies``, ``first_seen`` and the sum and count of its ratings."""
+        """Per ``within`` group, category and text: ``copies``, ``first_seen`` and the sum and count of its ratings."""
         rating = finite("passenger_rating")
         texts = distinct_texts(
-            self.documents, [CATEGORY], TEXT, "operational_id", rating_sum=F.sum(rating), ratings=F.count(rating)
+            self.documents, self._keys, TEXT, "operational_id", rating_sum=F.sum(rating), ratings=F.count(rating)
         )
         return materialize(texts)
 

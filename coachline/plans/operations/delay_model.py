@@ -18,7 +18,7 @@ from coachline.operators.encoding import one_hot
 from coachline.operators.grouping import group_summary
 from coachline.operators.ranking import ordinal_rank
 from coachline.operators.sampling import StratifiedSplit
-from coachline.plans.operations.delays import HIGH_DELAY_MINUTES, delay_score, is_high_delay
+from coachline.plans.operations.delays import HIGH_DELAY_MINUTES, is_high_delay, with_delay_score
 from coachline.plans.report import Headline, TreeReport
 from coachline.sources.schemas import TRIPS
 from coachline.sources.tables import read_table
@@ -38,6 +38,11 @@ def risk_category(risk: ColumnOrName) -> Column:
     return bin_label(comparable(risk), RISK_LIMITS)
 
 
+def arrival() -> Column:
+    """What the tree learns to tell: whether a trip was late or in time."""
+    return first_match({LATE: is_high_delay()}, IN_TIME)
+
+
 def delay_probability(tree: DecisionTree) -> Column:
     """The probability that the tree gives a trip of running late."""
     return tree.probability(tree.leaf())
@@ -50,7 +55,7 @@ def split_trips(trips: DataFrame) -> StratifiedSplit:
 
 def fit_delay_model(split: StratifiedSplit, settings: TreeSettings = TreeSettings()) -> Classifier:
     """The tree that tells late trips from the others. A leaf that is half late predicts "in time"."""
-    records = split.rows.withColumn("arrival", first_match({LATE: is_high_delay()}, IN_TIME))
+    records = split.rows.withColumn("arrival", arrival())
     return Classifier(records, "operational_id", "arrival", NUMERIC_FEATURES, CATEGORICAL_FEATURES, LATE, settings)
 
 
@@ -62,6 +67,8 @@ class DelayRisk(TreeReport):
     source = TRIPS
     method = "Classification"
     metric_name = "Accuracy"
+    key = _DUTY
+    optional_inputs = ("delay_reason", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
     @cached_property
     def split(self) -> StratifiedSplit:
@@ -77,12 +84,14 @@ class DelayRisk(TreeReport):
         return self.split.class_count == 2
 
     def build(self) -> DataFrame:
-        risk = delay_probability(self.model.tree) if self.uses_model else delay_score(self.records)
+        if self.uses_model:
+            scored = self.records.withColumn("risk", delay_probability(self.model.tree))
+        else:
+            scored = with_delay_score(self.records, "risk", self.within)
         # Grouping by reason first lets the one scan also find each combination's main reason.
         per_reason = (
-            self.records.where(none_null(_DUTY))
-            .withColumn("risk", risk)
-            .groupBy(*_DUTY, "delay_reason")
+            scored.where(none_null(_DUTY))
+            .groupBy(*self.within, *_DUTY, "delay_reason")
             .agg(
                 row_count().alias("trips"),
                 F.count_if(is_high_delay()).alias("late_trips"),
@@ -95,7 +104,7 @@ class DelayRisk(TreeReport):
         )
         duties = group_summary(
             per_reason,
-            _DUTY,
+            [*self.within, *_DUTY],
             trip_count=F.sum("trips"),
             avg_delay_minutes=pooled_mean("minutes", "timed_trips"),
             max_delay_minutes=F.max("worst"),
@@ -104,7 +113,7 @@ class DelayRisk(TreeReport):
             main_delay_reason=commonest("delay_reason", "trips"),
         )
         order = [comparable("avg_delay_risk_probability").desc(), comparable("avg_delay_minutes").desc(), *_DUTY]
-        ranked = ordinal_rank(duties, order, "risk_rank")
+        ranked = ordinal_rank(duties, order, "risk_rank", self.within)
         return ranked.withColumn("risk_category", risk_category("avg_delay_risk_probability"))
 
     def headline(self) -> Headline:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from coachline.catalog import job
 from coachline.functions.aggregates import row_count
 from coachline.functions.columns import month_of
 from coachline.functions.labels import first_match, holds
-from coachline.operators.grouping import sketch_parts
+from coachline.functions.numeric import clip
+from coachline.operators.grouping import group_summary, sketch_parts
+from coachline.operators.joins import LookupTable
 from coachline.operators.quantiles import histogram_quantiles
 from coachline.operators.scaling import quantile_score
 from coachline.sources.schemas import TRIPS
@@ -39,6 +43,18 @@ def delay_score(trips: DataFrame) -> Column:
     return quantile_score(trips, "delay_minutes", FULL_SCORE_QUANTILE)
 
 
+def with_delay_score(trips: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add the `delay_score` as ``name``, measured against the trips of each ``within`` group."""
+    if not within:
+        return trips.withColumn(name, delay_score(trips))
+    minutes = clip("delay_minutes", lower=0)
+    histogram = group_summary(trips.withColumn("minutes", minutes), [*within, "minutes"], trips=row_count())
+    limits = histogram_quantiles(histogram, within, "minutes", "trips", {"high": FULL_SCORE_QUANTILE, "worst": 1.0})
+    divisors = limits.selectExpr(*within, "coalesce(nullif(high, 0), nullif(worst, 0), 1) AS _divisor")
+    rows = LookupTable(divisors, within).join(trips, "left", [TRIPS.id_column])
+    return rows.withColumn(name, clip(minutes / F.col("_divisor"), upper=1.0)).drop("_divisor")
+
+
 def exact_delay_quantiles(trips: DataFrame) -> DataFrame:
     """Delay quantiles for each slot, each route and the whole network, from one scan of the trips."""
     minutes = trips.where("delay_minutes IS NOT NULL").groupBy("route_id", "departure_slot", "delay_minutes").count()

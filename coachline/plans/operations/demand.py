@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ SERIES = ("route_id", "route_name", "departure_slot")
 AVERAGE_DAYS = 7
 
 
-def daily_demand(trips: DataFrame, /, **measures: Column) -> DataFrame:
+def daily_demand(trips: DataFrame, within: Sequence[str] = (), /, **measures: Column) -> DataFrame:
     """Trips, tickets and any further ``measures`` of each series, for every day on which it has trips."""
     return group_summary(
-        trips, [*SERIES, "date"], trip_count=row_count(), tickets_sold=total("tickets_sold"), **measures
+        trips, [*within, *SERIES, "date"], trip_count=row_count(), tickets_sold=total("tickets_sold"), **measures
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,9 +38,10 @@ def suits_model() -> Column:
     return (F.size("values") >= MIN_MODEL_DAYS) & (F.array_min("values") < F.array_max("values"))
 
 
-def with_capacity(series: DataFrame, trips: DataFrame) -> DataFrame:
+def with_capacity(series: DataFrame, trips: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``capacity``, the mean seats of the route and slot under whatever name; null if never recorded."""
-    return series.join(group_summary(trips, _SLOT, capacity=F.avg("capacity_seats")), _SLOT, "left")
+    slot = [*within, *_SLOT]
+    return series.join(group_summary(trips, slot, capacity=F.avg("capacity_seats")), slot, "left")
 
 
 def departures_needed(demand: Column) -> Column:
@@ -92,12 +94,15 @@ class ForecastDemand(Report):
     source = TRIPS
     method = "Forecasting"
     metric_name = "MAPE"
+    key = ("forecast_date", *SERIES)
+    optional_inputs = ("current_frequency",)
 
     @cached_property
     def series(self) -> DataFrame:
         """One row per series with its rolling ``forecast``, its ``model_method`` and any fitted ``state``."""
         if not self.use_models:
-            flat = timeseries.rolling_forecast(daily_demand(self.records), SERIES, "tickets_sold", AVERAGE_DAYS)
+            daily = daily_demand(self.records, self.within)
+            flat = timeseries.rolling_forecast(daily, [*self.within, *SERIES], "tickets_sold", AVERAGE_DAYS)
             return flat.withColumn("model_method", F.lit(ROLLING_AVERAGE))
         model = holt_winters.fit(F.when(suits_model(), F.col("values")))
         fitted = holt_winters.smooth(demand_series(self.records), "values", model)
@@ -111,15 +116,15 @@ class ForecastDemand(Report):
         demand = F.col("forecast")
         if self.use_models:
             demand = F.when(F.col("model_method") == HOLT_WINTERS, holt_winters.forecast("horizon")).otherwise(demand)
-        days = timeseries.future_dates(with_capacity(self.series, self.records), HORIZON_DAYS)
+        days = timeseries.future_dates(with_capacity(self.series, self.records, self.within), HORIZON_DAYS)
         return days.select(
-            "forecast_date",
-            *SERIES,
+            *self.within,
+            *self.key,
             round_half_even(clip(demand, lower=0.0), 2).alias("predicted_tickets_sold"),
             round_half_even("capacity", 2).alias("avg_capacity_seats"),
             departures_needed(demand).alias("recommended_frequency_python"),
             "model_method",
-        ).orderBy("forecast_date", *_SLOT, "route_name")
+        ).orderBy(*self.within, "forecast_date", *_SLOT, "route_name")
 
     def headline(self) -> Headline:
         if not self.use_models:

@@ -89,11 +89,13 @@ class FeedbackClusters(Report):
     source = TRIPS
     method = "Clustering"
     metric_name = "Silhouette Score"
+    key = ("feedback_cluster",)
+    optional_inputs = ("passenger_rating",)
 
     @cached_property
     def corpus(self) -> FeedbackCorpus:
         """The feedback on the trips."""
-        return FeedbackCorpus(self.records)
+        return FeedbackCorpus(self.records, self.within)
 
     @cached_property
     def themes(self) -> Themes:
@@ -110,6 +112,7 @@ class FeedbackClusters(Report):
     def build(self) -> DataFrame:
         themes = self._clustered_themes() if self.uses_model else self._category_themes()
         return themes.select(
+            *self.within,
             F.col("feedback_cluster").cast("int"),
             "feedback_count",
             "avg_passenger_rating",
@@ -117,7 +120,7 @@ class FeedbackClusters(Report):
             "dominant_route",
             "sample_feedback",
             "cluster_keywords",
-        ).orderBy(F.desc("feedback_count"), "feedback_cluster")
+        ).orderBy(*self.within, F.desc("feedback_count"), "feedback_cluster")
 
     def headline(self) -> Headline:
         if not self.uses_model:
@@ -136,11 +139,12 @@ class FeedbackClusters(Report):
 
     def _category_themes(self) -> DataFrame:
         # Wrapped in a struct, the null category joins like any other.
-        theme = F.struct(CATEGORY)
+        theme = F.struct(*self.within, CATEGORY)
         texts = self.corpus.texts.withColumn("theme", theme)
         keywords = group_keywords(texts, ["theme"], "cluster_keywords")
         themes = describe_themes(texts, self.corpus.documents.withColumn("theme", theme), keywords)
-        return number_by_first_seen(themes, "dominant_complaint_category", "first_seen", "feedback_cluster")
+        rows = themes.withColumns({name: F.col("theme")[name] for name in self.within})
+        return number_by_first_seen(rows, "dominant_complaint_category", "first_seen", "feedback_cluster", self.within)
 
 
 @job

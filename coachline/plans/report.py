@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 from typing import ClassVar, NamedTuple
 
@@ -26,6 +27,9 @@ class Report(ABC):
 
     Five reports fit a model where the data allows one and otherwise fall back on fixed rules.
     ``use_models=False`` asks for the rules in any case. Records that lack a required column raise `InvalidInput`.
+
+    With ``within``, which names further columns without nulls, `table` holds a report by rules for each of their
+    groups, as if that group's records were all there is. All groups are computed together.
     """
 
     code: ClassVar[str]
@@ -33,10 +37,16 @@ class Report(ABC):
     source: ClassVar[Table]
     method: ClassVar[str]
     metric_name: ClassVar[str]
-
-    def __init__(self, records: DataFrame, use_models: bool = True):
-        self.records = admit(records, self.source)
+    # The columns that identify a row of the report, and those that it reads even if a delivery may leave them out.
+    key: ClassVar[tuple[str, ...]]
+    optional_inputs: ClassVar[tuple[str, ...]] = ()
+
+    def __init__(self, records: DataFrame, use_models: bool = True, *, within: Sequence[str] = ()):
+        if within and use_models:
+            raise ValueError("Reports per group are built by rules; pass use_models=False.")
+        self.records = admit(records, self.source, *within)
         self.use_models = use_models
+        self.within = tuple(within)
 
     @property
     def export_name(self) -> str:
@@ -62,6 +72,10 @@ class Report(ABC):
         """Whether the records are many and varied enough to fit this report's model."""
         return False
 
+    def flagged(self) -> DataFrame | None:
+        """The rows that the key figure counts; None if it measures a model instead."""
+        return None
+
     @abstractmethod
     def build(self) -> DataFrame:
         """Compute `table`."""
@@ -74,6 +88,13 @@ class Report(ABC):
 class TreeReport(Report):
     """A report whose model is a decision tree."""
 
-    def __init__(self, records: DataFrame, use_models: bool = True, settings: TreeSettings = TreeSettings()):
-        super().__init__(records, use_models)
+    def __init__(
+        self,
+        records: DataFrame,
+        use_models: bool = True,
+        settings: TreeSettings = TreeSettings(),
+        *,
+        within: Sequence[str] = (),
+    ):
+        super().__init__(records, use_models, within=within)
         self.settings = settings

@@ -32,6 +32,7 @@ DEPARTMENTS: dict[str, tuple[type[Report], ...]] = {
     "maintenance": (FleetHealth, ServicePriority, PartAndCertificateAlerts),
     "finance": (SettlementRecon, RouteProfitability, BudgetAnomalies),
 }
+REPORTS = tuple(kind for kinds in DEPARTMENTS.values() for kind in kinds)
 NOT_AVAILABLE = "Not available"
 METRIC_PLACES = 4
 
@@ -83,10 +84,18 @@ def headline_metrics(spark: SparkSession, reports: Sequence[Report]) -> DataFram
     return small_table(spark, rows, _metric_schema("double"))
 
 
-def _report_kinds(department: str | None) -> list[type[Report]]:
+def report_named(name: str) -> type[Report]:
+    """The report with that code or title, such as I3.2 or route_profitability."""
+    for kind in REPORTS:
+        if name in (kind.code, kind.title):
+            return kind
+    raise ValueError(f"Unknown report {name!r}; choose from {', '.join(kind.title for kind in REPORTS)}.")
+
+
+def _report_kinds(department: str | None) -> Sequence[type[Report]]:
     if department is not None and department not in DEPARTMENTS:
         raise ValueError(f"Unknown department {department!r}; choose from {', '.join(DEPARTMENTS)}.")
-    return [kind for name, kinds in DEPARTMENTS.items() if department in (None, name) for kind in kinds]
+    return DEPARTMENTS.get(department, REPORTS)
 
 
 def _export(report: Report, folder: str) -> Export:
@@ -142,4 +151,4 @@ def report_suite_rules(
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One key figure per report: how good the four models are, and five counts of things to attend to."""
     tables = {table: read_table(spark, data_dir, table) for table in RECORD_TABLES}
-    return headline_metrics(spark, [kind(tables[kind.source]) for kind in _report_kinds(None)])
+    return headline_metrics(spark, [kind(tables[kind.source]) for kind in REPORTS])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,10 +49,21 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     )
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, names: Collection[str]) -> DataFrame:
     """Read CSV from elsewhere as text columns named by its header. All its files must have the same header.
 
+    Of columns with the same name, the first counts, and only those with one of ``names`` are returned.
     A file is split over tasks unless a value holds a line break, which leaves a line with an odd number of quotes.
     """
     unbalanced = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return spark.read.options(**_DIALECT).csv(path, multiLine=not unbalanced.isEmpty(), enforceSchema=False)
+    options = _DIALECT | {"multiLine": not unbalanced.isEmpty()}
+    # Spark would rename repeated names, even if they differ in case, so the header is read as a row.
+    lines = spark.read.options(**options).csv(path, header=False)
+    header = list(lines.first() or ())
+    cells = spark.read.options(**options).csv(path, enforceSchema=_has_clashes(header)).toDF(*lines.columns)
+    return cells.select(*(cells[header.index(name)].alias(name) for name in dict.fromkeys(header) if name in names))
+
+
+def _has_clashes(header: list[str | None]) -> bool:
+    """Whether names are blank or repeated, in which case Spark cannot hold each file's header against the first."""
+    return len({name.lower() for name in header if name}) < len(header)

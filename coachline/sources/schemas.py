@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -38,6 +39,11 @@ class Table:
         """The columns as a Spark schema."""
         return T.StructType([T.StructField(name, kind) for name, kind in self.types.items()])
 
+    def requiring(self, names: Collection[str]) -> Table:
+        """The same table, with these columns required as well."""
+        optional = {name: kind for name, kind in self.optional.items() if name not in names}
+        return Table(self.name, self.required | {name: self.types[name] for name in names}, optional)
+
 
 TRIPS = Table(
     "trips",
@@ -143,6 +149,7 @@ def _update_feed(name: str, records: Table) -> Table:
 TRIP_UPDATES = _update_feed("trip_updates", TRIPS)
 MAINTENANCE_UPDATES = _update_feed("maintenance_updates", MAINTENANCE)
 FINANCE_UPDATES = _update_feed("finance_updates", FINANCE)
+UPDATE_FEEDS = {TRIPS: TRIP_UPDATES, MAINTENANCE: MAINTENANCE_UPDATES, FINANCE: FINANCE_UPDATES}
 
 SHEET_HEADERS = Table(
     "sheet_headers",

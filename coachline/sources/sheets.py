@@ -6,6 +6,8 @@ finds its cells by position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
@@ -16,6 +18,7 @@ from coachline.operators.joins import LookupTable
 from coachline.sources.schemas import RECORD_TABLES, Table
 
 ROW_KEY = ("sheet_id", "row_no")
+DELIVERY_ORDER = ("received_at", *ROW_KEY)
 
 # Every record table starts with its id and its date.
 _ID, _DATE = 0, 1
@@ -44,9 +47,9 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
     )
 
 
-def is_record_sheet() -> Column:
+def is_record_sheet(tables: Sequence[Table] = RECORD_TABLES) -> Column:
     """Whether a sheet is named after one of the record tables."""
-    return F.col("sheet_name").isin([table.name for table in RECORD_TABLES])
+    return F.col("sheet_name").isin([table.name for table in tables])
 
 
 def align_rows(rows: DataFrame, layouts: DataFrame, how: str = "inner") -> DataFrame:
@@ -59,6 +62,11 @@ def align_rows(rows: DataFrame, layouts: DataFrame, how: str = "inner") -> DataF
     )
 
 
+def has_unreadable_id() -> Column:
+    """Whether an aligned row's id cell holds more than spaces, but no whole number."""
+    return F.expr(f"record_id IS NULL AND coalesce(trim({cell_sql(_ID)}), '') <> ''")
+
+
 def typed_rows(aligned: DataFrame, table: Table, *keep: str) -> DataFrame:
     """The aligned rows of ``table``'s sheets: the columns or SQL expressions ``keep``, then the table's, typed."""
     return aligned.where(F.col("sheet_name") == table.name).selectExpr(*keep, *typed_cells(table))

@@ -22,11 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return admit(delivery, table)
 
 
-def admit(delivery: DataFrame | None, table: Table) -> DataFrame:
+def admit(delivery: DataFrame | None, table: Table, *keep: str) -> DataFrame:
     """`conform` a delivery, or raise `InvalidInput` if it is absent or lacks a required column."""
     if violations := schema_violations(delivery, table):
         raise InvalidInput(violations)
-    return conform(delivery, table)
+    return conform(delivery, table, *keep)
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -56,15 +56,15 @@ def open_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
     if files.holds_data(spark, parquet):
         return spark.read.parquet(parquet)
     if files.holds_data(spark, csv):
-        return write_table(_typed_but_for_id(read_text_csv(spark, csv), table), scratch_folder(spark), table.name)
+        text = read_text_csv(spark, csv, table.columns)
+        return write_table(_typed_but_for_id(text, table), scratch_folder(spark), table.name) if text.columns else text
     return None
 
 
 def _typed_but_for_id(text: DataFrame, table: Table) -> DataFrame:
-    """The declared columns that ``text`` has. The id stays as written, so that the input check can tell a bad one."""
+    """The columns with their declared types. The id stays as written, so that the input check can tell a bad one."""
     kinds = table.types | {table.id_column: StringType()}
-    known = [f"{parse_sql(quoted(name), kinds[name])} AS {quoted(name)}" for name in text.columns if name in kinds]
-    return text.selectExpr(*known) if known else text
+    return text.selectExpr(*(f"{parse_sql(quoted(name), kinds[name])} AS {quoted(name)}" for name in text.columns))
 
 
 def conform(delivery: DataFrame, table: Table, *keep: str) -> DataFrame:

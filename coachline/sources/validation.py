@@ -5,25 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.execution import concurrently
-from coachline.functions.aggregates import row_count, total
+from coachline.functions.aggregates import total
 from coachline.sources.schemas import RECORD_TABLES, Table
 from coachline.sources.tables import conform, open_delivery
 from coachline.sources.violations import BAD_DATE, BAD_ID, DUPLICATE_ID, InvalidInput, Violation, schema_violations
 
+_ROW_FAULTS = (BAD_DATE, BAD_ID, DUPLICATE_ID)
 
-def row_faults(df: DataFrame, id_column: str, date_column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count null dates (``bad_date``) and rows beyond the first of each id (``duplicate_id``).
+
+def row_faults(
+    df: DataFrame, id_column: str, date_column: str, by: Sequence[str] = (), unreadable: Column | bool = False
+) -> DataFrame:
+    """Count null dates (``bad_date``), ``unreadable`` ids (``bad_id``) and repeats of other ids (``duplicate_id``).
 
     Null counts as one id. The counts are per ``by`` group, or one row for the whole table.
     """
     per_id = df.groupBy(*by, id_column).agg(
-        F.count_if(F.isnull(date_column)).alias(BAD_DATE), (row_count() - 1).alias(DUPLICATE_ID)
+        F.count_if(F.isnull(date_column)).alias(BAD_DATE),
+        F.count_if(F.lit(unreadable)).alias(BAD_ID),
+        F.greatest(F.count_if(~F.lit(unreadable)) - 1, F.lit(0)).alias(DUPLICATE_ID),
     )
-    return per_id.groupBy(*by).agg(total(BAD_DATE).alias(BAD_DATE), total(DUPLICATE_ID).alias(DUPLICATE_ID))
+    return per_id.groupBy(*by).agg(*(total(fault).alias(fault) for fault in _ROW_FAULTS))
 
 
 def check_table(delivery: DataFrame | None, table: Table) -> list[Violation]:
@@ -35,15 +41,10 @@ def check_table(delivery: DataFrame | None, table: Table) -> list[Violation]:
     if delivery is None:
         return violations
     record_id = table.id_column
-    given = F.isnotnull(record_id) if record_id in delivery.columns else F.lit(False)
-    rows = conform(delivery.withColumn("_given", given), table, "_given")
-    unreadable = F.col("_given") & F.isnull(record_id)
-    counts = dict.fromkeys((BAD_DATE, BAD_ID, DUPLICATE_ID), 0)
-    for faults in row_faults(rows.withColumn("unreadable", unreadable), record_id, "date", ["unreadable"]).collect():
-        counts[BAD_DATE] += faults[BAD_DATE]
-        # Unreadable ids are all null by now, so all but one of them were counted as repeats.
-        counts |= {BAD_ID: faults[DUPLICATE_ID] + 1} if faults.unreadable else {DUPLICATE_ID: faults[DUPLICATE_ID]}
-    for (kind, count), column in zip(counts.items(), ("date", record_id, record_id), strict=True):
+    given = f"coalesce(trim(string({record_id})), '') <> ''" if record_id in delivery.columns else "false"
+    rows = conform(delivery.withColumn("_given", F.expr(given)), table, "_given")
+    counts = row_faults(rows, record_id, "date", unreadable=F.col("_given") & F.isnull(record_id)).first()
+    for kind, count, column in zip(_ROW_FAULTS, counts, ("date", record_id, record_id), strict=True):
         if count and column in delivery.columns:
             violations.append(Violation(table.name, kind, column, count))
     return violations
