@@ -24,6 +24,8 @@ _OPTION_HELP = {
     "every": "keep running and look for new files at this interval, such as '1 minute'",
     "bins": "most thresholds that the tree tries per numeric feature (default: %(default)s)",
     "edge_sample": "training rows from which those thresholds are proposed (default: %(default)s)",
+    "report": "code or title of one report, such as I3.2 or route_profitability",
+    "rules": "use the fixed rules even where a model could be fitted",
     "strict": "fail if there is any violation",
 }
 
