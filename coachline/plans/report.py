@@ -37,7 +37,7 @@ class Report(ABC):
     source: ClassVar[Table]
     method: ClassVar[str]
     metric_name: ClassVar[str]
-    # The columns that identify a row of the report, and those that it reads even if a delivery may leave them out.
+    # The columns that identify a row of the report, and the further ones that a delivery needs to be ready for it.
     key: ClassVar[tuple[str, ...]]
     optional_inputs: ClassVar[tuple[str, ...]] = ()
 

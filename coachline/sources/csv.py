@@ -65,5 +65,5 @@ def read_text_csv(spark: SparkSession, path: str, names: Collection[str]) -> Dat
 
 
 def _has_clashes(header: list[str | None]) -> bool:
-    """Whether names are blank or repeated, in which case Spark cannot hold each file's header against the first."""
+    """Whether any name is blank or repeated, in which case Spark cannot hold each file's header against the first."""
     return len({name.lower() for name in header if name}) < len(header)
