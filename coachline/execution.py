@@ -93,6 +93,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df if partition_count(df) > cores else df.repartition(cores)
 
 
+def spread_if_lopsided(df: DataFrame) -> DataFrame:
+    """`spread` a scan only if one task would read most of it, ahead of work that costs little more than a shuffle.
+
+    Spark cuts even gigabytes into just one partition per core, so the number of partitions does not tell such a table
+    from a single row group. Their rows do, and Parquet gives those without reading a column.
+    """
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    return spread(df) if sizes.selectExpr("2 * max(count) > sum(count)").first()[0] else df
+
+
 def concurrently(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once: int | None = None) -> list[T]:
     """Run independent Spark actions side by side, all or so many ``at_once``, and return their results in order."""
     with ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1)) as pool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coachline.execution import spread
+from coachline.execution import spread_if_lopsided
 from coachline.functions.aggregates import total
 from coachline.functions.columns import quoted
 from coachline.operators.grouping import group_summary
@@ -19,7 +19,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     """
     # Adding 0 turns -0.0 into 0.0, so that equal numbers have the same text.
     texts = (f"string({quoted(name)}{' + 0D' * (kind == 'double')}) AS {quoted(name)}" for name, kind in df.dtypes)
-    cells = spread(df).selectExpr(*texts).unpivot([], None, "column_name", "value")
+    cells = spread_if_lopsided(df).selectExpr(*texts).unpivot([], None, "column_name", "value")
     listed = [(name, None, 0) for name in df.columns]
     every_column = small_table(df.sparkSession, listed, "column_name string, value string, count bigint")
     is_text = F.col("column_name").isin([name for name, kind in df.dtypes if kind == "string"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coachline.catalog import job
-from coachline.execution import output_folder, spread
+from coachline.execution import output_folder, spread_if_lopsided
 from coachline.sources.csv import for_export, read_export, write_export
 from coachline.sources.schemas import FINANCE
 from coachline.sources.tables import read_table
@@ -15,5 +15,5 @@ from coachline.sources.tables import read_table
 def export_finance_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every finance row as CSV, with plain dates and no infinities, and return it as it reads back."""
     finance = read_table(spark, data_dir, FINANCE)
-    path = write_export(spread(finance), output_folder(spark, out_dir, "dashboard"), "finance_detail")
+    path = write_export(spread_if_lopsided(finance), output_folder(spark, out_dir, "dashboard"), "finance_detail")
     return read_export(spark, path, for_export(finance).schema)

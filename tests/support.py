@@ -55,6 +55,14 @@ def write_tables(data_dir, **rows_by_table):
     return str(data_dir)
 
 
+def write_in_equal_files(data_dir):
+    """A data folder whose record tables each have 40 bare records in four files."""
+    for table in schemas.RECORD_TABLES:
+        for first in range(10, 50, 10):
+            add_file(data_dir, table.name, [{table.id_column: first + number} for number in range(10)])
+    return str(data_dir)
+
+
 def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

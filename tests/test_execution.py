@@ -8,7 +8,7 @@ import pytest
 
 from coachline import execution
 from coachline.catalog import all_jobs
-from tests.support import NO_BROADCASTS, plan_of, plans_run, settings
+from tests.support import NO_BROADCASTS, plan_of, plans_run, settings, write_in_equal_files
 
 JOBS = all_jobs()
 
@@ -62,6 +62,22 @@ def test_only_input_with_too_few_partitions_is_spread(spark):
     assert execution.spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() > 1
 
 
+def test_light_work_is_spread_only_if_one_task_would_read_most_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(100 * cores, numPartitions=cores)
+    assert execution.spread_if_lopsided(even) is even
+    dealt = execution.spread_if_lopsided(even.where("id < 100"))
+    assert dealt.selectExpr("spark_partition_id()").distinct().count() == cores
+    assert execution.spread_if_lopsided(even.where("id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["store_delivery", "export_finance_csv"])
+def test_tables_that_several_tasks_read_are_not_shuffled_whole(spark, tmp_path, name):
+    with plans_run(spark) as plans:
+        JOBS[name](spark, write_in_equal_files(tmp_path)).collect()
+    assert plans and "RoundRobinPartitioning" not in "".join(plans)
+
+
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample_dir):
     plan = plan_of(JOBS["vehicle_health_filled"](spark, sample_dir))
     assert "ReadSchema: struct<date:date,fleet_id:string,health_score:double>" in plan
