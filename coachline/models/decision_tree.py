@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import compress
+from dataclasses import dataclass, field
+from itertools import accumulate, compress
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.execution import materialize, materialize_with_total, spread
-from coachline.functions.aggregates import row_count, total
-from coachline.functions.columns import constant, quoted
+from coachline.functions.aggregates import total
+from coachline.functions.columns import constant
 from coachline.functions.numeric import clean_numeric, random_share
+from coachline.models.tree_counts import GrowingTree, partial_counts
 from coachline.operators.joins import LookupTable
 from coachline.operators.sampling import SEED
 from coachline.sources.inline import small_table
@@ -78,10 +79,14 @@ class Split(NamedTuple):
 
 @dataclass
 class DecisionTree:
-    """Nodes are numbered from 1; a row that fails the test at ``n`` goes to ``2n``, else to ``2n + 1``."""
+    """Nodes are numbered from 1; a row that fails the test at ``n`` goes to ``2n``, else to ``2n + 1``.
+
+    ``training_hits`` is the number of training rows that it predicts correctly. A stored tree does not keep it.
+    """
 
     splits: dict[int, Split]
     leaves: dict[int, Leaf]
+    training_hits: int | None = field(default=None, compare=False)
 
     def leaf(self) -> Column:
         """The number of a row's leaf. Null and non-finite numbers count as 0; unknown categories fail all tests."""
@@ -133,21 +138,55 @@ def fit_tree(
     A categorical feature offers every value, null included, against all others. Leaves keep the share of the class
     ``positive``. ``training`` is read once; all levels grow from a checkpoint of the columns that they need.
     """
+    return fit_trees(training, F.lit(0), 1, id_column, label, numeric, categorical, positive, settings)[0]
+
+
+def fit_trees(
+    training: DataFrame,
+    period: Column,
+    periods: int,
+    id_column: str,
+    label: str,
+    numeric: Sequence[str],
+    categorical: Sequence[str] = (),
+    positive: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+) -> list[DecisionTree]:
+    """For each ``period``, from 0 to ``periods - 1``, the `fit_tree` of its rows and those of all earlier ones.
+
+    The trees share one checkpoint and one scan per level. Even so, no row has any bearing on an earlier period's tree.
+    """
     # Adding 0 turns -0.0 into 0.0, which Bucketizer would otherwise put in different bins.
     numbers = [(clean_numeric(name) + 0.0).alias(name) for name in numeric]
-    narrow = training.select(id_column, F.col(label).alias("_class"), *numbers, *categorical)
+    draw = random_share(SEED + 1, id_column).alias("_draw")
+    narrow = training.select(period.alias("_period"), draw, F.col(label).alias("_class"), *numbers, *categorical)
     rows, size = materialize_with_total(spread(narrow))
-    edges = _bin_edges(rows, id_column, numeric, settings.edge_sample / max(size, 1), settings.bins)
-    search, binned = _SplitSearch(numeric, categorical, settings.min_leaf, size), _binned(rows, edges)
-    splits, tests, frontier = {}, {}, [_ROOT] if size >= 2 * settings.min_leaf else []
-    while frontier := [node for node in frontier if node < 2**settings.max_depth]:
-        found, frontier = search.best_splits(binned.withColumn("node", _route(_ROOT, tests)), frontier), []
-        for node, best in found:
-            name = search.features[best.feature]
-            splits[node] = Split(name, edges[name][best.bin] if name in edges else None, best.category)
-            tests[node] = splits[node].test(F.col(name))
-            frontier += compress((2 * node, 2 * node + 1), (best.failed_open, best.passed_open))
-    return DecisionTree(splits, _leaves(rows.withColumn("node", _route(_ROOT, tests)), positive))
+    added = dict(rows.groupBy("_period").count().collect()) if periods > 1 else {0: size}
+    sizes = list(accumulate(added.get(number, 0) for number in range(periods)))
+    own_edges = _bin_edges(rows, numeric, [settings.edge_sample / max(size, 1) for size in sizes], settings.bins)
+    # Rows are binned at the edges of all trees together, and each tree may cut only at its own.
+    edges = {name: sorted({edge for own in own_edges for edge in own[name]}) for name in numeric}
+    growing = [
+        GrowingTree(cuts={feature: np.searchsorted(edges[name], own[name]) for feature, name in enumerate(numeric)})
+        for own in own_edges
+    ]
+    binned = _binned(rows, edges).withColumn("node", _ROOT * periods + F.col("_period"))
+    search = _SplitSearch(numeric, categorical, settings.min_leaf, sum(sizes), growing)
+    trees = [DecisionTree({}, {}, 0) for _ in sizes]
+    frontier = [_ROOT * periods + number for number, size in enumerate(sizes) if size >= 2 * settings.min_leaf]
+    while frontier := [place for place in frontier if place // periods < 2**settings.max_depth]:
+        found, frontier = search.best_splits(binned, frontier), []
+        for place, best in found:
+            (node, number), name = divmod(place, periods), search.features[best.feature]
+            trees[number].splits[node] = Split(name, edges[name][best.bin] if name in edges else None, best.category)
+            growing[number].tests[node] = best.feature, best.bin, best.category
+            children = compress((2 * node, 2 * node + 1), (best.failed_open, best.passed_open))
+            frontier += [child * periods + number for child in children]
+    for place, *leaf, hits in _leaves(search.counts(binned, range(1)), positive).collect():
+        node, number = divmod(place, periods)
+        trees[number].leaves[node] = Leaf(*leaf)
+        trees[number].training_hits += hits
+    return trees
 
 
 class _Best(NamedTuple):
@@ -166,23 +205,32 @@ class _SplitSearch:
     p of them pass, ``rows`` sums t, ``squares`` t * t, ``passed`` p, ``passed_squares`` p * p and ``crossed`` t * p.
     """
 
-    def __init__(self, numeric: Sequence[str], categorical: Sequence[str], min_leaf: int, rows: int):
+    def __init__(
+        self,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        min_leaf: int,
+        rows: int,
+        trees: Sequence[GrowingTree] = (),
+    ):
         self.features = [*numeric, *categorical]
-        values = [f"int({quoted(name + _BIN)}), NULL" for name in numeric]
-        values += [f"NULL, {quoted(name)}" for name in categorical]
-        listed = ", ".join(f"{i}, {value}" for i, value in enumerate(values))
-        self._per_feature = f"stack({len(values)}, {listed}) AS (feature, bin, category)"
-        self._min_leaf, self._is_small = min_leaf, rows * len(values) <= _VALUES_RATED_IN_MEMORY
+        self._bins, self._categories = [name + _BIN for name in numeric], categorical
+        self._trees = trees or [GrowingTree()]
+        self._min_leaf, self._is_small = min_leaf, rows * len(self.features) <= _VALUES_RATED_IN_MEMORY
         # Squares are exact, so that equal merits tie whatever the order of summation.
         self._count_type = "bigint" if rows < 2**30 else "decimal(16, 0)"
 
-    def best_splits(self, routed: DataFrame, open_nodes: Sequence[int]) -> list[tuple[int, _Best]]:
+    def counts(self, binned: DataFrame, features: range) -> DataFrame:
+        """The `partial_counts` of these features at the nodes where the trees end so far."""
+        return partial_counts(binned, self._bins, self._categories, self._trees, features)
+
+    def best_splits(self, binned: DataFrame, open_nodes: Sequence[int]) -> list[tuple[int, _Best]]:
         """Each open node that can be split, with its best test and whether each side can be split further."""
         counts = (
-            routed.where(f"node IN ({', '.join(map(str, open_nodes))})")
-            .selectExpr("node", "_class", self._per_feature)
+            self.counts(binned, range(len(self.features)))
+            .where(f"node IN ({', '.join(map(str, open_nodes))})")
             .groupBy("node", "feature", "bin", "category", "_class")
-            .agg(row_count().cast(self._count_type).alias("n"))
+            .agg(F.sum("n").cast(self._count_type).alias("n"))
         )
         return sorted(self._rate_in_memory(counts.toArrow().to_pandas()) if self._is_small else self._rate(counts))
 
@@ -234,26 +282,32 @@ class _SplitSearch:
         return [(node, _Best(*test)) for node, *test in best.where(best.notna(), None).itertuples(index=False)]
 
 
-def _leaves(routed: DataFrame, positive: str | None) -> dict[int, Leaf]:
-    label, count = F.col("_class"), F.col("count")
+def _leaves(counts: DataFrame, positive: str | None) -> DataFrame:
+    """From the counts of any one feature: each node, its `Leaf` and the rows of its commonest class."""
+    label, count = F.col("_class"), F.col("n")
     commonest = F.min_by(label, F.struct(-count, label.isNull(), label))
     share = total(F.when(label == F.lit(positive), count)) / F.sum(count)
-    leaves = routed.groupBy("node", label).count().groupBy("node").agg(commonest, share)
-    return {node: Leaf(*found) for node, *found in leaves.collect()}
+    classes = counts.groupBy("node", label).agg(F.sum(count).alias("n"))
+    return classes.groupBy("node").agg(commonest, share, F.max(count))
 
 
 def _bin_edges(
-    rows: DataFrame, id_column: str, numeric: Sequence[str], share: float, bins: int
-) -> dict[str, list[float]]:
-    """Each feature's bin edges, from minus to plus infinity, at the quantiles of a random ``share`` of the rows."""
-    sample = rows.where(random_share(SEED + 1, id_column) < share).select(id_column, *numeric).toArrow()
-    edges = {}
-    for name in numeric:
-        values = np.sort(sample[name].to_numpy())
-        if len(np.unique(values)) > bins:
-            values = values[np.arange(bins) * len(values) // bins]
-        edges[name] = [-math.inf, *(np.unique(values).tolist() or [0.0]), math.inf]
-    return edges
+    rows: DataFrame, numeric: Sequence[str], shares: Sequence[float], bins: int
+) -> list[dict[str, list[float]]]:
+    """Per period, each feature's bin edges from a random share of the rows so far. ``shares`` never rise."""
+    drawn = rows.where(F.col("_draw") < constant(shares, "array<double>")[F.col("_period")])
+    sample = drawn.select("_period", "_draw", *numeric).toArrow()
+    period, draw, *columns = (column.to_numpy() for column in sample.columns)
+    chosen = ((period <= number) & (draw < share) for number, share in enumerate(shares))
+    return [{name: _quantile_edges(values[own], bins) for name, values in zip(numeric, columns)} for own in chosen]
+
+
+def _quantile_edges(sample: np.ndarray, bins: int) -> list[float]:
+    """Bin edges from minus to plus infinity, at the quantiles of the sample."""
+    values = np.sort(sample)
+    if len(np.unique(values)) > bins:
+        values = values[np.arange(bins) * len(values) // bins]
+    return [-math.inf, *(np.unique(values).tolist() or [0.0]), math.inf]
 
 
 def _binned(rows: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:

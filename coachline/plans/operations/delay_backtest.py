@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
 from coachline.execution import concurrently
-from coachline.models.decision_tree import TreeSettings, fit_tree
+from coachline.functions.aggregates import row_count
+from coachline.functions.columns import constant, month_of
+from coachline.models.decision_tree import DecisionTree, TreeSettings, fit_trees
 from coachline.plans.operations.delay_model import CATEGORICAL_FEATURES, LATE, NUMERIC_FEATURES, arrival
 from coachline.plans.operations.delays import is_high_delay
 from coachline.sources.inline import small_table
 from coachline.sources.schemas import TRIPS
 from coachline.sources.tables import read_table
 
-# Each fit checkpoints its own training rows, so only a few run at a time.
-_FITS_AT_ONCE = 4
-_COUNTS = {
-    "train_count": "past",
-    "train_late": "past AND late",
-    "train_correct": "past AND late = predicted",
-    "test_count": "NOT past",
-    "late_count": "NOT past AND late",
-    "predicted_late": "NOT past AND predicted",
-    "caught_late": "NOT past AND late AND predicted",
+_TESTS_AT_ONCE = 4
+_TRAIN_COUNTS = ("train_count", "train_late", "train_correct")
+_TEST_COUNTS = {
+    "test_count": "true",
+    "late_count": "late",
+    "predicted_late": "predicted",
+    "caught_late": "late AND predicted",
 }
 
 
@@ -36,10 +36,15 @@ def monthly_backtest(trips: DataFrame, settings: TreeSettings = TreeSettings())
     ``baseline_accuracy`` is that of always guessing the commoner outcome of those earlier trips, "in time" on a tie.
     """
     spark = trips.sparkSession
-    months = sorted(month for (month,) in trips.select(F.trunc("date", "month")).dropna().distinct().collect())
-    trials = [partial(_test_month, trips, month, settings) for month in months[1:]]
-    schema = ", ".join(["month string", *(f"{name} bigint" for name in _COUNTS)])
-    return small_table(spark, concurrently(spark, trials, _FITS_AT_ONCE), schema).selectExpr(
+    monthly = trips.groupBy(month_of("date")).agg(row_count(), F.count_if(is_high_delay()))
+    totals = sorted(monthly.dropna().collect())
+    months, sizes, late = ([row[column] for row in totals] for column in range(3))
+    trees = _monthly_trees(trips, months, settings)
+    trials = [partial(_test_month, trips, month, tree) for month, tree in zip(months[1:], trees)]
+    results = zip(months[1:], accumulate(sizes), accumulate(late), trees, concurrently(spark, trials, _TESTS_AT_ONCE))
+    rows = [(month.isoformat(), *past, tree.training_hits, *tested) for month, *past, tree, tested in results]
+    schema = ", ".join(["month string", *(f"{name} bigint" for name in (*_TRAIN_COUNTS, *_TEST_COUNTS))])
+    return small_table(spark, rows, schema).selectExpr(
         "date(month) AS month",
         "train_count",
         "test_count",
@@ -52,14 +57,23 @@ def monthly_backtest(trips: DataFrame, settings: TreeSettings = TreeSettings())
     )
 
 
-def _test_month(trips: DataFrame, month: date, settings: TreeSettings) -> tuple:
-    past = F.col("date") < month
-    training = trips.where(past).withColumn("arrival", arrival())
-    tree = fit_tree(training, TRIPS.id_column, "arrival", NUMERIC_FEATURES, CATEGORICAL_FEATURES, LATE, settings)
-    judged = trips.where(F.col("date") < F.add_months(F.lit(month), 1)).select(
-        past.alias("past"), is_high_delay().alias("late"), (tree.prediction(tree.leaf()) == LATE).alias("predicted")
+def _monthly_trees(trips: DataFrame, months: list[date], settings: TreeSettings) -> list[DecisionTree]:
+    """The tree as it stands after each month but the last."""
+    if len(months) < 2:
+        return []
+    past = [month.isoformat() for month in months[:-1]]
+    period = F.array_position(constant(past, "array<date>"), month_of("date")) - 1
+    training = trips.where(F.col("date") < months[-1]).withColumn("arrival", arrival())
+    return fit_trees(
+        training, period, len(past), TRIPS.id_column, "arrival", NUMERIC_FEATURES, CATEGORICAL_FEATURES, LATE, settings
     )
-    return month.isoformat(), *judged.selectExpr(*(f"count_if({case})" for case in _COUNTS.values())).first()
+
+
+def _test_month(trips: DataFrame, month: date, tree: DecisionTree) -> tuple:
+    judged = trips.where(F.col("date").between(month, F.last_day(F.lit(month)))).select(
+        is_high_delay().alias("late"), (tree.prediction(tree.leaf()) == LATE).alias("predicted")
+    )
+    return judged.selectExpr(*(f"count_if({case})" for case in _TEST_COUNTS.values())).first()
 
 
 @job

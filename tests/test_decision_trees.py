@@ -10,8 +10,8 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from coachline.functions.numeric import clean_numeric
-from coachline.models import decision_tree
-from coachline.models.decision_tree import DecisionTree, TreeSettings, fit_tree
+from coachline.models import decision_tree, tree_counts
+from coachline.models.decision_tree import DecisionTree, TreeSettings, fit_tree, fit_trees
 from coachline.operators import sampling
 from coachline.operators.sampling import StratifiedSplit
 from coachline.plans import suite
@@ -20,7 +20,7 @@ from coachline.plans.operations import delay_model
 from coachline.sources.schemas import MAINTENANCE, TRIPS
 from coachline.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, column_of, frame, read_rows, rows_of, write_tables
+from tests.support import assert_same_rows, column_of, frame, read_rows, rows_of, settings, write_tables
 
 
 def numbers(table, columns):
@@ -255,6 +255,19 @@ def test_the_plan_for_large_tables_finds_the_same_tests(planted, rows):
     assert len(small) == 2 and list(map(tuple, large)) == list(map(tuple, small))
 
 
+def test_trees_grown_together_equal_those_grown_alone(spark, planted, monkeypatch):
+    rows = planted.selectExpr("id", "id % 3 AS period", "x + period / 3 AS x", "kind", "IF(id % 11 = 0, 'a', y) AS y")
+    arguments = "id", "y", ["x"], ["kind"], "a", TreeSettings(bins=8, edge_sample=100, max_depth=3)
+    alone = [fit_tree(rows.where(rows.period <= last), *arguments) for last in range(3)]
+    monkeypatch.setattr(tree_counts, "_BLOCK_ROWS", 400)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
+        together = fit_trees(rows, rows.period, 3, *arguments)
+    assert together == alone and alone[0].splits != alone[2].splits
+    for last, grown in enumerate(together):
+        hits = rows.where((rows.period <= last) & rows.y.eqNullSafe(grown.prediction(grown.leaf())))
+        assert grown.training_hits == hits.count()
+
+
 def test_bins_and_the_edge_sample_set_how_fine_the_thresholds_are(spark):
     rows = spark.range(30_000).selectExpr("id", "double(id) AS x", "string(id >= 12345) AS y")
     fine, coarse = (fit_tree(rows, "id", "y", ["x"], settings=TreeSettings(bins, 30_000, 1)) for bins in (30_000, 4))

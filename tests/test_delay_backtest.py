@@ -11,7 +11,7 @@ from coachline.plans.operations.delay_model import CATEGORICAL_FEATURES, NUMERIC
 from coachline.sources.schemas import TRIPS
 from coachline.sources.tables import read_table
 from tests import brute_force
-from tests.support import day, frame
+from tests.support import day, frame, plans_run
 
 
 def test_a_month_is_predicted_from_earlier_trips_alone(spark):
@@ -33,3 +33,23 @@ def test_each_months_tree_learns_as_well_as_an_exhaustive_one(spark, larger_dir)
         features = np.column_stack([numbers, pd.get_dummies(past[list(CATEGORICAL_FEATURES)], dummy_na=True)])
         hits = brute_force.greedy_tree_hits(features, (past.delay_minutes >= 30).to_numpy(int))
         assert (row.train_count, row.train_accuracy) == (len(past), pytest.approx(hits / len(past), abs=0.01))
+
+
+def test_more_months_need_no_more_scans_of_the_training_rows(spark):
+    def scans(months):
+        trips = [
+            {"date": date(2024, month, 1), "distance_km": km, "delay_minutes": km // 10}
+            for month in range(1, months + 1)
+            for km in [50, 500] * 40
+        ]
+        with plans_run(spark) as plans:
+            found = monthly_backtest(frame(spark, TRIPS, trips)).collect()
+        assert [(row.train_count, row.accuracy) for row in found] == [(80 * n, 1.0) for n in range(1, months)]
+        return sum("ExistingRDD" in plan and "_class" in plan for plan in plans)
+
+    assert 0 < scans(3) == scans(6)
+
+
+@pytest.mark.parametrize("trips", [[], [{}, {"date": None}]])
+def test_without_a_second_month_nothing_is_tested(spark, trips):
+    assert monthly_backtest(frame(spark, TRIPS, trips)).collect() == []
