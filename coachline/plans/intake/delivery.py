@@ -21,7 +21,7 @@ def store_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     A faulty delivery raises `InvalidInput` with all its violations and leaves the stored tables as they were.
     """
-    tables, folder = load_checked(spark, data_dir), output_folder(spark, out_dir, "stored_delivery")
+    tables, folder = load_checked(spark, data_dir, copy_csv=False), output_folder(spark, out_dir, "stored_delivery")
 
     def store(name: str) -> DataFrame:
         return column_profile(write_table(tables[name], folder, name)).select(F.lit(name).alias("table_name"), "*")

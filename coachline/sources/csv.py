@@ -56,7 +56,8 @@ def read_text_csv(spark: SparkSession, path: str, names: Collection[str]) -> Dat
     A file is split over tasks unless a value holds a line break, which leaves a line with an odd number of quotes.
     """
     unbalanced = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    options = _DIALECT | {"multiLine": not unbalanced.isEmpty()}
+    # Without pruning, even a scan of one column holds every file's whole header against the first.
+    options = _DIALECT | {"multiLine": not unbalanced.isEmpty(), "columnPruning": False}
     # Spark would rename repeated names, even if they differ in case, so the header is read as a row.
     lines = spark.read.options(**options).csv(path, header=False)
     header = list(lines.first() or ())

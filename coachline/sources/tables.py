@@ -47,17 +47,21 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def open_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame | None:
+def open_delivery(spark: SparkSession, data_dir: str, table: Table, copy_csv: bool = True) -> DataFrame | None:
     """An unchecked Parquet or CSV table with the columns that it happens to have; None if it is absent.
 
     CSV is parsed once, into Parquet in the shared folder, so that later scans read only the columns they need.
+    A caller that stores the table itself can do without that copy; each of its scans then reads the text.
     """
     parquet, csv = (f"{data_dir}/{table.name}.{suffix}" for suffix in ("parquet", "csv"))
     if files.holds_data(spark, parquet):
         return spark.read.parquet(parquet)
     if files.holds_data(spark, csv):
         text = read_text_csv(spark, csv, table.columns)
-        return write_table(_typed_but_for_id(text, table), scratch_folder(spark), table.name) if text.columns else text
+        if not text.columns:
+            return text
+        typed = _typed_but_for_id(text, table)
+        return write_table(typed, scratch_folder(spark), table.name) if copy_csv else typed
     return None
 
 

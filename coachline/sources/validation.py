@@ -51,12 +51,15 @@ def check_table(delivery: DataFrame | None, table: Table) -> list[Violation]:
 
 
 def load_checked(
-    spark: SparkSession, data_dir: str, tables: Sequence[Table] = RECORD_TABLES
+    spark: SparkSession, data_dir: str, tables: Sequence[Table] = RECORD_TABLES, copy_csv: bool = True
 ) -> dict[str, DataFrame]:
-    """Load tables with their declared schemas, by name, or raise `InvalidInput` with all their violations."""
+    """Load tables with their declared schemas, by name, or raise `InvalidInput` with all their violations.
+
+    ``copy_csv`` is that of `open_delivery`.
+    """
 
     def load(table: Table) -> tuple[DataFrame | None, list[Violation]]:
-        delivery = open_delivery(spark, data_dir, table)
+        delivery = open_delivery(spark, data_dir, table, copy_csv)
         return delivery, check_table(delivery, table)
 
     loaded = dict(zip(tables, concurrently(spark, [partial(load, table) for table in tables]), strict=True))

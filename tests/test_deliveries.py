@@ -14,7 +14,7 @@ from coachline.sources.csv import write_export
 from coachline.sources.schemas import FINANCE, RECORD_TABLES, TRIPS
 from coachline.sources.tables import read_table
 from coachline.sources.violations import InvalidInput, Violation
-from tests.support import assert_same_rows, day, frame, read_rows, run_sql, write_tables
+from tests.support import assert_same_rows, day, frame, plans_run, read_rows, run_sql, write_tables
 
 TEXTS = [" a ", "  ", 'say "hi", \\', '\\"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "#x", "NULL", "座位👍", "\t"]
 
@@ -63,6 +63,25 @@ def test_text_survives_a_csv_delivery(spark, tmp_path, texts):
     assert {(row["date"], row["occupancy_rate"], row["demand_index"]) for row in stored} == {(day(1), None, 1e-7)}
 
 
+def test_a_csv_delivery_is_written_only_as_its_stored_tables(spark, tmp_path):
+    for table in RECORD_TABLES:
+        write_export(frame(spark, table, [{}, {}]), str(tmp_path), table.name)
+    with plans_run(spark) as plans:
+        delivery.store_delivery(spark, str(tmp_path), str(tmp_path))
+    writes = [plan for plan in plans if "InsertIntoHadoopFsRelationCommand" in plan]
+    assert ["/stored_delivery/" in plan for plan in writes] == [True] * 3
+
+
+def test_a_file_with_another_header_leaves_the_stored_tables_as_they_were(spark, tmp_path):
+    for table in RECORD_TABLES:
+        write_export(frame(spark, table, [{}]), str(tmp_path), table.name)
+    delivery.store_delivery(spark, str(tmp_path), str(tmp_path))
+    write_csv(tmp_path / "trips.csv", "more", [*TRIPS.columns[:2], *reversed(TRIPS.columns[2:])], [[2, day(1)]])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        delivery.store_delivery(spark, str(tmp_path), str(tmp_path))
+    assert [row["operational_id"] for row in read_rows(tmp_path / "stored_delivery", "trips")] == [1]
+
+
 def test_a_faulty_delivery_fails_once_and_stores_nothing(spark, tmp_path):
     rows = [["2024-01-01", "OP-001"], ["2024-02-30", "OP-001"], ["2024-01-01", " "]]
     write_csv(tmp_path, "trips", ["date", "operational_id", *list(TRIPS.required)[3:]], rows)
