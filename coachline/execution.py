@@ -7,6 +7,7 @@ import re
 import sys
 import tempfile
 import threading
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OUTPUT_FOLDER_SETTING = "spark.coachline.outputDir"
 
+_LISTENER_WAIT_SECONDS = 30
+
 _folder_lock = threading.Lock()
 
 
@@ -68,6 +71,22 @@ def materialize_with_total(df: DataFrame, amount: Column | None = None) -> tuple
     return kept, observed._jdf.queryExecution().observedMetrics().apply("total").get(0) or 0
 
 
+def write_with_counts(
+    df: DataFrame, write: Callable[[DataFrame], object], column: str, labels: Sequence[str]
+) -> dict[str, int]:
+    """``write`` all of ``df`` and, in the same pass, count the rows that have each of ``labels`` in ``column``."""
+    counts = [F.count_if(F.col(column) == label).alias(label) for label in labels]
+    observation = Observation()
+    write(df.observe(observation, *counts))
+    # The counts come with a listener event. Should a flooded queue have dropped it, they take a second pass.
+    deadline = time.monotonic() + _LISTENER_WAIT_SECONDS
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() >= deadline:
+            return df.agg(*counts).first().asDict()
+        time.sleep(0.02)
+    return observation.get
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Its lineage stays, so lost partitions are rebuilt."""

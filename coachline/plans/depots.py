@@ -44,12 +44,16 @@ def _publish(report: Report, depots: DataFrame, folder: str) -> DataFrame:
     """Export a report of all depots, and count its input, its rows and its key figure for each of ``depots``."""
     table = report.keep_table()
     write_export(table.select(_DEPOT, *table.drop(SENDER).columns), folder, report.export_name)
-    counted = {"source_rows": report.records, "row_count": table, "metric_value": report.flagged()}
-    for name, rows in counted.items():
+    counted = {
+        "source_rows": (report.records, row_count()),
+        "row_count": (table, row_count()),
+        "metric_value": (report.flagged(), report.flagged_count()),
+    }
+    for name, (rows, count) in counted.items():
         if rows is None:
             depots = depots.withColumn(name, F.lit(None).cast("bigint"))
         else:
-            depots = depots.join(group_summary(rows, [SENDER], **{name: row_count()}), SENDER, "left").fillna(0, name)
+            depots = depots.join(group_summary(rows, [SENDER], **{name: count}), SENDER, "left").fillna(0, name)
     described = {"info_code": report.code, "method": report.method, "metric_name": report.metric_name}
     return materialize(depots.withColumns({name: F.lit(value) for name, value in described.items()}))
 

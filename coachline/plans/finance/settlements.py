@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
+from coachline.execution import materialize
 from coachline.functions.aggregates import row_count, total
-from coachline.functions.columns import month_of
+from coachline.functions.columns import month_of, none_null
 from coachline.functions.labels import bin_label, matches
 from coachline.operators.grouping import group_summary, top_per_group
 from coachline.plans.report import Headline, Report
@@ -26,6 +28,7 @@ _GROUP = ("sales_channel", "settlement_status")
 # What `settlement_totals` reads.
 SETTLEMENT_COLUMNS = (*_GROUP, "tickets_sold", "net_revenue", "settlement_amount", "settlement_diff")
 _SUMS = ("transaction_count", "tickets_sold", "net_revenue", "settlement_amount", "total_settlement_diff")
+_LISTED = "_listed"
 
 
 def is_unmatched() -> Column:
@@ -90,14 +93,32 @@ class SettlementRecon(Report):
     metric_name = "Non-Matched Transaction Count"
     key = _GROUP
 
+    @cached_property
+    def totals(self) -> DataFrame:
+        """The `settlement_totals` behind both the table and the key figure.
+
+        Records without a channel or status count only in the key figure. They form groups that are not ``_listed``,
+        with empty text for what they lack and no amounts.
+        """
+        amounts = {name: F.when(F.col(_LISTED), F.col(name)) for name in SETTLEMENT_COLUMNS if name not in _GROUP}
+        records = self.records.withColumn(_LISTED, none_null(_GROUP)).withColumns(amounts).fillna("", _GROUP)
+        return settlement_totals(records, [*self.within, _LISTED])
+
+    def keep_table(self) -> DataFrame:
+        self.totals = materialize(self.totals)
+        return super().keep_table()
+
     def build(self) -> DataFrame:
-        return reconcile(settlement_totals(self.records, self.within), self.within)
+        return reconcile(self.totals.where(_LISTED), self.within)
 
     def flagged(self) -> DataFrame:
-        return self.records.where(is_unmatched())
+        return self.totals.where(is_unmatched())
+
+    def flagged_count(self) -> Column:
+        return total("transaction_count")
 
     def headline(self) -> Headline:
-        return Headline(self.flagged().count(), "Finance rows not marked as matched.")
+        return Headline(self.flagged().agg(self.flagged_count()).first()[0], "Finance rows not marked as matched.")
 
 
 @job

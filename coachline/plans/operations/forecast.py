@@ -128,7 +128,7 @@ class ForecastDemand(Report):
 
     def headline(self) -> Headline:
         if not self.use_models:
-            return Headline(None, f"All {self.table.count() // HORIZON_DAYS} series forecast by rolling average.")
+            return Headline(None, f"All {self.table_rows // HORIZON_DAYS} series forecast by rolling average.")
         counts = dict(self.series.groupBy("model_method").count().collect())
         notes = (
             f"{counts.get(HOLT_WINTERS, 0)} series forecast by Holt-Winters, "

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coachline.catalog import job
-from coachline.execution import cached, concurrently, output_folder
+from coachline.execution import cached, concurrently, output_folder, write_with_counts
 from coachline.functions.labels import first_match
 from coachline.operators.changes import ADDED, REMOVED, VERSION, is_usable, replace_records, row_changes
 from coachline.operators.grouping import earliest_per_key, latest_per_key
@@ -67,11 +67,11 @@ def _compare(export: Export, previous: Report, folder: str) -> tuple:
     """Write a report's added and removed rows, and return its rows and key figure now and before."""
     before = previous.keep_table()
     changes = row_changes(before, export.report.table, previous.key)
-    write = partial(write_export, changes, f"{folder}/changes", previous.export_name)
-    steps = [write, changes.groupBy("change").count().collect, before.count, previous.headline]
-    _, counts, previous_rows, previous_headline = concurrently(before.sparkSession, steps)
-    added, removed = (dict(counts).get(change, 0) for change in (ADDED, REMOVED))
-    return export.row_count, previous_rows, added, removed, export.headline.value, previous_headline.value
+    write = partial(write_export, folder=f"{folder}/changes", name=previous.export_name)
+    steps = [partial(write_with_counts, changes, write, "change", (ADDED, REMOVED)), previous.headline]
+    counts, previous_headline = concurrently(before.sparkSession, steps)
+    added, removed = counts[ADDED], counts[REMOVED]
+    return export.row_count, previous.table_rows, added, removed, export.headline.value, previous_headline.value
 
 
 @job
@@ -89,9 +89,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     def merge(aligned: DataFrame, table: Table) -> tuple[int, int, int]:
         incoming = typed_rows(aligned, table, *DELIVERY_ORDER), read_table(spark, data_dir, UPDATE_FEEDS[table])
         write_table(set_aside(table, *incoming), f"{folder}/set_aside", table.name)
-        merged = write_table(merge_records(table, stored[table], *incoming), f"{folder}/tables", table.name)
-        counts = dict(merged.groupBy("origin").count().collect())
-        return sum(counts.values()), counts.get(UPDATE, 0), counts.get(SHEET, 0)
+        merged = merge_records(table, stored[table], *incoming)
+        write = partial(write_table, folder=f"{folder}/tables", name=table.name)
+        counts = write_with_counts(merged, write, "origin", (STORED, SHEET, UPDATE))
+        return sum(counts.values()), counts[UPDATE], counts[SHEET]
 
     with cached(sound_rows(layouts, rows, rejected, "received_at")) as aligned:
         sizes = dict(zip(stored, concurrently(spark, [partial(merge, aligned, table) for table in stored])))

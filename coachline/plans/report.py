@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from coachline.execution import materialize
+from coachline.execution import materialize_with_total
+from coachline.functions.aggregates import row_count
 from coachline.models.decision_tree import TreeSettings
 from coachline.sources.schemas import Table
 from coachline.sources.tables import admit
@@ -63,9 +64,14 @@ class Report(ABC):
         """The report's rows, in the order in which the dashboard lists them."""
         return self.build()
 
+    @cached_property
+    def table_rows(self) -> int:
+        """The number of rows in `table`."""
+        return self.table.count()
+
     def keep_table(self) -> DataFrame:
-        """Compute `table` now, so that its export and the headline do not each compute it again."""
-        self.table = materialize(self.table)
+        """Compute and count `table` now, so that its export and the headline do not each compute it again."""
+        self.table, self.table_rows = materialize_with_total(self.table)
         return self.table
 
     def data_allows_model(self) -> bool:
@@ -76,6 +82,10 @@ class Report(ABC):
         """The rows that the key figure counts; None if it measures a model instead."""
         return None
 
+    def flagged_count(self) -> Column:
+        """The aggregate that turns the `flagged` rows into the key figure."""
+        return row_count()
+
     @abstractmethod
     def build(self) -> DataFrame:
         """Compute `table`."""

@@ -101,8 +101,8 @@ def _report_kinds(department: str | None) -> Sequence[type[Report]]:
 def _export(report: Report, folder: str) -> Export:
     table = report.keep_table()
     write = partial(write_export, table, folder, report.export_name)
-    path, rows, headline = concurrently(table.sparkSession, [write, table.count, report.headline])
-    return Export(report, path, len(table.columns), rows, headline)
+    path, headline = concurrently(table.sparkSession, [write, report.headline])
+    return Export(report, path, len(table.columns), report.table_rows, headline)
 
 
 def _metric_row(report: Report, headline: Headline, as_text: bool = False) -> tuple:

@@ -37,6 +37,21 @@ def test_a_total_is_taken_once_while_checkpointing(spark, rows, total):
     assert execution.materialize_with_total(sorted_groups.limit(0))[1] == 0
 
 
+@pytest.mark.parametrize("labels", [[], ["a", "a", "b", "other", None]])
+def test_labels_are_counted_by_the_pass_that_writes_them(spark, tmp_path, labels):
+    rows, path = spark.createDataFrame([(label,) for label in labels], "label string"), str(tmp_path / "rows")
+    with plans_run(spark) as plans:
+        counts = execution.write_with_counts(rows, lambda df: df.write.parquet(path), "label", ["a", "b", "c"])
+    assert counts == {label: labels.count(label) for label in "abc"}
+    assert (len(plans), spark.read.parquet(path).count()) == (1, len(labels))
+
+
+def test_labels_are_still_counted_if_no_listener_hears_of_the_write(spark, monkeypatch):
+    monkeypatch.setattr(execution, "_LISTENER_WAIT_SECONDS", 0)
+    rows = spark.createDataFrame([("a",), ("a",), (None,)], "label string")
+    assert execution.write_with_counts(rows, Mock(), "label", ["a", "b"]) == {"a": 2, "b": 0}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,8 +10,9 @@ from coachline.plans import suite
 from coachline.plans.finance import budget_sql, routes_sql, settlements_sql
 from coachline.plans.maintenance import alerts_sql, health_sql, service_sql
 from coachline.plans.operations import delays_sql, feedback_sql, forecast, forecast_sql
+from coachline.sources.schemas import FINANCE
 from coachline.sources.violations import InvalidInput
-from tests.support import add_file, read_rows, rows_of, run_sql, write_tables
+from tests.support import add_file, frame, read_rows, rows_of, run_sql, write_tables
 
 # Each export's SQL and its sort order, with a minus for descending.
 REPORTS = {
@@ -117,6 +118,22 @@ def test_one_department_needs_only_its_table_and_writes_even_empty_reports(spark
     assert part.read_text().startswith("route_id,route_name,")
 
 
+@pytest.mark.parametrize("kept", [False, True])
+def test_settlements_without_a_channel_or_status_count_only_in_the_key_figure(spark, kept):
+    listed = [("Web", "Beda"), ("Web", "Beda"), ("Web", "COCOK"), ("Web", ""), ("", "Beda")]
+    unlisted = [("Web", None), (None, "Beda"), (None, "Cocok"), (None, None)]
+    records = [
+        {"finance_id": 1, "sales_channel": channel, "settlement_status": status, "settlement_diff": gap}
+        for groups, gap in ((listed, 5), (unlisted, -(2**63)))
+        for channel, status in groups
+    ]
+    report = suite.SettlementRecon(frame(spark, FINANCE, records))
+    table = report.keep_table() if kept else report.table
+    gaps = table.select(*report.key, "total_settlement_diff").collect()
+    assert gaps == [("", "Beda", 5), ("Web", "", 5), ("Web", "Beda", 10), ("Web", "COCOK", 5)]
+    assert (report.table_rows, report.headline().value) == (4, 7)
+
+
 def test_the_manifest_of_a_stopped_run_does_not_say_complete(spark, empty_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(suite.SettlementRecon, "build", lambda report: 1 / 0)
     with pytest.raises(ZeroDivisionError):

@@ -1,6 +1,7 @@
 """The refresh and the per-depot run, against tables put together in plain Python and reports in SQL."""
 
 import csv
+import re
 from collections import Counter
 from operator import itemgetter
 from unittest.mock import patch
@@ -19,7 +20,7 @@ from coachline.plans.suite import REPORTS
 from coachline.sources.schemas import RECORD_TABLES, UPDATE_FEEDS
 from coachline.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import NO_BROADCASTS, assert_same_rows, read_rows, run_sql, settings, write_tables
+from tests.support import NO_BROADCASTS, assert_same_rows, plans_run, read_rows, run_sql, settings, write_tables
 
 REPORT_SQL = {
     "I1.1": forecast_sql.FORECAST_DEMAND_RULES,
@@ -110,6 +111,22 @@ def test_a_refresh_that_was_stopped_and_run_again_reports_on_the_merged_tables(s
     assert sorted(map(itemgetter("update_id", "reason"), written)) == sorted(reasons.items())
 
 
+def test_a_refresh_takes_its_counts_from_passes_that_it_makes_anyway(spark, data_dir, tmp_path):
+    with plans_run(spark) as plans:
+        refresh.dashboard_refresh(spark, data_dir, str(tmp_path))
+    assert not re.search("ReadSchema: .*origin:", "".join(plans))
+    assert sum(bool(re.search(r"Left keys \[1\]: \[_key#", plan)) for plan in plans) == len(REPORTS)
+    # The merge or the input check, the settlements, the routes, and the budget's baseline and scores.
+    for folder in (data_dir, tmp_path / "refresh/tables"):
+        assert len(re.findall(f"Location: .*{folder}/finance.parquet", "".join(plans))) == 5
+
+
+def test_a_refresh_of_empty_tables_counts_nothing(spark, empty_dir, tmp_path):
+    metrics = dict.fromkeys([*COUNTED, "I3.1"], 0)
+    expected = [(kind.code, *[0] * 7, *[metrics.get(kind.code)] * 2) for kind in REPORTS]
+    assert refresh.dashboard_refresh(spark, empty_dir, str(tmp_path)).collect() == expected
+
+
 def test_each_depot_is_reported_from_its_own_sound_workbooks(spark, data_dir, tmp_path):
     sheets = sorted(read_rows(data_dir, "sheet_headers"), key=itemgetter("sheet_id"), reverse=True)
     senders = {sheet["workbook_id"]: sheet["depot"] for sheet in sheets}
