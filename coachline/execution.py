@@ -18,6 +18,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from coachline.sources import files
+
 log = logging.getLogger(__name__)
 T = TypeVar("T")
 
@@ -116,8 +118,16 @@ def spread_if_lopsided(df: DataFrame) -> DataFrame:
     """`spread` a scan only if one task would read most of it, ahead of work that costs little more than a shuffle.
 
     Spark cuts even gigabytes into just one partition per core, so the number of partitions does not tell such a table
-    from a single row group. Their rows do, and Parquet gives those without reading a column.
+    from a single row group. But files are dealt to tasks by size, so rows are counted only where one file holds most
+    of the bytes and may or may not split.
     """
+    spark = df.sparkSession
+    if not 1 < partition_count(df) <= spark.sparkContext.defaultParallelism:
+        # One partition is lopsided for certain, and `spread` leaves more partitions than cores alone.
+        return spread(df)
+    file_sizes = [files.size(spark, uri) for uri in df.inputFiles()]
+    if file_sizes and 2 * max(file_sizes) <= sum(file_sizes):
+        return df
     sizes = df.groupBy(F.spark_partition_id()).count()
     return spread(df) if sizes.selectExpr("2 * max(count) > sum(count)").first()[0] else df
 

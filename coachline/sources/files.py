@@ -18,6 +18,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, which is named by an escaped URI as in ``DataFrame.inputFiles``."""
+    file_system, location = _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what a folder holds; a file gives its own name, and a missing path none."""
     file_system, location = _resolve(spark, folder)
@@ -31,6 +37,6 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return any(not name.startswith(("_", ".")) for name in children(spark, path))
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,7 +14,7 @@ from coachline.sources.csv import write_export
 from coachline.sources.schemas import FINANCE, RECORD_TABLES, TRIPS
 from coachline.sources.tables import read_table
 from coachline.sources.violations import InvalidInput, Violation
-from tests.support import assert_same_rows, day, frame, plans_run, read_rows, run_sql, write_tables
+from tests.support import add_file, assert_same_rows, day, frame, plans_run, read_rows, run_sql, write_tables
 
 TEXTS = [" a ", "  ", 'say "hi", \\', '\\"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "#x", "NULL", "座位👍", "\t"]
 
@@ -111,6 +111,15 @@ def test_any_report_runs_from_csv_of_its_own_table(spark, sample_dir, tmp_path):
     assert_same_rows(delivery.checked_report(spark, str(tmp_path), "route_profitability"), expected)
 
 
+def test_a_profile_reads_its_table_once_and_keeps_nulls_and_repeated_ids(spark, tmp_path):
+    for route in ("R1", "R1", "", None):
+        add_file(tmp_path, "finance", [{"finance_id": 7, "route_id": route}])
+    with plans_run(spark) as plans:
+        profile = column_profile(read_table(spark, str(tmp_path), FINANCE)).collect()
+    assert "".join(plans).count("ReadSchema:") == 1
+    assert {("finance_id", 4, 0, 1, None), ("route_id", 4, 1, 2, 4), ("route_name", 4, 4, 0, 0)} < set(profile)
+
+
 def test_a_profile_compares_text_exactly_and_numbers_by_value(spark):
     rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("A👍", None), (None, None)], "text string, x double")
     assert sorted(column_profile(rows).collect()) == [("text", 4, 1, 2, 4), ("x", 4, 2, 1, None)]

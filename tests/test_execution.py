@@ -8,7 +8,7 @@ import pytest
 
 from coachline import execution
 from coachline.catalog import all_jobs
-from tests.support import NO_BROADCASTS, plan_of, plans_run, settings, write_in_equal_files
+from tests.support import NO_BROADCASTS, add_file, plan_of, plans_run, settings, write_in_equal_files
 
 JOBS = all_jobs()
 
@@ -86,6 +86,27 @@ def test_light_work_is_spread_only_if_one_task_would_read_most_rows(spark):
     assert execution.spread_if_lopsided(even.where("id < 0")).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("rows_per_file", "is_spread", "is_counted"),
+    [
+        ([0], True, False),
+        ([10], True, False),
+        ([10] * 3, False, False),
+        ([10] * 40, False, False),
+        ([20_000, 10, 10], True, True),
+    ],
+)
+def test_rows_are_counted_only_if_the_files_leave_spreading_open(spark, tmp_path, rows_per_file, is_spread, is_counted):
+    folder = tmp_path / "100% odd+näme"
+    for rows in rows_per_file:
+        add_file(folder, "finance", [{}] * rows)
+    scan = spark.read.parquet(f"{folder}/finance.parquet")
+    with plans_run(spark) as plans:
+        dealt = execution.spread_if_lopsided(scan)
+    assert (dealt is not scan, bool(plans)) == (is_spread, is_counted)
+    assert dealt.count() == sum(rows_per_file)
+
+
 @pytest.mark.parametrize("name", ["store_delivery", "export_finance_csv"])
 def test_tables_that_several_tasks_read_are_not_shuffled_whole(spark, tmp_path, name):
     with plans_run(spark) as plans:
