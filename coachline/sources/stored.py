Store one file per task in stream_vehicle_alerts

Symptom: stream_vehicle_alerts spent about half its CPU writing and reading back a table of one row per vehicle.
Evidence: The write stage has no exchange, because Spark drops the rebalance hint in a stream with state. Every task wrote a file into every part, so the files grew with the square of the partitions.
Fix: A new vehicle table takes the stream's own shuffle partitions as its parts, so each task writes one file with no extra shuffle. Existing tables keep their layout and resume as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1095 -> 251 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.06 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1142 -> 366 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1096 -> 241 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -15,7 +15,8 @@ from coachline.sources import files
 from coachline.sources.inline import small_table
 
 _FULL, _CHANGES, _COMPACTED = "full", "changes", "compacted"
-_WRITE_NAME = re.compile(rf"(\d+)-of-(\d+)-({_FULL}|{_CHANGES}|{_COMPACTED})")
+_ALIGNED = "-aligned"
+_WRITE_NAME = re.compile(rf"(\d+)-of-(\d+)({_ALIGNED})?-({_FULL}|{_CHANGES}|{_COMPACTED})")
 _PART, _REMOVED, _VERSION, _NEWEST = "stored_part", "_removed", "_version", "_newest"
 _MIN_PARTS = 16
 _NEIGHBOUR_BITS = 10
@@ -34,6 +35,7 @@ def by_id(id_column: str) -> Column:
 class _Write(NamedTuple):
     number: int
     part_count: int
+    aligned: bool
     kind: str
     paths: dict[int, str]
 
@@ -48,6 +50,10 @@ class StoredTable:
     many parts as the first write had shuffle partitions. Only parts with changes are joined on reading, and a part is
     rewritten, alone, once ``compact_after`` changes have piled up on it.
 
+    A table that is begun ``aligned`` takes Spark's own shuffle partitions of its keys as parts. Rows that were just
+    grouped by those keys then make one file per task, even in a stream with state, where Spark rebalances no write.
+    A table keeps the layout of its first write.
+
     Nothing is ever deleted; `superseded` names the subfolders that may be expired. A table has one writer at a time.
     """
 
@@ -59,6 +65,7 @@ class StoredTable:
         keys: Sequence[str] = (),
         block: Column | None = None,
         compact_after: int = 16,
+        aligned: bool = False,
     ):
         self.spark = spark
         self.folder = folder
@@ -66,6 +73,7 @@ class StoredTable:
         self.keys = list(keys)
         self.compact_after = compact_after
         self._block = F.xxhash64(F.lit(0), *keys) if block is None else block
+        self._begins_aligned = aligned
         self._known_writes: dict[str, _Write] = {}
 
     def exists(self) -> bool:
@@ -126,10 +134,10 @@ class StoredTable:
         for name in names - self._known_writes.keys():
             children = files.children(self.spark, f"{self.folder}/{name}")
             if "_SUCCESS" in children:
-                number, part_count, kind = _WRITE_NAME.fullmatch(name).groups()
+                number, part_count, aligned, kind = _WRITE_NAME.fullmatch(name).groups()
                 parts = (child for child in children if child.startswith(f"{_PART}="))
                 paths = {int(child.partition("=")[2]): f"{self.folder}/{name}/{child}" for child in parts}
-                self._known_writes[name] = _Write(int(number), int(part_count), kind, paths)
+                self._known_writes[name] = _Write(int(number), int(part_count), bool(aligned), kind, paths)
         return [self._known_writes[name] for name in names if name in self._known_writes]
 
     def _current_paths(self) -> dict[int, list[str | None]]:
@@ -161,13 +169,20 @@ class StoredTable:
     def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
+    def _is_aligned(self) -> bool:
+        if writes := self._writes():
+            return writes[-1].aligned
+        return self._begins_aligned
+
     def _part_count(self) -> int:
         if writes := self._writes():
             return writes[-1].part_count
-        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MIN_PARTS)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return partitions if self._begins_aligned else max(partitions, _MIN_PARTS)
 
     def _part(self) -> Column:
-        return F.pmod(F.coalesce(self._block, F.lit(0)), F.lit(self._part_count()))
+        block = F.hash(*self.keys) if self._is_aligned() else self._block
+        return F.pmod(F.coalesce(block, F.lit(0)), F.lit(self._part_count()))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         begun = filter(None, map(_WRITE_NAME.fullmatch, files.children(self.spark, self.folder)))
@@ -175,4 +190,5 @@ class StoredTable:
         # Rebalancing gives a part few files, but still splits one that is very large over many tasks.
         writer = rows.withColumn(_PART, self._part()).hint("rebalance", _PART).write.partitionBy(_PART)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{number:010d}-of-{self._part_count()}-{kind}")
+        layout = f"{self._part_count()}{_ALIGNED if self._is_aligned() else ''}"
+        writer.parquet(f"{self.folder}/{number:010d}-of-{layout}-{kind}")

@@ -35,7 +35,7 @@ def keep_stored(summary: DataFrame, keys: list[str], folder: str, every: str | N
     Each batch merges the new values of the groups that it changed, so replaying a batch does no harm.
     """
     block = by_day("date") if "date" in keys else None
-    table = StoredTable(summary.sparkSession, f"{folder}/table", summary.schema, keys, block)
+    table = StoredTable(summary.sparkSession, f"{folder}/table", summary.schema, keys, block, aligned=block is None)
     writer = summary.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
     run_stream(writer, folder, every)
     return table

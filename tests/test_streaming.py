@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 from coachline.execution import OUTPUT_FOLDER_SETTING
 from coachline.plans.operations import delay_model
 from coachline.sources.schemas import MAINTENANCE, RECORD_TABLES
+from coachline.sources.stored import StoredTable
 from coachline.sources.tables import stream_table
 from coachline.streaming import ingest, results_sql, scoring, totals
 from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
     assert_same_rows,
+    day,
     read_rows,
     rows_of,
     run_sql,
@@ -77,6 +79,36 @@ def test_many_small_batches_give_the_same_table_across_a_compaction(spark, tmp_p
     assert_same_rows(table.read(), run_sql(results_sql.STREAM_VEHICLE_ALERTS, data_dir))
 
 
+def test_a_batch_of_vehicles_is_stored_as_one_file_per_partition(spark, tmp_path):
+    data_dir, out_dir = tmp_path / "data", tmp_path / "out"
+    for number, partitions in ((1, "5"), (2, "3")):
+        add_file(data_dir, "maintenance", [{"fleet_id": f"V{n}", "date": day(number)} for n in range(200)])
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            alerts = totals.stream_vehicle_alerts(spark, str(data_dir), str(out_dir))
+    assert [len(list(write.rglob("*.parquet"))) for write in out_dir.glob("*/table/*")] == [5, 5]
+    assert_same_rows(alerts, run_sql(results_sql.STREAM_VEHICLE_ALERTS, data_dir))
+
+
+def test_a_vehicle_table_that_was_not_begun_aligned_is_resumed_in_its_own_layout(spark, tmp_path, monkeypatch):
+    deliveries = Deliveries(tmp_path, "maintenance")
+    with monkeypatch.context() as patch:
+        patch.setattr(totals, "StoredTable", lambda *arguments, aligned: StoredTable(*arguments))
+        totals.stream_vehicle_alerts(spark, *deliveries.folders)
+    deliveries.send_the_rest()
+    alerts = totals.stream_vehicle_alerts(spark, *deliveries.folders)
+    assert_same_rows(alerts, run_sql(results_sql.STREAM_VEHICLE_ALERTS, deliveries.data_dir))
+    writes = sorted(write.name for write in tmp_path.glob("out/*/table/*"))
+    assert writes == ["0000000001-of-16-full", "0000000002-of-16-changes"]
+
+
+def test_checks_without_a_vehicle_are_left_out_and_repeated_ones_all_count(spark, tmp_path):
+    checks = [{"maintenance_id": 7, "fleet_id": vehicle} for vehicle in ("V1", "V1", "", None)]
+    assert sorted(totals.stream_vehicle_alerts(spark, write_tables(tmp_path, maintenance=checks)).collect()) == [
+        ("", 7, day(1), 1, "Tidak Layak Jalan", "Expired/Invalid"),
+        ("V1", 7, day(1), 2, "Tidak Layak Jalan", "Expired/Invalid"),
+    ]
+
+
 def test_a_replayed_batch_of_sheet_rows_is_loaded_once(spark, tmp_path, monkeypatch):
     deliveries, ingest_batch = Deliveries(tmp_path, "sheet_rows"), ingest.ingest_batch
 
@@ -132,6 +164,7 @@ def test_trip_updates_are_scored_once_by_the_stored_tree(spark, sample_dir, tmp_
     ("job", "feed", "is_empty"),
     [
         (totals.stream_daily_demand, "trips", True),
+        (totals.stream_vehicle_alerts, "maintenance", True),
         (totals.stream_settlement_recon, "finance_updates", False),
         (scoring.stream_budget_scoring, "finance_updates", True),
         (ingest.stream_sheet_ingest, "sheet_rows", True),
